@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import json
 import math
 import os
 from collections.abc import Iterable, Sequence
@@ -9,7 +10,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from tickflow.functions.days import Day
 from tickflow.session import build_session
+from tickflow.sources.raw_zone import RawZone
 from tickflow.sources.snapshot import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -43,6 +46,19 @@ def at(day: int = 1, hour: int = 0, minute: int = 0, second: float = 0) -> datet
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=day - 1, hours=hour, minutes=minute, seconds=second)
 
 
+def raw_line(symbol: str | None, price: float | None, time: datetime) -> str:
+    """A tick as a poller writes it."""
+    return json.dumps({"symbol": symbol, "price": price, "timestamp": time.isoformat()})
+
+
+def land(raw: RawZone, arrival: datetime, *lines: str) -> Path:
+    """Put a file into a raw zone as a poller would, with the arrival time, colons included, in its name."""
+    file = Path(raw.root) / Day.of(arrival).path / f"data_{arrival.isoformat()}.json"
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return file
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, with timestamps as aware datetimes."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))

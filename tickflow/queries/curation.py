@@ -10,7 +10,6 @@ from tickflow.plans.curate import curate, curate_new
 from tickflow.queries import shared_sql as sql
 from tickflow.queries.replay import Replay, before_cutover, deliveries
 from tickflow.schemas import DATE_COLUMNS, TICK_COLUMNS
-from tickflow.sources.catalog import namespace_for
 from tickflow.sources.snapshot import read_table
 
 _CURATED_TABLE = f"SELECT symbol, price, timestamp, {sql.date_parts()} FROM curated_ticks"
@@ -134,9 +133,9 @@ LATE_ARRIVAL_REPORT_SQL = f"""
 
 def curated_external_table(spark: SparkSession, snapshot: str) -> DataFrame:
     """Publish the curated zone and count its ticks per partition through the table's name."""
-    curated = Replay(spark, snapshot).restore_curated()
-    table = spark.table(curated.publish(namespace_for(curated.folder)))
-    return table.groupBy(*DATE_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
+    replay = Replay(spark, snapshot)
+    replay.restore_curated()
+    return replay.publish_curated().groupBy(*DATE_COLUMNS).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 CURATED_EXTERNAL_TABLE_SQL = f"SELECT {sql.date_parts()}, count(*) AS row_count FROM curated_ticks GROUP BY ALL"
@@ -147,8 +146,8 @@ def publish_curated_catalog(spark: SparkSession, snapshot: str) -> DataFrame:
     replay = Replay(spark, snapshot)
     for delivery in deliveries(replay.table("curated_ticks"), before_cutover("written_at")):
         replay.curated.append(delivery)
-        name = replay.curated.publish(namespace_for(replay.curated.folder))
-    return spark.table(name)
+        table = replay.publish_curated()
+    return table
 
 
 PUBLISH_CURATED_CATALOG_SQL = _CURATED_TABLE

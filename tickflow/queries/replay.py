@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tickflow.plans.load import take_over
 from tickflow.session import concurrently, configure, scratch_folder
+from tickflow.sources.catalog import namespace_for
 from tickflow.sources.curated_zone import CuratedZone
+from tickflow.sources.folders import Folder
 from tickflow.sources.raw_zone import Quarantine, RawZone
 from tickflow.sources.snapshot import read_table
 from tickflow.sources.warehouse import Warehouse
@@ -56,6 +58,11 @@ class Replay:
         self.curated.restore(self.table("curated_ticks"))
         return self.curated
 
+    def publish_curated(self) -> DataFrame:
+        """Publish the curated zone in a namespace of its own and read it through the table's name."""
+        folder = Folder(self.spark, f"{self.root}/namespace")
+        return self.spark.table(self.curated.publish(namespace_for(folder), namespace_folder=folder))
+
     def open_warehouse(self) -> Warehouse:
         """Open the warehouse as a newly started job would."""
         return Warehouse(self.spark, f"{self.root}/warehouse")

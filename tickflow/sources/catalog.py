@@ -29,7 +29,10 @@ def namespace_for(folder: Folder) -> str:
 
 
 def create_namespace(spark: SparkSession, namespace: str, folder: Folder | None = None) -> None:
-    """Create a namespace unless it exists, at `folder` or else where the catalog puts new ones."""
+    """Create a namespace unless it exists, at `folder` or else where the catalog puts new ones.
+
+    Dropping a namespace deletes its folder, so that must not be one that holds external tables.
+    """
     location = f" LOCATION {_literal(folder.uri)}" if folder else ""
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_identifier(namespace)}{location}")
 
@@ -48,7 +51,14 @@ def create_external_table(folder: Folder, name: str, columns: str, by_day: bool
     folder.create()
     layout = f"({columns}, {DATE_PARTS})" if by_day else f"({columns})"
     partitioning = f"PARTITIONED BY ({', '.join(DATE_COLUMNS)})" if by_day else ""
-    spark.sql(f"CREATE TABLE {name} {layout} USING parquet {partitioning} LOCATION {_literal(folder.uri)}")
+    definition = f"CREATE TABLE {name} {layout} USING parquet {partitioning}"
+    if folder.is_stream_output():
+        # Spark discards the declared columns of a table that is created over a stream's output, but not of one
+        # that is pointed there afterwards.
+        spark.sql(f"{definition} LOCATION {_literal(f'{folder.uri}/_declared')}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.uri)}")
+    else:
+        spark.sql(f"{definition} LOCATION {_literal(folder.uri)}")
     return True
 
 

@@ -9,6 +9,7 @@ from tickflow.functions.days import Day
 from tickflow.schemas import DATE_COLUMNS, TICK
 from tickflow.sources import catalog
 from tickflow.sources.day_table import DayTable
+from tickflow.sources.folders import Folder
 
 
 class CuratedZone(DayTable):
@@ -45,9 +46,9 @@ class CuratedZone(DayTable):
             F.col("length").alias("size"),
         )
 
-    def publish(self, namespace: str, table: str = "curated_prices") -> str:
+    def publish(self, namespace: str, table: str = "curated_prices", namespace_folder: Folder | None = None) -> str:
         """Expose the files as an external table, or bring that table up to date, and return its name."""
-        catalog.create_namespace(self.spark, namespace)
+        catalog.create_namespace(self.spark, namespace, namespace_folder)
         name = catalog.table_name(namespace, table)
         catalog.create_external_table(self.folder, name, self.schema, by_day=True)
         catalog.register_partitions(self.spark, name)

@@ -16,7 +16,6 @@ from tickflow.sources.folders import Folder
 
 DAY_FOLDERS = "year=*/month=*/day=*"
 
-_STREAM_LOG = "_spark_metadata"
 _REWRITES = "_rewrites"
 _PREPARED = "prepared.json"
 _APPLIED = "applied"
@@ -57,7 +56,7 @@ class DayTable:
         reader = self.spark.read.schema(f"{self.schema}, {DATE_PARTS}")
         if days is None:
             return reader.parquet(*([self.root] if self.folder.exists() else []))
-        if self.folder.contains(_STREAM_LOG):
+        if self.folder.is_stream_output():
             # Only the stream's log tells its committed files from those that a failed task left behind.
             return reader.parquet(self.root).where(in_days(days))
         paths = sorted({f"{self.root}/{day.path}" for day in days if self.folder.contains(day.path)})

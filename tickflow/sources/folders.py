@@ -32,6 +32,10 @@ class Folder:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._entry(name))
 
+    def is_stream_output(self) -> bool:
+        """Whether a streaming file sink writes here, so that its log decides which files count."""
+        return self.contains("_spark_metadata")
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a relative pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._entry(pattern)) or []]

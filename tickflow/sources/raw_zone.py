@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickflow.functions.days import Day, in_days, with_date_parts
-from tickflow.schemas import DATE_COLUMNS, DATE_PARTS, REJECTED_RESPONSE
+from tickflow.schemas import DATE_COLUMNS, REJECTED_RESPONSE
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.folders import Folder
 from tickflow.sources.inbox import new_files_reader
@@ -45,9 +45,10 @@ class RawZone:
 
     def lines(self, days: Collection[Day] | None = None) -> DataFrame:
         """Every `line` that arrived on `days`, or ever, with its folder's date and its file as `object_key`."""
-        reader = self.spark.read.options(**_ALLOW_COLONS).schema(f"line STRING, {DATE_PARTS}")
-        lines = reader.text([self.root] if self.folder.exists() else [])
-        lines = lines.withColumn("object_key", F.col("_metadata.file_path"))
+        files = self.spark.read.options(**_ALLOW_COLONS).text([self.root] if self.folder.exists() else [])
+        # A zone without files has no folders to take the date columns from.
+        dates = [(F.col(name) if name in files.columns else F.lit(None)).cast("int").alias(name) for name in DATE_COLUMNS]
+        lines = files.select(F.col("value").alias("line"), *dates, F.col("_metadata.file_path").alias("object_key"))
         return lines if days is None else lines.where(in_days(days))
 
     def new_lines(self) -> DataFrame:

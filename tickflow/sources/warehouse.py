@@ -52,7 +52,7 @@ class Warehouse:
         self.fact = DayTable(spark, f"{folder.path}/fact", TICK, time_clustered=True)
         self.set_aside = DayTable(spark, f"{folder.path}/set_aside", TICK)
 
-        catalog.create_namespace(spark, self.namespace, folder)
+        catalog.create_namespace(spark, self.namespace, Folder(spark, f"{folder.path}/namespace"))
         staging_columns = f"{_TICK_DDL}, {DATE_PARTS}"
         catalog.create_external_table(Folder(spark, f"{folder.path}/staging"), self.staging_table, staging_columns)
         catalog.create_external_table(Folder(spark, f"{folder.path}/ledger"), self.ledger_table, _LEDGER_DDL)
