@@ -50,7 +50,8 @@ def _dated_ticks(pick: random.Random, count: int) -> list[tuple]:
 
 def _fact(pick: random.Random) -> list[tuple]:
     frozen = [("STUCK-A", 7.0 if step != 20 else 8.0, at(5, 22, 10 * step)) for step in range(27)]
-    before_epoch = [("OLD-A", 2.0 + step, datetime(1970, 1, 1, tzinfo=UTC) - timedelta(seconds=step * 500.5)) for step in range(3)]
+    epoch = datetime(1970, 1, 1, tzinfo=UTC)
+    before_epoch = [("OLD-A", 2.0 + step, epoch - timedelta(seconds=step * 500.5)) for step in range(3)]
     return _dated_ticks(pick, 900) + [(*tick, None, None, None) for tick in frozen + before_epoch]
 
 
@@ -93,7 +94,7 @@ def _responses(pick: random.Random) -> list[tuple]:
         symbol = pick.choice([*SYMBOLS, *LONG_SYMBOLS, 7])
         price = pick.choice([*PRICES[:13], "1.01", " 2 ", "1e2", "-Inf", "NAN", "1,5", "2 A", "", None, True, [1]])
         plain = {"symbol": symbol, "price": price}
-        layouts = [plain, plain, plain, {"price": price}, {"data": {"s": symbol, "p": price}}, {"data": json.dumps(plain)}]
+        layouts = [plain] * 3 + [{"price": price}, {"data": {"s": symbol, "p": price}}, {"data": json.dumps(plain)}]
         body = json.dumps(pick.choice(layouts), indent=pick.choice([None, 1]))
         if pick.random() < 0.12:
             body = pick.choice([None, "", "{}", " { \n} ", "[]", "null", '"ok"', body[:-1], f"[{body}]", f"{body}!"])

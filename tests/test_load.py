@@ -87,7 +87,8 @@ def test_a_backfill_replaces_its_days_even_where_nothing_is_curated(curated, war
     warehouse.append(ticks(*(("STALE", 1.0, at(day)) for day in (1, 2, 3))))
     curated.append(ticks(("A", 1.0, at(1)), ("A", 2.0, at(2)), (LONG, 2.0, at(2))))
     for _ in range(2):
-        assert backfill(curated, warehouse, date(2025, 1, 2), date(2025, 1, 4)) == LoadReport("loaded", (path(2),), 1, 1)
+        report = backfill(curated, warehouse, date(2025, 1, 2), date(2025, 1, 4))
+        assert report == LoadReport("loaded", (path(2),), 1, 1)
         assert_rows(warehouse.fact.rows(), [("STALE", 1.0, at(1)), ("A", 2.0, at(2))])
     assert load_pending(curated, warehouse).partitions == (path(1),)
     with pytest.raises(ValueError, match="after its end"):

@@ -55,7 +55,8 @@ def test_iso_text_is_read_as_utc_and_anything_else_as_null(frame):
         "2025-01-01T23:30-02": at(2, 1, 30),
         "2025-01-02": at(2),
         "2024-10-06T02:15:00": datetime(2024, 10, 6, 2, 15, tzinfo=UTC),
-        **dict.fromkeys(["2025", "2025-1-2", "03:04:05", "2025-02-30", "2025-01-02T25:00:00", "2025-01-02\n", "", None]),
+        **dict.fromkeys([None, "", "2025", "2025-1-2", "03:04:05"]),
+        **dict.fromkeys(["2025-02-30", "2025-01-02T25:00:00", "2025-01-02\n"]),
     }
     texts = frame([(text,) for text in expected], "text STRING")
     assert_rows(texts.select("text", parse_iso_instant(F.col("text"))), expected.items())
@@ -103,7 +104,7 @@ def test_raw_lines_need_an_unquoted_price_in_one_well_formed_object(frame):
 
 @settings(max_examples=5, deadline=None)
 @given(st.randoms(use_true_random=True))
-def test_damaged_lines_are_judged_as_the_standard_library_judges_them(frame, pick):
+def test_damaged_lines_are_read_as_the_standard_library_reads_them(frame, pick):
     def damaged():
         characters = list('{"symbol": "A", "price": 12.5, "more": [1, {"b": null}]}')
         for _ in range(pick.randrange(3)):
@@ -111,7 +112,7 @@ def test_damaged_lines_are_judged_as_the_standard_library_judges_them(frame, pic
             characters[position : position + pick.randrange(2)] = pick.choice(["", *'{}[]",:\\ 0.-e\''])
         return "".join(characters)
 
-    def judge(line):
+    def read_in_python(line):
         try:
             value = json.loads(line)
         except ValueError:
@@ -121,7 +122,7 @@ def test_damaged_lines_are_judged_as_the_standard_library_judges_them(frame, pic
 
     lines = [damaged() for _ in range(2000)]
     parsed = parse_lines(frame([(line, line) for line in lines], "text STRING, line STRING"))
-    assert_rows(parsed.select("text", "price", "well_formed"), map(judge, lines))
+    assert_rows(parsed.select("text", "price", "well_formed"), map(read_in_python, lines))
 
 
 @pytest.mark.parametrize("by_source", [False, True])

@@ -12,25 +12,31 @@ from tickflow.functions.times import period_number, seconds_between
 from tickflow.operators.joins import join_per_key
 from tickflow.operators.quality import with_prior_tick
 from tickflow.operators.returns import tick_returns
-from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS
+from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS, TICK_KEY
 
 _PROFILE = "symbol STRING, moves BIGINT, typical_move DOUBLE, phase_counts ARRAY<BIGINT>"
 
 _PHASE_SECONDS = 10
 _PHASES = POLL_SECONDS // _PHASE_SECONDS
+# An unknown phase that comes this often in a batch is another feed, not a stray tick.
+_NEW_FEED_TICKS = 12
 # Nine in ten normal values lie within 1.645 deviations. A quantile this high ignores both spikes and stuck prices.
 _MOVE_QUANTILE, _DEVIATIONS_AT_QUANTILE = 0.9, 1.645
 # The market's typical move counts as much as this many of a symbol's own, which steadies short histories.
 _MARKET_WEIGHT = 20
-_LEAST_MOVE = 0.000001
 
 
 def _phase() -> Column:
     return F.pmod(period_number("timestamp", _PHASE_SECONDS), F.lit(_PHASES)).cast("int")
 
 
-def _move_per_interval(log_return: Column, since: str) -> Column:
-    return F.abs(log_return) / F.sqrt(F.greatest(seconds_between(since, "timestamp") / POLL_SECONDS, F.lit(1.0)))
+def _phase_counts() -> Column:
+    return F.array(*(F.count_if(F.col("phase") == phase) for phase in range(_PHASES)))
+
+
+def _expected_drift(since: str) -> Column:
+    """How many typical moves a random walk tends to cover between `since` and `timestamp`, at least one."""
+    return F.sqrt(F.greatest(seconds_between(since, "timestamp") / POLL_SECONDS, F.lit(1.0)))
 
 
 class SymbolProfiles:
@@ -42,50 +48,66 @@ class SymbolProfiles:
     @classmethod
     def train(cls, fact: DataFrame, path: str) -> "SymbolProfiles":
         """Learn the profiles from the usable ticks of `fact` and store them in a new folder."""
-        move = _move_per_interval(F.col("log_return"), "previous_at")
+        move = F.abs("log_return") / _expected_drift("previous_at")
         (
             tick_returns(fact)
             .select("symbol", move.alias("move"), _phase().alias("phase"))
             .groupBy("symbol")
             .agg(
                 F.count("move").alias("moves"),
-                (F.percentile_approx("move", _MOVE_QUANTILE) / _DEVIATIONS_AT_QUANTILE).alias("typical_move"),
-                F.array(*(F.count_if(F.col("phase") == phase) for phase in range(_PHASES))).alias("phase_counts"),
+                (F.percentile_approx("move", _MOVE_QUANTILE, 1000) / _DEVIATIONS_AT_QUANTILE).alias("typical_move"),
+                _phase_counts().alias("phase_counts"),
             )
             .write.parquet(path)
         )
         return cls(fact.sparkSession, path)
 
-    def score(self, batch: DataFrame, fact: DataFrame, price_limit: float = 8, timing_limit: float = 3) -> DataFrame:
+    def score(
+        self,
+        batch: DataFrame,
+        fact: DataFrame,
+        price_limit: float = 8,
+        timing_limit: float = 3,
+        provider_spread: float = 0.001,
+    ) -> DataFrame:
         """Every row of `batch` with two scores, each comparable to a number of standard deviations, and a verdict.
 
-        `price_score` rates the move from the last fact tick before the row, given the time since. `timing_score`
-        rates how much rarer the row's phase is than the symbol's most common one. `verdict` is the first that
-        applies of `unusable`, `no_history`, `odd_price`, `odd_timing` and `normal`.
+        `price_score` rates the move from the last fact tick before the row, given the time since and given that
+        two providers' quotes differ by about `provider_spread` anyway. `timing_score` rates how much rarer the
+        row's phase is than the symbol's most common one. `verdict` is the first that applies of `unusable`,
+        `no_history`, `odd_price`, `new_feed` (an unusual phase that recurs in the batch), `odd_timing` and `normal`.
         """
-        known = self.profiles.where(F.col("moves") >= _MARKET_WEIGHT)
-        market_move = known.select(F.percentile_approx("typical_move", 0.5)).scalar()
-        own_total = F.zeroifnull(F.col("moves") * F.col("typical_move"))
-        blended = (own_total + _MARKET_WEIGHT * market_move) / (F.col("moves") + _MARKET_WEIGHT)
-        profiles = self.profiles.withColumn("scale", F.greatest(F.coalesce(blended, "typical_move"), F.lit(_LEAST_MOVE)))
+        batch_phases = (
+            batch.select(*TICK_KEY, _phase().alias("phase"))
+            .distinct()
+            .groupBy("symbol")
+            .agg(_phase_counts().alias("batch_phase_counts"))
+        )
+        profiles = self.profiles.withColumn("typical_move", self._steadied_move()).join(batch_phases, "symbol")
 
         is_usable = has_key() & has_usable_price()
-        move = _move_per_interval(F.log("price") - F.log("prior_price"), "prior_timestamp")
+        usual_move = F.hypot(F.col("typical_move") * _expected_drift("prior_timestamp"), F.lit(provider_spread))
+        move = F.abs(F.log("price") - F.log("prior_price"))
         rarity = (F.array_max("phase_counts") + 1) / (F.get("phase_counts", _phase()) + 1)
+        is_off_phase = F.col("timing_score") > timing_limit
         verdict = (
             F.when(~is_usable, "unusable")
             .when(F.col("prior_price").isNull(), "no_history")
             .when(F.col("price_score") > price_limit, "odd_price")
-            .when(F.col("timing_score") > timing_limit, "odd_timing")
+            .when(is_off_phase & (F.get("batch_phase_counts", _phase()) >= _NEW_FEED_TICKS), "new_feed")
+            .when(is_off_phase, "odd_timing")
             .otherwise("normal")
         )
         return (
             join_per_key(with_prior_tick(batch.select(*TICK_COLUMNS), fact), profiles, ["symbol"], "left")
-            .select(
-                *TICK_COLUMNS,
-                "prior_price",
-                F.when(is_usable, move / F.col("scale")).alias("price_score"),
-                F.when(is_usable, F.sqrt(2 * F.log(rarity))).alias("timing_score"),
-            )
-            .withColumn("verdict", verdict)
+            .withColumn("price_score", F.when(is_usable, F.try_divide(move, usual_move)))
+            .withColumn("timing_score", F.when(is_usable, F.sqrt(2 * F.log(rarity))))
+            .select(*TICK_COLUMNS, "prior_price", "price_score", "timing_score", verdict.alias("verdict"))
         )
+
+    def _steadied_move(self) -> Column:
+        """A symbol's typical move, drawn towards the market's as far as its own history is short."""
+        established = self.profiles.where(F.col("moves") >= _MARKET_WEIGHT)
+        market_move = established.select(F.percentile_approx("typical_move", 0.5)).scalar()
+        total = F.zeroifnull(F.col("moves") * F.col("typical_move")) + _MARKET_WEIGHT * market_move
+        return F.coalesce(total / (F.col("moves") + _MARKET_WEIGHT), "typical_move", F.lit(0.0))

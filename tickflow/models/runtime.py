@@ -48,8 +48,8 @@ class RuntimeEvaluation(Stored):
 
 def runtime_examples(runs: DataFrame) -> DataFrame:
     """The successful curate runs whose input and `actual_seconds` are known."""
-    timed = successful_curates(runs).select("run_id", "started_at", *_FEATURES, runtime_seconds().alias("actual_seconds"))
-    return timed.dropna()
+    timed = successful_curates(runs).withColumn("actual_seconds", runtime_seconds())
+    return timed.select("run_id", "started_at", *_FEATURES, "actual_seconds").dropna()
 
 
 def backtest_runtime(runs: DataFrame, train_before: datetime, folder: Folder) -> DataFrame:

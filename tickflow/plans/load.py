@@ -154,7 +154,7 @@ def _paths(days: Collection[Day]) -> tuple[str, ...]:
 
 
 def _pending(partitions: dict[Day, int], curated: CuratedZone, ledger: DataFrame) -> dict[Day, int]:
-    """Judge each partition by its last ledger row: by fingerprint, or by write times if that row has none."""
+    """Compare each partition with its last recorded fingerprint or, if it has none, with its last load time."""
     last_loads = (
         ledger.where(F.col("partition_path").isin(*_paths(partitions)) & F.col("loaded_at").isNotNull())
         .groupBy("partition_path")

@@ -44,7 +44,8 @@ ALARM_STATE_CHANGES_SQL = f"""
             FROM periods GROUP BY ALL)),
     states AS (
         SELECT job_name, period_start,
-            CASE WHEN failed_tasks >= 1 THEN 'ALARM' WHEN failed_tasks < 1 THEN 'OK' ELSE 'INSUFFICIENT_DATA' END AS state
+            CASE WHEN failed_tasks >= 1 THEN 'ALARM' WHEN failed_tasks < 1 THEN 'OK'
+                ELSE 'INSUFFICIENT_DATA' END AS state
         FROM calendar LEFT JOIN periods USING (job_name, period_start))
     SELECT job_name, period_start, lag(state) OVER (PARTITION BY job_name ORDER BY period_start) AS old_state,
         state AS new_state

@@ -169,7 +169,8 @@ def cross_rates(spark: SparkSession, snapshot: str) -> DataFrame:
 CROSS_RATES_SQL = f"""
     WITH RECURSIVE {sql.TICKS},
     pairs AS (
-        SELECT split_part(symbol, '-', 1) AS base, split_part(symbol, '-', 2) AS quote, arg_max(price, timestamp) AS rate
+        SELECT split_part(symbol, '-', 1) AS base, split_part(symbol, '-', 2) AS quote,
+            arg_max(price, timestamp) AS rate
         FROM ticks WHERE regexp_full_match(symbol, '[^-]+-[^-]+') GROUP BY ALL),
     valued(asset, hops, via_asset, unit_value) USING KEY (asset) AS (
         SELECT '{SETTLEMENT_ASSET}', 0, CAST(NULL AS VARCHAR), CAST(1 AS DOUBLE)

@@ -115,7 +115,8 @@ def delete_matched(spark: SparkSession, snapshot: str) -> DataFrame:
     return warehouse.fact.rows()
 
 
-DELETE_MATCHED_SQL = "SELECT symbol, price, timestamp FROM fact_prices ANTI JOIN staged_prices USING (symbol, timestamp)"
+DELETE_MATCHED_SQL = """
+    SELECT symbol, price, timestamp FROM fact_prices ANTI JOIN staged_prices USING (symbol, timestamp)"""
 
 
 def fact_time_clustering(spark: SparkSession, snapshot: str) -> DataFrame:

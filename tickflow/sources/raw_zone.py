@@ -47,7 +47,8 @@ class RawZone:
         """Every `line` that arrived on `days`, or ever, with its folder's date and its file as `object_key`."""
         files = self.spark.read.options(**_ALLOW_COLONS).text([self.root] if self.folder.exists() else [])
         # A zone without files has no folders to take the date columns from.
-        dates = [(F.col(name) if name in files.columns else F.lit(None)).cast("int").alias(name) for name in DATE_COLUMNS]
+        found = {name: F.col(name) if name in files.columns else F.lit(None) for name in DATE_COLUMNS}
+        dates = [part.cast("int").alias(name) for name, part in found.items()]
         lines = files.select(F.col("value").alias("line"), *dates, F.col("_metadata.file_path").alias("object_key"))
         return lines if days is None else lines.where(in_days(days))
 

@@ -160,7 +160,8 @@ class RunFailureMatcher(StreamJob):
         runs = self.runs.rows(days).withColumnRenamed("batch_id", "run_batch_id")
         in_time = F.col("timestamp").between(F.col("started_at"), add_seconds("started_at", self.within_seconds))
         completed_now = F.greatest("batch_id", "run_batch_id") == batch_id
-        self.matches.put(join_per_key(self.points.rows(days), runs, ["run_id"]).where(in_time & completed_now), batch_id)
+        pairs = join_per_key(self.points.rows(days), runs, ["run_id"])
+        self.matches.put(pairs.where(in_time & completed_now), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.rows().drop("batch_id")
