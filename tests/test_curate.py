@@ -73,6 +73,18 @@ def test_a_run_that_stopped_before_its_commit_is_finished_without_doubling(spark
     assert spark.table(curated.publish(namespace_for(curated.folder))).count() == 1
 
 
+def test_batch_and_bookmarked_runs_refuse_each_others_zones(spark, raw, curated, tmp_path):
+    land(raw, at(), raw_line("A", 1.0, at()))
+    streamed = CuratedZone(spark, str(tmp_path / "streamed"))
+    curate(raw, curated)
+    curate_new(raw, streamed, str(tmp_path / "bookmark"))
+    with pytest.raises(ConfigurationError):
+        curate(raw, streamed)
+    with pytest.raises(ConfigurationError):
+        curate_new(raw, curated, str(tmp_path / "other bookmark"))
+    assert (curated.rows().count(), streamed.rows().count()) == (1, 1)
+
+
 def test_the_published_table_is_partitioned_and_external(spark, curated, ticks):
     curated.append(ticks(("A", 1.0, at()), ("A", 1.0, None)))
     files = data_files(curated.root)

@@ -30,9 +30,9 @@ def test_ingest_lands_ticks_by_arrival_date_and_quarantines_the_rest(frame, raw,
     assert ingest(frame([GOOD, GOOD, BAD], QUOTE_RESPONSE), raw, quarantine) == IngestReport(accepted=2, rejected=1)
     (file,) = data_files(raw.root)
     assert file.startswith("year=2025/month=1/day=9/")
-    line = '{"price":NaN,"symbol":"A","timestamp":"2025-01-09T23:59:59.999999+00:00"}'
+    line = '{"symbol":"A","price":NaN,"timestamp":"2025-01-09T23:59:59.999999+00:00"}'
     assert (Path(raw.root) / file).read_text().splitlines() == [line, line]
-    assert_rows(quarantine.rows(), [(2, URL, 503, "try later", at(10), "http_error")])
+    assert_rows(quarantine.rows(), [(*BAD, "http_error")])
 
 
 def test_strict_ingest_fails_before_it_writes(frame, raw, quarantine):

@@ -106,7 +106,8 @@ def test_raw_lines_need_an_unquoted_price_in_one_well_formed_object(frame):
 @given(st.randoms(use_true_random=True))
 def test_damaged_lines_are_read_as_the_standard_library_reads_them(frame, pick):
     def damaged():
-        characters = list('{"symbol": "A", "price": 12.5, "more": [1, {"b": null}]}')
+        last_field = pick.choice(['"timestamp": "T"', '"more": [1, {"b": null}]'])
+        characters = list(f'{{"symbol": "A", "price": 12.5, {last_field}}}')
         for _ in range(pick.randrange(3)):
             position = pick.randrange(len(characters) + 1)
             characters[position : position + pick.randrange(2)] = pick.choice(["", *'{}[]",:\\ 0.-e\''])

@@ -10,7 +10,7 @@ from tests.support import at
 from tickflow.operators import merge, quality
 from tickflow.operators.order_statistics import exact_medians
 from tickflow.queries import all_queries, curation, ingestion, prices
-from tickflow.streaming.job import rows_overlapping
+from tickflow.streaming.job import Extent
 
 REPORT_MODULES = ("prices", "quality", "providers", "monitoring")
 
@@ -40,7 +40,8 @@ def test_reports_stay_in_the_jvm_and_never_join_all_pairs(spark, empty_snapshot,
 
 
 @pytest.mark.parametrize(
-    "query", [curation.require_non_empty, curation.curate_row_counts, curation.late_arrival_report, ingestion.quote_to_tick]
+    "query",
+    [curation.require_non_empty, curation.curate_row_counts, curation.late_arrival_report, ingestion.quote_to_tick],
 )
 def test_json_is_parsed_once(spark, awkward_snapshot, query):
     assert plan_of(query(spark, awkward_snapshot)).count("from_json(") == 1
@@ -79,5 +80,5 @@ def test_rankings_are_cut_before_their_shuffle(spark, awkward_snapshot):
 
 def test_time_ranges_reach_the_parquet_reader(warehouse, ticks):
     warehouse.append(ticks(("A", 1.0, at())))
-    for rows in (warehouse.read_range(at(), at(1, 1)), rows_overlapping(warehouse.fact, ticks(("A", 1.0, at())))):
+    for rows in (warehouse.read_range(at(), at(1, 1)), Extent(ticks(("A", 1.0, at()))).rows_of(warehouse.fact)):
         assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(timestamp", plan_of(rows))

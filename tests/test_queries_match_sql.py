@@ -15,6 +15,7 @@ REFUSING_EMPTY_INPUT = {
     "curate_ticks": EmptyBatchError,
     "require_non_empty": EmptyBatchError,
     "incremental_load": NoPartitionsError,
+    "gated_load": NoPartitionsError,
     "load_latest_partition": NoPartitionsError,
     "load_restart_recovery": NoPartitionsError,
 }

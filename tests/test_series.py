@@ -50,13 +50,15 @@ def test_running_max(rows):
     assert_rows(with_running_max(rows, ["key"], ["time"], F.col("value"), "peak"), expected)
 
 
-def test_runs(rows):
+@pytest.mark.parametrize("min_length", [1, 3])
+def test_runs(rows, min_length):
     expected = []
     for key, series in SERIES.items():
         groups = [list(points) for _, points in groupby(series, key=lambda point: point[1])]
         for run, following in zip(groups, [*(group[0][0] for group in groups[1:]), None], strict=True):
-            expected.append((key, run[0][0], run[-1][0], following, len(run), sum(value for _, value in run)))
-    found = runs(rows, ["key"], ["time"], "value", total=F.col("value"))
+            if len(run) >= min_length:
+                expected.append((key, run[0][0], run[-1][0], following, len(run), sum(value for _, value in run)))
+    found = runs(rows, ["key"], ["time"], "value", min_length, total=F.col("value"))
     assert_rows(found.select("key", "first.time", "last.time", "following.time", "length", "total"), expected)
 
 

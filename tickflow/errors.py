@@ -6,7 +6,7 @@ class TickflowError(Exception):
 
 
 class ConfigurationError(TickflowError):
-    """The session or the catalog is not set up the way the job needs."""
+    """The session, the catalog or a location is not set up the way the job needs."""
 
 
 class EmptyBatchError(TickflowError):

@@ -1,11 +1,20 @@
-"""Statistics of short arrays."""
+"""Expressions on short arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def computed_once(value: Column) -> Column:
+    """`value`, for `withColumn`, in a form that later filters use instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the expressions it needs, however costly they are. It
+    cannot do that with the output of a generator, here one over a one-element array.
+    """
+    return F.explode(F.array(value))
+
+
 def median_of_sorted(values: str) -> Column:
-    """The median of a sorted, non-empty array: the middle value, or the mean of the middle two."""
+    """The median of a sorted array: the middle value, or the mean of the middle two. Null if it is empty."""
     size = F.size(values)
     lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
     return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)

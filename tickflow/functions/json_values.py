@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.functions.arrays import computed_once
 from tickflow.session import configure
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
@@ -14,23 +15,20 @@ _DECIMAL_TEXT = (
 )
 
 
-def with_json_document(rows: DataFrame, text_column: str, data_type: str, name: str) -> DataFrame:
+def with_json_document(rows: DataFrame, text: Column | str, data_type: str, name: str) -> DataFrame:
     """Add column `name`: the text as `data_type`, or null unless it is exactly one well-formed value of that type.
 
     Bare NaN and Infinity are numbers, names are case-sensitive, and the last of repeated names counts.
 
     `from_json` stops after the first value and would overlook text that trails it, so the text is parsed inside
-    an envelope whose end is only reached if nothing trails. The `explode` of a one-element array keeps Catalyst
-    from copying the parse into every later filter: each text is parsed once.
+    an envelope whose end is only reached if nothing trails.
     """
     configure(rows.sparkSession)
-    wrapped = F.concat(F.lit('{"items":['), F.col(text_column), F.lit('],"closed":true}'))
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
     parsed = F.from_json(wrapped, f"items ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING", _PARSER_OPTIONS)
     envelope = F.col(name)
     intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["items"]) == 1)
-    return rows.withColumn(name, F.explode(F.array(parsed))).withColumn(
-        name, F.when(intact, F.get(envelope["items"], 0))
-    )
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, F.when(intact, F.get(envelope["items"], 0)))
 
 
 def json_type(value: Column) -> Column:

@@ -76,7 +76,8 @@ def _departure(log_range: Column) -> Column:
 def range_features(fact: DataFrame) -> DataFrame:
     """For every hour that follows one with a range: features from earlier hours only, and its `actual_range`.
 
-    The actual range is null where the hour has too few ticks, as the coming hour has.
+    The actual range is null where the hour has too few ticks, as the coming hour has. The window over a symbol
+    sees one row per hour, however many ticks there are.
     """
     hours = (
         usable_ticks(fact)

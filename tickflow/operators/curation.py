@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.errors import EmptyBatchError
+from tickflow.functions.arrays import computed_once
 from tickflow.functions.json_values import bare_number, with_json_document
 from tickflow.functions.rules import has_key
 from tickflow.functions.times import parse_iso_instant
@@ -12,6 +13,21 @@ from tickflow.schemas import TICK_COLUMNS, TICK_KEY
 # The price is read as a variant because a double field would also accept the quoted text "NaN".
 _RAW_FIELDS = {"symbol": "STRING", "price": "VARIANT", "timestamp": "STRING"}
 
+# The usual line: the three fields in order, a plain number, and no escapes. Cut at its quotes, it has the values
+# in pieces 3, 6 and 9. Reading it that way takes less than half the time of the JSON parser, which gets the rest.
+_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_USUAL_LINE = rf'\A\{{"symbol": ?{_TEXT}, ?"price": ?{_NUMBER}, ?"timestamp": ?{_TEXT}\}}\z'
+
+
+def _with_usual_fields(lines: DataFrame) -> DataFrame:
+    """Add `_usual`: the fields of a usual line, or null for any other."""
+    line, pieces = F.col("line"), F.col("_usual")
+    cut = lines.withColumn("_usual", computed_once(F.when(line.rlike(_USUAL_LINE), F.split(line, '"'))))
+    price = F.btrim(pieces[6], F.lit(": ,")).cast("double")
+    fields = F.struct(pieces[3].alias("symbol"), price.alias("price"), pieces[9].alias("timestamp"))
+    return cut.withColumn("_usual", F.when(pieces.isNotNull(), fields))
+
 
 def parse_lines(lines: DataFrame, **extra_fields: str) -> DataFrame:
     """Read each `line` with the raw schema: `symbol` string, `price` double and `timestamp` string.
@@ -20,10 +36,21 @@ def parse_lines(lines: DataFrame, **extra_fields: str) -> DataFrame:
     line is one JSON object. Other fields are ignored, apart from `extra_fields`, given as name and type.
     """
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in (_RAW_FIELDS | extra_fields).items())
-    tick = F.col("_tick")
-    values = {name: tick[name] for name in _RAW_FIELDS | extra_fields}
-    values |= {"price": bare_number(tick["price"]), "well_formed": tick.isNotNull()}
-    return with_json_document(lines, "line", f"STRUCT<{fields}>", "_tick").withColumns(values).drop("_tick", "line")
+    usual, parsed = F.col("_usual"), F.col("_parsed")
+    unusual_line = F.when(usual.isNull(), F.col("line"))
+    return (
+        with_json_document(_with_usual_fields(lines), unusual_line, f"STRUCT<{fields}>", "_parsed")
+        .withColumn("price", computed_once(F.coalesce(usual["price"], bare_number(parsed["price"]))))
+        .withColumns(
+            {
+                "symbol": F.coalesce(usual["symbol"], parsed["symbol"]),
+                "timestamp": F.coalesce(usual["timestamp"], parsed["timestamp"]),
+                "well_formed": usual.isNotNull() | parsed.isNotNull(),
+                **{name: parsed[name] for name in extra_fields},
+            }
+        )
+        .drop("line", "_usual", "_parsed")
+    )
 
 
 def drop_null_prices(ticks: DataFrame) -> DataFrame:

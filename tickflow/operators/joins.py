@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a frame with one row per key. Null matches null.
+    """Join `rows`, in which one key may be very frequent, to a frame with few rows per key. Null matches null.
 
     Nothing is broadcast by hint. Adaptive execution broadcasts `per_key` if its measured size allows, and
     otherwise splits the partition of a frequent key over many tasks. It can only split when both sides come

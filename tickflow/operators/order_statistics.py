@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ def with_global_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFr
     """Add column `name`: each row's position from 0 in a unique `order`, numbered range by range in parallel."""
     # The ranges come from a sample, so they are stored once for the two uses below to agree.
     ranges = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = ranges.groupBy("_range").count().select("_range", F.zeroifnull(F.sum("count").over(before)).alias(name))
-    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
-    return ranges.join(offsets, "_range").withColumn(name, F.col(name) + position).drop("_range")
+    sizes = dict(ranges.groupBy("_range").count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    position = F.row_number().over(Window.partitionBy("_range").orderBy(*order)).cast("long") - 1
+    return ranges.withColumn(name, F.get(F.lit(list(offsets)), "_range") + position).drop("_range")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.arrays import median_of_sorted
+from tickflow.functions.arrays import computed_once, median_of_sorted
 from tickflow.functions.json_values import bare_or_quoted_number, json_type, object_fields, with_json_document
 from tickflow.functions.rules import has_usable_price, is_answered
 from tickflow.functions.times import period_start, utc_date
@@ -48,9 +48,10 @@ def consensus_prices(responses: DataFrame, tolerance: float = 0.01) -> DataFrame
     parsed = with_json_document(responses.where(is_answered()), "body", "STRUCT<symbol: VARIANT, price: VARIANT>", "q")
     latest = (
         parsed.where(json_type(F.col("q.symbol")) == "string")
-        .withColumns({"symbol": F.col("q.symbol").cast("string"), "price": bare_or_quoted_number(F.col("q.price"))})
+        .withColumn("symbol", F.col("q.symbol").cast("string"))
+        .withColumn("price", computed_once(bare_or_quoted_number(F.col("q.price"))))
         .where(has_usable_price())
-        .groupBy("symbol", period_start("fetched_at", POLL_SECONDS).alias("period_start"), "source_id")
+        .groupBy(period_start("fetched_at", POLL_SECONDS).alias("period_start"), "symbol", "source_id")
         .agg(F.max(F.struct("fetched_at", "request_id", "price"))["price"].alias("price"))
     )
     consensus = median_of_sorted("prices")
@@ -93,16 +94,14 @@ def daily_availability(responses: DataFrame, sources: DataFrame) -> DataFrame:
 def feed_outages(responses: DataFrame, min_polls: int = 2) -> DataFrame:
     """The runs of at least `min_polls` successive failed polls of a feed, each with the time of the next poll."""
     polls = distinct_requests(responses, "url", "fetched_at", "status").withColumn("failed", ~is_answered())
-    return (
-        runs(polls, ["url"], ["fetched_at", "request_id"], "failed", timeouts=F.col("status").isNull().cast("int"))
-        .where(F.col("failed") & (F.col("length") >= min_polls))
-        .select(
-            F.col("first.request_id").alias("first_request_id"),
-            "url",
-            F.col("first.fetched_at").alias("started_at"),
-            F.col("last.fetched_at").alias("last_failed_at"),
-            F.col("length").alias("failed_polls"),
-            "timeouts",
-            F.col("following.fetched_at").alias("recovered_at"),
-        )
+    timed_out = F.col("status").isNull().cast("int")
+    stretches = runs(polls, ["url"], ["fetched_at", "request_id"], "failed", min_polls, timeouts=timed_out)
+    return stretches.where("failed").select(
+        F.col("first.request_id").alias("first_request_id"),
+        "url",
+        F.col("first.fetched_at").alias("started_at"),
+        F.col("last.fetched_at").alias("last_failed_at"),
+        F.col("length").alias("failed_polls"),
+        "timeouts",
+        F.col("following.fetched_at").alias("recovered_at"),
     )

@@ -126,16 +126,12 @@ def daily_completeness(fact: DataFrame) -> DataFrame:
 
 def frozen_prices(fact: DataFrame, min_ticks: int = 6) -> DataFrame:
     """The stretches of at least `min_ticks` successive ticks of a symbol that all have the same price."""
-    return (
-        runs(usable_ticks(fact), ["symbol"], ["timestamp"], "price")
-        .where(F.col("length") >= min_ticks)
-        .select(
-            "symbol",
-            F.col("first.timestamp").alias("first_at"),
-            F.col("last.timestamp").alias("last_at"),
-            "price",
-            F.col("length").alias("tick_count"),
-        )
+    return runs(usable_ticks(fact), ["symbol"], ["timestamp"], "price", min_ticks).select(
+        "symbol",
+        F.col("first.timestamp").alias("first_at"),
+        F.col("last.timestamp").alias("last_at"),
+        "price",
+        F.col("length").alias("tick_count"),
     )
 
 
@@ -145,11 +141,14 @@ def price_spikes(fact: DataFrame, reach: int = 5, low: float = 0.8, high: float
         usable_ticks(fact),
         ["symbol"],
         ["timestamp"],
-        lambda w: {"nearby": F.sort_array(F.collect_list("price").over(w.rowsBetween(-reach, reach)))},
+        lambda w: {"nearby": F.collect_list("price").over(w.rowsBetween(-reach, reach))},
         reach,
     )
+    # The median lies between the extremes, so few neighbourhoods need sorting.
+    may_stand_out = (F.col("price") / F.array_max("nearby") < low) | (F.col("price") / F.array_min("nearby") > high)
     return (
-        ticks.where(F.size("nearby") >= 3)
+        ticks.where((F.size("nearby") >= 3) & may_stand_out)
+        .withColumn("nearby", F.sort_array("nearby"))
         .select("symbol", "timestamp", "price", median_of_sorted("nearby").alias("local_median"))
         .withColumn("price_ratio", F.col("price") / F.col("local_median"))
         .where(~F.col("price_ratio").between(low, high))

@@ -1,4 +1,7 @@
-"""Returns and risk, over the usable ticks of a price table."""
+"""Returns and risk, over the usable ticks of a price table.
+
+A window over a whole symbol only ever sees one row per hour or day, so the calendar bounds it.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

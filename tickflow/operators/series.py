@@ -30,6 +30,11 @@ def _sliced(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn(_SLICE, period_number(time_column, _slice_seconds(rows)))
 
 
+def _per_slice(keys: Sequence[str]) -> WindowSpec:
+    """The slice comes first because Spark sorts fastest on a leading column that tells most rows apart."""
+    return Window.partitionBy(_SLICE, *keys)
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
@@ -51,7 +56,7 @@ def with_neighbours(
     Rows far enough from the borders of their slice are settled within it. The others are settled over the series,
     from which everything but them and their neighbours has been left out.
     """
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    in_slice = _per_slice(keys).orderBy(*order)
     in_series = Window.partitionBy(*keys).orderBy(*order)
     marked = _sliced(rows, order[0]).withColumns(
         {"_at_border": _near_border(in_slice, reach), "_in_reach": _near_border(in_slice, 2 * reach)}
@@ -69,9 +74,9 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     sliced = _sliced(rows, order[0]).withColumn(name, value)
     earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*keys, _SLICE).agg(F.max(name).alias(name)).withColumn(name, F.max(name).over(earlier_slices))
+        sliced.groupBy(_SLICE, *keys).agg(F.max(name).alias(name)).withColumn(name, F.max(name).over(earlier_slices))
     )
-    in_slice = Window.partitionBy(*keys, _SLICE).orderBy(*order)
+    in_slice = _per_slice(keys).orderBy(*order)
     return (
         sliced.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, F.max(name).over(_so_far(in_slice)))
@@ -80,26 +85,22 @@ def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     )
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, **summands: Column) -> DataFrame:
-    """One row per longest possible run of successive rows of a series that have the same `label`.
+def runs(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, min_length: int, **summands: Column
+) -> DataFrame:
+    """One row per longest possible run of at least `min_length` successive rows of a series with the same `label`.
 
     Besides keys and label, it has the run's `length`, the sum of each of `summands`, and three structs of the
     `order` columns: its `first` row, its `last` row, and the `following` row, null at the end of the series.
     """
     totals = {"length": F.lit(1), **summands}
 
-    def join_up(pieces: DataFrame, within: Sequence[str], apart: Callable[[WindowSpec], Column]) -> DataFrame:
-        window = Window.partitionBy(*within).orderBy(*(F.col("first")[name] for name in order))
-        starts_run = ~F.col(label).eqNullSafe(F.lag(label).over(window)) | apart(window)
-        marked = pieces.withColumns(
-            {
-                "_starts_run": starts_run,
-                "_at_border": _near_border(window, 1),
-                "following": F.coalesce("following", F.lead("first").over(window)),
-            }
-        )
+    def differs(neighbour: Column) -> Column:
+        return ~F.col(label).eqNullSafe(neighbour)
+
+    def join_up(pieces: DataFrame, within: Sequence[str], window: WindowSpec) -> DataFrame:
         return (
-            marked.withColumn("_run", F.count_if("_starts_run").over(_so_far(window)))
+            pieces.withColumn("_run", F.count_if("_starts_run").over(_so_far(window)))
             .groupBy(*within, "_run", label)
             .agg(
                 F.min("first").alias("first"),
@@ -108,17 +109,34 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str,
                 F.max("_at_border").alias("_at_border"),
                 *(F.sum(name).alias(name) for name in totals),
             )
-            .drop("_run")
         )
 
-    position = F.struct(*order)
+    position, in_slice = F.struct(*order), _per_slice(keys).orderBy(*order)
     single_rows = _sliced(rows, order[0]).withColumns(
-        {"first": position, "last": position, "following": F.lit(None), **totals}
+        {
+            "first": position,
+            "last": position,
+            "following": F.lead(position).over(in_slice),
+            "_starts_run": differs(F.lag(label).over(in_slice)),
+            "_ends_run": differs(F.lead(label).over(in_slice)),
+            "_at_border": _near_border(in_slice, 1),
+            **totals,
+        }
+    )
+    if min_length > 1:
+        single_rows = single_rows.where(F.col("_at_border") | ~(F.col("_starts_run") & F.col("_ends_run")))
+    pieces = join_up(single_rows, [_SLICE, *keys], in_slice)
+
+    # Pieces at a border meet those of the whole series. Two pieces of one slice are always different runs.
+    meeting = Window.partitionBy(*keys, "_inside").orderBy("first")
+    pieces = pieces.withColumn("_inside", F.when(~F.col("_at_border"), F.col(_SLICE))).withColumns(
+        {
+            "following": F.coalesce("following", F.lead("first").over(meeting)),
+            "_starts_run": differs(F.lag(label).over(meeting)) | F.col(_SLICE).eqNullSafe(F.lag(_SLICE).over(meeting)),
+        }
     )
-    pieces = join_up(single_rows, [*keys, _SLICE], apart=lambda _: F.lit(False))
-    # Two border pieces of one slice have other runs between them, even if their labels agree.
-    joined = join_up(pieces.where("_at_border"), keys, apart=lambda w: F.col(_SLICE).eqNullSafe(F.lag(_SLICE).over(w)))
-    return pieces.where(~F.col("_at_border")).drop(_SLICE).unionByName(joined).drop("_at_border")
+    whole = join_up(pieces, [*keys, "_inside"], meeting)
+    return whole.where(F.col("length") >= min_length).drop("_inside", "_run", "_at_border")
 
 
 def trailing_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: str, seconds: int) -> DataFrame:
@@ -147,14 +165,14 @@ def trailing_statistics(rows: DataFrame, keys: Sequence[str], time: str, value:
         .select(*keys, F.when(is_echo, add_seconds(time, seconds)).otherwise(F.col(time)).alias(time), value, is_echo)
         .withColumn(_SLICE, period_number(time, width))
     )
-    forwards = _so_far(Window.partitionBy(*keys, _SLICE).orderBy(time))
-    backwards = _so_far(Window.partitionBy(*keys, _SLICE).orderBy(F.desc(time), is_echo))
+    forwards = _so_far(_per_slice(keys).orderBy(time))
+    backwards = _so_far(_per_slice(keys).orderBy(F.desc(time), is_echo))
     own, echoed = F.when(~is_echo, F.col(value)), F.when(is_echo, F.col(value))
     parts = (
         doubled.withColumns({f"_end_{name}": stat(echoed).over(backwards) for name, stat in statistics.items()})
         .where(~is_echo)
         .withColumns({f"_start_{name}": stat(own).over(forwards) for name, stat in statistics.items()})
-        .join(whole_slices, [*keys, _SLICE], "left")
+        .join(whole_slices, [_SLICE, *keys], "left")
     )
 
     def three(name: str) -> list[Column]:

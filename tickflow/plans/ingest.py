@@ -18,6 +18,9 @@ from tickflow.sources import feeds
 from tickflow.sources.inbox import counted, drain, read_inbox
 from tickflow.sources.raw_zone import Quarantine, RawZone
 
+# What a landed tick says about its origin when responses are read by provider.
+LINEAGE_FIELDS = {"request_id": "BIGINT", "source_name": "STRING"}
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -50,7 +53,7 @@ def ingest(
     if sources is None:
         validated, lineage = validate_responses(responses), ()
     else:
-        validated, lineage = validate_by_source(responses, sources), ("request_id", "source_name")
+        validated, lineage = validate_by_source(responses, sources), LINEAGE_FIELDS
     rejects = rejected_responses(validated)
     if strict and (reject := rejects.select("request_id", "reason").first()):
         raise RejectedResponsesError(f"request {reject.request_id} was rejected: {reject.reason}")

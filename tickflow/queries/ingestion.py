@@ -7,12 +7,12 @@ from tickflow.functions.rules import is_answered
 from tickflow.operators.curation import normalize, parse_lines
 from tickflow.operators.providers import latest_answers
 from tickflow.operators.validation import accepted_ticks, rejected_responses, validate_responses
-from tickflow.plans.ingest import ingest, poll
+from tickflow.plans.ingest import LINEAGE_FIELDS, ingest, poll
 from tickflow.queries import shared_sql as sql
 from tickflow.queries.replay import Replay
 from tickflow.schemas import DATE_COLUMNS, TICK_COLUMNS
 from tickflow.sources.feeds import replay_recorded
-from tickflow.sources.raw_zone import RawZone
+from tickflow.sources.raw_zone import Quarantine, RawZone
 from tickflow.sources.snapshot import read_table
 
 _JUDGED = sql.judged_responses("quote_responses")
@@ -28,6 +28,10 @@ def _landed_ticks(raw: RawZone) -> DataFrame:
     return normalize(parse_lines(raw.lines()), *DATE_COLUMNS)
 
 
+def _landed_by_source(raw: RawZone) -> DataFrame:
+    return normalize(parse_lines(raw.lines(), **LINEAGE_FIELDS), *LINEAGE_FIELDS).select(*LINEAGE_FIELDS, *TICK_COLUMNS)
+
+
 def poll_quote_feeds(spark: SparkSession, snapshot: str) -> DataFrame:
     """Poll every logged feed once and store the answers. In this dry run, each feed repeats its last answer."""
     responses = _poll_recorded(Replay(spark, snapshot))
@@ -94,7 +98,7 @@ def quote_rejects(spark: SparkSession, snapshot: str) -> DataFrame:
     """Quarantine the responses that fail validation and return them, each with its reason."""
     replay = Replay(spark, snapshot)
     replay.quarantine.append(rejected_responses(validate_responses(replay.table("quote_responses"))))
-    return replay.quarantine.rows()
+    return replay.quarantine.rows().drop("source_id", "latency_ms")
 
 
 QUOTE_REJECTS_SQL = f"""
@@ -105,8 +109,7 @@ def multi_source_ingest(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ingest all responses, each read with its provider's field names, and return the ticks that landed."""
     replay = Replay(spark, snapshot)
     ingest(replay.table("quote_responses"), replay.raw, replay.quarantine, sources=replay.table("quote_sources"))
-    lineage = {"request_id": "BIGINT", "source_name": "STRING"}
-    return normalize(parse_lines(replay.raw.lines(), **lineage), *lineage).select(*lineage, *TICK_COLUMNS)
+    return _landed_by_source(replay.raw)
 
 
 _JUDGED_BY_SOURCE = sql.judged_responses(
@@ -117,3 +120,15 @@ _JUDGED_BY_SOURCE = sql.judged_responses(
 MULTI_SOURCE_INGEST_SQL = f"""
     WITH {_JUDGED_BY_SOURCE}
     SELECT request_id, source_name, symbol, price, timestamp FROM judged WHERE reason IS NULL"""
+
+
+def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Ingest the quarantined responses again with their providers' field names, and return the ticks this saves."""
+    replay = Replay(spark, snapshot)
+    replay.quarantine.append(rejected_responses(validate_responses(replay.table("quote_responses"))))
+    still_rejected = Quarantine(spark, f"{replay.root}/still_rejected")
+    ingest(replay.quarantine.rows(), replay.raw, still_rejected, sources=replay.table("quote_sources"))
+    return _landed_by_source(replay.raw)
+
+
+QUARANTINE_REPLAY_SQL = f"FROM ({MULTI_SOURCE_INGEST_SQL}) SEMI JOIN ({QUOTE_REJECTS_SQL}) USING (request_id)"

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tickflow.functions.days import partition_path, with_date_parts
 from tickflow.operators import partitions
 from tickflow.plans import load, workflow
+from tickflow.plans.quality_gate import QualityGate
 from tickflow.queries import shared_sql as sql
+from tickflow.queries.quality import TICK_QUALITY_GATE_SQL
 from tickflow.queries.replay import CUTOVER, Replay, deliveries
 from tickflow.schemas import DATE_COLUMNS
 from tickflow.session import concurrently
@@ -101,6 +103,21 @@ INCREMENTAL_LOAD_SQL = f"""
     {sql.loaded("batch")}"""
 
 
+def gated_load(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Load only those pending partitions that pass the quality gate, and return the fact table."""
+    replay = Replay(spark, snapshot)
+    curated, warehouse = replay.restore_for_load("fact", "ledger")
+    load.load_pending(curated, warehouse, gate=QualityGate(spark, f"{replay.root}/gate"))
+    return warehouse.fact.rows()
+
+
+GATED_LOAD_SQL = f"""
+    WITH batch AS (
+        FROM {_PARTITIONED} SEMI JOIN ({PENDING_PARTITIONS_SQL}) USING (partition_path)
+        WHERE {sql.utc_date("timestamp")} IN (SELECT tick_date FROM ({TICK_QUALITY_GATE_SQL}) WHERE passed))
+    {sql.loaded("batch")}"""
+
+
 def _stop_at(last_step: load.LoadStep, step: load.LoadStep) -> None:
     if step == last_step:
         raise InterruptedError(step)

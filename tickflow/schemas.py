@@ -18,8 +18,8 @@ LEDGER_ENTRY = "partition_path STRING, loaded_at TIMESTAMP"
 QUOTE_RESPONSE = (
     "request_id BIGINT, source_id BIGINT, url STRING, status INT, body STRING, fetched_at TIMESTAMP, latency_ms INT"
 )
+REJECTED_RESPONSE = f"{QUOTE_RESPONSE}, reason STRING"
 QUOTE_SOURCE = "source_id BIGINT, source_name STRING, base_url STRING, symbol_field STRING, price_field STRING"
-REJECTED_RESPONSE = "request_id BIGINT, url STRING, status INT, body STRING, fetched_at TIMESTAMP, reason STRING"
 
 JOB_RUN = (
     "run_id BIGINT, execution_id BIGINT, job_name STRING, stage STRING, retry_of BIGINT, run_state STRING, "

@@ -17,6 +17,12 @@ from tickflow.errors import ConfigurationError
 
 SCRATCH_SETTING = "spark.checkpoint.dir"
 
+_DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Recording the Python line of every column expression takes longer than planning a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 _REQUIRED_SETTINGS = {
     # The default, INT96, has no Parquet statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -30,8 +36,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tickflow")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return builder.config(map={**defaults, **_REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULT_SETTINGS, **_REQUIRED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def configure(spark: SparkSession) -> None:

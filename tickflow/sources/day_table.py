@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
+from tickflow.errors import ConfigurationError
 from tickflow.functions.days import Day, day_key, in_days
 from tickflow.functions.times import date_parts, utc_date
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
@@ -21,6 +22,12 @@ _PREPARED = "prepared.json"
 _APPLIED = "applied"
 
 
+def require_one_kind_of_writer(folder: Folder, *, streaming: bool) -> None:
+    """Refuse to mix batch and stream output: where a stream keeps its log, Spark reads no other files."""
+    if streaming != folder.is_stream_output() and (not streaming or folder.glob(DAY_FOLDERS)):
+        raise ConfigurationError(f"{folder.path} cannot take both batch and stream output; use another location")
+
+
 class DayTable:
     """A Parquet table partitioned by the UTC date of `time_column`. One job may write to it at a time.
 
@@ -51,6 +58,10 @@ class DayTable:
         """The days that have a folder, in calendar order."""
         return sorted((Day.from_path(path) for path in self.folder.glob(DAY_FOLDERS)), key=lambda day: day.key)
 
+    def holds_any(self, days: Collection[Day]) -> bool:
+        """Whether one of `days` has a folder."""
+        return any(self.folder.contains(day.path) for day in days)
+
     def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The rows of `days`, or of the whole table. Folders of other days are not even listed."""
         reader = self.spark.read.schema(f"{self.schema}, {DATE_PARTS}")
@@ -103,6 +114,7 @@ class DayTable:
 
     def sink(self, stream: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream exactly once. Readers then see only what that stream has committed."""
+        require_one_kind_of_writer(self.folder, streaming=True)
         writer = self._arrange(stream).writeStream
         return writer.format("parquet").partitionBy(*self.partition_columns).option("path", self.root)
 
@@ -132,6 +144,7 @@ class DayTable:
 
     def _write(self, rows: DataFrame, mode: str, measure: Column):
         """Write rows and return `measure`, an aggregate that is taken while they are written."""
+        require_one_kind_of_writer(self.folder, streaming=False)
         written = Observation()
         (
             self._arrange(rows)
@@ -157,6 +170,6 @@ class BatchLog(DayTable):
         """Store the rows of a batch in place of what an earlier attempt at it stored, and return their number."""
         return self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", F.count(F.lit(1)))
 
-    def has_batch(self, batch_id: int) -> bool:
-        """Whether an attempt at this batch has stored rows."""
-        return bool(self.folder.glob(f"{DAY_FOLDERS}/batch_id={batch_id}"))
+    def has_batch(self, batch_id: int, days: Collection[Day]) -> bool:
+        """Whether an attempt at this batch has stored rows on one of `days`."""
+        return any(self.folder.contains(f"{day.path}batch_id={batch_id}") for day in days)

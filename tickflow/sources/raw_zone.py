@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tickflow.functions.days import Day, in_days, with_date_parts
+from tickflow.functions.rules import is_finite
 from tickflow.schemas import DATE_COLUMNS, REJECTED_RESPONSE
-from tickflow.sources.day_table import DayTable
+from tickflow.sources.day_table import DayTable, require_one_kind_of_writer
 from tickflow.sources.folders import Folder
 from tickflow.sources.inbox import new_files_reader
 
@@ -21,10 +22,9 @@ _ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.
 
 
 def _json_line(columns: list[str]) -> Column:
-    """A tick as one line of JSON. The price is spliced in because `to_json` would quote NaN and Infinity."""
-    others = F.to_json(F.struct(*(name for name in columns if name != "price")), _JSON_OPTIONS)
-    price = F.coalesce(F.col("price").cast("string"), F.lit("null"))
-    return F.concat(F.lit('{"price":'), price, F.lit(","), F.substr(others, F.lit(2)))
+    """A tick as one line of JSON. `to_json` quotes NaN and Infinity, but a quoted price would not be curated."""
+    line = F.to_json(F.struct(*columns), _JSON_OPTIONS)
+    return F.when(is_finite("price"), line).otherwise(F.regexp_replace(line, '([{,]"price":)"([^"]+)"', "$1$2"))
 
 
 def _by_arrival_date(lines: DataFrame) -> DataFrame:
@@ -62,6 +62,7 @@ class RawZone:
 
     def append_lines(self, lines: DataFrame) -> int:
         """Land each `line` as it is under the date of its `landed_at`. Return how many landed."""
+        require_one_kind_of_writer(self.folder, streaming=False)
         landed = Observation()
         counted = _by_arrival_date(lines).observe(landed, F.count(F.lit(1)).alias("lines"))
         counted.write.mode("append").partitionBy(*DATE_COLUMNS).text(self.root)
@@ -69,6 +70,7 @@ class RawZone:
 
     def sink(self, ticks: DataFrame) -> DataStreamWriter:
         """A writer that lands a stream of ticks exactly once."""
+        require_one_kind_of_writer(self.folder, streaming=True)
         writer = _by_arrival_date(_as_lines(ticks)).writeStream
         return writer.format("text").partitionBy(*DATE_COLUMNS).option("path", self.root)
 

@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.days import Day, days_between, days_of, with_date_parts
 from tickflow.functions.rules import fits
 from tickflow.operators import merge
-from tickflow.schemas import (
-    DATE_PARTS,
-    MAX_PARTITION_PATH_LENGTH,
-    MAX_SYMBOL_LENGTH,
-    TICK,
-    TICK_COLUMNS,
-)
+from tickflow.schemas import DATE_PARTS, MAX_PARTITION_PATH_LENGTH, MAX_SYMBOL_LENGTH, TICK, TICK_COLUMNS
 from tickflow.session import small_frame
 from tickflow.sources import catalog
 from tickflow.sources.day_table import DayTable
@@ -105,7 +99,11 @@ class Warehouse:
         A key lies in exactly one day, so only the batch's `days` are read and rewritten. Pass them if known.
         """
         days = days_of(batch) if days is None else days
-        self.fact.rewrite(days, lambda fact: merge.upsert(fact, _checked(batch), nulls_match=nulls_match))
+        self.fact.recover()
+        if self.fact.holds_any(days):
+            self.fact.rewrite(days, lambda fact: merge.upsert(fact, _checked(batch), nulls_match=nulls_match))
+        else:
+            self.fact.replace(days, _checked(batch))
         self._publish_fact()
 
     def insert_new(self, batch: DataFrame) -> int:

@@ -60,25 +60,31 @@ class StreamJob(ABC):
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.apply(batch, batch_id)
-
-
-def rows_overlapping(table: DayTable, batch: DataFrame) -> DataFrame:
-    """The stored rows that could have the same time as a row of `batch`, whose times are not null.
-
-    That is the batch's time range on each of its days. In a steady stream it spares reading most of today.
-    """
-    micros = F.unix_micros(table.time_column)
-    per_day = with_date_parts(batch, table.time_column).groupBy(*DATE_COLUMNS).agg(F.min(micros), F.max(micros))
-    spans = {Day(*row[:3]): row[3:] for row in per_day.collect()}
-    stored = table.rows(spans)
-    if not 0 < len(spans) <= _MAX_TIME_RANGES:
-        return stored
-    ranges = [
-        F.col(table.time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        for first, last in spans.values()
-    ]
-    return stored.where(reduce(operator.or_, ranges))
+            # A stateful stream's own session has adaptive execution off, which writes and joins need to size their
+            # tasks. A union runs in the session of its left side, so this moves the batch to the job's session.
+            nothing = self.spark.read.schema(batch.schema).parquet().limit(0)
+            self.apply(nothing.unionByName(batch), batch_id)
+
+
+class Extent:
+    """Where in time a batch lies: its `days`, and its first and last time on each. No time may be null."""
+
+    def __init__(self, batch: DataFrame, time_column: str = "timestamp"):
+        micros = F.unix_micros(time_column)
+        per_day = with_date_parts(batch, time_column).groupBy(*DATE_COLUMNS).agg(F.min(micros), F.max(micros)).collect()
+        self.days = [Day(*row[:3]) for row in per_day]
+        self._ranges = [row[3:] for row in per_day]
+
+    def rows_of(self, table: DayTable) -> DataFrame:
+        """The stored rows within the extent. In a steady stream this spares reading most of today."""
+        stored = table.rows(self.days)
+        if not 0 < len(self.days) <= _MAX_TIME_RANGES:
+            return stored
+        within = [
+            F.col(table.time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            for first, last in self._ranges
+        ]
+        return stored.where(reduce(operator.or_, within))
 
 
 def fold_once(table: DayTable, days: Collection[Day], batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:

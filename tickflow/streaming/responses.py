@@ -12,7 +12,7 @@ from tickflow.schemas import POLL_SECONDS, QUOTE_RESPONSE
 from tickflow.session import cached, concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
 from tickflow.sources.raw_zone import Quarantine, RawZone
-from tickflow.streaming.job import StreamJob, fold_once, rows_overlapping
+from tickflow.streaming.job import Extent, StreamJob, fold_once
 
 _SESSION = "url STRING, first_poll_at TIMESTAMP, last_poll_at TIMESTAMP, polls BIGINT, batch_id BIGINT"
 
@@ -23,9 +23,9 @@ class SeenRequests(BatchLog):
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root, "request_id BIGINT, fetched_at TIMESTAMP", "fetched_at")
 
-    def first_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def first_sightings(self, batch: DataFrame, batch_id: int, extent: Extent) -> DataFrame:
         """One row for each request of `batch` that no earlier batch has `put`. A replay gets the same rows."""
-        earlier = rows_overlapping(self, batch).where(F.col("batch_id") < batch_id)
+        earlier = extent.rows_of(self).where(F.col("batch_id") < batch_id)
         return batch.distinct().join(earlier, "request_id", "left_anti")
 
 
@@ -41,15 +41,16 @@ class QuoteIngester(StreamJob):
         self.seen = SeenRequests(spark, f"{root}/seen")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        extent = Extent(batch, "fetched_at")
         # Requests are logged before they are written, so only a logged batch can have written some of them.
-        is_replay = self.seen.has_batch(batch_id)
-        with cached(validate_responses(self.seen.first_sightings(batch, batch_id))) as validated:
+        is_replay = self.seen.has_batch(batch_id, extent.days)
+        with cached(validate_responses(self.seen.first_sightings(batch, batch_id, extent))) as validated:
             self.seen.put(validated, batch_id)
             ticks, rejects = accepted_ticks(validated, "request_id"), rejected_responses(validated)
             if is_replay:
-                days = days_of(batch, "fetched_at")
-                ticks = ticks.join(parse_lines(self.raw.lines(days), request_id="BIGINT"), "request_id", "left_anti")
-                rejects = rejects.join(self.quarantine.rows(days), "request_id", "left_anti")
+                landed = parse_lines(self.raw.lines(extent.days), request_id="BIGINT")
+                ticks = ticks.join(landed, "request_id", "left_anti")
+                rejects = rejects.join(self.quarantine.rows(extent.days), "request_id", "left_anti")
             concurrently(self.spark, lambda: self.raw.append(ticks), lambda: self.quarantine.append(rejects))
 
     def result(self) -> DataFrame:
@@ -82,12 +83,12 @@ class FeedSessions(StreamJob):
         return stream.where(is_answered()).select("request_id", "url", "fetched_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        reach = F.explode(F.array("fetched_at", add_seconds("fetched_at", -self.gap_seconds))).alias("timestamp")
-        reached_days = days_of(batch.select(reach))
-        if not reached_days:
+        extent = Extent(batch, "fetched_at")
+        if not extent.days:
             return
-        days = {*reached_days, *(day for day in self.sessions.days() if day.key > reached_days[0].key)}
-        with cached(self.seen.first_sightings(batch, batch_id)) as polls:
+        (first_day,) = days_of(batch.select(add_seconds(F.min("fetched_at"), -self.gap_seconds).alias("timestamp")))
+        days = {*extent.days, *(day for day in self.sessions.days() if day.key >= first_day.key)}
+        with cached(self.seen.first_sightings(batch, batch_id, extent)) as polls:
             self.seen.put(polls, batch_id)
             fold_once(self.sessions, days, batch_id, lambda stored: self._extend(stored, polls))
 

@@ -9,11 +9,11 @@ from tickflow.functions.times import HOUR_SECONDS, period_start
 from tickflow.operators.curation import newest_versions
 from tickflow.operators.prices import first_tick, last_tick, usable_rows
 from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS, TICK_KEY
-from tickflow.session import concurrently
+from tickflow.session import cached, concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
 from tickflow.sources.folders import Folder
 from tickflow.sources.warehouse import Warehouse
-from tickflow.streaming.job import StreamJob, fold_once, rows_overlapping
+from tickflow.streaming.job import Extent, StreamJob, fold_once
 
 _VERSION = f"{TICK}, written_at TIMESTAMP"
 _HOURLY_BAR = (
@@ -35,7 +35,7 @@ class TickDeduplicator(StreamJob):
         return stream.where(has_key()).select(*TICK_COLUMNS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.ticks.append(batch.distinct().join(rows_overlapping(self.ticks, batch), list(TICK_COLUMNS), "left_anti"))
+        self.ticks.append(batch.distinct().join(Extent(batch).rows_of(self.ticks), list(TICK_COLUMNS), "left_anti"))
 
     def result(self) -> DataFrame:
         return self.ticks.rows()
@@ -69,17 +69,19 @@ class FactUpserter(StreamJob):
 
     def _upsert(self, ticks: DataFrame, batch_id: int) -> None:
         self.versions.put(newest_versions(ticks), batch_id)
+        extent = Extent(ticks)
         winners = (
-            rows_overlapping(self.versions, ticks)
+            extent.rows_of(self.versions)
             .groupBy(*TICK_KEY)
             .agg(F.max(F.struct("written_at", "price"))["price"].alias("price"), F.max("batch_id").alias("last_batch"))
             .where(F.col("last_batch") == batch_id)
         )
-        self.warehouse.upsert(winners, days=days_of(ticks))
+        with cached(winners.select(*TICK_COLUMNS)) as batch:
+            self.warehouse.upsert(batch, days=extent.days)
 
 
 class QuoteBoard(StreamJob):
-    """Keeps each symbol's latest and previous price. A late tick can become the previous one, never the latest.
+    """Keeps each symbol's latest and previous price. A late tick never displaces a newer one.
 
     The board holds two ticks per symbol. Batches write it to two folders in turn, so the board that a batch
     starts from is still there if the batch is replayed.
