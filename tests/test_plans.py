@@ -4,24 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tests.support import at
-from tickflow.operators import merge, quality
-from tickflow.operators.order_statistics import exact_medians
 from tickflow.queries import all_queries, curation, ingestion, prices
 from tickflow.streaming.job import Extent
 
 REPORT_MODULES = ("prices", "quality", "providers", "monitoring")
 
-# With these settings, a few megabytes are to Spark what hundreds of gigabytes are on a cluster.
-SCALED_DOWN = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
-    "spark.sql.shuffle.partitions": "64",
-}
-
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -55,25 +44,6 @@ def test_series_are_built_from_one_scan_of_three_columns(spark, awkward_snapshot
     assert scans == ["struct<symbol:string,price:double,timestamp:timestamp>"]
 
 
-@pytest.mark.parametrize(
-    "operator",
-    [
-        pytest.param(lambda rows: merge.upsert(rows, rows), id="upsert"),
-        pytest.param(quality.faulty_ticks, id="repeated keys"),
-        pytest.param(lambda rows: exact_medians(rows, ["timestamp"], "price", "median"), id="medians"),
-    ],
-)
-def test_a_key_with_a_third_of_all_rows_is_split_in_joins(spark, settings_changed, operator):
-    number = F.col("id")
-    rows = spark.range(0, 150_000, numPartitions=16).select(
-        F.lit("A").alias("symbol"),
-        F.xxhash64(number).cast("double").alias("price"),
-        F.timestamp_seconds(F.when(number % 3 == 0, 0).otherwise(number % 5000)).alias("timestamp"),
-    )
-    with settings_changed(SCALED_DOWN):
-        assert "SortMergeJoin(skew=true)" in final_plan_of(operator(rows))
-
-
 def test_rankings_are_cut_before_their_shuffle(spark, awkward_snapshot):
     assert re.search("WindowGroupLimit .* Partial", plan_of(prices.top_movers(spark, awkward_snapshot)))
 

@@ -82,13 +82,13 @@ def test_a_crash_while_a_day_is_swapped_loses_no_row(warehouse, ticks, monkeypat
     assert_rows(warehouse.fact.rows(), [("A", 3.0, at()), ("ONLY-HERE", 1.0, at())])
 
 
-def test_fact_files_are_sorted_cover_separate_times_and_split_a_crowded_instant(spark, warehouse, settings_changed):
+def test_fact_files_are_sorted_cover_separate_times_and_split_a_crowded_instant(spark, warehouse, monkeypatch):
     second = F.when(F.col("id") % 3 == 0, 50_000).otherwise(F.pmod(F.xxhash64("id"), F.lit(200_000)))
     rows = spark.range(0, 60_000, numPartitions=16).select(
         F.lit("A").alias("symbol"), F.lit(1.0).alias("price"), F.timestamp_seconds(second).alias("timestamp")
     )
-    with settings_changed({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        assert warehouse.append(rows) == 60_000
+    monkeypatch.setattr("tickflow.sources.day_table._MAX_FILE_ROWS", 8_000)
+    assert warehouse.append(rows) == 60_000
     files = [pq.ParquetFile(Path(warehouse.fact.root) / file) for file in data_files(warehouse.fact.root)]
     times = [file.read()["timestamp"].cast("int64").to_pylist() for file in files]
     assert all(column == sorted(column) for column in times)

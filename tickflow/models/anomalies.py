@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.rules import has_key, has_usable_price
 from tickflow.functions.times import period_number, seconds_between
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import hot_keys, join_per_key
 from tickflow.operators.quality import with_prior_tick
 from tickflow.operators.returns import tick_returns
 from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS, TICK_KEY
@@ -98,8 +98,9 @@ class SymbolProfiles:
             .when(is_off_phase, "odd_timing")
             .otherwise("normal")
         )
+        with_priors = with_prior_tick(batch.select(*TICK_COLUMNS), fact)
         return (
-            join_per_key(with_prior_tick(batch.select(*TICK_COLUMNS), fact), profiles, ["symbol"], "left")
+            join_per_key(with_priors, profiles, ["symbol"], "left", hot=hot_keys(batch, ["symbol"]))
             .withColumn("price_score", F.when(is_usable, F.try_divide(move, usual_move)))
             .withColumn("timing_score", F.when(is_usable, F.sqrt(2 * F.log(rarity))))
             .select(*TICK_COLUMNS, "prior_price", "price_score", "timing_score", verdict.alias("verdict"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.rules import is_finite
 from tickflow.functions.times import add_seconds, period_number, period_start
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import join_lookup
 from tickflow.operators.series import with_neighbours
 
 # The standard alarm: a job's failed tasks sum to at least 1 within 300 seconds.
@@ -88,7 +88,7 @@ def evaluate_rules(metrics: DataFrame, rules: DataFrame) -> DataFrame:
         )
     )
     breaching = (
-        join_per_key(valid_points(metrics), usable_rules, ["metric_name"])
+        join_lookup(valid_points(metrics), usable_rules, ["metric_name"])
         .groupBy(*rules.columns, "job_name", period_number("timestamp", F.col("period_seconds")).alias("period"))
         .agg(observed.alias("observed_value"))
         .where(breaches)

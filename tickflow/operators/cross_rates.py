@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import hot_keys, join_per_key
 from tickflow.operators.prices import last_ticks
 from tickflow.session import materialize, scratch_folder, small_frame
 
@@ -34,6 +34,7 @@ def value_assets(rows: DataFrame, settlement_asset: str) -> DataFrame:
     """
     spark = rows.sparkSession
     pairs = materialize(latest_pair_rates(rows), "pair-rates")
+    common_quotes = hot_keys(pairs, ["via_asset"])
     folder = scratch_folder(spark, "valued-assets")
 
     def levels(*hops: int) -> DataFrame:
@@ -45,7 +46,7 @@ def value_assets(rows: DataFrame, settlement_asset: str) -> DataFrame:
         frontier = levels(hops - 1).select(F.col("asset").alias("via_asset"), "unit_value")
         step = F.struct("via_asset", (F.col("rate") * F.col("unit_value")).alias("unit_value"))
         (
-            join_per_key(pairs, frontier, ["via_asset"])
+            join_per_key(pairs, frontier, ["via_asset"], hot=common_quotes)
             .groupBy("asset")
             .agg(F.min(step).alias("step"))
             .join(valued, "asset", "left_anti")

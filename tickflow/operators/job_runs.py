@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import seconds_between, utc_date
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import hot_keys, join_per_key
 from tickflow.operators.order_statistics import exact_medians
 from tickflow.session import materialize
 
@@ -88,7 +88,7 @@ def retry_chains(runs: DataFrame) -> DataFrame:
     chains = traced.groupBy("first_run_id").agg(
         F.count(F.lit(1)).alias("chain_runs"), F.bool_or(F.col("run_state") == SUCCEEDED).alias("chain_succeeded")
     )
-    return join_per_key(traced.drop("run_state"), chains, ["first_run_id"])
+    return join_per_key(traced.drop("run_state"), chains, ["first_run_id"], hot=hot_keys(retries, ["ancestor"]))
 
 
 def _trace_to_first_attempts(runs: DataFrame) -> DataFrame:

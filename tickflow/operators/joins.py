@@ -1,20 +1,59 @@
-"""The join that all operators use to bring per-key facts back to the rows of that key."""
+"""Joins that bring per-key facts back to rows, among which one key may be very frequent. Null matches null.
+
+Adaptive execution alone is not enough for that. It measures skew in compressed bytes, and the copies of one row
+compress to almost nothing, so it would leave millions of them to a single task.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Keys with more than about 10,000 rows stand out in the sample. Beyond the 100 most frequent, a key has less than
+# one percent of the rows and is left to adaptive execution.
+_SAMPLED_SHARE = 0.001
+_MIN_SAMPLED_ROWS = 10
+_MAX_HOT_KEYS = 100
+
+_MAX_BROADCAST_ROWS = 200_000
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the most frequent keys, from a sample. They decide where rows are joined, never which."""
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLED_SHARE, seed=0)
+    frequent = sample.groupBy("hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
+    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, in which one key may be very frequent, to a frame with few rows per key. Null matches null.
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+) -> DataFrame:
+    """An inner, left, semi or anti join of `rows` to a frame of any size that has few rows per key.
 
-    Nothing is broadcast by hint. Adaptive execution broadcasts `per_key` if its measured size allows, and
-    otherwise splits the partition of a frequent key over many tasks. It can only split when both sides come
-    straight from a shuffle and no later step relies on the join's partitioning. A plain `=` next to an aggregate
-    on the same keys meets neither condition, because the two then share one shuffle. The null-safe comparison
-    partitions by other expressions, so it always meets both.
+    The rows of a `hot` key are salted with the number of their input partition, which spreads even identical
+    rows and is the same when a task is retried. That key's rows of `per_key` are repeated for every salt. Pass
+    `hot` if the `hot_keys` are known; finding them takes one pass over the keys of `rows`.
     """
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
+        return _join_null_safe(rows, per_key, keys, how)
+    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    is_hot = F.xxhash64(*keys).isin(*hot)
+    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    # Equal values of different types have different hashes.
+    typed_alike = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    repeated = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return _join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """As `join_per_key`, for a table of short rows that should be small. It is broadcast if a count confirms that."""
+    if lookup.limit(_MAX_BROADCAST_ROWS + 1).count() > _MAX_BROADCAST_ROWS:
+        return join_per_key(rows, lookup, keys, how)
+    return _join_null_safe(rows, F.broadcast(lookup), keys, how)
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_joined_{key}" for key in keys}
     matching = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(per_key.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())
+    return left.join(right.withColumnsRenamed(aliases), matching, how).drop(*aliases.values())

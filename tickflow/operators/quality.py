@@ -42,7 +42,7 @@ def daily_quality(ticks: DataFrame, flagged: DataFrame, tolerated_percent: int)
     faults = flagged.groupBy(day).agg(*(count.alias(name) for name, count in counts.items()))
     tolerable = F.col("flagged_rows") * 100 <= F.col("row_count") * tolerated_percent
     return (
-        join_per_key(totals, faults, ["tick_date"], "left")
+        join_per_key(totals, faults, ["tick_date"], "left", hot=[])
         .fillna(0, list(counts))
         .withColumn("passed", F.col("tick_date").isNotNull() & tolerable)
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR_SECONDS, period_number, utc_date
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import join_lookup
 from tickflow.operators.prices import first_tick, last_tick, usable_rows, usable_ticks
 from tickflow.operators.series import with_neighbours, with_running_max
 from tickflow.session import materialize
@@ -123,7 +123,7 @@ def market_beta(rows: DataFrame, min_hours: int = 3) -> DataFrame:
 
     covariance = F.covar_pop("own", "market")
     return (
-        join_per_key(returns, benchmark, ["hour"])
+        join_lookup(returns, benchmark, ["hour"])
         .groupBy("symbol", "benchmark_symbol")
         .agg(
             F.count(F.lit(1)).alias("hour_count"),

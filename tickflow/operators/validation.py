@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.arrays import computed_once
 from tickflow.functions.json_values import bare_or_quoted_number, value_at, with_json_document
 from tickflow.functions.rules import is_answered
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import join_lookup
 
 
 def _with_verdict(parsed: DataFrame, is_object: Column, symbol: Column, price: Column) -> DataFrame:
@@ -40,7 +40,7 @@ def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
     nested object. Unknown providers use `symbol` and `price`.
     """
     layouts = sources.select("source_id", "source_name", "symbol_field", "price_field")
-    parsed = with_json_document(join_per_key(responses, layouts, ["source_id"], "left"), "body", "VARIANT", "_body")
+    parsed = with_json_document(join_lookup(responses, layouts, ["source_id"], "left"), "body", "VARIANT", "_body")
     body = F.col("_body")
     is_object = body.isNotNull() & F.col("body").rlike(r"\A\s*+\{")
     symbol = value_at(body, F.coalesce("symbol_field", F.lit("symbol"))).try_cast("string")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.errors import DestinationNotEmptyError, VerificationError
 from tickflow.operators.curation import drop_superseded
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import join_lookup
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import small_frame
 from tickflow.sources.curated_zone import CuratedZone
@@ -94,7 +94,7 @@ def _write_files(
         total_files += file_count
     files_per_day = small_frame(destination.spark, layout, f"{DATE_PARTS}, first_file INT, file_count INT")
     (
-        join_per_key(lines.withColumn("_origin", F.spark_partition_id()), files_per_day, DATE_COLUMNS)
+        join_lookup(lines.withColumn("_origin", F.spark_partition_id()), files_per_day, DATE_COLUMNS)
         .select("line", *DATE_COLUMNS, _file_number().alias("_file"))
         .repartitionById(total_files, "_file")
         .drop("_file")

@@ -17,6 +17,8 @@ from tickflow.sources.folders import Folder
 
 DAY_FOLDERS = "year=*/month=*/day=*"
 
+_MIN_FILE_ROWS, _MAX_FILE_ROWS = 20_000, 10_000_000
+
 _REWRITES = "_rewrites"
 _PREPARED = "prepared.json"
 _APPLIED = "applied"
@@ -28,11 +30,22 @@ def require_one_kind_of_writer(folder: Folder, *, streaming: bool) -> None:
         raise ConfigurationError(f"{folder.path} cannot take both batch and stream output; use another location")
 
 
+def _in_time_ranges(rows: DataFrame, time: Column) -> DataFrame:
+    """Cut rows into time ranges of equal numbers of rows, enough to use the cluster and to bound each file.
+
+    The input partition breaks ties, so even the rows of one instant are spread over many ranges.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    ranges = max(count // _MAX_FILE_ROWS + 1, min(count // _MIN_FILE_ROWS, cores))
+    with_origin = rows.withColumn("_origin", F.spark_partition_id())
+    return with_origin.repartitionByRange(ranges, time, "_origin").drop("_origin")
+
+
 class DayTable:
     """A Parquet table partitioned by the UTC date of `time_column`. One job may write to it at a time.
 
     `schema` lists the stored columns; reads add `year`, `month` and `day`. Every file is in time order. With
-    `time_clustered`, the files also cover separate time ranges, at the price of a sampling pass per write.
+    `time_clustered`, the files also cover separate time ranges, for which each write counts and samples its rows.
     """
 
     partition_columns = DATE_COLUMNS
@@ -125,9 +138,7 @@ class DayTable:
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._layout))
         parts = date_parts(time if is_date else utc_date(time))
         if self._time_clustered:
-            # The input partition breaks ties, so even the rows of one instant are spread over many ranges.
-            spread = typed.withColumn("_origin", F.spark_partition_id()).repartitionByRange(time, "_origin")
-            return spread.drop("_origin").withColumns(parts)
+            return _in_time_ranges(typed, time).withColumns(parts)
         return typed.withColumns(parts).hint("rebalance", *DATE_COLUMNS)
 
     def _apply(self, saved: Folder) -> None:

@@ -10,7 +10,7 @@ from tickflow.functions.days import Day, days_between, days_of, with_date_parts
 from tickflow.functions.rules import fits
 from tickflow.operators import merge
 from tickflow.schemas import DATE_PARTS, MAX_PARTITION_PATH_LENGTH, MAX_SYMBOL_LENGTH, TICK, TICK_COLUMNS
-from tickflow.session import small_frame
+from tickflow.session import cached, small_frame
 from tickflow.sources import catalog
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.folders import Folder
@@ -109,7 +109,8 @@ class Warehouse:
     def insert_new(self, batch: DataFrame) -> int:
         """Insert the rows of `batch` whose key the fact table lacks, in new files. Return how many there were."""
         self.fact.recover()
-        return self.append(merge.without_keys_of(batch.select(*TICK_COLUMNS), self.fact.rows(days_of(batch))))
+        with cached(merge.without_keys_of(batch.select(*TICK_COLUMNS), self.fact.rows(days_of(batch)))) as unseen:
+            return self.append(unseen)
 
     def delete_keys(self, batch: DataFrame) -> None:
         """Remove the fact rows whose key is in `batch`. Days without such keys keep their files."""
