@@ -120,6 +120,12 @@ def test_raw_compaction_keeps_every_byte_in_files_of_bounded_size(spark, raw, tm
         compact_raw(raw.lines(), compacted)
 
 
+def test_raw_compaction_keeps_a_byte_order_mark(frame, raw):
+    lines = ["\ufeff{}", "{}"]
+    compact_raw(frame([(line, "file", 2025, 1, 1) for line in lines], DATED_LINE), raw)
+    assert_rows(raw.lines().select("line"), [(line,) for line in lines])
+
+
 def test_raw_compaction_notices_lines_that_do_not_come_back(frame, raw):
     with pytest.raises(VerificationError):
         compact_raw(frame([("two\nlines", "file", 2025, 1, 1)], DATED_LINE), raw)

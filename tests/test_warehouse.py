@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, data_files, rows_of
+from tickflow.errors import DestinationNotEmptyError
 from tickflow.functions.days import Day
 from tickflow.operators import merge
 from tickflow.plans.load import take_over
@@ -115,6 +116,8 @@ def test_taking_over_leaves_out_rows_with_over_long_text(warehouse, ticks, frame
     rows = ticks(("Å" * 20, 1.0, at()), ("A" * 21, 1.0, at()))
     take_over(warehouse, fact=rows, staged=rows, ledger=frame([("p" * 500, None), ("p" * 501, None)], LEDGER_ENTRY))
     assert [table.count() for table in (warehouse.fact.rows(), warehouse.staging(), warehouse.ledger())] == [1, 1, 1]
+    with pytest.raises(DestinationNotEmptyError):
+        take_over(warehouse, fact=rows)
 
 
 def test_a_warehouse_is_found_again_without_its_catalog_entries(spark, warehouse, ticks, tmp_path):

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.days import day_key, partition_path
 from tickflow.schemas import DATE_COLUMNS
+from tickflow.session import materialize
 
 
 def _fingerprint() -> Column:
@@ -27,7 +28,8 @@ def partition_inventory(versions: DataFrame) -> DataFrame:
         F.max("written_at").alias("newest_written_at"),
         _fingerprint(),
     )
-    latest_key = versions.where(F.col("year").isNotNull()).select(F.max(day_key())).scalar()
+    partitions = materialize(partitions, "partitions")
+    latest_key = partitions.where(F.col("year").isNotNull()).select(F.max(day_key())).scalar()
     return partitions.select(
         partition_path().alias("partition_path"),
         *DATE_COLUMNS,

@@ -49,8 +49,8 @@ def last_ticks(rows: DataFrame) -> DataFrame:
 
 def latest_prices(rows: DataFrame, stale_seconds: int = 3 * POLL_SECONDS) -> DataFrame:
     """Each symbol's latest tick, with its age relative to the newest tick of all, and whether it has gone stale."""
-    newest = usable_rows(rows).select(F.max("timestamp")).scalar()
-    aged = last_ticks(rows).withColumn("age_seconds", seconds_between("timestamp", newest))
+    latest = last_ticks(rows)
+    aged = latest.withColumn("age_seconds", seconds_between("timestamp", latest.select(F.max("timestamp")).scalar()))
     return aged.withColumn("is_stale", F.col("age_seconds") > stale_seconds)
 
 

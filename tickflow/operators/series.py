@@ -151,12 +151,13 @@ def trailing_statistics(rows: DataFrame, keys: Sequence[str], time: str, value:
     statistics = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
     of_parts = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
-    between = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(min(1 - seconds // width, -1), -1)
+    slices_between = seconds // width - 1
+    between = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(-max(slices_between, 1), -1)
     whole_slices = (
         rows.groupBy(*keys, period_number(time, width).alias(_SLICE))
         .agg(*(statistic(value).alias(name) for name, statistic in statistics.items()))
         .select(*keys, _SLICE, *(of_parts[name](name).over(between).alias(f"_whole_{name}") for name in statistics))
-        .where(F.lit(width < seconds))
+        .where(F.lit(slices_between > 0))
     )
 
     is_echo = F.col("_is_echo")

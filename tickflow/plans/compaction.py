@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.errors import DestinationNotEmptyError, VerificationError
 from tickflow.operators.curation import drop_superseded
 from tickflow.operators.joins import join_lookup
+from tickflow.plans.reporting import logged
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import small_frame
 from tickflow.sources.curated_zone import CuratedZone
@@ -35,6 +36,7 @@ class _DaySize:
     bytes: int
 
 
+@logged
 def compact_curated(versions: DataFrame, destination: CuratedZone) -> CompactionReport:
     """Write the newest version of every tick, and all ticks without a key, into an empty curated zone."""
     _require_empty(destination.folder)
@@ -98,6 +100,8 @@ def _write_files(
         .select("line", *DATE_COLUMNS, _file_number().alias("_file"))
         .repartitionById(total_files, "_file")
         .drop("_file")
+        # Readers drop a byte order mark at the start of a file, so lines that begin with one go last.
+        .sortWithinPartitions(*DATE_COLUMNS, F.col("line").startswith("\ufeff"))
         .write.mode("append")
         .partitionBy(*DATE_COLUMNS)
         .text(destination.root)

@@ -6,6 +6,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tickflow.operators.curation import curate_lines, require_non_empty
+from tickflow.plans.reporting import logged
 from tickflow.sources.curated_zone import CuratedZone
 from tickflow.sources.inbox import counted, drain
 from tickflow.sources.raw_zone import RawZone
@@ -19,6 +20,7 @@ class CurateReport:
     kept_rows: int
 
 
+@logged
 def curate(raw: RawZone, curated: CuratedZone) -> CurateReport:
     """Append the ticks of the whole raw zone to the curated zone. For repeated runs use `curate_new`.
 
@@ -32,6 +34,7 @@ def curate(raw: RawZone, curated: CuratedZone) -> CurateReport:
     return CurateReport(scanned.get["lines"], kept)
 
 
+@logged
 def curate_new(raw: RawZone, curated: CuratedZone, bookmark: str) -> CurateReport:
     """Curate the raw files that no run with this `bookmark` has seen, each exactly once.
 

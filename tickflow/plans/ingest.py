@@ -12,6 +12,7 @@ from tickflow.operators.validation import (
     validate_by_source,
     validate_responses,
 )
+from tickflow.plans.reporting import logged
 from tickflow.schemas import QUOTE_RESPONSE
 from tickflow.session import concurrently
 from tickflow.sources import feeds
@@ -37,6 +38,7 @@ def poll(endpoints: DataFrame, inbox: str, transport: feeds.Transport = feeds.ht
     return endpoints.sparkSession.read.schema(QUOTE_RESPONSE).parquet(folder)
 
 
+@logged
 def ingest(
     responses: DataFrame,
     raw: RawZone,
@@ -61,6 +63,7 @@ def ingest(
     return IngestReport(*concurrently(raw.spark, lambda: raw.append(ticks), lambda: quarantine.append(rejects)))
 
 
+@logged
 def ingest_new(inbox: str, raw: RawZone, quarantine: Quarantine, bookmark: str) -> IngestReport:
     """Ingest the response files in `inbox` that no run with this `bookmark` has seen, each exactly once."""
     validated = validate_responses(read_inbox(raw.spark, inbox, QUOTE_RESPONSE))

@@ -14,11 +14,12 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickflow.errors import NoPartitionsError
+from tickflow.errors import DestinationNotEmptyError, NoPartitionsError
 from tickflow.functions.days import Day, days_between, in_days
 from tickflow.functions.rules import fits, symbol_fits
 from tickflow.operators.partitions import fingerprint_partitions, latest_partition, pending_partitions
 from tickflow.plans.quality_gate import QualityGate
+from tickflow.plans.reporting import logged
 from tickflow.schemas import MAX_PARTITION_PATH_LENGTH
 from tickflow.session import concurrently
 from tickflow.sources.curated_zone import CuratedZone
@@ -56,6 +57,7 @@ def discover(curated: CuratedZone) -> dict[Day, int]:
     return _collect(fingerprint_partitions(curated.files()))
 
 
+@logged
 def load_pending(
     curated: CuratedZone,
     warehouse: Warehouse,
@@ -80,6 +82,7 @@ def load_pending(
     return replace(_upsert(admitted, curated, warehouse, on_step), held_back=_paths(held_back))
 
 
+@logged
 def load_latest(
     curated: CuratedZone, warehouse: Warehouse, *, on_step: Callable[[LoadStep], None] = log_step
 ) -> LoadReport:
@@ -95,6 +98,7 @@ def load_latest(
     return _upsert(latest if is_new else {}, curated, warehouse, on_step)
 
 
+@logged
 def backfill(
     curated: CuratedZone,
     warehouse: Warehouse,
@@ -124,6 +128,8 @@ def take_over(
     """Fill a new warehouse with the rows of an existing one. Rows with over-long text are left out, never cut."""
     jobs = []
     if fact is not None:
+        if warehouse.fact.days():
+            raise DestinationNotEmptyError(f"{warehouse.fact.root} already holds partitions")
         jobs.append(lambda: warehouse.append(fact.where(symbol_fits())))
     if staged is not None:
         jobs.append(lambda: warehouse.stage(staged.where(symbol_fits())))

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
 from tickflow.errors import ConfigurationError
-from tickflow.functions.days import Day, day_key, in_days
+from tickflow.functions.days import Day, in_days
 from tickflow.functions.times import date_parts, utc_date
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import configure, small_frame
@@ -26,8 +26,11 @@ _APPLIED = "applied"
 
 def require_one_kind_of_writer(folder: Folder, *, streaming: bool) -> None:
     """Refuse to mix batch and stream output: where a stream keeps its log, Spark reads no other files."""
-    if streaming != folder.is_stream_output() and (not streaming or folder.glob(DAY_FOLDERS)):
-        raise ConfigurationError(f"{folder.path} cannot take both batch and stream output; use another location")
+    if folder.is_stream_output():
+        if not streaming:
+            raise ConfigurationError(f"{folder.path} is written by a stream and cannot take batch output")
+    elif streaming and folder.glob(DAY_FOLDERS):
+        raise ConfigurationError(f"{folder.path} holds batch output and cannot be written by a stream")
 
 
 def _in_time_ranges(rows: DataFrame, time: Column) -> DataFrame:
@@ -93,7 +96,7 @@ class DayTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files and return how many there were."""
         self.recover()
-        return self._write(rows, "append", F.count(F.lit(1)))
+        return self._write(rows, "append")
 
     def replace(self, days: Collection[Day], rows: DataFrame) -> None:
         """Make `rows`, which all fall on `days`, the whole content of those days.
@@ -147,26 +150,26 @@ class DayTable:
         saved.write_text(_APPLIED, "")
 
     def _overwrite(self, days: Collection[Day], rows: DataFrame) -> None:
-        filled = set(self._write(rows, "overwrite", F.collect_set(day_key())))
-        # A dynamic overwrite leaves a partition alone when it has no rows for it.
-        for day in days:
-            if day.key not in filled and self.folder.contains(day.path):
+        old_files = {day: self.folder.first_match(f"{day.path}*.parquet") for day in days}
+        self._write(rows, "overwrite")
+        # A dynamic overwrite leaves a day alone if it has no rows for it, which shows in an old file that is left.
+        for day, old_file in old_files.items():
+            if old_file and self.folder.contains(day.path + old_file):
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.root}/{day.path}")
 
-    def _write(self, rows: DataFrame, mode: str, measure: Column):
-        """Write rows and return `measure`, an aggregate that is taken while they are written."""
+    def _write(self, rows: DataFrame, mode: str) -> int:
         require_one_kind_of_writer(self.folder, streaming=False)
         written = Observation()
         (
             self._arrange(rows)
-            .observe(written, measure.alias("value"))
+            .observe(written, F.count(F.lit(1)).alias("rows"))
             .sortWithinPartitions(*self.partition_columns, self.time_column)
             .write.mode(mode)
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*self.partition_columns)
             .parquet(self.root)
         )
-        return written.get["value"]
+        return written.get["rows"]
 
 
 class BatchLog(DayTable):
@@ -179,7 +182,7 @@ class BatchLog(DayTable):
 
     def put(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of a batch in place of what an earlier attempt at it stored, and return their number."""
-        return self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite", F.count(F.lit(1)))
+        return self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite")
 
     def has_batch(self, batch_id: int, days: Collection[Day]) -> bool:
         """Whether an attempt at this batch has stored rows on one of `days`."""

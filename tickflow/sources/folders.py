@@ -40,6 +40,11 @@ class Folder:
         """The paths that match a relative pattern."""
         return [status.getPath().toString() for status in self._system.globStatus(self._entry(pattern)) or []]
 
+    def first_match(self, pattern: str) -> str | None:
+        """The name of one file that matches a relative pattern, if any does."""
+        matches = self._system.globStatus(self._entry(pattern))
+        return matches[0].getPath().getName() if matches else None
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._system.mkdirs(self._new_path(self.path))

@@ -40,10 +40,13 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> Counter[str]:
     """Run a stream until it has handled all files that are there now, and return its `counted` rows."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     batches, finished = {}, False
-    while not finished:
-        # Spark remembers only the most recent batches, so a long backlog is tallied while it runs.
-        finished = query.awaitTermination(timeout=10)
-        batches |= {batch.batchId: batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics}
+    try:
+        while not finished:
+            # Spark remembers only the most recent batches, so a long backlog is tallied while it runs.
+            finished = query.awaitTermination(timeout=10)
+            batches |= {batch.batchId: batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics}
+    finally:
+        query.stop()
     counts = Counter()
     for observed in batches.values():
         counts.update({name: metrics["rows"] for name, metrics in observed.items()})

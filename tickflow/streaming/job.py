@@ -54,16 +54,16 @@ class StreamJob(ABC):
         """Look for new files every `interval` until the returned query is stopped."""
         return self._writer().option("checkpointLocation", self.checkpoint).trigger(processingTime=interval).start()
 
+    def _stream_session(self) -> SparkSession:
+        return self.spark
+
     def _writer(self) -> DataStreamWriter:
-        stream = self.prepare(read_inbox(self.spark, self.inbox, self.input_schema))
+        stream = self.prepare(read_inbox(self._stream_session(), self.inbox, self.input_schema))
         return stream.writeStream.foreachBatch(self._apply_cached)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            # A stateful stream's own session has adaptive execution off, which writes and joins need to size their
-            # tasks. A union runs in the session of its left side, so this moves the batch to the job's session.
-            nothing = self.spark.read.schema(batch.schema).parquet().limit(0)
-            self.apply(nothing.unionByName(batch), batch_id)
+            self.apply(batch, batch_id)
 
 
 class Extent:

@@ -10,22 +10,23 @@ from tickflow.operators.alarms import (
     failure_alarms,
     failure_periods,
     failure_points,
+    is_alarming,
 )
 from tickflow.operators.joins import join_per_key
 from tickflow.schemas import JOB_METRIC, JOB_RUN
 from tickflow.session import concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
-from tickflow.sources.inbox import read_inbox
+from tickflow.sources.inbox import BATCH_BYTES_SETTING, read_inbox
 from tickflow.streaming.job import StreamJob, fold_once
 
-_PERIOD = "job_name STRING, period_start TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT"
+_PERIOD = "job_name STRING, period_start TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT, in_alarm BOOLEAN"
 _ALARM = "job_name STRING, period_start TIMESTAMP, period_end TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT"
 _DIVERTED_POINT = "job_name STRING, run_id BIGINT, timestamp TIMESTAMP, value DOUBLE, reason STRING"
 _RUN = "run_id BIGINT, execution_id BIGINT, job_name STRING, stage STRING, run_state STRING"
 
 
 class FailureAlarm(StreamJob):
-    """Keeps the periods in which a job's failed tasks sum to at least one. No point is ever too late.
+    """Stores as `in_alarm` the periods in which a job's failed tasks sum to at least one. No point is ever too late.
 
     Quiet periods are stored too, since a late point may raise an alarm for one, or a negative one may lift it.
     """
@@ -42,9 +43,11 @@ class FailureAlarm(StreamJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def add_batch(stored: DataFrame) -> DataFrame:
             return (
-                stored.unionByName(failure_periods(batch))
+                stored.drop("in_alarm")
+                .unionByName(failure_periods(batch))
                 .groupBy("job_name", "period_start")
                 .agg(F.sum("failed_tasks").alias("failed_tasks"), F.sum("point_count").alias("point_count"))
+                .withColumn("in_alarm", is_alarming())
             )
 
         fold_once(self.periods, days_of(batch), batch_id, add_batch)
@@ -67,8 +70,9 @@ class ClosingFailureAlarm(StreamJob):
 
     input_schema = JOB_METRIC
 
-    def __init__(self, spark: SparkSession, inbox: str, root: str, delay_seconds: int = 2 * FAILURE_PERIOD_SECONDS):
+    def __init__(self, spark: SparkSession, inbox: str, root: str, delay_seconds: int = 600, state_partitions: int = 8):
         super().__init__(spark, inbox, root)
+        self.state_partitions = state_partitions
         self.delay_seconds = delay_seconds
         self.alarms = BatchLog(spark, f"{root}/alarms", _ALARM, "period_start")
         self.diverted = BatchLog(spark, f"{root}/diverted", _DIVERTED_POINT)
@@ -93,12 +97,15 @@ class ClosingFailureAlarm(StreamJob):
         return closed_periods.unionByName(points, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Spark turns adaptive execution off for a stateful stream, but the writes need it to size their files. A
+        # union runs in the session of its left side, so this moves the batch into the job's own session.
+        batch = self.spark.read.schema(batch.schema).parquet().limit(0).unionByName(batch)
         closed_periods = batch.where(F.col("period_start").isNotNull())
         reason = F.when(F.col("is_ahead"), "ahead").when(F.col("timestamp") < self._cutoff_before(batch_id), "late")
-        self.diverted.put(batch.withColumn("reason", reason).where(F.col("reason").isNotNull()), batch_id)
         closed_until = add_seconds(F.max("period_start"), FAILURE_PERIOD_SECONDS).alias("closed_until")
         concurrently(
             self.spark,
+            lambda: self.diverted.put(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id),
             lambda: self.alarms.put(failure_alarms(closed_periods), batch_id),
             lambda: self.cutoffs.put(closed_periods.select(closed_until).dropna(), batch_id),
         )
@@ -116,7 +123,16 @@ class ClosingFailureAlarm(StreamJob):
     def _cutoff_before(self, batch_id: int) -> Column:
         """Cutoffs only move forward, and a replayed batch has added one at most, so the last two days suffice."""
         recent = self.cutoffs.rows(self.cutoffs.days()[-2:]).where(F.col("batch_id") < batch_id)
-        return recent.select(F.max("closed_until")).scalar()
+        (micros,) = recent.select(F.unix_micros(F.max("closed_until"))).first()
+        return F.timestamp_micros(F.lit(micros).cast("long"))
+
+    def _stream_session(self) -> SparkSession:
+        """The state is a few sums per job, so it needs far fewer stores than a cluster has shuffle partitions."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
+        if batch_bytes := self.spark.conf.get(BATCH_BYTES_SETTING, None):
+            session.conf.set(BATCH_BYTES_SETTING, batch_bytes)
+        return session
 
 
 class RunFailureMatcher(StreamJob):

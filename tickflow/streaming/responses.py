@@ -26,7 +26,7 @@ class SeenRequests(BatchLog):
     def first_sightings(self, batch: DataFrame, batch_id: int, extent: Extent) -> DataFrame:
         """One row for each request of `batch` that no earlier batch has `put`. A replay gets the same rows."""
         earlier = extent.rows_of(self).where(F.col("batch_id") < batch_id)
-        return batch.distinct().join(earlier, "request_id", "left_anti")
+        return batch.distinct().join(earlier, ["request_id", "fetched_at"], "left_anti")
 
 
 class QuoteIngester(StreamJob):
