@@ -83,6 +83,13 @@ def test_a_crash_while_a_day_is_swapped_loses_no_row(warehouse, ticks, monkeypat
     assert_rows(warehouse.fact.rows(), [("A", 3.0, at()), ("ONLY-HERE", 1.0, at())])
 
 
+def test_an_append_does_not_adopt_the_files_of_a_killed_job(warehouse, ticks):
+    finished_task = f"{warehouse.fact.root}/_temporary/0/task_202501010000_0001_m_000000"
+    ticks(("A", 1.0, at())).write.parquet(f"{finished_task}/year=2025/month=1/day=1")
+    warehouse.append(ticks(("A", 1.0, at())))
+    assert_rows(warehouse.fact.rows(), [("A", 1.0, at())])
+
+
 def test_fact_files_are_sorted_cover_separate_times_and_split_a_crowded_instant(spark, warehouse, monkeypatch):
     second = F.when(F.col("id") % 3 == 0, 50_000).otherwise(F.pmod(F.xxhash64("id"), F.lit(200_000)))
     rows = spark.range(0, 60_000, numPartitions=16).select(

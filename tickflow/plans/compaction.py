@@ -5,16 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.errors import DestinationNotEmptyError, VerificationError
+from tickflow.errors import VerificationError
 from tickflow.operators.curation import drop_superseded
 from tickflow.operators.joins import join_lookup
 from tickflow.plans.reporting import logged
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import small_frame
 from tickflow.sources.curated_zone import CuratedZone
-from tickflow.sources.day_table import DAY_FOLDERS
-from tickflow.sources.folders import Folder
 from tickflow.sources.raw_zone import RawZone
+from tickflow.sources.writers import appending, require_no_partitions
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -39,7 +38,7 @@ class _DaySize:
 @logged
 def compact_curated(versions: DataFrame, destination: CuratedZone) -> CompactionReport:
     """Write the newest version of every tick, and all ticks without a key, into an empty curated zone."""
-    _require_empty(destination.folder)
+    require_no_partitions(destination.folder)
     return CompactionReport(versions.count(), destination.restore(drop_superseded(versions)))
 
 
@@ -49,7 +48,7 @@ def compact_raw(lines: DataFrame, destination: RawZone, target_file_bytes: int =
     A day never gets more files than it had. The written files are read back, and `VerificationError` is raised
     unless they hold as many lines and bytes as the input. Returns a manifest with one row per arrival date.
     """
-    _require_empty(destination.folder)
+    require_no_partitions(destination.folder)
     before = _measure(lines)
     if before:
         _write_files(lines, destination, before, target_file_bytes)
@@ -66,11 +65,6 @@ def compact_raw(lines: DataFrame, destination: RawZone, target_file_bytes: int =
     )
 
 
-def _require_empty(folder: Folder) -> None:
-    if folder.glob(DAY_FOLDERS):
-        raise DestinationNotEmptyError(f"{folder.path} already holds partitions")
-
-
 def _measure(lines: DataFrame) -> dict[tuple[int, int, int], _DaySize]:
     """The size of each day. One row per day is collected."""
     sizes = lines.groupBy(*DATE_COLUMNS).agg(
@@ -95,14 +89,12 @@ def _write_files(
         layout.append((*day, total_files, file_count))
         total_files += file_count
     files_per_day = small_frame(destination.spark, layout, f"{DATE_PARTS}, first_file INT, file_count INT")
-    (
+    files = (
         join_lookup(lines.withColumn("_origin", F.spark_partition_id()), files_per_day, DATE_COLUMNS)
         .select("line", *DATE_COLUMNS, _file_number().alias("_file"))
         .repartitionById(total_files, "_file")
         .drop("_file")
         # Readers drop a byte order mark at the start of a file, so lines that begin with one go last.
         .sortWithinPartitions(*DATE_COLUMNS, F.col("line").startswith("\ufeff"))
-        .write.mode("append")
-        .partitionBy(*DATE_COLUMNS)
-        .text(destination.root)
     )
+    appending(files).partitionBy(*DATE_COLUMNS).text(destination.root)

@@ -14,7 +14,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tickflow.errors import DestinationNotEmptyError, NoPartitionsError
+from tickflow.errors import NoPartitionsError
 from tickflow.functions.days import Day, days_between, in_days
 from tickflow.functions.rules import fits, symbol_fits
 from tickflow.operators.partitions import fingerprint_partitions, latest_partition, pending_partitions
@@ -24,6 +24,7 @@ from tickflow.schemas import MAX_PARTITION_PATH_LENGTH
 from tickflow.session import concurrently
 from tickflow.sources.curated_zone import CuratedZone
 from tickflow.sources.warehouse import Warehouse
+from tickflow.sources.writers import require_no_partitions
 
 _log = logging.getLogger(__name__)
 
@@ -128,8 +129,7 @@ def take_over(
     """Fill a new warehouse with the rows of an existing one. Rows with over-long text are left out, never cut."""
     jobs = []
     if fact is not None:
-        if warehouse.fact.days():
-            raise DestinationNotEmptyError(f"{warehouse.fact.root} already holds partitions")
+        require_no_partitions(warehouse.fact.folder)
         jobs.append(lambda: warehouse.append(fact.where(symbol_fits())))
     if staged is not None:
         jobs.append(lambda: warehouse.stage(staged.where(symbol_fits())))

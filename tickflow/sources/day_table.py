@@ -3,19 +3,17 @@
 import json
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
-from tickflow.errors import ConfigurationError
-from tickflow.functions.days import Day, in_days
+from tickflow.functions.days import DAY_FOLDERS, Day, in_days
 from tickflow.functions.times import date_parts, utc_date
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import configure, small_frame
 from tickflow.sources.folders import Folder
-
-DAY_FOLDERS = "year=*/month=*/day=*"
+from tickflow.sources.writers import appending, replacing_partitions, require_one_kind_of_writer
 
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 20_000, 10_000_000
 
@@ -24,15 +22,6 @@ _PREPARED = "prepared.json"
 _APPLIED = "applied"
 
 
-def require_one_kind_of_writer(folder: Folder, *, streaming: bool) -> None:
-    """Refuse to mix batch and stream output: where a stream keeps its log, Spark reads no other files."""
-    if folder.is_stream_output():
-        if not streaming:
-            raise ConfigurationError(f"{folder.path} is written by a stream and cannot take batch output")
-    elif streaming and folder.glob(DAY_FOLDERS):
-        raise ConfigurationError(f"{folder.path} holds batch output and cannot be written by a stream")
-
-
 def _in_time_ranges(rows: DataFrame, time: Column) -> DataFrame:
     """Cut rows into time ranges of equal numbers of rows, enough to use the cluster and to bound each file.
 
@@ -96,7 +85,7 @@ class DayTable:
     def append(self, rows: DataFrame) -> int:
         """Add rows in new files and return how many there were."""
         self.recover()
-        return self._write(rows, "append")
+        return self._write(rows, appending)
 
     def replace(self, days: Collection[Day], rows: DataFrame) -> None:
         """Make `rows`, which all fall on `days`, the whole content of those days.
@@ -151,24 +140,18 @@ class DayTable:
 
     def _overwrite(self, days: Collection[Day], rows: DataFrame) -> None:
         old_files = {day: self.folder.first_match(f"{day.path}*.parquet") for day in days}
-        self._write(rows, "overwrite")
+        self._write(rows, replacing_partitions)
         # A dynamic overwrite leaves a day alone if it has no rows for it, which shows in an old file that is left.
         for day, old_file in old_files.items():
             if old_file and self.folder.contains(day.path + old_file):
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.root}/{day.path}")
 
-    def _write(self, rows: DataFrame, mode: str) -> int:
+    def _write(self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]) -> int:
         require_one_kind_of_writer(self.folder, streaming=False)
         written = Observation()
-        (
-            self._arrange(rows)
-            .observe(written, F.count(F.lit(1)).alias("rows"))
-            .sortWithinPartitions(*self.partition_columns, self.time_column)
-            .write.mode(mode)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_columns)
-            .parquet(self.root)
-        )
+        counted = self._arrange(rows).observe(written, F.count(F.lit(1)).alias("rows"))
+        ordered = counted.sortWithinPartitions(*self.partition_columns, self.time_column)
+        writer(ordered).partitionBy(*self.partition_columns).parquet(self.root)
         return written.get["rows"]
 
 
@@ -182,7 +165,7 @@ class BatchLog(DayTable):
 
     def put(self, rows: DataFrame, batch_id: int) -> int:
         """Store the rows of a batch in place of what an earlier attempt at it stored, and return their number."""
-        return self._write(rows.withColumn("batch_id", F.lit(batch_id)), "overwrite")
+        return self._write(rows.withColumn("batch_id", F.lit(batch_id)), replacing_partitions)
 
     def has_batch(self, batch_id: int, days: Collection[Day]) -> bool:
         """Whether an attempt at this batch has stored rows on one of `days`."""

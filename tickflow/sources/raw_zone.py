@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tickflow.functions.days import Day, in_days, with_date_parts
 from tickflow.functions.rules import is_finite
 from tickflow.schemas import DATE_COLUMNS, REJECTED_RESPONSE
-from tickflow.sources.day_table import DayTable, require_one_kind_of_writer
+from tickflow.sources.day_table import DayTable
 from tickflow.sources.folders import Folder
 from tickflow.sources.inbox import new_files_reader
+from tickflow.sources.writers import appending, require_one_kind_of_writer
 
 # Spark's default format stops at milliseconds, which would change a tick's key.
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "ignoreNullFields": "false"}
@@ -65,7 +66,7 @@ class RawZone:
         require_one_kind_of_writer(self.folder, streaming=False)
         landed = Observation()
         counted = _by_arrival_date(lines).observe(landed, F.count(F.lit(1)).alias("lines"))
-        counted.write.mode("append").partitionBy(*DATE_COLUMNS).text(self.root)
+        appending(counted).partitionBy(*DATE_COLUMNS).text(self.root)
         return landed.get["lines"]
 
     def sink(self, ticks: DataFrame) -> DataStreamWriter:

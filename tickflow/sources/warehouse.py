@@ -14,6 +14,7 @@ from tickflow.session import cached, small_frame
 from tickflow.sources import catalog
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.folders import Folder
+from tickflow.sources.writers import appending
 
 _TICK_DDL = f"symbol VARCHAR({MAX_SYMBOL_LENGTH}), price DOUBLE, timestamp TIMESTAMP"
 _LEDGER_DDL = f"partition_path VARCHAR({MAX_PARTITION_PATH_LENGTH}), loaded_at TIMESTAMP, fingerprint BIGINT"
@@ -45,11 +46,12 @@ class Warehouse:
         self.ledger_table = catalog.table_name(self.namespace, "load_ledger")
         self.fact = DayTable(spark, f"{folder.path}/fact", TICK, time_clustered=True)
         self.set_aside = DayTable(spark, f"{folder.path}/set_aside", TICK)
+        self._ledger_folder = Folder(spark, f"{folder.path}/ledger")
 
         catalog.create_namespace(spark, self.namespace, Folder(spark, f"{folder.path}/namespace"))
         staging_columns = f"{_TICK_DDL}, {DATE_PARTS}"
         catalog.create_external_table(Folder(spark, f"{folder.path}/staging"), self.staging_table, staging_columns)
-        catalog.create_external_table(Folder(spark, f"{folder.path}/ledger"), self.ledger_table, _LEDGER_DDL)
+        catalog.create_external_table(self._ledger_folder, self.ledger_table, _LEDGER_DDL)
         if catalog.create_external_table(self.fact.folder, self.fact_table, _TICK_DDL, by_day=True):
             self._publish_fact()
 
@@ -79,7 +81,9 @@ class Warehouse:
         """Append ledger rows as they are. Those of another system need no fingerprint."""
         fingerprint = F.col("fingerprint") if "fingerprint" in entries.columns else F.lit(None)
         path = _refusing_longer("partition_path", MAX_PARTITION_PATH_LENGTH)
-        entries.select(path, "loaded_at", fingerprint.cast("long")).write.insertInto(self.ledger_table)
+        typed = entries.select(path, "loaded_at", fingerprint.cast("long").alias("fingerprint"))
+        appending(typed).parquet(self._ledger_folder.path)
+        self.spark.catalog.refreshTable(self.ledger_table)
 
     def read_range(self, start: datetime, end: datetime) -> DataFrame:
         """The fact rows from `start` up to but excluding `end`. Other days and row groups are skipped."""
