@@ -82,7 +82,8 @@ def require_non_empty(ticks: DataFrame) -> DataFrame:
 
 def newest_versions(versions: DataFrame) -> DataFrame:
     """One tick per complete key: the one with the latest `written_at` and, among those, the highest price."""
-    newest = versions.where(has_key()).groupBy(*TICK_KEY).agg(F.max(F.struct("written_at", "price")).alias("newest"))
+    per_key = versions.where(has_key()).groupBy("timestamp", "symbol")
+    newest = per_key.agg(F.max(F.struct("written_at", "price")).alias("newest"))
     return newest.select("symbol", "newest.price", "timestamp", "newest.written_at")
 
 

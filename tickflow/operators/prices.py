@@ -110,7 +110,7 @@ def regular_grid(rows: DataFrame, step_seconds: int = POLL_SECONDS, carry_second
     micros, step = F.unix_micros("timestamp"), step_seconds * MICROS_PER_SECOND
     per_step = (
         usable_rows(rows)
-        .groupBy("symbol", (micros + F.pmod(-micros, F.lit(step))).alias("due"))
+        .groupBy((micros + F.pmod(-micros, F.lit(step))).alias("due"), "symbol")
         .agg(last_tick().alias("tick"))
         .select("symbol", "due", "tick.*")
     )

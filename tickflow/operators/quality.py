@@ -58,7 +58,7 @@ def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
     grain = F.when(in_days(days_of(keys)), F.col("timestamp")).otherwise(period_start("timestamp", DAY_SECONDS))
     history = (
         with_date_parts(usable_rows(fact))
-        .groupBy("symbol", grain)
+        .groupBy(grain, "symbol")
         .agg(last_tick().alias("tick"))
         .select("symbol", "tick.timestamp", "tick", F.lit(True).alias("is_fact"))
     )

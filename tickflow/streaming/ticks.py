@@ -8,7 +8,7 @@ from tickflow.functions.rules import has_key, symbol_fits
 from tickflow.functions.times import HOUR_SECONDS, period_start
 from tickflow.operators.curation import newest_versions
 from tickflow.operators.prices import first_tick, last_tick, usable_rows
-from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS, TICK_KEY
+from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS
 from tickflow.session import cached, concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
 from tickflow.sources.folders import Folder
@@ -72,7 +72,7 @@ class FactUpserter(StreamJob):
         extent = Extent(ticks)
         winners = (
             extent.rows_of(self.versions)
-            .groupBy(*TICK_KEY)
+            .groupBy("timestamp", "symbol")
             .agg(F.max(F.struct("written_at", "price"))["price"].alias("price"), F.max("batch_id").alias("last_batch"))
             .where(F.col("last_batch") == batch_id)
         )
@@ -157,7 +157,7 @@ class HourlyBars(StreamJob):
 
 def _merge_bars(bars: DataFrame) -> DataFrame:
     """Of several prices at the opening or the closing time, the highest counts."""
-    return bars.groupBy("symbol", "hour_start").agg(
+    return bars.groupBy("hour_start", "symbol").agg(
         F.min_by("open_price", F.struct("opened_at", -F.col("open_price"))).alias("open_price"),
         F.max("high_price").alias("high_price"),
         F.min("low_price").alias("low_price"),
