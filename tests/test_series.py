@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at
+from tickflow.functions.times import period_number
 from tickflow.operators.order_statistics import exact_medians, with_global_rank
-from tickflow.operators.series import SLICE_SETTING, runs, trailing_statistics, with_neighbours, with_running_max
+from tickflow.operators.series import SLICE_SETTING, Series
 
 
 def _series(seed: int, length: int) -> list[tuple]:
@@ -22,14 +23,30 @@ def _series(seed: int, length: int) -> list[tuple]:
 SERIES = {"long": _series(1, 300), "short": _series(2, 3), "single": _series(3, 1)}
 
 
-@pytest.fixture(params=[1, 420, 3600, 10**9], ids="{} s slices".format)
-def rows(request, frame, settings_changed):
-    with settings_changed({SLICE_SETTING: str(request.param)}):
-        points = [(key, *point) for key, series in SERIES.items() for point in series]
-        yield frame(points, "key STRING, time TIMESTAMP, value DOUBLE")
+@pytest.fixture(params=[(1, False), (420, False), (3600, False), (3600, True), (10**9, False)], ids=str)
+def sliced(request, frame, settings_changed):
+    """The series in slices of the given width, and optionally with every other slice taken for a burst."""
+    width, has_bursts = request.param
+    points = [(key, *point) for key, series in SERIES.items() for point in series]
+    rows = frame(points, "key STRING, time TIMESTAMP, value DOUBLE")
+    slices = sorted(set(rows.select(F.xxhash64("key"), period_number("time", width)).collect()))
+    with settings_changed({SLICE_SETTING: str(width)}):
+        yield Series(rows, ["key"], ["time"], slices[::2] if has_bursts else ())
 
 
-def test_neighbours(rows):
+def test_a_burst_within_one_hour_is_found_and_spread_over_tasks(spark, settings_changed):
+    millis = F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.col("id") * 1000)
+    rows = spark.range(300_000).select(F.lit("A").alias("key"), F.timestamp_millis(millis).alias("time"))
+    series = Series(rows, ["key"], ["time"]).with_bursts_of(rows)
+    assert len(series.bursts) == 1
+    assert not series.with_bursts_of(rows.withColumn("time", F.lit(at()))).bursts
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings_changed(small_tasks):
+        tasks = series.with_running_max(F.col("time"), "latest").groupBy(F.spark_partition_id()).agg(F.count("latest"))
+        assert max(size for _, size in tasks.collect()) < 30_000
+
+
+def test_neighbours(sliced):
     def columns(window):
         return {"nearby": F.collect_list("value").over(window.rowsBetween(-3, 3))}
 
@@ -38,38 +55,38 @@ def test_neighbours(rows):
         for key, series in SERIES.items()
         for position, point in enumerate(series)
     ]
-    assert_rows(with_neighbours(rows, ["key"], ["time"], columns, reach=3), expected)
+    assert_rows(sliced.with_neighbours(columns, reach=3), expected)
 
 
-def test_running_max(rows):
+def test_running_max(sliced):
     expected = [
         (key, *point, peak)
         for key, series in SERIES.items()
         for point, peak in zip(series, accumulate((value for _, value in series), max), strict=True)
     ]
-    assert_rows(with_running_max(rows, ["key"], ["time"], F.col("value"), "peak"), expected)
+    assert_rows(sliced.with_running_max(F.col("value"), "peak"), expected)
 
 
 @pytest.mark.parametrize("min_length", [1, 3])
-def test_runs(rows, min_length):
+def test_runs(sliced, min_length):
     expected = []
     for key, series in SERIES.items():
         groups = [list(points) for _, points in groupby(series, key=lambda point: point[1])]
         for run, following in zip(groups, [*(group[0][0] for group in groups[1:]), None], strict=True):
             if len(run) >= min_length:
                 expected.append((key, run[0][0], run[-1][0], following, len(run), sum(value for _, value in run)))
-    found = runs(rows, ["key"], ["time"], "value", min_length, total=F.col("value"))
+    found = sliced.runs("value", min_length, total=F.col("value"))
     assert_rows(found.select("key", "first.time", "last.time", "following.time", "length", "total"), expected)
 
 
 @pytest.mark.parametrize("seconds", [60, 7200])
-def test_trailing_statistics(rows, seconds):
+def test_trailing_statistics(sliced, seconds):
     expected = []
     for key, series in SERIES.items():
         for time, value in series:
             window = [other for then, other in series if time - timedelta(seconds=seconds) < then <= time]
             expected.append((key, time, value, len(window), sum(window), min(window), max(window)))
-    assert_rows(trailing_statistics(rows, ["key"], "time", "value", seconds), expected)
+    assert_rows(sliced.trailing_statistics("value", seconds), expected)
 
 
 @pytest.mark.parametrize("accuracy", [10, 100, 10_000])

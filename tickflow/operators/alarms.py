@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickflow.functions.rules import is_finite
 from tickflow.functions.times import add_seconds, period_number, period_start
 from tickflow.operators.joins import join_lookup
-from tickflow.operators.series import with_neighbours
+from tickflow.operators.series import Series
 
 # The standard alarm: a job's failed tasks sum to at least 1 within 300 seconds.
 FAILURE_METRIC = "failed_tasks"
@@ -54,14 +54,13 @@ def failure_state_changes(metrics: DataFrame) -> DataFrame:
 
     Empty periods are never generated: a pause of any length gives one change at its start and one at its end.
     """
-    periods = with_neighbours(
-        failure_periods(failure_points(metrics)).withColumn("state", F.when(is_alarming(), "ALARM").otherwise("OK")),
-        ["job_name"],
-        ["period_start"],
+    state = F.when(is_alarming(), "ALARM").otherwise("OK")
+    series = Series(failure_periods(failure_points(metrics)).withColumn("state", state), ["job_name"], ["period_start"])
+    periods = series.with_neighbours(
         lambda w: {
             "earlier_state": F.lag("state").over(w),
             "earlier_end": add_seconds(F.lag("period_start").over(w), FAILURE_PERIOD_SECONDS),
-        },
+        }
     )
     earlier = F.col("earlier_state")
     just_before = F.when(F.col("earlier_end") < F.col("period_start"), "INSUFFICIENT_DATA").otherwise(earlier)

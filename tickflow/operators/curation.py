@@ -8,7 +8,7 @@ from tickflow.functions.arrays import computed_once
 from tickflow.functions.json_values import bare_number, with_json_document
 from tickflow.functions.rules import has_key
 from tickflow.functions.times import parse_iso_instant
-from tickflow.schemas import TICK_COLUMNS, TICK_KEY
+from tickflow.schemas import TICK_COLUMNS
 
 # The price is read as a variant because a double field would also accept the quoted text "NaN".
 _RAW_FIELDS = {"symbol": "STRING", "price": "VARIANT", "timestamp": "STRING"}

@@ -9,20 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with more than about 10,000 rows stand out in the sample. Beyond the 100 most frequent, a key has less than
-# one percent of the rows and is left to adaptive execution.
-_SAMPLED_SHARE = 0.001
-_MIN_SAMPLED_ROWS = 10
-_MAX_HOT_KEYS = 100
+from tickflow.operators.sampling import frequent_values
 
+_HOT_KEY_ROWS = 10_000
 _MAX_BROADCAST_ROWS = 200_000
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the most frequent keys, from a sample. They decide where rows are joined, never which."""
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(_SAMPLED_SHARE, seed=0)
-    frequent = sample.groupBy("hash").count().where(F.col("count") >= _MIN_SAMPLED_ROWS)
-    return [row.hash for row in frequent.orderBy(F.desc("count")).limit(_MAX_HOT_KEYS).collect()]
+    """The hashes of the keys that are frequent enough to be worth salting."""
+    return [key_hash for (key_hash,) in frequent_values(rows.select(*keys), [F.xxhash64(*keys)], _HOT_KEY_ROWS)]
 
 
 def join_per_key(
@@ -38,11 +33,11 @@ def join_per_key(
     if not hot:
         return _join_null_safe(rows, per_key, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    is_hot = F.xxhash64(*keys).isin(*hot)
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    copies = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     # Equal values of different types have different hashes.
     typed_alike = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    repeated = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    repeated = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return _join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -17,7 +17,7 @@ from tickflow.functions.times import (
     seconds_between,
     utc_date,
 )
-from tickflow.operators.series import trailing_statistics, with_neighbours
+from tickflow.operators.series import Series
 from tickflow.schemas import POLL_SECONDS, TICK_KEY
 
 
@@ -31,6 +31,11 @@ def usable_ticks(rows: DataFrame) -> DataFrame:
     return usable_rows(rows).groupBy(*TICK_KEY).agg(F.max("price").alias("price"))
 
 
+def tick_series(rows: DataFrame) -> Series:
+    """The usable ticks, as one series per symbol."""
+    return Series(usable_ticks(rows), ["symbol"], ["timestamp"]).with_bursts_of(rows.where(has_key()))
+
+
 def last_tick() -> Column:
     """Aggregates usable rows to the `timestamp` and `price` of their latest tick, without a shuffle by key first."""
     return F.max(F.struct("timestamp", "price"))
@@ -114,7 +119,7 @@ def regular_grid(rows: DataFrame, step_seconds: int = POLL_SECONDS, carry_second
         .agg(last_tick().alias("tick"))
         .select("symbol", "due", "tick.*")
     )
-    spans = with_neighbours(per_step, ["symbol"], ["timestamp"], lambda w: {"next_due": F.lead("due").over(w)})
+    spans = Series(per_step, ["symbol"], ["timestamp"]).with_neighbours(lambda w: {"next_due": F.lead("due").over(w)})
     until = F.least("next_due", micros + carry_seconds * MICROS_PER_SECOND) - 1
     grid = spans.withColumn("due", F.explode(F.when(F.col("due") <= until, F.sequence("due", until, F.lit(step)))))
     return grid.select(
@@ -131,9 +136,7 @@ def time_weighted_average(rows: DataFrame, hold_seconds: int = HOUR_SECONDS) ->
 
     A price holds until the next tick, but for at most `hold_seconds`. A hold is split at midnight.
     """
-    ticks = with_neighbours(
-        usable_ticks(rows), ["symbol"], ["timestamp"], lambda w: {"next_at": F.lead("timestamp").over(w)}
-    )
+    ticks = tick_series(rows).with_neighbours(lambda w: {"next_at": F.lead("timestamp").over(w)})
     start, end = F.unix_micros("timestamp"), F.unix_micros(F.least("next_at", add_seconds("timestamp", hold_seconds)))
     day = DAY_SECONDS * MICROS_PER_SECOND
     midnights = F.sequence(F.unix_micros(period_start("timestamp", DAY_SECONDS)), end - 1, F.lit(day))
@@ -151,7 +154,8 @@ def time_weighted_average(rows: DataFrame, hold_seconds: int = HOUR_SECONDS) ->
 
 def moving_average(rows: DataFrame, window_seconds: int = DAY_SECONDS) -> DataFrame:
     """Every tick with the count, mean, low and high of its symbol's ticks in the trailing `window_seconds`."""
-    return trailing_statistics(usable_ticks(rows), ["symbol"], "timestamp", "price", window_seconds).select(
+    windows = tick_series(rows).trailing_statistics("price", window_seconds)
+    return windows.select(
         "symbol",
         "timestamp",
         "price",

@@ -7,7 +7,7 @@ from tickflow.functions.arrays import computed_once, median_of_sorted
 from tickflow.functions.json_values import bare_or_quoted_number, json_type, object_fields, with_json_document
 from tickflow.functions.rules import has_usable_price, is_answered
 from tickflow.functions.times import period_start, utc_date
-from tickflow.operators.series import runs
+from tickflow.operators.series import Series
 from tickflow.schemas import POLL_SECONDS
 
 
@@ -95,7 +95,8 @@ def feed_outages(responses: DataFrame, min_polls: int = 2) -> DataFrame:
     """The runs of at least `min_polls` successive failed polls of a feed, each with the time of the next poll."""
     polls = distinct_requests(responses, "url", "fetched_at", "status").withColumn("failed", ~is_answered())
     timed_out = F.col("status").isNull().cast("int")
-    stretches = runs(polls, ["url"], ["fetched_at", "request_id"], "failed", min_polls, timeouts=timed_out)
+    series = Series(polls, ["url"], ["fetched_at", "request_id"]).with_bursts_of(responses)
+    stretches = series.runs("failed", min_polls, timeouts=timed_out)
     return stretches.where("failed").select(
         F.col("first.request_id").alias("first_request_id"),
         "url",

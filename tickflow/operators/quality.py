@@ -8,8 +8,9 @@ from tickflow.functions.days import days_of, in_days, with_date_parts
 from tickflow.functions.rules import has_key, has_usable_price, symbol_fits
 from tickflow.functions.times import DAY_SECONDS, period_number, period_start, seconds_between, utc_date
 from tickflow.operators.joins import join_per_key
-from tickflow.operators.prices import last_tick, usable_rows, usable_ticks
-from tickflow.operators.series import runs, with_neighbours, with_running_max
+from tickflow.operators.merge import complete_keys
+from tickflow.operators.prices import last_tick, tick_series, usable_rows
+from tickflow.operators.series import Series
 from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS, TICK_KEY
 
 FAULTS = ("bad_symbol", "bad_price", "repeated_key")
@@ -54,7 +55,7 @@ def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
     This as-of join is a running maximum over the fact ticks and the batch's keys together. A day without batch
     rows can only contribute its last tick, so all other rows of such days are dropped before the shuffle.
     """
-    keys = batch.where(has_key()).select(*TICK_KEY)
+    keys = complete_keys(batch)
     grain = F.when(in_days(days_of(keys)), F.col("timestamp")).otherwise(period_start("timestamp", DAY_SECONDS))
     history = (
         with_date_parts(usable_rows(fact))
@@ -64,7 +65,9 @@ def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
     )
     both = history.unionByName(keys.distinct().withColumn("is_fact", F.lit(False)), allowMissingColumns=True)
     priors = (
-        with_running_max(both, ["symbol"], ["timestamp", "is_fact"], F.col("tick"), "tick")
+        Series(both, ["symbol"], ["timestamp", "is_fact"])
+        .with_bursts_of(keys.unionByName(complete_keys(fact)))
+        .with_running_max(F.col("tick"), "tick")
         .where(~F.col("is_fact"))
         .select(*TICK_KEY, F.col("tick.timestamp").alias("prior_timestamp"), F.col("tick.price").alias("prior_price"))
     )
@@ -88,7 +91,8 @@ def poll_gaps(fact: DataFrame, poll_seconds: int = POLL_SECONDS) -> DataFrame:
         .groupBy("symbol", period_number("timestamp", poll_seconds))
         .agg(F.min("timestamp").alias("gap_end"), F.max("timestamp").alias("last_at"))
     )
-    pauses = with_neighbours(intervals, ["symbol"], ["gap_end"], lambda w: {"gap_start": F.lag("last_at").over(w)})
+    series = Series(intervals, ["symbol"], ["gap_end"])
+    pauses = series.with_neighbours(lambda w: {"gap_start": F.lag("last_at").over(w)})
     length = seconds_between("gap_start", "gap_end")
     return pauses.where(length > 1.5 * poll_seconds).select(
         "symbol", "gap_start", "gap_end", (F.floor(length / poll_seconds + 0.5) - 1).alias("missed_polls")
@@ -126,7 +130,8 @@ def daily_completeness(fact: DataFrame) -> DataFrame:
 
 def frozen_prices(fact: DataFrame, min_ticks: int = 6) -> DataFrame:
     """The stretches of at least `min_ticks` successive ticks of a symbol that all have the same price."""
-    return runs(usable_ticks(fact), ["symbol"], ["timestamp"], "price", min_ticks).select(
+    stretches = tick_series(fact).runs("price", min_ticks)
+    return stretches.select(
         "symbol",
         F.col("first.timestamp").alias("first_at"),
         F.col("last.timestamp").alias("last_at"),
@@ -137,12 +142,8 @@ def frozen_prices(fact: DataFrame, min_ticks: int = 6) -> DataFrame:
 
 def price_spikes(fact: DataFrame, reach: int = 5, low: float = 0.8, high: float = 1.2) -> DataFrame:
     """The ticks whose ratio to the median of themselves and `reach` ticks on each side is below or above bounds."""
-    ticks = with_neighbours(
-        usable_ticks(fact),
-        ["symbol"],
-        ["timestamp"],
-        lambda w: {"nearby": F.collect_list("price").over(w.rowsBetween(-reach, reach))},
-        reach,
+    ticks = tick_series(fact).with_neighbours(
+        lambda w: {"nearby": F.collect_list("price").over(w.rowsBetween(-reach, reach))}, reach
     )
     # The median lies between the extremes, so few neighbourhoods need sorting.
     may_stand_out = (F.col("price") / F.array_max("nearby") < low) | (F.col("price") / F.array_min("nearby") > high)

@@ -3,26 +3,24 @@
 A window over a whole symbol only ever sees one row per hour or day, so the calendar bounds it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.times import HOUR_SECONDS, period_number, utc_date
 from tickflow.operators.joins import join_lookup
-from tickflow.operators.prices import first_tick, last_tick, usable_rows, usable_ticks
-from tickflow.operators.series import with_neighbours, with_running_max
+from tickflow.operators.prices import first_tick, last_tick, tick_series, usable_rows, usable_ticks
 from tickflow.session import materialize
 
 
 def tick_returns(rows: DataFrame) -> DataFrame:
     """Every tick with the time of its symbol's previous tick, `previous_at`, and the `log_return` since then."""
-    return with_neighbours(
-        usable_ticks(rows),
-        ["symbol"],
-        ["timestamp"],
+    return tick_series(rows).with_neighbours(
         lambda w: {
             "previous_at": F.lag("timestamp").over(w),
             "log_return": F.log(F.col("price") / F.lag("price").over(w)),
-        },
+        }
     )
 
 
@@ -76,13 +74,15 @@ def max_drawdown(rows: DataFrame) -> DataFrame:
     A series falls into spells, each starting with a tick at or above all earlier prices. The fall within a spell
     ends when the next spell starts, so the recovery is found without going back to the ticks.
     """
-    ticks = with_running_max(usable_ticks(rows), ["symbol"], ["timestamp"], F.struct("price", "timestamp"), "peak")
+    series = tick_series(rows)
+    ticks = series.with_running_max(F.struct("price", "timestamp"), "peak")
     ratio = (F.col("price") / F.col("peak.price")).alias("ratio")
     spells = ticks.groupBy(
         "symbol", F.col("peak.price").alias("peak_price"), F.col("peak.timestamp").alias("started_at")
     ).agg(F.min(F.struct(ratio, "timestamp", "price")).alias("trough"))
     peaks = (
-        with_neighbours(spells, ["symbol"], ["started_at"], lambda w: {"ended_at": F.lead("started_at").over(w)})
+        replace(series, rows=spells, order=["started_at"])
+        .with_neighbours(lambda w: {"ended_at": F.lead("started_at").over(w)})
         .groupBy("symbol", "peak_price")
         .agg(F.min("started_at").alias("peak_at"), F.min(F.struct("trough.*", "ended_at")).alias("fall"))
     )

@@ -1,190 +1,234 @@
 """Ordered computations over time series that never put a whole series into one task.
 
 One symbol, feed or job may hold a large share of all rows, so `Window.partitionBy(key)` over its rows would not
-scale. These building blocks cut every series into time slices and work within each slice in parallel. Only a few
-rows per slice then meet in a window over the key, to settle what happens at the borders. The calendar bounds
-that window. Results are exact and do not depend on the width of the slices, which is one hour unless
-`spark.tickflow.sliceSeconds` says otherwise: narrow it if one series has too many rows in an hour for one task.
+scale. Here every series is cut into time slices, which are worked on in parallel. Only a few rows per slice then
+meet in a window over the key, to settle what happens at the borders, so the calendar bounds that window.
 
-In every function, `order` starts with a timestamp column without nulls and is unique within a series.
+A slice is an hour wide, or as `spark.tickflow.sliceSeconds` says. A burst, a slice in which one series has very
+many rows, is cut further into seconds, and a second holds a million distinct times at most. Results are exact and
+do not depend on where the cuts are.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickflow.functions.times import HOUR_SECONDS, add_seconds, period_number
+from tickflow.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, add_seconds, period_number, period_start
+from tickflow.operators.sampling import frequent_values
 
 SLICE_SETTING = "spark.tickflow.sliceSeconds"
 
+_BURST_ROWS = 50_000
 _SLICE = "_slice"
 
+# How the statistics of parts give those of the whole.
+_COMBINE = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
 
-def _slice_seconds(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(SLICE_SETTING, str(HOUR_SECONDS)))
 
+@dataclass(frozen=True)
+class Series:
+    """`rows`, as one series per value of `keys`.
 
-def _sliced(rows: DataFrame, time_column: str) -> DataFrame:
-    return rows.withColumn(_SLICE, period_number(time_column, _slice_seconds(rows)))
+    `order` starts with a timestamp column without nulls and is unique within a series. Each of the `bursts` is
+    the hash of a series' keys and the number of a slice.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    bursts: Sequence[tuple[int, int]] = ()
+
+    def with_bursts_of(self, source: DataFrame) -> "Series":
+        """The same series, with the bursts that a sample of `source`, its cheaply readable origin, shows.
+
+        A series with at most one row per period has no bursts and can do without this.
+        """
+        cell = [F.xxhash64(*self.keys), period_number(self._time, self._width)]
+        positions = source.select(*self.keys, self._time)
+        return replace(self, bursts=frequent_values(positions, cell, _BURST_ROWS, distinct=True))
+
+    def with_neighbours(self, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int = 1) -> DataFrame:
+        """Add new `columns`, window expressions that look at most `reach` rows back or ahead in the series.
+
+        Rows far enough from the borders of their slice are settled within it. The others are settled over the
+        series, from which everything but them and their neighbours has been left out.
+        """
+        in_slice, in_series = self._in_slice(), Window.partitionBy(*self.keys).orderBy(*self.order)
+        marked = self._sliced().withColumns(
+            {"_at_border": _near_border(in_slice, reach), "_in_reach": _near_border(in_slice, 2 * reach)}
+        )
+        inner = marked.withColumns(columns(in_slice)).where(~F.col("_at_border"))
+        outer = marked.where("_in_reach").withColumns(columns(in_series)).where("_at_border")
+        return inner.unionByName(outer).drop(_SLICE, "_at_border", "_in_reach")
+
+    def with_running_max(self, value: Column, name: str) -> DataFrame:
+        """Add column `name`: the greatest non-null `value` of the series up to and including each row.
+
+        Every slice gets one extra row, without a time so that it sorts first, with the maximum of earlier slices.
+        """
+        sliced = self._sliced().withColumn(name, value)
+        per_slice = sliced.groupBy(_SLICE, *self.keys).agg(F.max(name).alias(name))
+        carried = per_slice.withColumn(name, F.max(name).over(_before(Window.partitionBy(*self.keys).orderBy(_SLICE))))
+        return (
+            sliced.unionByName(carried, allowMissingColumns=True)
+            .withColumn(name, F.max(name).over(_so_far(self._in_slice())))
+            .where(F.col(self._time).isNotNull())
+            .drop(_SLICE)
+        )
 
+    def runs(self, label: str, min_length: int, **summands: Column) -> DataFrame:
+        """One row per longest possible run of at least `min_length` successive rows with the same `label`.
+
+        Besides keys and label, it has the run's `length`, the sum of each of `summands`, and three structs of the
+        `order` columns: its `first` row, its `last` row, and the `following` row, null at the end of the series.
+        """
+        totals = {"length": F.lit(1), **summands}
+        position, in_slice = F.struct(*self.order), self._in_slice()
+        single_rows = self._sliced().withColumns(
+            {
+                "first": position,
+                "last": position,
+                "following": F.lead(position).over(in_slice),
+                "_starts_run": _differs(label, F.lag, in_slice),
+                "_ends_run": _differs(label, F.lead, in_slice),
+                "_at_border": _near_border(in_slice, 1),
+                **totals,
+            }
+        )
+        if min_length > 1:
+            single_rows = single_rows.where(F.col("_at_border") | ~(F.col("_starts_run") & F.col("_ends_run")))
+        pieces = _join_pieces(single_rows, in_slice, [_SLICE, *self.keys, label], totals)
+
+        # Pieces at a border meet those of the whole series. Two pieces of one slice are always different runs.
+        meeting = Window.partitionBy(*self.keys, "_inside").orderBy("first")
+        pieces = pieces.withColumn("_inside", F.when(~F.col("_at_border"), F.col(_SLICE))).withColumns(
+            {
+                "following": F.coalesce("following", F.lead("first").over(meeting)),
+                "_starts_run": _differs(label, F.lag, meeting) | ~_differs(_SLICE, F.lag, meeting),
+            }
+        )
+        whole = _join_pieces(pieces, meeting, [*self.keys, "_inside", label], totals)
+        return whole.where(F.col("length") >= min_length).drop("_inside", "_at_border")
+
+    def trailing_statistics(self, value: str, seconds: int) -> DataFrame:
+        """Add the `count`, `sum`, `min` and `max` of the non-null column `value` over each row's last `seconds`.
+
+        The window includes the row itself and excludes rows exactly `seconds` older. Times must be unique.
+        """
+        width = math.gcd(self._width, seconds)
+        single = {name: F.lit(1) if name == "count" else F.col(value) for name in _COMBINE}
+        if not self.bursts:
+            return self._trailing(self.rows, single, seconds, [width], _so_far)
+        has_burst = F.xxhash64(*self.keys).isin([series for series, _ in self.bursts])
+        steady = self._trailing(self.rows.where(~has_burst), single, seconds, [width], _so_far)
+        return steady.unionByName(self._trailing(self.rows.where(has_burst), single, seconds, [1, width], _so_far))
+
+    def _trailing(
+        self,
+        points: DataFrame,
+        statistics: Mapping[str, Column],
+        seconds: int,
+        widths: Sequence[int],
+        up_to_point: Callable[[WindowSpec], WindowSpec],
+    ) -> DataFrame:
+        """Combine the points' own `statistics` over their trailing windows.
+
+        A sliding frame would add up the whole window again for every point. Here the window is the union of three
+        parts that each take linear time: the end of the slice that lies `seconds` back, some whole slices, and the
+        start of the point's own slice. For the first part, every point is echoed `seconds` later. Nothing is
+        subtracted, so an outlier cannot blur other windows.
+        """
+        time, is_echo = self._time, F.col("_is_echo")
+        in_slice = Window.partitionBy(_SLICE, *self.keys)
+        backwards, forwards = _so_far(in_slice.orderBy(F.desc(time), is_echo)), up_to_point(in_slice.orderBy(time))
+        ends = {f"_end_{name}": of(F.when(is_echo, statistics[name])).over(backwards) for name, of in _COMBINE.items()}
+        starts = {f"_start_{name}": of(statistics[name]).over(forwards) for name, of in _COMBINE.items()}
+        parts = {name: [f"_end_{name}", f"_whole_{name}", f"_start_{name}"] for name in _COMBINE}
+        return (
+            points.withColumn("_is_echo", F.explode(F.lit([False, True])))
+            .withColumn(time, add_seconds(time, F.when(is_echo, seconds).otherwise(0)))
+            .withColumn(_SLICE, period_start(time, widths[0]))
+            .withColumns(ends)
+            .where(~is_echo)
+            .withColumns(starts)
+            .join(self._whole_slices(points, statistics, seconds, widths), [_SLICE, *self.keys], "left")
+            .select(
+                *(name for name in points.columns if name not in _COMBINE),
+                sum(map(F.zeroifnull, parts["count"])).alias("count"),
+                sum(map(F.zeroifnull, parts["sum"])).alias("sum"),
+                F.least(*parts["min"]).alias("min"),
+                F.greatest(*parts["max"]).alias("max"),
+            )
+        )
 
-def _per_slice(keys: Sequence[str]) -> WindowSpec:
-    """The slice comes first because Spark sorts fastest on a leading column that tells most rows apart."""
-    return Window.partitionBy(_SLICE, *keys)
+    def _whole_slices(
+        self, points: DataFrame, statistics: Mapping[str, Column], seconds: int, widths: Sequence[int]
+    ) -> DataFrame:
+        """For each slice, the statistics of the slices that lie wholly in the window of each of its points."""
+        width, *wider = widths
+        slices = points.groupBy(*self.keys, period_start(self._time, width).alias(self._time)).agg(
+            *(of(statistics[name]).alias(name) for name, of in _COMBINE.items())
+        )
+        if wider:
+            # Slices this narrow are too many for a sliding frame, so they are treated as points in their turn.
+            between = self._trailing(slices, {name: F.col(name) for name in _COMBINE}, seconds, wider, _before)
+        else:
+            by_time = Window.partitionBy(*self.keys).orderBy(F.unix_micros(self._time))
+            frame = by_time.rangeBetween(1 - seconds * MICROS_PER_SECOND, -1)
+            between = slices.withColumns({name: of(name).over(frame) for name, of in _COMBINE.items()})
+        return between.withColumnsRenamed({self._time: _SLICE} | {name: f"_whole_{name}" for name in _COMBINE})
+
+    @property
+    def _time(self) -> str:
+        return self.order[0]
+
+    @property
+    def _width(self) -> int:
+        return int(self.rows.sparkSession.conf.get(SLICE_SETTING, str(HOUR_SECONDS)))
+
+    def _sliced(self) -> DataFrame:
+        """The rows with the second at which their slice starts."""
+        number = period_number(self._time, self._width)
+        in_burst = F.xxhash64(*self.keys).bitwiseXOR(number).isin([series ^ at for series, at in self.bursts])
+        start = F.when(in_burst, period_number(self._time, 1)).otherwise(number * self._width)
+        return self.rows.withColumn(_SLICE, start)
+
+    def _in_slice(self) -> WindowSpec:
+        """The slice comes first because Spark sorts fastest on a leading column that tells most rows apart."""
+        return Window.partitionBy(_SLICE, *self.keys).orderBy(*self.order)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
 def _near_border(window: WindowSpec, distance: int) -> Column:
     """Whether a row is among the first or last `distance` rows of its slice."""
     return F.lag(_SLICE, distance).over(window).isNull() | F.lead(_SLICE, distance).over(window).isNull()
 
 
-def with_neighbours(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    reach: int = 1,
-) -> DataFrame:
-    """Add new `columns`, window expressions over each series that look at most `reach` rows back or ahead.
-
-    Rows far enough from the borders of their slice are settled within it. The others are settled over the series,
-    from which everything but them and their neighbours has been left out.
-    """
-    in_slice = _per_slice(keys).orderBy(*order)
-    in_series = Window.partitionBy(*keys).orderBy(*order)
-    marked = _sliced(rows, order[0]).withColumns(
-        {"_at_border": _near_border(in_slice, reach), "_in_reach": _near_border(in_slice, 2 * reach)}
-    )
-    inner = marked.withColumns(columns(in_slice)).where(~F.col("_at_border"))
-    outer = marked.where("_in_reach").withColumns(columns(in_series)).where("_at_border")
-    return inner.unionByName(outer).drop(_SLICE, "_at_border", "_in_reach")
-
+def _differs(column: str, neighbour: Callable[[str], Column], window: WindowSpec) -> Column:
+    return ~F.col(column).eqNullSafe(neighbour(column).over(window))
 
-def with_running_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, name: str) -> DataFrame:
-    """Add column `name`: the greatest non-null `value` of the series up to and including each row.
 
-    Every slice gets one extra row, without a time so that it sorts first, holding the maximum of earlier slices.
-    """
-    sliced = _sliced(rows, order[0]).withColumn(name, value)
-    earlier_slices = Window.partitionBy(*keys).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(_SLICE, *keys).agg(F.max(name).alias(name)).withColumn(name, F.max(name).over(earlier_slices))
-    )
-    in_slice = _per_slice(keys).orderBy(*order)
+def _join_pieces(pieces: DataFrame, window: WindowSpec, shared: Sequence[str], totals: Mapping) -> DataFrame:
+    """Merge each piece of a run that is marked `_starts_run` with the unmarked ones after it."""
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumn(name, F.max(name).over(_so_far(in_slice)))
-        .where(F.col(order[0]).isNotNull())
-        .drop(_SLICE)
-    )
-
-
-def runs(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, min_length: int, **summands: Column
-) -> DataFrame:
-    """One row per longest possible run of at least `min_length` successive rows of a series with the same `label`.
-
-    Besides keys and label, it has the run's `length`, the sum of each of `summands`, and three structs of the
-    `order` columns: its `first` row, its `last` row, and the `following` row, null at the end of the series.
-    """
-    totals = {"length": F.lit(1), **summands}
-
-    def differs(neighbour: Column) -> Column:
-        return ~F.col(label).eqNullSafe(neighbour)
-
-    def join_up(pieces: DataFrame, within: Sequence[str], window: WindowSpec) -> DataFrame:
-        return (
-            pieces.withColumn("_run", F.count_if("_starts_run").over(_so_far(window)))
-            .groupBy(*within, "_run", label)
-            .agg(
-                F.min("first").alias("first"),
-                F.max("last").alias("last"),
-                F.max_by("following", "last").alias("following"),
-                F.max("_at_border").alias("_at_border"),
-                *(F.sum(name).alias(name) for name in totals),
-            )
+        pieces.withColumn("_run", F.count_if("_starts_run").over(_so_far(window)))
+        .groupBy(*shared, "_run")
+        .agg(
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max_by("following", "last").alias("following"),
+            F.max("_at_border").alias("_at_border"),
+            *(F.sum(name).alias(name) for name in totals),
         )
-
-    position, in_slice = F.struct(*order), _per_slice(keys).orderBy(*order)
-    single_rows = _sliced(rows, order[0]).withColumns(
-        {
-            "first": position,
-            "last": position,
-            "following": F.lead(position).over(in_slice),
-            "_starts_run": differs(F.lag(label).over(in_slice)),
-            "_ends_run": differs(F.lead(label).over(in_slice)),
-            "_at_border": _near_border(in_slice, 1),
-            **totals,
-        }
-    )
-    if min_length > 1:
-        single_rows = single_rows.where(F.col("_at_border") | ~(F.col("_starts_run") & F.col("_ends_run")))
-    pieces = join_up(single_rows, [_SLICE, *keys], in_slice)
-
-    # Pieces at a border meet those of the whole series. Two pieces of one slice are always different runs.
-    meeting = Window.partitionBy(*keys, "_inside").orderBy("first")
-    pieces = pieces.withColumn("_inside", F.when(~F.col("_at_border"), F.col(_SLICE))).withColumns(
-        {
-            "following": F.coalesce("following", F.lead("first").over(meeting)),
-            "_starts_run": differs(F.lag(label).over(meeting)) | F.col(_SLICE).eqNullSafe(F.lag(_SLICE).over(meeting)),
-        }
-    )
-    whole = join_up(pieces, [*keys, "_inside"], meeting)
-    return whole.where(F.col("length") >= min_length).drop("_inside", "_run", "_at_border")
-
-
-def trailing_statistics(rows: DataFrame, keys: Sequence[str], time: str, value: str, seconds: int) -> DataFrame:
-    """Keys, time and value of each row, with the `count`, `sum`, `min` and `max` of its trailing `seconds`.
-
-    The window includes the row itself and excludes rows exactly `seconds` older. A sliding frame would add up the
-    whole window again for every row. Here it is the union of three parts that each take linear time: the start
-    of the row's own slice, some whole slices, and the end of the slice that lies `seconds` back. For the last
-    part, every row is echoed `seconds` later. Nothing is subtracted, so an outlier cannot blur other windows.
-    """
-    width = math.gcd(_slice_seconds(rows), seconds)
-    statistics = {"count": F.count, "sum": F.sum, "min": F.min, "max": F.max}
-    of_parts = {"count": F.sum, "sum": F.sum, "min": F.min, "max": F.max}
-
-    slices_between = seconds // width - 1
-    between = Window.partitionBy(*keys).orderBy(_SLICE).rangeBetween(-max(slices_between, 1), -1)
-    whole_slices = (
-        rows.groupBy(*keys, period_number(time, width).alias(_SLICE))
-        .agg(*(statistic(value).alias(name) for name, statistic in statistics.items()))
-        .select(*keys, _SLICE, *(of_parts[name](name).over(between).alias(f"_whole_{name}") for name in statistics))
-        .where(F.lit(slices_between > 0))
-    )
-
-    is_echo = F.col("_is_echo")
-    doubled = (
-        rows.withColumn("_is_echo", F.explode(F.array(F.lit(False), F.lit(True))))
-        .select(*keys, F.when(is_echo, add_seconds(time, seconds)).otherwise(F.col(time)).alias(time), value, is_echo)
-        .withColumn(_SLICE, period_number(time, width))
-    )
-    forwards = _so_far(_per_slice(keys).orderBy(time))
-    backwards = _so_far(_per_slice(keys).orderBy(F.desc(time), is_echo))
-    own, echoed = F.when(~is_echo, F.col(value)), F.when(is_echo, F.col(value))
-    parts = (
-        doubled.withColumns({f"_end_{name}": stat(echoed).over(backwards) for name, stat in statistics.items()})
-        .where(~is_echo)
-        .withColumns({f"_start_{name}": stat(own).over(forwards) for name, stat in statistics.items()})
-        .join(whole_slices, [_SLICE, *keys], "left")
-    )
-
-    def three(name: str) -> list[Column]:
-        return [F.col(f"_{part}_{name}") for part in ("end", "whole", "start")]
-
-    return parts.select(
-        *keys,
-        time,
-        value,
-        sum(F.zeroifnull(part) for part in three("count")).alias("count"),
-        sum(F.zeroifnull(part) for part in three("sum")).alias("sum"),
-        F.least(*three("min")).alias("min"),
-        F.greatest(*three("max")).alias("max"),
+        .drop("_run")
     )
