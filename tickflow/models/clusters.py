@@ -69,12 +69,14 @@ class ClusterModel(Stored):
     def _recentred(self, activity: DataFrame, cluster: Column) -> "ClusterModel":
         """Move each centre to the mean of its rows. A centre without rows goes to the row served worst."""
         means = dict(activity.groupBy(cluster).agg(F.array(*(F.avg(value) for value in self._point()))).collect())
-        moved = replace(self, centres=[means.get(number, centre) for number, centre in enumerate(self.centres)])
-        if means and (unused := set(range(len(self.centres))) - means.keys()):
-            used = replace(self, centres=list(means.values()))
-            worst = F.max(F.struct(F.array_min(used._distances()), F.array(*self._point()).alias("point")))
-            (moved.centres[min(unused)],) = activity.agg(worst["point"]).first()
-        return moved
+        unused = [number for number in range(len(self.centres)) if number not in means]
+        if means and unused:
+            means[unused[0]] = replace(self, centres=list(means.values()))._farthest_point(activity)
+        return replace(self, centres=[means.get(number, centre) for number, centre in enumerate(self.centres)])
+
+    def _farthest_point(self, activity: DataFrame) -> list[float]:
+        ranked = F.struct(F.array_min(self._distances()), F.array(*self._point()).alias("point"))
+        return activity.agg(F.max(ranked)["point"]).first()[0]
 
 
 def _equal_group(rank: Column, rows: int, groups: int) -> Column:

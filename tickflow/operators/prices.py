@@ -33,7 +33,7 @@ def usable_ticks(rows: DataFrame) -> DataFrame:
 
 def tick_series(rows: DataFrame) -> Series:
     """The usable ticks, as one series per symbol."""
-    return Series(usable_ticks(rows), ["symbol"], ["timestamp"]).with_bursts_of(rows.where(has_key()))
+    return Series(usable_ticks(rows), ["symbol"], ["timestamp"]).with_bursts_of(rows)
 
 
 def last_tick() -> Column:

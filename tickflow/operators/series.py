@@ -47,7 +47,7 @@ class Series:
         A series with at most one row per period has no bursts and can do without this.
         """
         cell = [F.xxhash64(*self.keys), period_number(self._time, self._width)]
-        positions = source.select(*self.keys, self._time)
+        positions = source.select(*self.keys, self._time).dropna()
         return replace(self, bursts=frequent_values(positions, cell, _BURST_ROWS, distinct=True))
 
     def with_neighbours(self, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int = 1) -> DataFrame:

@@ -6,12 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from tickflow.errors import RejectedResponsesError
-from tickflow.operators.validation import (
-    accepted_ticks,
-    rejected_responses,
-    validate_by_source,
-    validate_responses,
-)
+from tickflow.operators.validation import accepted_ticks, rejected_responses, validate_by_source, validate_responses
 from tickflow.plans.reporting import logged
 from tickflow.schemas import QUOTE_RESPONSE
 from tickflow.session import concurrently

@@ -2,7 +2,7 @@
 
 from contextlib import suppress
 from datetime import date, timedelta
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,21 +137,16 @@ def load_restart_recovery(spark: SparkSession, snapshot: str) -> DataFrame:
     load.load_pending(curated, warehouse)
 
     path = partition_path().alias("partition_path")
-    counted_rows = [
-        curated.files().select(path),
-        warehouse.fact.read().select(path, F.lit(1).alias("fact_rows")),
-        warehouse.ledger().select("partition_path", F.lit(1).alias("ledger_rows_added")),
-        replay.table("load_ledger").select("partition_path", F.lit(-1).alias("ledger_rows_added")),
-        warehouse.staging().select(path, F.lit(1).alias("staging_rows")),
-    ]
-    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in ("fact_rows", "ledger_rows_added", "staging_rows")]
-    return (
-        reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), counted_rows)
-        .groupBy("partition_path")
-        .agg(*counts, F.bool_or(F.col("ledger_rows_added").isNull()).alias("holds_ticks"))
-        .where("holds_ticks")
-        .drop("holds_ticks")
-    )
+    counted = {
+        "fact_rows": warehouse.fact.read().select(path),
+        "ledger_rows_added": warehouse.ledger().drop("fingerprint").exceptAll(replay.table("load_ledger")),
+        "staging_rows": warehouse.staging().select(path),
+    }
+    report = curated.files().select(path).distinct()
+    for name, rows in counted.items():
+        counts = rows.groupBy("partition_path").agg(F.count(F.lit(1)).alias(name))
+        report = report.join(counts, "partition_path", "full")
+    return report.fillna(0)
 
 
 LOAD_RESTART_RECOVERY_SQL = f"""
