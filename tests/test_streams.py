@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, at, data_folder, open_snapshot, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, data_files, data_folder, open_snapshot, rows_of
 from tickflow.queries import streams
 from tickflow.queries.shared_sql import FAILURE_PERIODS
 from tickflow.schemas import CURATED_TICK
@@ -84,6 +84,24 @@ def test_an_older_version_never_replaces_a_newer_one(spark, new_job, warehouse,
     assert_matches_sql(job.quarantine.rows().drop("batch_id"), left_out, awkward_snapshot)
 
 
+def test_new_keys_are_upserted_without_rewriting_their_day(new_job, deliver, warehouse, ticks):
+    warehouse.append(ticks(("A", 1.0, at(1)), ("A", 1.0, at(2))))
+    before = data_files(warehouse.fact.root)
+    job = new_job(FactUpserter, warehouse=warehouse)
+    deliver(job, ("A", 2.0, at(1), "file", at(3)), ("B", 3.0, at(2), "file", at(3)))
+    assert_rows(job.result(), [("A", 2.0, at(1)), ("A", 1.0, at(2)), ("B", 3.0, at(2))])
+    (kept,) = before & data_files(warehouse.fact.root)
+    assert "/day=2/" in kept
+
+
+def test_copies_are_dropped_from_a_batch_that_spans_many_days(new_job, deliver):
+    rows = [("A", 1.0, at(day, hour=day % 24), "file", at()) for day in range(20)]
+    job = new_job(TickDeduplicator)
+    deliver(job, *rows)
+    deliver(job, *rows)
+    assert_rows(job.result(), [row[:3] for row in rows])
+
+
 def test_points_and_runs_match_whichever_comes_first(new_job, awkward_snapshot, tmp_path):
     job = new_job(RunFailureMatcher, run_inbox=str(tmp_path / "runs"))
     run_shuffled_with_a_crash(job, awkward_snapshot, {"job_metrics": job.inbox, "job_runs": job.run_inbox})

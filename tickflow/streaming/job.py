@@ -20,7 +20,7 @@ from tickflow.session import cached
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.inbox import drain, read_inbox
 
-# A batch that spans more days than this is a catch-up, for which skipping parts of days is not worth a long filter.
+# Keeps filters short: if a batch spans more days than this, its oldest days share one time range.
 _MAX_TIME_RANGES = 16
 
 
@@ -73,18 +73,17 @@ class Extent:
         micros = F.unix_micros(time_column)
         per_day = with_date_parts(batch, time_column).groupBy(*DATE_COLUMNS).agg(F.min(micros), F.max(micros)).collect()
         self.days = [Day(*row[:3]) for row in per_day]
-        self._ranges = [row[3:] for row in per_day]
+        ranges = sorted(row[3:] for row in per_day)
+        oldest, newest = ranges[: 1 - _MAX_TIME_RANGES], ranges[1 - _MAX_TIME_RANGES :]
+        self._ranges = [(oldest[0][0], oldest[-1][1]), *newest] if oldest else newest
 
     def rows_of(self, table: DayTable) -> DataFrame:
         """The stored rows within the extent. In a steady stream this spares reading most of today."""
-        stored = table.rows(self.days)
-        if not 0 < len(self.days) <= _MAX_TIME_RANGES:
-            return stored
         within = [
             F.col(table.time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
             for first, last in self._ranges
         ]
-        return stored.where(reduce(operator.or_, within))
+        return table.rows(self.days).where(reduce(operator.or_, within, F.lit(False)))
 
 
 def fold_once(table: DayTable, days: Collection[Day], batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:

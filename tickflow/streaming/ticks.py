@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.days import days_of
+from tickflow.functions.days import days_of, in_days, with_date_parts
 from tickflow.functions.rules import has_key, symbol_fits
 from tickflow.functions.times import HOUR_SECONDS, period_start
 from tickflow.operators.curation import newest_versions
+from tickflow.operators.merge import complete_keys
 from tickflow.operators.prices import first_tick, last_tick, usable_rows
-from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS
+from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS, TICK_KEY
 from tickflow.session import cached, concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
 from tickflow.sources.folders import Folder
@@ -76,8 +77,18 @@ class FactUpserter(StreamJob):
             .agg(F.max(F.struct("written_at", "price"))["price"].alias("price"), F.max("batch_id").alias("last_batch"))
             .where(F.col("last_batch") == batch_id)
         )
-        with cached(winners.select(*TICK_COLUMNS)) as batch:
-            self.warehouse.upsert(batch, days=extent.days)
+        with cached(with_date_parts(winners.select(*TICK_COLUMNS))) as batch:
+            self._merge(batch, extent)
+
+    def _merge(self, batch: DataFrame, extent: Extent) -> None:
+        """Rewrite only the days on which a stored key is replaced. On the others, appending does the same."""
+        self.warehouse.fact.recover()
+        stored_keys = complete_keys(extent.rows_of(self.warehouse.fact)).distinct()
+        revised_days = days_of(batch.join(stored_keys, list(TICK_KEY), "left_semi"))
+        if revised_days:
+            self.warehouse.upsert(batch.where(in_days(revised_days)), days=revised_days)
+        if len(revised_days) < len(extent.days):
+            self.warehouse.append(batch.where(~in_days(revised_days)))
 
 
 class QuoteBoard(StreamJob):
