@@ -67,8 +67,14 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several actions of a block. Spark recomputes what a lost executor held."""
+    # While the cache is set up, let Spark merge small partitions, as it does for results that are not cached.
+    settings, setting = rows.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+    before = settings.get(setting)
+    settings.set(setting, "true")
+    rows.persist()
+    settings.set(setting, before)
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -59,26 +59,29 @@ class FactUpserter(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_loadable = has_key() & symbol_fits()
-        concurrently(
-            self.spark,
-            lambda: self.quarantine.put(batch.where(~is_loadable), batch_id),
-            lambda: self._upsert(batch.where(is_loadable), batch_id),
-        )
+        ticks = batch.where(is_loadable).drop("file_name")
+        extent = Extent(ticks)
+        with cached(self._winners(ticks, batch_id, extent)) as winners:
+            concurrently(
+                self.spark,
+                lambda: self.quarantine.put(batch.where(~is_loadable), batch_id),
+                lambda: self.versions.put(winners, batch_id),
+                lambda: self._merge(with_date_parts(winners), extent),
+            )
 
     def result(self) -> DataFrame:
         return self.warehouse.fact.rows()
 
-    def _upsert(self, ticks: DataFrame, batch_id: int) -> None:
-        self.versions.put(newest_versions(ticks), batch_id)
-        extent = Extent(ticks)
-        winners = (
-            extent.rows_of(self.versions)
+    def _winners(self, ticks: DataFrame, batch_id: int, extent: Extent) -> DataFrame:
+        """For each key of `ticks`, the newest version among them and those of earlier batches."""
+        earlier = extent.rows_of(self.versions).where(F.col("batch_id") < batch_id)
+        return (
+            earlier.unionByName(ticks.withColumn("batch_id", F.lit(batch_id)))
             .groupBy("timestamp", "symbol")
-            .agg(F.max(F.struct("written_at", "price"))["price"].alias("price"), F.max("batch_id").alias("last_batch"))
+            .agg(F.max(F.struct("written_at", "price")).alias("newest"), F.max("batch_id").alias("last_batch"))
             .where(F.col("last_batch") == batch_id)
+            .select(*TICK_KEY, "newest.*")
         )
-        with cached(with_date_parts(winners.select(*TICK_COLUMNS))) as batch:
-            self._merge(batch, extent)
 
     def _merge(self, batch: DataFrame, extent: Extent) -> None:
         """Rewrite only the days on which a stored key is replaced. On the others, appending does the same."""
