@@ -12,6 +12,7 @@ from tests.support import assert_matches_sql, assert_rows, at, data_files, data_
 from tickflow.queries import streams
 from tickflow.queries.shared_sql import FAILURE_PERIODS
 from tickflow.schemas import CURATED_TICK
+from tickflow.sources.inbox import BATCH_BYTES_SETTING
 from tickflow.sources.raw_zone import Quarantine, RawZone
 from tickflow.sources.snapshot import read_table
 from tickflow.streaming.job import StreamJob
@@ -157,9 +158,7 @@ def test_the_closing_alarm_notifies_once_and_diverts_what_does_not_count(new_job
     assert_rows(job.result(), [notified, ahead, *late, ("alarm", "job", at(minute=20), 1.0, 2)])
 
 
-def test_the_closing_alarm_accounts_for_every_point_of_a_closed_period(spark):
-    snapshot = data_folder("sf0.01")
-    result = rows_of(streams.stream_alarm_late_cutoff(spark, snapshot))
+def assert_every_point_is_counted_or_diverted(result: list[tuple], snapshot: str) -> None:
     alarms, late = ({row[1:3]: row[3:] for row in result if row[0] == outcome} for outcome in ("alarm", "late"))
     periods = open_snapshot(snapshot).sql(f"WITH {FAILURE_PERIODS} FROM periods").fetchall()
     still_open = max(start for _, start, _, _ in periods) - timedelta(seconds=600)
@@ -169,4 +168,23 @@ def test_the_closing_alarm_accounts_for_every_point_of_a_closed_period(spark):
         if start < still_open and total - late_total >= 1:
             expected[job_name, start] = (total - late_total, points - late_points)
     assert alarms == expected
-    assert len(result) == len(alarms) + len(late)
+    assert alarms and late and len(result) == len(alarms) + len(late)
+
+
+def test_the_closing_alarm_accounts_for_a_whole_log(spark):
+    snapshot = data_folder("sf0.1")
+    assert_every_point_is_counted_or_diverted(rows_of(streams.stream_alarm_late_cutoff(spark, snapshot)), snapshot)
+
+
+def test_the_closing_alarm_accounts_for_every_point_across_a_crash(new_job, awkward_snapshot):
+    job = new_job(ClosingFailureAlarm, state_partitions=2)
+    run_shuffled_with_a_crash(job, awkward_snapshot, {"job_metrics": job.inbox})
+    assert_every_point_is_counted_or_diverted(rows_of(job.result()), awkward_snapshot)
+
+
+def test_the_closing_alarm_accounts_for_every_point_of_a_backlog(spark, new_job, awkward_snapshot, settings_changed):
+    job = new_job(ClosingFailureAlarm, state_partitions=2)
+    read_table(spark, awkward_snapshot, "job_metrics").repartition(4).write.parquet(job.inbox)
+    with settings_changed({BATCH_BYTES_SETTING: "1"}):
+        job.catch_up()
+    assert_every_point_is_counted_or_diverted(rows_of(job.result()), awkward_snapshot)

@@ -103,9 +103,10 @@ class ClosingFailureAlarm(StreamJob):
         closed_periods = batch.where(F.col("period_start").isNotNull())
         reason = F.when(F.col("is_ahead"), "ahead").when(F.col("timestamp") < self._cutoff_before(batch_id), "late")
         closed_until = add_seconds(F.max("period_start"), FAILURE_PERIOD_SECONDS).alias("closed_until")
+        # The first write runs alone and fills the cache, so that the state is updated once.
+        self.diverted.put(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id)
         concurrently(
             self.spark,
-            lambda: self.diverted.put(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id),
             lambda: self.alarms.put(failure_alarms(closed_periods), batch_id),
             lambda: self.cutoffs.put(closed_periods.select(closed_until).dropna(), batch_id),
         )

@@ -62,10 +62,10 @@ class FactUpserter(StreamJob):
         ticks = batch.where(is_loadable).drop("file_name")
         extent = Extent(ticks)
         with cached(self._winners(ticks, batch_id, extent)) as winners:
+            self.versions.put(winners, batch_id)
             concurrently(
                 self.spark,
                 lambda: self.quarantine.put(batch.where(~is_loadable), batch_id),
-                lambda: self.versions.put(winners, batch_id),
                 lambda: self._merge(with_date_parts(winners), extent),
             )
 
