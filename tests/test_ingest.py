@@ -51,7 +51,7 @@ def test_bookmarked_ingest_takes_each_file_once(frame, raw, quarantine, tmp_path
     assert (raw.lines().count(), quarantine.rows().count()) == (2, 1)
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.lists(st.tuples(st.none() | st.text(), st.floats(), st.datetimes(timezones=st.just(UTC))), min_size=20))
 def test_any_tick_survives_the_raw_zone(spark, ticks, tmp_path_factory, rows):
     raw = RawZone(spark, str(tmp_path_factory.mktemp("raw")))

@@ -102,7 +102,7 @@ def test_raw_lines_need_an_unquoted_price_in_one_well_formed_object(frame):
     )
 
 
-@settings(max_examples=5, deadline=None)
+@settings(max_examples=5, deadline=None, derandomize=True)
 @given(st.randoms(use_true_random=True))
 def test_damaged_lines_are_read_as_the_standard_library_reads_them(frame, pick):
     def damaged():

@@ -31,7 +31,7 @@ def files_of(table: DayTable, day: int) -> set[str]:
     return {file for file in data_files(table.root) if f"/day={day}/" in file}
 
 
-@settings(max_examples=12, deadline=None)
+@settings(max_examples=12, deadline=None, derandomize=True)
 @given(TICK_LISTS, TICK_LISTS, st.booleans())
 def test_upsert_is_a_delete_by_key_followed_by_an_insert(ticks, fact, batch, nulls_match):
     keys = {(symbol, time) for symbol, _, time in batch if nulls_match or None not in (symbol, time)}

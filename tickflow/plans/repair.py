@@ -15,5 +15,5 @@ def repair_fact(fact: DataFrame, warehouse: Warehouse) -> DataFrame:
     `copies` and whether any of them needed its `date_repaired`.
     """
     repaired = materialize(collapse_and_redate(fact), "repaired-fact")
-    warehouse.replace_days(days_of(repaired), repaired)
+    warehouse.rewrite_days(days_of(repaired), lambda _: repaired)
     return repaired

@@ -1,6 +1,6 @@
 """The warehouse: a staging table, a time-sorted fact table and a ledger of loaded partitions."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -103,12 +103,7 @@ class Warehouse:
         A key lies in exactly one day, so only the batch's `days` are read and rewritten. Pass them if known.
         """
         days = days_of(batch) if days is None else days
-        self.fact.recover()
-        if self.fact.holds_any(days):
-            self.fact.rewrite(days, lambda fact: merge.upsert(fact, _checked(batch), nulls_match=nulls_match))
-        else:
-            self.fact.replace(days, _checked(batch))
-        self._publish_fact()
+        self.rewrite_days(days, lambda fact: merge.upsert(fact, batch, nulls_match=nulls_match))
 
     def insert_new(self, batch: DataFrame) -> int:
         """Insert the rows of `batch` whose key the fact table lacks, in new files. Return how many there were."""
@@ -119,11 +114,19 @@ class Warehouse:
     def delete_keys(self, batch: DataFrame) -> None:
         """Remove the fact rows whose key is in `batch`. Days without such keys keep their files."""
         keys = merge.complete_keys(batch)
-        self.fact.rewrite(days_of(keys), lambda fact: merge.without_keys_of(fact, keys))
+        self.rewrite_days(days_of(keys), lambda fact: merge.without_keys_of(fact, keys))
+
+    def rewrite_days(self, days: Collection[Day], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the fact rows of `days` with `change` of them, in a way that no crash can lose stored rows."""
+        self.fact.recover()
+        if self.fact.holds_any(days):
+            self.fact.rewrite(days, lambda fact: _checked(change(fact)))
+        else:
+            self.fact.replace(days, _checked(change(small_frame(self.spark, [], TICK))))
         self._publish_fact()
 
     def replace_days(self, days: Collection[Day], ticks: DataFrame) -> None:
-        """Make `ticks`, which all fall on `days`, the whole content of those days of the fact table."""
+        """Make `ticks`, which all fall on `days` and are stored elsewhere, the whole content of those fact days."""
         self.fact.replace(days, _checked(ticks))
         self._publish_fact()
 
