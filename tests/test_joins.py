@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, rows_of
-from tickflow.operators import merge, quality
+from tests.support import assert_rows, at, rows_of
+from tickflow.operators import merge, providers, quality
 from tickflow.operators.joins import hot_keys, join_lookup, join_per_key
 
 ROWS = 150_000
@@ -54,6 +54,20 @@ def test_copies_of_one_tick_are_spread_in_merges_and_checks(spark):
         assert largest_task(result) < ROWS / 8
 
 
+def test_consensus_is_exact_among_very_many_providers(spark):
+    number = F.col("id")
+    responses = spark.range(1, 40_001, numPartitions=8).withColumns(
+        {
+            "request_id": number,
+            "source_id": number,
+            "status": F.lit(200),
+            "body": F.format_string('{"symbol":"A","price":%d}', number),
+            "fetched_at": F.lit(at()),
+        }
+    )
+    assert_rows(providers.consensus_prices(responses), [("A", at(), 40_000, 20_000.5, 1.0, 40_000.0, 39_600)])
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(5000, True), (300_000, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, size, is_broadcast):
     joined = join_lookup(skewed(spark, 7), spark.range(size).toDF("key"), ["key"])

@@ -97,7 +97,9 @@ def test_medians_are_exact_however_coarse_the_sketch(frame, accuracy):
     values = [(group, value) for group, members in groups.items() for value in [*members, None]]
     rows = frame([*values, (-1, None)], "group INT, value DOUBLE").repartition(7)
     expected = [(group, statistics.median(members)) for group, members in groups.items()]
-    assert_rows(exact_medians(rows, ["group"], "value", "median", accuracy), expected)
+    every_group = [row[0] for row in rows.select(F.xxhash64("group")).distinct().collect()]
+    for sketched in (every_group, None):
+        assert_rows(exact_medians(rows, ["group"], "value", "median", accuracy, sketched), expected)
 
 
 def test_global_ranks_run_through_all_ranges(frame, settings_changed):

@@ -6,7 +6,7 @@ compress to almost nothing, so it would leave millions of them to a single task.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.sampling import frequent_values
@@ -20,6 +20,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key_hash for (key_hash,) in frequent_values(rows.select(*keys), [F.xxhash64(*keys)], _HOT_KEY_ROWS)]
 
 
+def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is one of the given `hot_keys`."""
+    return F.xxhash64(*keys).isin(*hot)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
 ) -> DataFrame:
@@ -33,7 +38,7 @@ def join_per_key(
     if not hot:
         return _join_null_safe(rows, per_key, keys, how)
     salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(F.xxhash64(*keys).isin(*hot), salts).otherwise(1)
+    copies = F.when(is_hot(keys, hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
     # Equal values of different types have different hashes.
     typed_alike = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})

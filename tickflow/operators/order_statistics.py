@@ -7,28 +7,37 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import hot_keys, is_hot, join_lookup
 from tickflow.session import materialize
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, accuracy: int = 10_000) -> DataFrame:
+def exact_medians(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    accuracy: int = 10_000,
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """One row per group that has a non-null `value`, with the exact median of these finite values as `name`.
 
-    Spark's `median` holds all of a group's values in one task's memory. Here a sketch first brackets the middle:
-    its rank error is at most 1/`accuracy`, so quantiles three times that far from the middle enclose it. Values
-    outside the bracket are then only counted, and just the few inside are sorted.
+    Spark's `median` holds all of a group's values in one task's memory. Here, for each of the `hot_keys`, a sketch
+    first brackets the middle: its rank error is at most 1/`accuracy`, so quantiles three times that far from the
+    middle enclose it. Values outside the bracket are then only counted, and just the few inside are sorted.
     """
     values = rows.select(*keys, F.col(value).cast("double").alias("_value")).where(F.col("_value").isNotNull())
-    margin = min(3 / accuracy, 0.5)
-    brackets = values.groupBy(*keys).agg(
-        F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
-    )
-    pooled = (
-        F.when(F.col("_value") < F.col("_bracket")[0], -math.inf)
-        .when(F.col("_value") > F.col("_bracket")[1], math.inf)
-        .otherwise(F.col("_value"))
-    )
-    tallies = join_per_key(values, brackets, keys).groupBy(*keys, pooled.alias("_value")).count()
+    hot = hot_keys(values, keys) if hot is None else hot
+    if hot:
+        margin = min(3 / accuracy, 0.5)
+        bracket = F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
+        brackets = values.where(is_hot(keys, hot)).groupBy(*keys).agg(bracket)
+        pooled = (
+            F.when(F.col("_value") < F.col("_bracket")[0], -math.inf)
+            .when(F.col("_value") > F.col("_bracket")[1], math.inf)
+            .otherwise(F.col("_value"))
+        )
+        values = join_lookup(values, brackets, keys, "left").withColumn("_value", pooled)
+    tallies = values.groupBy(*keys, "_value").count()
 
     group = Window.partitionBy(*keys)
     ranked = tallies.withColumns(

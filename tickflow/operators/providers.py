@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.functions.arrays import computed_once, median_of_sorted
+from tickflow.functions.arrays import computed_once
 from tickflow.functions.json_values import bare_or_quoted_number, json_type, object_fields, with_json_document
 from tickflow.functions.rules import has_usable_price, is_answered
 from tickflow.functions.times import period_start, utc_date
+from tickflow.operators.joins import hot_keys, join_per_key
+from tickflow.operators.order_statistics import exact_medians
 from tickflow.operators.series import Series
 from tickflow.schemas import POLL_SECONDS
+from tickflow.session import materialize
 
 
 def distinct_requests(responses: DataFrame, *columns: str) -> DataFrame:
@@ -39,14 +42,10 @@ def payload_fields(responses: DataFrame) -> DataFrame:
     )
 
 
-def consensus_prices(responses: DataFrame, tolerance: float = 0.01) -> DataFrame:
-    """Per symbol and polling period with several providers, the median of their latest quotes.
-
-    `outlier_sources` counts the providers that differ from it by more than `tolerance` of it. Quotes are reduced
-    to one per provider first, so the list that the median is taken from is no longer than the list of providers.
-    """
+def latest_quotes(responses: DataFrame) -> DataFrame:
+    """Each provider's last finite positive `price` per polling period and symbol, which must be a JSON string."""
     parsed = with_json_document(responses.where(is_answered()), "body", "STRUCT<symbol: VARIANT, price: VARIANT>", "q")
-    latest = (
+    return (
         parsed.where(json_type(F.col("q.symbol")) == "string")
         .withColumn("symbol", F.col("q.symbol").cast("string"))
         .withColumn("price", computed_once(bare_or_quoted_number(F.col("q.price"))))
@@ -54,21 +53,28 @@ def consensus_prices(responses: DataFrame, tolerance: float = 0.01) -> DataFrame
         .groupBy(period_start("fetched_at", POLL_SECONDS).alias("period_start"), "symbol", "source_id")
         .agg(F.max(F.struct("fetched_at", "request_id", "price"))["price"].alias("price"))
     )
-    consensus = median_of_sorted("prices")
-    outliers = F.filter("prices", lambda price: F.abs(price - consensus) > tolerance * consensus)
+
+
+def consensus_prices(responses: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per symbol and polling period with several providers, the median of their `latest_quotes`.
+
+    `outlier_sources` counts the providers that differ from it by more than `tolerance` of it.
+    """
+    keys = ["symbol", "period_start"]
+    quotes = materialize(latest_quotes(responses).drop("source_id"), "latest-quotes")
+    hot = hot_keys(quotes, keys)
+    consensus = F.col("consensus_price")
     return (
-        latest.groupBy("symbol", "period_start")
-        .agg(F.sort_array(F.collect_list("price")).alias("prices"))
-        .where(F.size("prices") >= 2)
-        .select(
-            "symbol",
-            "period_start",
-            F.size("prices").alias("source_count"),
-            consensus.alias("consensus_price"),
-            F.array_min("prices").alias("low_price"),
-            F.array_max("prices").alias("high_price"),
-            F.size(outliers).alias("outlier_sources"),
+        join_per_key(quotes, exact_medians(quotes, keys, "price", "consensus_price", hot=hot), keys, hot=hot)
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).cast("int").alias("source_count"),
+            F.first(consensus).alias("consensus_price"),
+            F.min("price").alias("low_price"),
+            F.max("price").alias("high_price"),
+            F.count_if(F.abs(F.col("price") - consensus) > tolerance * consensus).cast("int").alias("outlier_sources"),
         )
+        .where(F.col("source_count") >= 2)
     )
 
 
