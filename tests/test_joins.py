@@ -1,12 +1,16 @@
 """A key with a third of all rows is spread over many tasks, and the results stay whole."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, rows_of
-from tickflow.operators import merge, providers, quality
+from tickflow.functions.times import add_seconds
+from tickflow.operators import merge, providers, quality, revisions
 from tickflow.operators.joins import hot_keys, join_lookup, join_per_key
+from tickflow.schemas import TICK_KEY
 
 ROWS = 150_000
 
@@ -68,6 +72,20 @@ def test_consensus_is_exact_among_very_many_providers(spark):
     assert_rows(providers.consensus_prices(responses), [("A", at(), 40_000, 20_000.5, 1.0, 40_000.0, 39_600)])
 
 
+def test_a_key_with_very_many_writes_gets_its_whole_history(spark):
+    number = F.col("id")
+    versions = spark.range(0, 40_002, numPartitions=8).select(
+        F.when(number < 40_000, "HOT").otherwise("COLD").alias("symbol"),
+        (F.floor(number / 4) % 3).cast("double").alias("price"),
+        F.lit(at()).alias("timestamp"),
+        add_seconds(F.lit(at()), number * 7).alias("written_at"),
+    )
+    assert hot_keys(versions, TICK_KEY)
+    starts = [at(second=28 * change) for change in range(10_000)]
+    expected = [("HOT", at(), n + 1, float(n % 3), *span) for n, span in enumerate(pairwise([*starts, None]))]
+    assert_rows(revisions.price_revisions(versions), [*expected, ("COLD", at(), 1, 1.0, at(second=280_000), None)])
+
+
 @pytest.mark.parametrize(("size", "is_broadcast"), [(5000, True), (300_000, False)])
 def test_a_lookup_is_broadcast_only_if_it_is_small(spark, size, is_broadcast):
     joined = join_lookup(skewed(spark, 7), spark.range(size).toDF("key"), ["key"])

@@ -1,5 +1,6 @@
 """The sliced building blocks equal plain Python over whole series, whatever the width of the slices."""
 
+import operator
 import random
 import statistics
 from datetime import timedelta
@@ -42,7 +43,7 @@ def test_a_burst_within_one_hour_is_found_and_spread_over_tasks(spark, settings_
     assert not series.with_bursts_of(rows.withColumn("time", F.lit(at()))).bursts
     small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings_changed(small_tasks):
-        tasks = series.with_running_max(F.col("time"), "latest").groupBy(F.spark_partition_id()).agg(F.count("latest"))
+        tasks = series.with_running(F.max, F.col("time"), "latest").groupBy(F.spark_partition_id()).agg(F.count("latest"))
         assert max(size for _, size in tasks.collect()) < 30_000
 
 
@@ -58,13 +59,14 @@ def test_neighbours(sliced):
     assert_rows(sliced.with_neighbours(columns, reach=3), expected)
 
 
-def test_running_max(sliced):
+@pytest.mark.parametrize(("aggregate", "combine"), [(F.max, max), (F.sum, operator.add)])
+def test_running_aggregates(sliced, aggregate, combine):
     expected = [
-        (key, *point, peak)
+        (key, *point, so_far)
         for key, series in SERIES.items()
-        for point, peak in zip(series, accumulate((value for _, value in series), max), strict=True)
+        for point, so_far in zip(series, accumulate((value for _, value in series), combine), strict=True)
     ]
-    assert_rows(sliced.with_running_max(F.col("value"), "peak"), expected)
+    assert_rows(sliced.with_running(aggregate, F.col("value"), "so_far"), expected)
 
 
 @pytest.mark.parametrize("min_length", [1, 3])

@@ -67,7 +67,7 @@ def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
     priors = (
         Series(both, ["symbol"], ["timestamp", "is_fact"])
         .with_bursts_of(keys.unionByName(complete_keys(fact)))
-        .with_running_max(F.col("tick"), "tick")
+        .with_running(F.max, F.col("tick"), "tick")
         .where(~F.col("is_fact"))
         .select(*TICK_KEY, F.col("tick.timestamp").alias("prior_timestamp"), F.col("tick.price").alias("prior_price"))
     )

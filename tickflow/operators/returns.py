@@ -75,7 +75,7 @@ def max_drawdown(rows: DataFrame) -> DataFrame:
     ends when the next spell starts, so the recovery is found without going back to the ticks.
     """
     series = tick_series(rows)
-    ticks = series.with_running_max(F.struct("price", "timestamp"), "peak")
+    ticks = series.with_running(F.max, F.struct("price", "timestamp"), "peak")
     ratio = (F.col("price") / F.col("peak.price")).alias("ratio")
     spells = ticks.groupBy(
         "symbol", F.col("peak.price").alias("peak_price"), F.col("peak.timestamp").alias("started_at")

@@ -64,17 +64,18 @@ class Series:
         outer = marked.where("_in_reach").withColumns(columns(in_series)).where("_at_border")
         return inner.unionByName(outer).drop(_SLICE, "_at_border", "_in_reach")
 
-    def with_running_max(self, value: Column, name: str) -> DataFrame:
-        """Add column `name`: the greatest non-null `value` of the series up to and including each row.
+    def with_running(self, aggregate: Callable[[str], Column], value: Column, name: str) -> DataFrame:
+        """Add column `name`: the `F.max`, `F.min` or `F.sum` of `value` over the series up to and including each row.
 
-        Every slice gets one extra row, without a time so that it sorts first, with the maximum of earlier slices.
+        Every slice gets one extra row, without a time so that it sorts first, with the aggregate of earlier slices.
         """
         sliced = self._sliced().withColumn(name, value)
-        per_slice = sliced.groupBy(_SLICE, *self.keys).agg(F.max(name).alias(name))
-        carried = per_slice.withColumn(name, F.max(name).over(_before(Window.partitionBy(*self.keys).orderBy(_SLICE))))
+        earlier_slices = _before(Window.partitionBy(*self.keys).orderBy(_SLICE))
+        per_slice = sliced.groupBy(_SLICE, *self.keys).agg(aggregate(name).alias(name))
+        carried = per_slice.withColumn(name, aggregate(name).over(earlier_slices))
         return (
             sliced.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, F.max(name).over(_so_far(self._in_slice())))
+            .withColumn(name, aggregate(name).over(_so_far(self._in_slice())))
             .where(F.col(self._time).isNotNull())
             .drop(_SLICE)
         )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.operators import audits
+from tickflow.operators.revisions import price_revisions
 from tickflow.plans.mart import DailyMart
 from tickflow.plans.repair import repair_fact
 from tickflow.queries import shared_sql as sql
@@ -210,7 +211,7 @@ DUPLICATE_KEY_AUDIT_SQL = f"""
 
 def price_revision_history(spark: SparkSession, snapshot: str) -> DataFrame:
     """For each tick, which price the curated zone held from when to when."""
-    return audits.price_revisions(read_table(spark, snapshot, "curated_ticks"))
+    return price_revisions(read_table(spark, snapshot, "curated_ticks"))
 
 
 PRICE_REVISION_HISTORY_SQL = f"""
