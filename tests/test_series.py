@@ -43,7 +43,8 @@ def test_a_burst_within_one_hour_is_found_and_spread_over_tasks(spark, settings_
     assert not series.with_bursts_of(rows.withColumn("time", F.lit(at()))).bursts
     small_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "32"}
     with settings_changed(small_tasks):
-        tasks = series.with_running(F.max, F.col("time"), "latest").groupBy(F.spark_partition_id()).agg(F.count("latest"))
+        running = series.with_running(F.max, F.col("time"), "latest")
+        tasks = running.groupBy(F.spark_partition_id()).agg(F.count("latest"))
         assert max(size for _, size in tasks.collect()) < 30_000
 
 
