@@ -1,6 +1,7 @@
 """Reading times, raw lines and response bodies. The corrupted texts are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, date, datetime
 
 import pytest
@@ -8,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import INF, NAN, assert_rows, at
+from tests.support import INF, NAN, assert_rows, at, rows_of
 from tickflow.functions.days import UNDATED, Day, days_of, in_days, partition_path, with_date_parts
 from tickflow.functions.times import parse_iso_instant, period_start, utc_date
 from tickflow.operators.curation import parse_lines
@@ -40,6 +41,10 @@ BODIES = {
     '{"price":1,}': (None, None, "not_object"),
     '{"price":1}]}': (None, None, "not_object"),
     '{"price":1},{"price":2}': (None, None, "not_object"),
+    '{"symbol":"A","price":1}],"x":[1': (None, None, "not_object"),
+    '{"symbol":"A","price":1}],"closed":true}<html>': (None, None, "not_object"),
+    '{"symbol":1.50,"price":1}': ("1.50", 1.0, None),
+    '{"symbol":{"b":1.0,"a":[2e0,"3"]},"price":1}': ('{"b":1.0,"a":[2e0,"3"]}', 1.0, None),
     "{} {}": (None, None, "not_object"),
     '"{}"': (None, None, "not_object"),
     None: (None, None, "not_object"),
@@ -126,6 +131,50 @@ def test_damaged_lines_are_read_as_the_standard_library_reads_them(frame, pick):
     assert_rows(parsed.select("text", "price", "well_formed"), map(read_in_python, lines))
 
 
+class Number(str):
+    """A JSON number as it was written."""
+
+
+def as_json_text(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(name)}:{as_json_text(item)}" for name, item in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(as_json_text, value)) + "]"
+    return value if isinstance(value, Number) else json.dumps(value)
+
+
+def test_all_paths_read_texts_with_appended_fragments_as_the_standard_library_does(frame):
+    pick = random.Random(1)
+    numbers = "1.0 1.50 12345678.5 -0.0 -0 0 0.0 -0e0 1E2 1e400 123456789012345678901234567890 NaN -Infinity".split()
+    symbols = [*numbers, '"1.50"', '"[A"', '"\\"7\\\\"', '"A"', "true", "null", '{"b": 1, "a": [2.50, NaN, "x 1"]}', "[]"]
+    fragments = [*'[]{},:" 1', '],"x":[', '],"closed":true}', ']},"all":{"x":[', "]}}", '{"price":2}']
+    texts = [
+        f'{{"symbol":{pick.choice(symbols)}, "price": {pick.choice(numbers)}'
+        + pick.choice(["", ', "timestamp": "T"', ', "symbol": 2.0', ', "more": {"symbol": 3.0, "price": -1}'])
+        + "}"
+        + "".join(pick.choices(fragments, k=pick.choice([0, 0, 1, 2, 3, 5])))
+        for _ in range(5000)
+    ]
+
+    def read_in_python(text):
+        try:
+            tick = json.loads(text, parse_float=Number, parse_int=Number, parse_constant=Number)
+        except ValueError:
+            return text, None, None, False
+        symbol = tick["symbol"] if isinstance(tick["symbol"], str | None) else as_json_text(tick["symbol"])
+        return text, symbol, repr(float(tick["price"])), True
+
+    responses = frame([(1, 1, 200, text, at()) for text in texts], RESPONSE)
+    for parsed in (
+        parse_lines(responses.withColumn("line", F.col("body"))),
+        validate_responses(responses).withColumn("well_formed", F.isnull("reason")),
+        validate_by_source(responses, frame([], QUOTE_SOURCE)).withColumn("well_formed", F.isnull("reason")),
+    ):
+        rows = rows_of(parsed.select("body", "symbol", "price", "well_formed"))
+        found = {(text, symbol, None if price is None else repr(price), good) for text, symbol, price, good in rows}
+        assert found == set(map(read_in_python, texts))
+
+
 @pytest.mark.parametrize("by_source", [False, True])
 def test_bodies_are_accepted_or_rejected_with_a_reason(frame, by_source):
     responses = frame([(1, 1, 200, body, at()) for body in BODIES], RESPONSE)

@@ -33,7 +33,10 @@ def test_reports_stay_in_the_jvm_and_never_join_all_pairs(spark, empty_snapshot,
     [curation.require_non_empty, curation.curate_row_counts, curation.late_arrival_report, ingestion.quote_to_tick],
 )
 def test_json_is_parsed_once(spark, awkward_snapshot, query):
-    assert plan_of(query(spark, awkward_snapshot)).count("from_json(") == 1
+    plan = plan_of(query(spark, awkward_snapshot))
+    assert plan.count("from_json(StructField") == 1
+    second_looks = re.findall(r"(?:RLIKE\(|= 0\.0\) AND ).*?from_json\(MapType", plan)
+    assert len(second_looks) == plan.count("from_json(") - 1, "only zeros and symbols that are no strings are read again"
 
 
 @pytest.mark.parametrize(

@@ -1,5 +1,7 @@
 """Strict JSON parsing, and the typing of the values found."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ from tickflow.functions.arrays import computed_once
 from tickflow.session import configure
 
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
+# No text can know this mark, so none can forge what the mark stands for.
+_MARK = secrets.token_hex(8)
+# All that comes before the next number outside a string, and that number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9NI-]++)*+)([^\s,\]}]++)'
+# What the parser makes of a number, an array or an object when it is asked for a string.
+_REPRINTED = r'\A(?:[\[{"]|-?(?:[0-9][0-9.E+-]*+|Infinity)\z)'
 
 # A decimal number with optional sign and exponent, or nan, inf or infinity in any case, between white space.
 _DECIMAL_TEXT = (
@@ -20,15 +28,41 @@ def with_json_document(rows: DataFrame, text: Column | str, data_type: str, name
 
     Bare NaN and Infinity are numbers, names are case-sensitive, and the last of repeated names counts.
 
-    `from_json` stops after the first value and would overlook text that trails it, so the text is parsed inside
-    an envelope whose end is only reached if nothing trails.
+    `from_json` stops after the first value and would overlook text that trails it. So the text is parsed between
+    two marked names, which are the only names of their object unless the text ends early or goes on.
     """
     configure(rows.sparkSession)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(wrapped, f"items ARRAY<{data_type}>, closed BOOLEAN, corrupt STRING", _PARSER_OPTIONS)
-    envelope = F.col(name)
-    intact = envelope["closed"] & envelope["corrupt"].isNull() & (F.size(envelope["items"]) == 1)
-    return rows.withColumn(name, computed_once(parsed)).withColumn(name, F.when(intact, F.get(envelope["items"], 0)))
+    names = [f"<{_MARK}", f">{_MARK}"]
+    wrapped = F.concat(F.lit(f'{{"all":{{"{names[0]}":['), text, F.lit(f'],"{names[1]}":[]}}}}'))
+    parsed = F.from_json(wrapped, f"all MAP<STRING, ARRAY<{data_type}>>, corrupt STRING", _PARSER_OPTIONS)
+    envelope, values = F.col(name), F.col(name)["all"][names[0]]
+    intact = envelope["corrupt"].isNull() & (F.map_keys(envelope["all"]) == F.lit(names)) & (F.size(values) == 1)
+    return rows.withColumn(name, computed_once(parsed)).withColumn(name, F.when(intact, F.get(values, 0)))
+
+
+def as_written(parsed: Column, document: Column, dotted_path: Column) -> Column:
+    """A value that was `parsed` as a string from a path of a `document`: itself, or its JSON text if it is none.
+
+    The parser prints 1.50 as 1.5 and may reorder names. Here numbers and order stay, and only white space goes.
+    Just the few values that may have been reprinted are looked up again.
+    """
+    return F.when(parsed.rlike(_REPRINTED), _source_text(document, dotted_path)).otherwise(parsed)
+
+
+def with_sign_of_zero(number: Column, document: Column, dotted_path: Column) -> Column:
+    """A `number` that was parsed from a path of a `document`, with the sign that a variant drops from -0.0."""
+    return F.when((number == 0) & _source_text(document, dotted_path).startswith("-"), -F.abs(number)).otherwise(number)
+
+
+def _source_text(document: Column, dotted_path: Column) -> Column:
+    """The text at a path of well-formed JSON. Numbers pass the parser unchanged, disguised as marked strings."""
+
+    def field(text: Column, name: Column) -> Column:
+        entries = F.map_entries(F.from_json(text, "MAP<STRING, STRING>"))
+        return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+
+    disguised = F.regexp_replace(document, _NEXT_NUMBER, f'$1"<{_MARK}$2>{_MARK}"')
+    return F.regexp_replace(F.aggregate(F.split(dotted_path, r"\."), disguised, field), f'"?<{_MARK}|>{_MARK}"?', "")
 
 
 def json_type(value: Column) -> Column:

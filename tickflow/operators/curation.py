@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tickflow.errors import EmptyBatchError
 from tickflow.functions.arrays import computed_once
-from tickflow.functions.json_values import bare_number, with_json_document
+from tickflow.functions.json_values import as_written, bare_number, with_json_document, with_sign_of_zero
 from tickflow.functions.rules import has_key
 from tickflow.functions.times import parse_iso_instant
 from tickflow.schemas import TICK_COLUMNS
@@ -43,7 +43,8 @@ def parse_lines(lines: DataFrame, **extra_fields: str) -> DataFrame:
         .withColumn("price", computed_once(F.coalesce(usual["price"], bare_number(parsed["price"]))))
         .withColumns(
             {
-                "symbol": F.coalesce(usual["symbol"], parsed["symbol"]),
+                "symbol": F.coalesce(usual["symbol"], as_written(parsed["symbol"], F.col("line"), F.lit("symbol"))),
+                "price": with_sign_of_zero(F.col("price"), F.col("line"), F.lit("price")),
                 "timestamp": F.coalesce(usual["timestamp"], parsed["timestamp"]),
                 "well_formed": usual.isNotNull() | parsed.isNotNull(),
                 **{name: parsed[name] for name in extra_fields},

@@ -4,21 +4,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.arrays import computed_once
-from tickflow.functions.json_values import bare_or_quoted_number, value_at, with_json_document
+from tickflow.functions.json_values import as_written, bare_or_quoted_number, value_at, with_json_document, with_sign_of_zero
 from tickflow.functions.rules import is_answered
 from tickflow.operators.joins import join_lookup
 
 
-def _with_verdict(parsed: DataFrame, is_object: Column, symbol: Column, price: Column) -> DataFrame:
+def _with_verdict(
+    parsed: DataFrame, is_object: Column, symbol: Column, price: Column, symbol_path: Column, price_path: Column
+) -> DataFrame:
+    body = F.col("body")
     reason = (
         F.when(~is_answered(), "http_error")
         .when(~is_object, "not_object")
         .when(F.col("price").isNotNull(), None)
-        .when(F.col("body").rlike(r"\A\s*+\{\s*+\}"), "empty")
+        .when(body.rlike(r"\A\s*+\{\s*+\}"), "empty")
         .otherwise("bad_price")
     )
     quotes = parsed.withColumn("symbol", symbol).withColumn("price", computed_once(bare_or_quoted_number(price)))
-    return quotes.withColumn("reason", reason).drop("_body")
+    exact = {
+        "symbol": as_written(F.col("symbol"), body, symbol_path),
+        "price": with_sign_of_zero(F.col("price"), body, price_path),
+    }
+    return quotes.withColumns({**exact, "reason": reason}).drop("_body")
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -30,7 +37,7 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     """
     parsed = with_json_document(responses, "body", "STRUCT<symbol: STRING, price: VARIANT>", "_body")
     body = F.col("_body")
-    return _with_verdict(parsed, body.isNotNull(), body["symbol"], body["price"])
+    return _with_verdict(parsed, body.isNotNull(), body["symbol"], body["price"], F.lit("symbol"), F.lit("price"))
 
 
 def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -43,9 +50,9 @@ def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
     parsed = with_json_document(join_lookup(responses, layouts, ["source_id"], "left"), "body", "VARIANT", "_body")
     body = F.col("_body")
     is_object = body.isNotNull() & F.col("body").rlike(r"\A\s*+\{")
-    symbol = value_at(body, F.coalesce("symbol_field", F.lit("symbol"))).try_cast("string")
-    price = value_at(body, F.coalesce("price_field", F.lit("price")))
-    return _with_verdict(parsed, is_object, symbol, price).drop("symbol_field", "price_field")
+    paths = [F.coalesce(f"{name}_field", F.lit(name)) for name in ("symbol", "price")]
+    symbol, price = (value_at(body, path) for path in paths)
+    return _with_verdict(parsed, is_object, symbol.try_cast("string"), price, *paths).drop("symbol_field", "price_field")
 
 
 def accepted_ticks(validated: DataFrame, *extra_columns: str) -> DataFrame:
