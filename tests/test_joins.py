@@ -10,6 +10,7 @@ from tests.support import assert_rows, at, rows_of
 from tickflow.functions.times import add_seconds
 from tickflow.operators import merge, providers, quality, revisions
 from tickflow.operators.joins import hot_keys, join_lookup, join_per_key
+from tickflow.operators.series import Series
 from tickflow.schemas import TICK_KEY
 
 ROWS = 150_000
@@ -92,3 +93,28 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, size, is_broadcast):
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
     assert joined.count() == ROWS
     assert largest_task(joined) < ROWS / 8
+
+
+def test_every_one_of_many_hot_keys_and_bursts_is_found(spark):
+    hour = F.col("id") % 200
+    rows = spark.range(24_000_000).select(hour.alias("key"), F.timestamp_micros(hour * 3_600_000_000 + F.col("id")).alias("time"))
+    assert len(hot_keys(rows, ["key"])) == 200
+    one_symbol = rows.withColumn("key", F.lit("A"))
+    assert len(Series(one_symbol, ["key"], ["time"]).with_bursts_of(one_symbol).bursts) == 200
+
+
+def test_copies_that_lie_in_one_split_are_spread(spark):
+    joined = join_per_key(skewed(spark, 7).coalesce(1), spark.range(5000).toDF("key"), ["key"])
+    assert joined.count() == ROWS and largest_task(joined) < ROWS / 8
+
+
+def test_the_requests_of_one_feed_and_instant_are_spread(spark):
+    status = F.when(F.col("id") % 5000 == 0, 200).otherwise(503)
+    responses = spark.range(ROWS).withColumns(
+        {"request_id": F.col("id"), "url": F.lit("feed"), "fetched_at": F.lit(at()), "status": status}
+    )
+    series = Series(responses, ["url"], ["fetched_at", "request_id"]).with_bursts_of(responses)
+    assert largest_task(series.with_running(F.max, F.col("id"), "highest").where("highest >= 0")) < ROWS / 8
+    ends = [*[at()] * (ROWS // 5000 - 1), None]
+    expected = [(5000 * number + 1, "feed", at(), at(), 4999, 0, end) for number, end in enumerate(ends)]
+    assert_rows(providers.feed_outages(responses), expected)

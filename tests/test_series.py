@@ -96,7 +96,7 @@ def test_trailing_statistics(sliced, seconds):
 def test_medians_are_exact_however_coarse_the_sketch(frame, accuracy):
     pick = random.Random(accuracy)
     groups = {size: [pick.lognormvariate(0, 3) for _ in range(size)] for size in [*range(1, 41), 999, 20_000]}
-    groups |= {None: [0.0] * 500 + [1.0] * 500, 0: [5.0] * 300}
+    groups |= {None: [0.0] * 500 + [1.0] * 500, 0: [5.0] * 300, 50: [1e308] * 3}
     values = [(group, value) for group, members in groups.items() for value in [*members, None]]
     rows = frame([*values, (-1, None)], "group INT, value DOUBLE").repartition(7)
     expected = [(group, statistics.median(members)) for group, members in groups.items()]

@@ -1,5 +1,7 @@
 """Expressions on short arrays."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,5 +18,23 @@ def computed_once(value: Column) -> Column:
 def median_of_sorted(values: str) -> Column:
     """The median of a sorted array: the middle value, or the mean of the middle two. Null if it is empty."""
     size = F.size(values)
-    lower, upper = F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1))
+    return midpoint(F.get(values, F.shiftright(size - 1, 1)), F.get(values, F.shiftright(size, 1)))
+
+
+def midpoint(lower: Column, upper: Column) -> Column:
+    """The mean of two doubles, also where their sum would overflow."""
     return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+
+
+def count_up_to(ordered: Sequence[tuple], value: Sequence[Column]) -> Column:
+    """How many of the sorted tuples are at most the tuple of columns, found by bisection."""
+    if not ordered:
+        return F.lit(0)
+    tuples = F.arrays_zip(*(F.lit(list(column)) for column in zip(*ordered, strict=True)))
+    sought = F.struct(*(column.alias(str(number)) for number, column in enumerate(value)))
+    steps = F.lit([1 << power for power in reversed(range(len(ordered).bit_length()))])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(tuples, count + step - 1) <= sought, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)

@@ -30,10 +30,11 @@ def value_assets(rows: DataFrame, settlement_asset: str) -> DataFrame:
 
     The route with fewest `hops` counts, and among those the one whose first step, `via_asset`, sorts first. The
     search goes outwards from the settlement asset, one join per hop, until it finds no new asset. Each level is
-    written to scratch space, so plans stay flat and a lost executor costs one level at most.
+    written to scratch space with the pairs of the assets that are still open, so plans stay flat and shrink, and a
+    lost executor costs one level at most.
     """
     spark = rows.sparkSession
-    pairs = materialize(latest_pair_rates(rows), "pair-rates")
+    pairs = materialize(latest_pair_rates(rows).where(F.col("asset") != settlement_asset), "pair-rates")
     common_quotes = hot_keys(pairs, ["via_asset"])
     folder = scratch_folder(spark, "valued-assets")
 
@@ -42,16 +43,15 @@ def value_assets(rows: DataFrame, settlement_asset: str) -> DataFrame:
 
     small_frame(spark, [(settlement_asset, 0, None, 1.0)], _VALUED_ASSET).write.parquet(f"{folder}/0")
     for hops in count(1):
-        valued = levels(*range(hops))
         frontier = levels(hops - 1).select(F.col("asset").alias("via_asset"), "unit_value")
         step = F.struct("via_asset", (F.col("rate") * F.col("unit_value")).alias("unit_value"))
         (
             join_per_key(pairs, frontier, ["via_asset"], hot=common_quotes)
             .groupBy("asset")
             .agg(F.min(step).alias("step"))
-            .join(valued, "asset", "left_anti")
             .select("asset", F.lit(hops).alias("hops"), "step.*")
             .write.parquet(f"{folder}/{hops}")
         )
         if levels(hops).isEmpty():
-            return valued
+            return levels(*range(hops))
+        pairs = materialize(pairs.join(levels(hops), "asset", "left_anti"), "open-pairs")

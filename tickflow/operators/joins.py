@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.operators.sampling import frequent_values
+from tickflow.session import shuffle_partitions
 
 _HOT_KEY_ROWS = 10_000
 _MAX_BROADCAST_ROWS = 200_000
@@ -30,16 +31,16 @@ def join_per_key(
 ) -> DataFrame:
     """An inner, left, semi or anti join of `rows` to a frame of any size that has few rows per key.
 
-    The rows of a `hot` key are salted with the number of their input partition, which spreads even identical
-    rows and is the same when a task is retried. That key's rows of `per_key` are repeated for every salt. Pass
-    `hot` if the `hot_keys` are known; finding them takes one pass over the keys of `rows`.
+    Each input partition deals the rows of a `hot` key out to all salts in turn, which spreads even identical rows.
+    It sorts them first, so that a retried task deals alike. That key's rows of `per_key` are repeated for every
+    salt. Pass `hot` if the `hot_keys` are known; finding them takes one pass over the keys of `rows`.
     """
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return _join_null_safe(rows, per_key, keys, how)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = F.when(is_hot(keys, hot), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % copies)
+    copies = F.when(is_hot(keys, hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    salted = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_salt", turn % copies)
     # Equal values of different types have different hashes.
     typed_alike = per_key.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
     repeated = typed_alike.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))

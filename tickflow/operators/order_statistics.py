@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions.arrays import midpoint
 from tickflow.operators.joins import hot_keys, is_hot, join_lookup
 from tickflow.session import materialize
 
@@ -45,7 +46,7 @@ def exact_medians(
     )
     lower = F.min(F.when(2 * F.col("_through") >= F.col("_total"), F.col("_value")))
     upper = F.min(F.when(2 * F.col("_through") > F.col("_total"), F.col("_value")))
-    return ranked.groupBy(*keys).agg(((lower + upper) / 2).alias(name))
+    return ranked.groupBy(*keys).agg(midpoint(lower, upper).alias(name))
 
 
 def with_global_rank(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:

@@ -5,14 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickflow.session import shuffle_partitions
+
 _SAMPLED_SHARE = 0.001
-# Beyond the 100 most frequent, a value has less than one percent of the rows.
-_MAX_VALUES = 100
+# A value with less than a task's even share of the rows, divided by this, cannot overload a task.
+_PARTS_PER_TASK = 32
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[Column], min_rows: int, distinct: bool = False) -> list[tuple]:
-    """The values of `columns` that about `min_rows` or more rows share. With `distinct`, copies count once."""
+    """The values of `columns` that about `min_rows` or more rows share, and that are a notable part of a task's rows.
+
+    The second condition bounds their number by that of the shuffle partitions. With `distinct`, copies count once.
+    """
     sample = rows.sample(_SAMPLED_SHARE, seed=0)
     counts = (sample.distinct() if distinct else sample).groupBy(*columns).count()
-    frequent = counts.where(F.col("count") >= min_rows * _SAMPLED_SHARE).orderBy(F.desc("count")).limit(_MAX_VALUES)
-    return [row[:-1] for row in frequent.collect()]
+    candidates = counts.where(F.col("count") >= min_rows * _SAMPLED_SHARE)
+    # At most n values can each have one n-th of the rows, so all that do are among the n most frequent.
+    return [row[:-1] for row in candidates.orderBy(F.desc("count")).take(_parts(rows))]
+
+
+def cut_points(rows: DataFrame) -> list[tuple]:
+    """Some of the distinct rows, sorted, that part all of them into pieces far smaller than a task's even share."""
+    sample = rows.sample(_SAMPLED_SHARE, seed=0).distinct()
+    return sorted(map(tuple, sample.orderBy(F.xxhash64(*rows.columns)).take(_parts(rows))))
+
+
+def _parts(rows: DataFrame) -> int:
+    return _PARTS_PER_TASK * shuffle_partitions(rows.sparkSession)

@@ -5,8 +5,8 @@ scale. Here every series is cut into time slices, which are worked on in paralle
 meet in a window over the key, to settle what happens at the borders, so the calendar bounds that window.
 
 A slice is an hour wide, or as `spark.tickflow.sliceSeconds` says. A burst, a slice in which one series has very
-many rows, is cut further into seconds, and a second holds a million distinct times at most. Results are exact and
-do not depend on where the cuts are.
+many rows, is cut further into seconds, and a second holds a million distinct times at most. Where rows can share a
+time, bursts are also cut at sampled points of the whole order. Results are exact wherever the cuts are.
 """
 
 import math
@@ -16,8 +16,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickflow.functions.arrays import count_up_to
 from tickflow.functions.times import HOUR_SECONDS, MICROS_PER_SECOND, add_seconds, period_number, period_start
-from tickflow.operators.sampling import frequent_values
+from tickflow.operators.sampling import cut_points, frequent_values
 
 SLICE_SETTING = "spark.tickflow.sliceSeconds"
 
@@ -33,13 +34,14 @@ class Series:
     """`rows`, as one series per value of `keys`.
 
     `order` starts with a timestamp column without nulls and is unique within a series. Each of the `bursts` is
-    the hash of a series' keys and the number of a slice.
+    the hash of a series' keys and the number of a slice. `cuts` are sorted values of `order`, the time in microseconds.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
     bursts: Sequence[tuple[int, int]] = ()
+    cuts: Sequence[tuple] = ()
 
     def with_bursts_of(self, source: DataFrame) -> "Series":
         """The same series, with the bursts that a sample of `source`, its cheaply readable origin, shows.
@@ -47,8 +49,12 @@ class Series:
         A series with at most one row per period has no bursts and can do without this.
         """
         cell = [F.xxhash64(*self.keys), period_number(self._time, self._width)]
-        positions = source.select(*self.keys, self._time).dropna()
-        return replace(self, bursts=frequent_values(positions, cell, _BURST_ROWS, distinct=True))
+        breaks_ties = len(self.order) > 1 and set(self.order) <= set(source.columns)
+        positions = source.select(*self.keys, *(self.order if breaks_ties else [self._time])).dropna()
+        series = replace(self, bursts=frequent_values(positions, cell, _BURST_ROWS, distinct=True))
+        if series.bursts and breaks_ties:
+            return replace(series, cuts=cut_points(positions.where(series._in_burst()).select(*self._position())))
+        return series
 
     def with_neighbours(self, columns: Callable[[WindowSpec], Mapping[str, Column]], reach: int = 1) -> DataFrame:
         """Add new `columns`, window expressions that look at most `reach` rows back or ahead in the series.
@@ -190,12 +196,19 @@ class Series:
     def _width(self) -> int:
         return int(self.rows.sparkSession.conf.get(SLICE_SETTING, str(HOUR_SECONDS)))
 
+    def _position(self) -> list[Column]:
+        return [F.unix_micros(self._time), *map(F.col, self.order[1:])]
+
+    def _in_burst(self) -> Column:
+        cell = F.xxhash64(*self.keys).bitwiseXOR(period_number(self._time, self._width))
+        return cell.isin([series ^ number for series, number in self.bursts])
+
     def _sliced(self) -> DataFrame:
-        """The rows with the second at which their slice starts."""
-        number = period_number(self._time, self._width)
-        in_burst = F.xxhash64(*self.keys).bitwiseXOR(number).isin([series ^ at for series, at in self.bursts])
-        start = F.when(in_burst, period_number(self._time, 1)).otherwise(number * self._width)
-        return self.rows.withColumn(_SLICE, start)
+        """The rows with a number for their slice: the second at which it starts, and the cuts up to it."""
+        per_second = len(self.cuts) + 1
+        fine = period_number(self._time, 1) * per_second + count_up_to(self.cuts, self._position())
+        wide = period_number(self._time, self._width) * self._width * per_second
+        return self.rows.withColumn(_SLICE, F.when(self._in_burst(), fine).otherwise(wide))
 
     def _in_slice(self) -> WindowSpec:
         """The slice comes first because Spark sorts fastest on a leading column that tells most rows apart."""

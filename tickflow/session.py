@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 
@@ -29,6 +30,7 @@ _REQUIRED_SETTINGS = {
     # A JSON object may repeat a name, and then its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
+_changing_a_setting = Lock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -45,6 +47,11 @@ def configure(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks among which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Name a new folder that every executor can reach, under the cluster's checkpoint folder."""
     context = spark.sparkContext
@@ -69,10 +76,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` for the several actions of a block. Spark recomputes what a lost executor held."""
     # While the cache is set up, let Spark merge small partitions, as it does for results that are not cached.
     settings, setting = rows.sparkSession.conf, "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
-    before = settings.get(setting)
-    settings.set(setting, "true")
-    rows.persist()
-    settings.set(setting, before)
+    with _changing_a_setting:
+        before = settings.get(setting)
+        settings.set(setting, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(setting, before)
     try:
         yield rows
     finally:
