@@ -86,6 +86,14 @@ def test_ranges_are_forecast_better_than_by_both_baselines(spark, folder):
     assert RangeEvaluation.load(folder) == RangeEvaluation(len(actual), *(pytest.approx(e, 1e-3) for e in errors))
 
 
+def test_the_range_features_also_hold_on_a_split_inside_the_training_period(spark, folder):
+    fact = read_table(spark, data_folder("sf0.1"), "fact_prices").where(F.col("timestamp") < CUTOVER)
+    backtest_ranges(fact, CUTOVER - timedelta(days=10), folder)
+    errors, model = RangeEvaluation.load(folder), RangeModel.load(folder)
+    assert errors.model_error < min(errors.previous_range_error, errors.typical_range_error)
+    assert 0 < model.dropped_examples < model.used_examples
+
+
 def test_a_range_forecast_needs_no_tick_of_its_own_hour_or_later(spark, folder):
     fact = read_table(spark, data_folder("sf0.01"), "fact_prices")
     scored = backtest_ranges(fact, CUTOVER, folder).select("hour_start", "symbol", "predicted_range")
@@ -123,6 +131,7 @@ def test_symbols_are_clustered_by_exact_activity(spark, folder):
         GROUP BY ALL HAVING count(*) >= 20"""
     assert_matches_sql(clustered.drop("cluster_id"), activity, snapshot)
     assert_good_clusters(rows_of(clustered))
+    assert ClusterModel.load(folder).converged and not ClusterModel.train(clustered, 4, max_rounds=1).converged
     assert_rows(clustered.withColumn("cluster_id", ClusterModel.load(folder).predict()), rows_of(clustered))
 
 
@@ -163,8 +172,22 @@ def test_planted_anomalies_are_found_among_held_out_ticks(ticks, folder):
     assert_rows(scored.select("symbol", "price", "timestamp", "verdict"), expected)
 
 
-def test_every_staged_row_is_scored_and_few_are_odd(spark):
-    snapshot = data_folder("sf0.1")
+@pytest.mark.parametrize("size", [2000, 100_000])
+def test_strays_are_found_in_a_batch_of_any_size_and_a_last_spike_flags_nothing(spark, folder, size):
+    def polls(first, end, phase, price):
+        time = F.timestamp_seconds(F.col("id") * 300 + phase)
+        return spark.range(first, end).select(F.lit("A").alias("symbol"), price.alias("price"), time.alias("timestamp"))
+
+    history = polls(0, 600, 15, F.when(F.col("id") == 599, 900.0).otherwise(100.0))
+    stray_phase = 30 + F.pmod(F.xxhash64("id"), F.lit(260))
+    batch = polls(600, 600 + size, F.when(F.col("id") % 100 == 7, stray_phase).otherwise(15), F.lit(100.0))
+    verdicts = SymbolProfiles.train(history, folder.path).score(batch, history).groupBy("verdict").count()
+    assert_rows(verdicts, [("odd_timing", size // 100), ("normal", size - size // 100)])
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_every_staged_row_is_scored_and_few_are_odd(spark, scale):
+    snapshot = data_folder(scale)
     scored = estimates.tick_anomaly_scores(spark, snapshot)
     rows = rows_of(scored)
     assert len(rows) == read_table(spark, snapshot, "staged_prices").count()

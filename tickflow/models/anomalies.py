@@ -4,30 +4,52 @@ Two things are learnt per symbol. Its price wanders like a random walk, with a t
 And its feeds are polled at fairly fixed seconds of each interval, so a tick at another phase is out of place.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickflow.functions.rules import has_key, has_usable_price
 from tickflow.functions.times import period_number, seconds_between
 from tickflow.operators.joins import hot_keys, join_per_key
+from tickflow.operators.prices import tick_series
 from tickflow.operators.quality import with_prior_tick
 from tickflow.operators.returns import tick_returns
-from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS, TICK_KEY
+from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS
+from tickflow.session import materialize
 
 _PROFILE = "symbol STRING, moves BIGINT, typical_move DOUBLE, phase_counts ARRAY<BIGINT>"
 
 _PHASE_SECONDS = 10
 _PHASES = POLL_SECONDS // _PHASE_SECONDS
-# An unknown phase that comes this often in a batch is another feed, not a stray tick.
-_NEW_FEED_TICKS = 12
+# A phase is regular where it recurs in at least half of this many polling intervals before a tick, or after it.
+_NEARBY_INTERVALS = 6
+# A price is compared with the median of this many ticks, which two spikes among them cannot move far.
+_REFERENCE_TICKS = 5
 # Nine in ten normal values lie within 1.645 deviations. A quantile this high ignores both spikes and stuck prices.
 _MOVE_QUANTILE, _DEVIATIONS_AT_QUANTILE = 0.9, 1.645
 # The market's typical move counts as much as this many of a symbol's own, which steadies short histories.
 _MARKET_WEIGHT = 20
 
 
+def _slot() -> Column:
+    return period_number("timestamp", _PHASE_SECONDS)
+
+
 def _phase() -> Column:
-    return F.pmod(period_number("timestamp", _PHASE_SECONDS), F.lit(_PHASES)).cast("int")
+    return F.pmod(_slot(), F.lit(_PHASES)).cast("int")
+
+
+def _regular_slots(batch: DataFrame) -> DataFrame:
+    """Whether each `slot` in which a symbol has a tick `is_regular`. The window sees one row per polling interval."""
+    same_phase = Window.partitionBy("symbol", F.pmod("slot", F.lit(_PHASES))).orderBy("slot")
+    distances = [F.abs(F.col("slot") - of("slot", _NEARBY_INTERVALS // 2).over(same_phase)) for of in (F.lag, F.lead)]
+    slots = batch.where(has_key()).select("symbol", _slot().alias("slot")).distinct()
+    return slots.withColumn("is_regular", F.least(*distances) <= _NEARBY_INTERVALS * _PHASES)
+
+
+def _reference(series: WindowSpec) -> dict[str, Column]:
+    """The tick with the median price among a tick and those just before it."""
+    recent = F.collect_list(F.struct("price", "timestamp")).over(series.rowsBetween(1 - _REFERENCE_TICKS, 0))
+    return {"reference": F.get(F.sort_array(recent), F.shiftright(F.size(recent), 1))}
 
 
 def _phase_counts() -> Column:
@@ -72,38 +94,36 @@ class SymbolProfiles:
     ) -> DataFrame:
         """Every row of `batch` with two scores, each comparable to a number of standard deviations, and a verdict.
 
-        `price_score` rates the move from the last fact tick before the row, given the time since and given that
-        two providers' quotes differ by about `provider_spread` anyway. `timing_score` rates how much rarer the
-        row's phase is than the symbol's most common one. `verdict` is the first that applies of `unusable`,
-        `no_history`, `odd_price`, `new_feed` (an unusual phase that recurs in the batch), `odd_timing` and `normal`.
+        `price_score` rates the move from the `reference_price`, the median of the last few fact ticks before the
+        row, given the time since and given that two providers' quotes differ by about `provider_spread` anyway.
+        `timing_score` rates how much rarer the row's phase is than the symbol's most common one. `verdict` is the
+        first that applies of `unusable`, `no_history`, `odd_price`, `new_feed` (an unusual phase that recurs in the
+        polling intervals next to the row), `odd_timing` and `normal`. It does not depend on the size of the batch.
         """
-        batch_phases = (
-            batch.select(*TICK_KEY, _phase().alias("phase"))
-            .distinct()
-            .groupBy("symbol")
-            .agg(_phase_counts().alias("batch_phase_counts"))
-        )
-        profiles = self.profiles.withColumn("typical_move", self._steadied_move()).join(batch_phases, "symbol")
-
+        profiles = self.profiles.withColumn("typical_move", self._steadied_move())
         is_usable = has_key() & has_usable_price()
-        usual_move = F.hypot(F.col("typical_move") * _expected_drift("prior_timestamp"), F.lit(provider_spread))
-        move = F.abs(F.log("price") - F.log("prior_price"))
+        usual_move = F.hypot(F.col("typical_move") * _expected_drift("reference.timestamp"), F.lit(provider_spread))
+        move = F.abs(F.log("price") - F.log("reference_price"))
         rarity = (F.array_max("phase_counts") + 1) / (F.get("phase_counts", _phase()) + 1)
         is_off_phase = F.col("timing_score") > timing_limit
         verdict = (
             F.when(~is_usable, "unusable")
-            .when(F.col("prior_price").isNull(), "no_history")
+            .when(F.col("reference_price").isNull(), "no_history")
             .when(F.col("price_score") > price_limit, "odd_price")
-            .when(is_off_phase & (F.get("batch_phase_counts", _phase()) >= _NEW_FEED_TICKS), "new_feed")
+            .when(is_off_phase & F.col("is_regular"), "new_feed")
             .when(is_off_phase, "odd_timing")
             .otherwise("normal")
         )
-        with_priors = with_prior_tick(batch.select(*TICK_COLUMNS), fact)
+        references = materialize(tick_series(fact).with_neighbours(_reference, _REFERENCE_TICKS - 1), "references")
+        rows = batch.select(*TICK_COLUMNS, _slot().alias("slot"))
+        slot, hot_slots = ["symbol", "slot"], hot_keys(rows, ["symbol", "slot"])
+        rows = join_per_key(with_prior_tick(rows, references, "reference"), _regular_slots(batch), slot, "left", hot_slots)
         return (
-            join_per_key(with_priors, profiles, ["symbol"], "left", hot=hot_keys(batch, ["symbol"]))
+            join_per_key(rows, profiles, ["symbol"], "left", hot=hot_keys(batch, ["symbol"]))
+            .withColumn("reference_price", F.col("reference.price"))
             .withColumn("price_score", F.when(is_usable, F.try_divide(move, usual_move)))
             .withColumn("timing_score", F.when(is_usable, F.sqrt(2 * F.log(rarity))))
-            .select(*TICK_COLUMNS, "prior_price", "price_score", "timing_score", verdict.alias("verdict"))
+            .select(*TICK_COLUMNS, "reference_price", "price_score", "timing_score", verdict.alias("verdict"))
         )
 
     def _steadied_move(self) -> Column:

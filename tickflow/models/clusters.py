@@ -16,7 +16,6 @@ MIN_TICKS = 20
 
 # Keeps the logarithm finite for a symbol that does not move.
 _LEAST_MOVE = 0.000001
-_MAX_ITERATIONS = 100
 # In standard deviations: training stops when no centre moves further than this.
 _SETTLED = 0.001
 
@@ -27,18 +26,23 @@ def _features() -> list[Column]:
 
 @dataclass(frozen=True)
 class ClusterModel(Stored):
-    """The centres, in standardised features, and the means and deviations that standardise them."""
+    """The centres, in standardised features, and the means and deviations that standardise them.
+
+    `rounds` tells how long training took, and `converged` whether the centres had settled by then.
+    """
 
     means: list[float]
     deviations: list[float]
     centres: list[list[float]]
+    rounds: int = 0
+    converged: bool = False
 
     @classmethod
-    def train(cls, activity: DataFrame, clusters: int) -> "ClusterModel":
+    def train(cls, activity: DataFrame, clusters: int, max_rounds: int | None = None) -> "ClusterModel":
         """Run k-means on rows of `symbol_activity`, starting from equal groups in order of `median_move`.
 
         MLlib's k-means starts from random centres. This start makes the result the same on every cluster, and
-        never worse than that simple grouping.
+        never worse than that simple grouping. Training goes on until the centres settle, or for `max_rounds`.
         """
         spreads = [F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0) for value in _features()]
         symbols, means, deviations = activity.agg(
@@ -47,10 +51,10 @@ class ClusterModel(Stored):
         model = cls(means, deviations, [[0.0] * len(means)] * clusters)
         ranked = with_global_rank(activity, ["median_move", "symbol"], "rank")
         model = model._recentred(ranked, _equal_group(F.col("rank"), symbols, clusters))
-        for _ in range(_MAX_ITERATIONS):
-            before, model = model, model._recentred(activity, model.predict())
-            if max(map(math.dist, before.centres, model.centres)) <= _SETTLED:
-                break
+        while not model.converged and model.rounds != max_rounds:
+            moved = model._recentred(activity, model.predict())
+            settled = max(map(math.dist, model.centres, moved.centres)) <= _SETTLED
+            model = replace(moved, rounds=model.rounds + 1, converged=settled)
         return model
 
     def predict(self) -> Column:
@@ -93,9 +97,9 @@ def symbol_activity(fact: DataFrame) -> DataFrame:
     return counts.join(exact_medians(moves, ["symbol"], "move", "median_move"), "symbol")
 
 
-def cluster_symbols(fact: DataFrame, folder: Folder, clusters: int = 4) -> DataFrame:
+def cluster_symbols(fact: DataFrame, folder: Folder, clusters: int = 4, max_rounds: int | None = None) -> DataFrame:
     """The rows of `symbol_activity` with their `cluster_id`. The model is stored in `folder`."""
     activity = materialize(symbol_activity(fact), "symbol-activity")
-    model = ClusterModel.train(activity, clusters)
+    model = ClusterModel.train(activity, clusters, max_rounds)
     model.save(folder)
     return activity.withColumn("cluster_id", model.predict())

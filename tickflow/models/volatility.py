@@ -27,32 +27,45 @@ MIN_TICKS_PER_HOUR = 6
 _LEVEL_HOURS = 24
 _RECENT_HOURS = 3
 _FEATURES = ("last_departure", "recent_departure")
-# On the log scale: a range more than e**2 times, or less than 1/e**2 of, the level is taken for bad data.
-_MAX_DEPARTURE = 2.0
-# A level is capped at this multiple of the typical range of all symbols, for histories that are mostly bad data.
-_MAX_LEVEL_FACTOR = 20
 
 _log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class RangeLimits:
+    """What is taken for bad data. Infinity switches a limit off.
+
+    A range whose logarithm lies `max_departure` or more from the symbol's level is neither a feature nor a training
+    label. A level counts at most as `max_level_factor` times the typical range of all symbols.
+    """
+
+    max_departure: float = 2.0
+    max_level_factor: float = 20.0
+
+
 @dataclass(frozen=True)
 class RangeModel(Stored):
-    """The weights of the departures, and the median range of the training examples."""
+    """The weights of the departures, the median training range, the highest level, and what training left out."""
 
     weights: dict[str, float]
     typical_range: float
+    max_level: float | None
+    used_examples: int
+    dropped_examples: int
 
     @classmethod
-    def train(cls, examples: DataFrame) -> "RangeModel":
+    def train(cls, examples: DataFrame, limits: RangeLimits = RangeLimits()) -> "RangeModel":
         """Fit the model to rows of `range_examples`."""
-        (typical_range,) = examples.agg(F.percentile_approx("actual_range", 0.5)).first()
-        labelled = examples.withColumn("departure", _departure(F.log("actual_range"))).dropna(subset="departure")
-        return cls(fit_weights(labelled, _FEATURES, "departure", 0.0), typical_range or 0.0)
+        labelled = examples.withColumn("departure", _departure(F.log("actual_range"), limits))
+        summary = F.zeroifnull(F.percentile_approx("actual_range", 0.5)), F.count("departure"), F.count(F.lit(1))
+        typical_range, used, offered = labelled.agg(*summary).first()
+        max_level = math.log(typical_range * limits.max_level_factor) if typical_range > 0 else None
+        weights = fit_weights(labelled.dropna(subset="departure"), _FEATURES, "departure", 0.0)
+        return cls(weights, typical_range, max_level, used, offered - used)
 
     def predict(self) -> Column:
         """The expected range for a row of `range_features`. A feed that was stuck is expected to stay so."""
-        ceiling = math.log(self.typical_range * _MAX_LEVEL_FACTOR) if self.typical_range > 0 else None
-        expected = F.exp(F.least("level", F.lit(ceiling)) + weighted_sum(self.weights))
+        expected = F.exp(F.least("level", F.lit(self.max_level)) + weighted_sum(self.weights))
         return F.when(F.col("previous_range") > 0, expected).otherwise(0.0)
 
 
@@ -68,12 +81,12 @@ class RangeEvaluation(Stored):
     typical_range_error: float | None
 
 
-def _departure(log_range: Column) -> Column:
+def _departure(log_range: Column, limits: RangeLimits) -> Column:
     departure = log_range - F.col("level")
-    return F.when(F.abs(departure) < _MAX_DEPARTURE, departure)
+    return F.when(F.abs(departure) < limits.max_departure, departure)
 
 
-def range_features(fact: DataFrame) -> DataFrame:
+def range_features(fact: DataFrame, limits: RangeLimits = RangeLimits()) -> DataFrame:
     """For every hour that follows one with a range: features from earlier hours only, and its `actual_range`.
 
     The actual range is null where the hour has too few ticks, as the coming hour has. The window over a symbol
@@ -101,22 +114,24 @@ def range_features(fact: DataFrame) -> DataFrame:
     )
     return (
         history.withColumn("level", median_of_sorted("level"))
-        .withColumn("last_departure", F.zeroifnull(_departure(F.log("previous_range"))))
-        .withColumn("recent_departure", F.zeroifnull(_departure(median_of_sorted("recent"))))
+        .withColumn("last_departure", F.zeroifnull(_departure(F.log("previous_range"), limits)))
+        .withColumn("recent_departure", F.zeroifnull(_departure(median_of_sorted("recent"), limits)))
         .drop("recent")
     )
 
 
-def range_examples(fact: DataFrame) -> DataFrame:
+def range_examples(fact: DataFrame, limits: RangeLimits = RangeLimits()) -> DataFrame:
     """The rows of `range_features` whose outcome is known."""
-    return range_features(fact).where(F.col("actual_range").isNotNull())
+    return range_features(fact, limits).where(F.col("actual_range").isNotNull())
 
 
-def backtest_ranges(fact: DataFrame, train_before: datetime, folder: Folder) -> DataFrame:
+def backtest_ranges(
+    fact: DataFrame, train_before: datetime, folder: Folder, limits: RangeLimits = RangeLimits()
+) -> DataFrame:
     """Train on earlier hours and forecast the others. The model and its errors on them are stored in `folder`."""
-    examples = materialize(range_examples(fact), "range-examples")
+    examples = materialize(range_examples(fact, limits), "range-examples")
     is_training = F.col("hour_start") < train_before
-    model = RangeModel.train(examples.where(is_training))
+    model = RangeModel.train(examples.where(is_training), limits)
     model.save(folder)
     scored = examples.where(~is_training).select(
         "symbol", "hour_start", "previous_range", "actual_range", model.predict().alias("predicted_range")

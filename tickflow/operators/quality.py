@@ -9,7 +9,7 @@ from tickflow.functions.rules import has_key, has_usable_price, symbol_fits
 from tickflow.functions.times import DAY_SECONDS, period_number, period_start, seconds_between, utc_date
 from tickflow.operators.joins import join_per_key
 from tickflow.operators.merge import complete_keys
-from tickflow.operators.prices import last_tick, tick_series, usable_rows
+from tickflow.operators.prices import tick_series, usable_rows
 from tickflow.operators.series import Series
 from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS, TICK_KEY
 
@@ -49,18 +49,19 @@ def daily_quality(ticks: DataFrame, flagged: DataFrame, tolerated_percent: int)
     )
 
 
-def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
+def with_prior_tick(batch: DataFrame, fact: DataFrame, *carried: str) -> DataFrame:
     """Add `prior_timestamp` and `prior_price`: the symbol's last usable fact tick before each row, however old.
 
     This as-of join is a running maximum over the fact ticks and the batch's keys together. A day without batch
     rows can only contribute its last tick, so all other rows of such days are dropped before the shuffle.
+    The `carried` columns of that tick are added too, under their own names.
     """
     keys = complete_keys(batch)
     grain = F.when(in_days(days_of(keys)), F.col("timestamp")).otherwise(period_start("timestamp", DAY_SECONDS))
     history = (
         with_date_parts(usable_rows(fact))
         .groupBy(grain, "symbol")
-        .agg(last_tick().alias("tick"))
+        .agg(F.max(F.struct("timestamp", "price", *carried)).alias("tick"))
         .select("symbol", "tick.timestamp", "tick", F.lit(True).alias("is_fact"))
     )
     both = history.unionByName(keys.distinct().withColumn("is_fact", F.lit(False)), allowMissingColumns=True)
@@ -69,7 +70,8 @@ def with_prior_tick(batch: DataFrame, fact: DataFrame) -> DataFrame:
         .with_bursts_of(keys.unionByName(complete_keys(fact)))
         .with_running(F.max, F.col("tick"), "tick")
         .where(~F.col("is_fact"))
-        .select(*TICK_KEY, F.col("tick.timestamp").alias("prior_timestamp"), F.col("tick.price").alias("prior_price"))
+        .withColumns({"prior_timestamp": F.col("tick.timestamp"), "prior_price": F.col("tick.price")})
+        .select(*TICK_KEY, "prior_timestamp", "prior_price", *(f"tick.{name}" for name in carried))
     )
     return join_per_key(batch, priors, TICK_KEY, "left")
 
