@@ -97,5 +97,7 @@ def test_http_transport_returns_answers_and_http_errors_alike(monkeypatch):
     assert feeds.http_get({"url": f"{URL}/missing"}, 30) == (404, "gone")
     with pytest.raises(TimeoutError):
         feeds.http_get({"url": URL}, 0)
+    with pytest.raises(ValueError, match="more than 1 bytes"):
+        feeds.http_get({"url": URL}, 30, max_bytes=1)
     with pytest.raises(ValueError, match="only http"):
         feeds.http_get({"url": "file:///quotes.json"}, 30)

@@ -18,18 +18,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 TIMEOUT_SECONDS = 30
+MAX_BODY_BYTES = 16 << 20
 
 # Takes an endpoint's row and a timeout in seconds, and returns status and body. It raises if no answer comes.
 Transport = Callable[[Mapping[str, Any], float], tuple[int, str | None]]
 
 _ANSWER = "source_id BIGINT, url STRING, status INT, body STRING, fetched_at TIMESTAMP, latency_ms INT"
 
-# This is the only module whose code runs on executors. Sending it with the tasks spares installing it there.
+# This module's code runs on executors. Sending it with the tasks spares installing it there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def http_get(endpoint: Mapping[str, Any], timeout: float) -> tuple[int, str]:
-    """The default transport: one GET of the endpoint's `url`. An HTTP error is an answer like any other."""
+def http_get(endpoint: Mapping[str, Any], timeout: float, max_bytes: int = MAX_BODY_BYTES) -> tuple[int, str]:
+    """The default transport: one GET of the endpoint's `url`. An HTTP error is an answer like any other.
+
+    A body of more than `max_bytes` is no quote and could exhaust a task's memory, so it counts as no answer.
+    """
     url = endpoint["url"]
     if not url.lower().startswith(("http://", "https://")):
         raise ValueError("only http and https endpoints can be polled")
@@ -43,6 +47,8 @@ def http_get(endpoint: Mapping[str, Any], timeout: float) -> tuple[int, str]:
         # The socket's timeout applies to each read, so it would never stop an answer that trickles in.
         while chunk := response.read1():
             body += chunk
+            if len(body) > max_bytes:
+                raise ValueError(f"the answer has more than {max_bytes} bytes")
             if time.monotonic() > deadline:
                 raise TimeoutError(f"no whole answer within {timeout} seconds")
         return response.status, body.decode(response.headers.get_content_charset("utf-8"), errors="replace")
