@@ -123,7 +123,7 @@ def _runs(pick: random.Random) -> list[tuple]:
 
 def _metrics(pick: random.Random) -> list[tuple]:
     names = ["failed_tasks"] * 4 + ["Failed_Tasks", "heap_percent"]
-    values = [0.0, 0.0, 0.5, 1.0, 2.0, -1.0, None, NAN, INF]
+    values = [0.0, 0.0, 0.5, 0.1, 0.2, 0.7, 1.0, 2.0, -1.0, None, NAN, INF]
     rows = [
         (
             pick.choice("abc"),
@@ -137,6 +137,12 @@ def _metrics(pick: random.Random) -> list[tuple]:
     return _with_repeats(pick, rows)
 
 
+def _arrivals(pick: random.Random) -> list[tuple]:
+    delays = [0, 1, 1, 1, 300, 599.999999, 600, 900, 899.999999, 4000, -600, -600.000001, -1e6]
+    rows = [(job, *point, (point[1] or at()) + timedelta(seconds=pick.choice(delays))) for job, _, *point in _metrics(pick)]
+    return [row for row in rows if row[-1] <= at(10, 3, 16)]
+
+
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     """The rows of every table of a snapshot."""
     pick = random.Random(seed)
@@ -164,6 +170,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ],
         "job_runs": _runs(pick),
         "job_metrics": _metrics(pick),
+        "metric_arrivals": _arrivals(pick),
         "alarm_rules": [
             ("any", "failed_tasks", "sum", 300, 1.0, ">=", 1),
             ("lasting", "failed_tasks", "max", 300, 0.0, ">", 3),

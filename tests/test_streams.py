@@ -1,17 +1,18 @@
 """Streaming jobs give the result of reading everything at once, in any arrival order and across crashes."""
 
 import random
-from datetime import timedelta
+from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_matches_sql, assert_rows, at, data_files, data_folder, open_snapshot, rows_of
+from tests.support import assert_matches_sql, assert_rows, at, data_files, open_snapshot, rows_of
+from tickflow.operators import alarms
+from tickflow.operators.joins import join_per_key
 from tickflow.queries import streams
-from tickflow.queries.shared_sql import FAILURE_PERIODS
-from tickflow.schemas import CURATED_TICK
+from tickflow.schemas import ALARM_RULE, CURATED_TICK, JOB_METRIC, JOB_RUN
 from tickflow.sources.inbox import BATCH_BYTES_SETTING
 from tickflow.sources.raw_zone import Quarantine, RawZone
 from tickflow.sources.snapshot import read_table
@@ -21,6 +22,7 @@ from tickflow.streaming.responses import FeedSessions, QuoteIngester
 from tickflow.streaming.ticks import FactUpserter, HourlyBars, QuoteBoard, TickDeduplicator
 
 DELIVERIES = 3
+ALARM_JOBS = (FailureAlarm, ClosingFailureAlarm)
 
 
 @pytest.fixture
@@ -142,49 +144,81 @@ def test_a_job_can_follow_its_inbox(new_job, frame):
     assert_rows(job.result(), [("A", 2.0, at(2), 1.0, at(1))])
 
 
+def test_earlier_points_and_runs_are_not_joined_again(new_job, deliver, frame, tmp_path, monkeypatch):
+    job, joined = new_job(RunFailureMatcher, run_inbox=str(tmp_path / "runs")), []
+
+    def counting(*sides):
+        joined.extend(run_id for (run_id,) in join_per_key(*sides).select("run_id").collect())
+        return join_per_key(*sides)
+
+    monkeypatch.setattr("tickflow.streaming.metrics.join_per_key", counting)
+    for run_id in (1, 2):
+        run = (run_id, 1, "job", "curate", None, "FAILED", at(1, 23, 50), None, None, None, None)
+        frame([run], JOB_RUN).write.mode("append").parquet(job.run_inbox)
+        deliver(job, ("job", run_id, "failed_tasks", at(2, 0, 20), 1.0))
+    assert joined == [1, 2] and job.result().count() == 2
+
+
+def test_alarm_sums_are_the_same_in_every_order_and_split(spark, frame, deliver, tmp_path):
+    orders = [*permutations([0.1, 0.2, 0.7]), *permutations([1e300, 1.0, -1e300]), (1e300, 5e-324, 0.0), (0.3, 0.3, 0.3)]
+    totals = [1.0] * 12 + [1e300]
+    by_turn = [[(str(job), "failed_tasks", at(), values[turn]) for job, values in enumerate(orders)] for turn in range(3)]
+    expected = [(str(job), total) for job, total in enumerate(totals)]
+
+    open_ended, closing = (job(spark, f"{tmp_path}/in{n}", f"{tmp_path}/{n}") for n, job in enumerate(ALARM_JOBS))
+    for points in (by_turn[0], by_turn[1] + by_turn[2]):
+        deliver(open_ended, *((job, None, *rest) for job, *rest in points))
+        deliver(closing, *((*point, at()) for point in points))
+    deliver(closing, ("other", "heap_percent", at(2), 1.0, at(2)))
+    assert_rows(open_ended.result().select("job_name", "failed_tasks"), expected)
+    assert_rows(closing.result().where("outcome = 'alarm'").select("job_name", "failed_tasks"), expected)
+
+    metrics = spark.read.schema(JOB_METRIC).parquet(open_ended.inbox)
+    rules = frame([("any", "failed_tasks", "sum", 300, 1.0, ">=", 1)], ALARM_RULE)
+    assert_rows(alarms.evaluate_rules(metrics, rules).select("job_name", "observed_value"), expected)
+    changes = alarms.failure_state_changes(metrics).where("new_state = 'ALARM'")
+    assert_rows(changes.select("job_name"), [row[:1] for row in expected])
+
+
 def test_the_closing_alarm_notifies_once_and_diverts_what_does_not_count(new_job, deliver):
-    def point(time, value):
-        return "job", None, "failed_tasks", time, value
+    def point(minute, value, arrival_minute):
+        return "job", "failed_tasks", at(minute=minute), value, at(minute=arrival_minute)
 
     job = new_job(ClosingFailureAlarm, delay_seconds=600)
-    future = at(100_000)
-    deliver(job, point(at(minute=1), 1.0), point(at(minute=20), 0.5), point(at(minute=30), 0.0), point(future, 9.0))
-    notified, ahead = ("alarm", "job", at(), 1.0, 1), ("ahead", "job", future, 9.0, 1)
-    assert_rows(job.result(), [notified, ahead])
+    deliver(job, point(1, 1.0, 1), point(20, 0.5, 30), point(50_000, 9.0, 2))
+    notified, ahead = ("alarm", "job", at(), 1.0, 1), ("ahead", "job", at(minute=50_000), 9.0, 1)
+    assert_rows(job.result(), [notified, ahead, ("open", "job", at(minute=20), 0.5, 1)])
 
-    last_closed_instant = at(minute=20, second=-0.000001)
-    deliver(job, point(at(), 2.0), point(last_closed_instant, 3.0), point(at(minute=20), 0.5), point(at(1, 1), 4.0))
-    late = [("late", "job", at(), 2.0, 1), ("late", "job", at(minute=15), 3.0, 1)]
-    assert_rows(job.result(), [notified, ahead, *late, ("alarm", "job", at(minute=20), 1.0, 2)])
+    deliver(job, point(0, 2.0, 3), point(20, 0.5, 34), point(20, 3.0, 35), point(25, 0.5, 35), point(60, 4.0, 60))
+    late = [("late", "job", at(), 2.0, 1), ("late", "job", at(minute=20), 3.0, 1)]
+    periods = [("alarm", "job", at(minute=20), 1.0, 2), ("quiet", "job", at(minute=25), 0.5, 1)]
+    assert_rows(job.result(), [notified, ahead, *late, *periods, ("open", "job", at(1, 1), 4.0, 1)])
 
 
-def assert_every_point_is_counted_or_diverted(result: list[tuple], snapshot: str) -> None:
-    alarms, late = ({row[1:3]: row[3:] for row in result if row[0] == outcome} for outcome in ("alarm", "late"))
-    periods = open_snapshot(snapshot).sql(f"WITH {FAILURE_PERIODS} FROM periods").fetchall()
-    still_open = max(start for _, start, _, _ in periods) - timedelta(seconds=600)
-    expected = {}
-    for job_name, start, total, points in periods:
-        late_total, late_points = late.get((job_name, start), (0, 0))
-        if start < still_open and total - late_total >= 1:
-            expected[job_name, start] = (total - late_total, points - late_points)
-    assert alarms == expected
-    assert alarms and late and len(result) == len(alarms) + len(late)
+def test_the_closing_alarm_ignores_files_and_row_order(spark, awkward_snapshot, tmp_path):
+    read_table(spark, awkward_snapshot, "metric_arrivals").repartition(4).write.parquet(f"{tmp_path}/metric_arrivals.parquet")
+    result = streams.stream_alarm_late_cutoff(spark, str(tmp_path))
+    assert_matches_sql(result, streams.STREAM_ALARM_LATE_CUTOFF_SQL, awkward_snapshot)
+    assert {row[0] for row in rows_of(result)} == {"alarm", "quiet", "open", "late", "ahead"}
 
 
-def test_the_closing_alarm_accounts_for_a_whole_log(spark):
-    snapshot = data_folder("sf0.1")
-    assert_every_point_is_counted_or_diverted(rows_of(streams.stream_alarm_late_cutoff(spark, snapshot)), snapshot)
+def assert_every_point_is_counted_once(job: ClosingFailureAlarm, snapshot: str) -> None:
+    points = f"SELECT job_name, period_start, sum(point_count) FROM ({streams.STREAM_ALARM_LATE_CUTOFF_SQL}) GROUP BY ALL"
+    expected = open_snapshot(snapshot).sql(points).fetchall()
+    assert_rows(job.result().groupBy("job_name", "period_start").sum("point_count"), expected)
+    periods = [row[1:3] for row in rows_of(job.result()) if row[0] not in ("late", "ahead")]
+    assert len(periods) == len(set(periods))
 
 
 def test_the_closing_alarm_accounts_for_every_point_across_a_crash(new_job, awkward_snapshot):
-    job = new_job(ClosingFailureAlarm, state_partitions=2)
-    run_shuffled_with_a_crash(job, awkward_snapshot, {"job_metrics": job.inbox})
-    assert_every_point_is_counted_or_diverted(rows_of(job.result()), awkward_snapshot)
+    job = new_job(ClosingFailureAlarm)
+    run_shuffled_with_a_crash(job, awkward_snapshot, {"metric_arrivals": job.inbox})
+    assert_every_point_is_counted_once(job, awkward_snapshot)
 
 
 def test_the_closing_alarm_accounts_for_every_point_of_a_backlog(spark, new_job, awkward_snapshot, settings_changed):
-    job = new_job(ClosingFailureAlarm, state_partitions=2)
-    read_table(spark, awkward_snapshot, "job_metrics").repartition(4).write.parquet(job.inbox)
+    job = new_job(ClosingFailureAlarm)
+    read_table(spark, awkward_snapshot, "metric_arrivals").repartition(4).write.parquet(job.inbox)
     with settings_changed({BATCH_BYTES_SETTING: "1"}):
         job.catch_up()
-    assert_every_point_is_counted_or_diverted(rows_of(job.result()), awkward_snapshot)
+    assert_every_point_is_counted_once(job, awkward_snapshot)

@@ -5,6 +5,7 @@ import operator
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickflow.functions import sums
 from tickflow.functions.rules import is_finite
 from tickflow.functions.times import add_seconds, period_number, period_start
 from tickflow.operators.joins import join_lookup
@@ -15,7 +16,9 @@ FAILURE_METRIC = "failed_tasks"
 FAILURE_PERIOD_SECONDS = 300
 FAILURE_THRESHOLD = 1
 
-_STATISTICS = {"sum": F.sum, "avg": F.avg, "min": F.min, "max": F.max, "count": F.count}
+# A partial sum of points that loses nothing, whichever way it is added to others.
+PARTIAL_SUM = f"band INT, digits {sums.DIGITS}, point_count BIGINT"
+
 _COMPARISONS = {">=": operator.ge, ">": operator.gt, "<=": operator.le, "<": operator.lt}
 
 _MIN_BLOCK_PERIODS = 4_096
@@ -31,11 +34,28 @@ def failure_points(metrics: DataFrame) -> DataFrame:
     return valid_points(metrics).where(F.col("metric_name") == FAILURE_METRIC).drop("metric_name")
 
 
-def failure_periods(points: DataFrame) -> DataFrame:
-    """Per job and period, the sum of failure points as `failed_tasks`, and their `point_count`."""
-    return points.groupBy("job_name", period_start("timestamp", FAILURE_PERIOD_SECONDS).alias("period_start")).agg(
-        F.sum("value").alias("failed_tasks"), F.count(F.lit(1)).alias("point_count")
-    )
+def partial_sums(points: DataFrame, *keys: str) -> DataFrame:
+    """Each point as a `PARTIAL_SUM` of its `job_name`, `period_start` and further `keys`."""
+    start = period_start("timestamp", FAILURE_PERIOD_SECONDS).alias("period_start")
+    partial = sums.band("value").alias("band"), sums.digits("value").alias("digits"), F.lit(1).alias("point_count")
+    return points.select(*keys, "job_name", start, *partial)
+
+
+def period_totals(partials: DataFrame, *keys: str) -> DataFrame:
+    """Add up `partial_sums` as `failed_tasks` and `point_count`. Their merged `parts` let later points join in."""
+    period = (*keys, "job_name", "period_start")
+    point_count = F.sum("point_count").alias("point_count")
+    parts = F.collect_list(F.struct("band", "digits", "point_count"))
+    bands = partials.groupBy(*period, "band").agg(F.sum("digits").alias("digits"), point_count)
+    return bands.groupBy(*period).agg(sums.total(parts).alias("failed_tasks"), point_count, parts.alias("parts"))
+
+
+def failure_periods(points: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The `period_totals` of failure points, together with `earlier` ones. Order and batches do not matter."""
+    partials = partial_sums(points)
+    if earlier is not None:
+        partials = partials.unionByName(earlier.select("job_name", "period_start", F.inline("parts")))
+    return period_totals(partials)
 
 
 def is_alarming() -> Column:
@@ -55,7 +75,8 @@ def failure_state_changes(metrics: DataFrame) -> DataFrame:
     Empty periods are never generated: a pause of any length gives one change at its start and one at its end.
     """
     state = F.when(is_alarming(), "ALARM").otherwise("OK")
-    series = Series(failure_periods(failure_points(metrics)).withColumn("state", state), ["job_name"], ["period_start"])
+    states = failure_periods(failure_points(metrics)).select("job_name", "period_start", state.alias("state"))
+    series = Series(states, ["job_name"], ["period_start"])
     periods = series.with_neighbours(
         lambda w: {
             "earlier_state": F.lag("state").over(w),
@@ -79,16 +100,28 @@ def evaluate_rules(metrics: DataFrame, rules: DataFrame) -> DataFrame:
     Periods without points never breach, and malformed rules never fire. All rules share one scan of the metrics.
     """
     usable_rules = rules.where((F.col("period_seconds") >= 1) & (F.col("evaluation_periods") >= 1))
-    observed = F.coalesce(*(F.when(F.col("statistic") == name, of("value")) for name, of in _STATISTICS.items()))
+    bands = F.collect_list(F.struct("band", "digits"))
+    statistics = {
+        "sum": sums.total(bands),
+        "avg": sums.total(bands, F.sum("count")),
+        "min": F.min("min"),
+        "max": F.max("max"),
+        "count": F.sum("count"),
+    }
+    observed = F.coalesce(*(F.when(F.col("statistic") == name, value) for name, value in statistics.items()))
     breaches = F.coalesce(
         *(
             F.when(F.col("comparison") == sign, holds(F.col("observed_value"), F.col("threshold")))
             for sign, holds in _COMPARISONS.items()
         )
     )
+    period = period_number("timestamp", F.col("period_seconds")).alias("period")
+    simple = [F.min("value").alias("min"), F.max("value").alias("max"), F.count("value").alias("count")]
     breaching = (
         join_lookup(valid_points(metrics), usable_rules, ["metric_name"])
-        .groupBy(*rules.columns, "job_name", period_number("timestamp", F.col("period_seconds")).alias("period"))
+        .groupBy(*rules.columns, "job_name", period, sums.band("value").alias("band"))
+        .agg(F.sum(sums.digits("value")).alias("digits"), *simple)
+        .groupBy(*rules.columns, "job_name", "period")
         .agg(observed.alias("observed_value"))
         .where(breaches)
     )

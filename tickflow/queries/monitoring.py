@@ -15,7 +15,8 @@ def alarm_rule_evaluation(spark: SparkSession, snapshot: str) -> DataFrame:
 ALARM_RULE_EVALUATION_SQL = f"""
     WITH periods AS (
         SELECT alarm_rules.*, job_name, {sql.period_start("timestamp", "period_seconds")} AS period_start,
-            CASE any_value(statistic) WHEN 'sum' THEN sum(value) WHEN 'avg' THEN avg(value) WHEN 'min' THEN min(value)
+            CASE any_value(statistic) WHEN 'sum' THEN {sql.EXACT_SUM}
+                WHEN 'avg' THEN round({sql.EXACT_SUM} / count(*), 12) WHEN 'min' THEN min(value)
                 WHEN 'max' THEN max(value) WHEN 'count' THEN count(*) END AS observed_value
         FROM alarm_rules JOIN job_metrics USING (metric_name)
         WHERE timestamp IS NOT NULL AND isfinite(value) AND period_seconds >= 1 AND evaluation_periods >= 1

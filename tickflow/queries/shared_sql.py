@@ -92,9 +92,11 @@ RAW_TICKS = f"""
         FROM fields),
     kept AS (FROM parsed WHERE price IS NOT NULL)"""
 
+EXACT_SUM = "CAST(CAST(sum(CAST(CAST(value AS VARCHAR) AS DECIMAL(38, 20))) AS VARCHAR) AS DOUBLE)"
+
 FAILURE_PERIODS = f"""
     periods AS (
-        SELECT job_name, {period_start("timestamp", 300)} AS period_start, sum(value) AS failed_tasks,
+        SELECT job_name, {period_start("timestamp", 300)} AS period_start, {EXACT_SUM} AS failed_tasks,
             count(*) AS point_count
         FROM job_metrics WHERE metric_name = 'failed_tasks' AND timestamp IS NOT NULL AND isfinite(value)
         GROUP BY ALL)"""

@@ -1,7 +1,6 @@
 """The streaming jobs. Each gets a whole table in two deliveries and is stopped and restarted between them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickflow.queries import shared_sql as sql
 from tickflow.queries.replay import Replay, before_cutover, deliveries
@@ -30,16 +29,25 @@ FAILURE_ALARM_SQL = f"""
 
 
 def stream_alarm_late_cutoff(spark: SparkSession, snapshot: str) -> DataFrame:
-    """The alarms of periods that were closed ten minutes after their end, and the points that came too late.
+    """The failure alarm with periods that close ten minutes after their end, over the points as they arrived.
 
-    The metric log has no arrival time, so its rows are delivered in the order in which they were logged. Periods
-    that are still open when the log ends have no row.
+    Every valid point is counted in one row. Its `outcome` is `alarm` or `quiet` for a closed period, `open` for one
+    that the log leaves open, and `late` or `ahead` for points that were diverted.
     """
-    replay = Replay(spark, snapshot)
-    metrics = replay.table("job_metrics").withColumn("position", F.col("_metadata.row_index"))
-    (middle,) = metrics.agg(F.avg("position")).first()
-    job = ClosingFailureAlarm(spark, replay.inbox, f"{replay.root}/job")
-    return replay.stream(job, metrics, F.col("position") <= middle)
+    return _stream(Replay(spark, snapshot), ClosingFailureAlarm, "metric_arrivals", "arrived_at")
+
+
+STREAM_ALARM_LATE_CUTOFF_SQL = f"""
+    WITH points AS (
+        SELECT job_name, value, {sql.period_start("timestamp", 300)} AS period_start, CASE
+            WHEN {sql.seconds_between("arrived_at", "timestamp")} > 600 THEN 'ahead'
+            WHEN {sql.seconds_between("period_start", "arrived_at")} >= 900 THEN 'late'
+            WHEN {sql.seconds_between("period_start", "(SELECT max(arrived_at) FROM metric_arrivals)")} < 900 THEN 'open'
+            END AS reason
+        FROM metric_arrivals WHERE metric_name = 'failed_tasks' AND timestamp IS NOT NULL AND isfinite(value))
+    SELECT coalesce(reason, if({sql.EXACT_SUM} >= 1, 'alarm', 'quiet')) AS outcome, job_name, period_start,
+        {sql.EXACT_SUM} AS failed_tasks, count(*) AS point_count
+    FROM points GROUP BY reason, job_name, period_start"""
 
 
 def stream_run_failures(spark: SparkSession, snapshot: str) -> DataFrame:

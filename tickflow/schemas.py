@@ -26,6 +26,7 @@ JOB_RUN = (
     "started_at TIMESTAMP, ended_at TIMESTAMP, input_files BIGINT, input_bytes BIGINT, error_message STRING"
 )
 JOB_METRIC = "job_name STRING, run_id BIGINT, metric_name STRING, timestamp TIMESTAMP, value DOUBLE"
+METRIC_ARRIVAL = "job_name STRING, metric_name STRING, timestamp TIMESTAMP, value DOUBLE, arrived_at TIMESTAMP"
 ALARM_RULE = (
     "rule_name STRING, metric_name STRING, statistic STRING, period_seconds INT, threshold DOUBLE, "
     "comparison STRING, evaluation_periods INT"

@@ -14,6 +14,7 @@ TABLES = {
     "load_ledger": schemas.LEDGER_ENTRY,
     "job_runs": schemas.JOB_RUN,
     "job_metrics": schemas.JOB_METRIC,
+    "metric_arrivals": schemas.METRIC_ARRIVAL,
     "alarm_rules": schemas.ALARM_RULE,
 }
 

@@ -18,7 +18,8 @@ from tickflow.functions.days import Day, with_date_parts
 from tickflow.schemas import DATE_COLUMNS
 from tickflow.session import cached
 from tickflow.sources.day_table import DayTable
-from tickflow.sources.inbox import drain, read_inbox
+from tickflow.sources.folders import Folder
+from tickflow.sources.inbox import read_inbox
 
 # Keeps filters short: if a batch spans more days than this, its oldest days share one time range.
 _MAX_TIME_RANGES = 16
@@ -48,18 +49,19 @@ class StreamJob(ABC):
 
     def catch_up(self) -> None:
         """Handle the files that have arrived since the last run, then stop."""
-        drain(self._writer(), self.checkpoint)
+        query = self._writer().trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
     def follow(self, interval: str = "1 minute") -> StreamingQuery:
         """Look for new files every `interval` until the returned query is stopped."""
-        return self._writer().option("checkpointLocation", self.checkpoint).trigger(processingTime=interval).start()
-
-    def _stream_session(self) -> SparkSession:
-        return self.spark
+        return self._writer().trigger(processingTime=interval).start()
 
     def _writer(self) -> DataStreamWriter:
-        stream = self.prepare(read_inbox(self._stream_session(), self.inbox, self.input_schema))
-        return stream.writeStream.foreachBatch(self._apply_cached)
+        stream = self.prepare(read_inbox(self.spark, self.inbox, self.input_schema))
+        return stream.writeStream.foreachBatch(self._apply_cached).option("checkpointLocation", self.checkpoint)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -86,6 +88,32 @@ class Extent:
         return table.rows(self.days).where(reduce(operator.or_, within, F.lit(False)))
 
 
+class CarriedState:
+    """Rows that each micro-batch replaces as a whole.
+
+    Batches write to two folders in turn, so the state that a batch starts from is still there if it is replayed.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self._folder, self._schema = Folder(spark, root), schema
+
+    def last_batch(self) -> int | None:
+        """The batch that has stored the present rows."""
+        return max((int(marker.rpartition("-")[2]) for marker in self._folder.glob("*/_batch-*")), default=None)
+
+    def rows(self) -> DataFrame:
+        """The present rows; none before the first batch."""
+        last_batch = self.last_batch()
+        folders = [] if last_batch is None else [f"{self._folder.path}/{last_batch % 2}"]
+        return self._folder.spark.read.schema(self._schema).parquet(*folders)
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Store the state after a batch. Every batch must do so, as its last step."""
+        turn = Folder(self._folder.spark, f"{self._folder.path}/{batch_id % 2}")
+        rows.write.mode("overwrite").parquet(turn.path)
+        turn.write_text(f"_batch-{batch_id}", "")
+
+
 def fold_once(table: DayTable, days: Collection[Day], batch_id: int, change: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite `days` of a table with `change`, unless this batch has done so already.
 

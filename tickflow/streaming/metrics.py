@@ -7,21 +7,24 @@ from tickflow.functions.days import days_of
 from tickflow.functions.times import DAY_SECONDS, HOUR_SECONDS, add_seconds, period_start
 from tickflow.operators.alarms import (
     FAILURE_PERIOD_SECONDS,
+    PARTIAL_SUM,
     failure_alarms,
     failure_periods,
     failure_points,
     is_alarming,
+    partial_sums,
+    period_totals,
 )
 from tickflow.operators.joins import join_per_key
-from tickflow.schemas import JOB_METRIC, JOB_RUN
-from tickflow.session import concurrently
+from tickflow.schemas import JOB_METRIC, JOB_RUN, METRIC_ARRIVAL
+from tickflow.session import cached, concurrently, small_frame
 from tickflow.sources.day_table import BatchLog, DayTable
-from tickflow.sources.inbox import BATCH_BYTES_SETTING, read_inbox
-from tickflow.streaming.job import StreamJob, fold_once
+from tickflow.sources.inbox import read_inbox
+from tickflow.streaming.job import CarriedState, Extent, StreamJob, fold_once
 
-_PERIOD = "job_name STRING, period_start TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT, in_alarm BOOLEAN"
-_ALARM = "job_name STRING, period_start TIMESTAMP, period_end TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT"
-_DIVERTED_POINT = "job_name STRING, run_id BIGINT, timestamp TIMESTAMP, value DOUBLE, reason STRING"
+_TOTAL = "job_name STRING, period_start TIMESTAMP, failed_tasks DOUBLE, point_count BIGINT"
+_PERIOD = f"{_TOTAL}, parts ARRAY<STRUCT<{PARTIAL_SUM}>>"
+_DIVERTED_POINT = "job_name STRING, timestamp TIMESTAMP, value DOUBLE, arrived_at TIMESTAMP, reason STRING"
 _RUN = "run_id BIGINT, execution_id BIGINT, job_name STRING, stage STRING, run_state STRING"
 
 
@@ -35,20 +38,14 @@ class FailureAlarm(StreamJob):
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         super().__init__(spark, inbox, root)
-        self.periods = DayTable(spark, f"{root}/periods", f"{_PERIOD}, batch_id BIGINT", "period_start")
+        self.periods = DayTable(spark, f"{root}/periods", f"{_PERIOD}, in_alarm BOOLEAN, batch_id LONG", "period_start")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return failure_points(stream).drop("run_id")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def add_batch(stored: DataFrame) -> DataFrame:
-            return (
-                stored.drop("in_alarm")
-                .unionByName(failure_periods(batch))
-                .groupBy("job_name", "period_start")
-                .agg(F.sum("failed_tasks").alias("failed_tasks"), F.sum("point_count").alias("point_count"))
-                .withColumn("in_alarm", is_alarming())
-            )
+            return failure_periods(batch, stored).withColumn("in_alarm", is_alarming())
 
         fold_once(self.periods, days_of(batch), batch_id, add_batch)
 
@@ -57,90 +54,62 @@ class FailureAlarm(StreamJob):
 
 
 class ClosingFailureAlarm(StreamJob):
-    """The failure alarm with a cutoff: a watermark closes each period `delay_seconds` after its end.
-
-    Spark's state holds the open periods only. A period that closes in alarm is appended to `alarms` once and
-    never revised. Points that do not count are kept in `diverted`: those for a closed period as `late`, and as
-    `ahead` those dated further than the delay in the future, which would otherwise close every period early.
+    """The failure alarm with a cutoff: each period closes `delay_seconds` after its end, by the monitor's clock.
 
-    Spark drops late points silently, so the points are also passed around the aggregate and compared with the
-    last closed period. Each point sends a nameless marker into the period that it closes, which makes that period
-    show up even if no job reported in it.
+    That clock is the latest `arrived_at` so far, and the only other state is the sums of the open periods. A period
+    is appended to `closed` once, as an `alarm` or as `quiet`, and never revised. Points that do not count are kept
+    in `diverted`: as `late` if their period was closed when they came, and as `ahead` if they are dated more than
+    the delay after they came. If files are delivered in order of arrival, their number and row order do not matter.
     """
 
-    input_schema = JOB_METRIC
+    input_schema = METRIC_ARRIVAL
 
-    def __init__(self, spark: SparkSession, inbox: str, root: str, delay_seconds: int = 600, state_partitions: int = 8):
+    def __init__(self, spark: SparkSession, inbox: str, root: str, delay_seconds: int = 600):
         super().__init__(spark, inbox, root)
-        self.state_partitions = state_partitions
         self.delay_seconds = delay_seconds
-        self.alarms = BatchLog(spark, f"{root}/alarms", _ALARM, "period_start")
-        self.diverted = BatchLog(spark, f"{root}/diverted", _DIVERTED_POINT)
-        self.cutoffs = BatchLog(spark, f"{root}/cutoffs", "closed_until TIMESTAMP", "closed_until")
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        is_ahead = F.col("timestamp") > add_seconds(F.current_timestamp(), self.delay_seconds)
-        points = failure_points(stream).withColumn("is_ahead", is_ahead)
-        marker = F.struct(
-            F.lit(None).alias("job_name"),
-            add_seconds("timestamp", -self.delay_seconds - FAILURE_PERIOD_SECONDS).alias("timestamp"),
-            F.lit(0.0).alias("value"),
-        )
-        closed_periods = (
-            points.where(~F.col("is_ahead"))
-            .select(F.inline(F.array(F.struct("job_name", "timestamp", "value"), marker)))
-            .withWatermark("timestamp", f"{self.delay_seconds} seconds")
-            .groupBy("job_name", F.window("timestamp", f"{FAILURE_PERIOD_SECONDS} seconds"))
-            .agg(F.sum("value").alias("failed_tasks"), F.count(F.lit(1)).alias("point_count"))
-            .select("job_name", F.col("window.start").alias("period_start"), "failed_tasks", "point_count")
-        )
-        return closed_periods.unionByName(points, allowMissingColumns=True)
+        self.closed = BatchLog(spark, f"{root}/closed", f"outcome STRING, {_TOTAL}", "period_start")
+        self.diverted = BatchLog(spark, f"{root}/diverted", _DIVERTED_POINT, "arrived_at")
+        self._state = CarriedState(spark, f"{root}/open", f"{_PERIOD}, clock BIGINT")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark turns adaptive execution off for a stateful stream, but the writes need it to size their files. A
-        # union runs in the session of its left side, so this moves the batch into the job's own session.
-        batch = self.spark.read.schema(batch.schema).parquet().limit(0).unionByName(batch)
-        closed_periods = batch.where(F.col("period_start").isNotNull())
-        reason = F.when(F.col("is_ahead"), "ahead").when(F.col("timestamp") < self._cutoff_before(batch_id), "late")
-        closed_until = add_seconds(F.max("period_start"), FAILURE_PERIOD_SECONDS).alias("closed_until")
-        # The first write runs alone and fills the cache, so that the state is updated once.
-        self.diverted.put(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id)
-        concurrently(
-            self.spark,
-            lambda: self.alarms.put(failure_alarms(closed_periods), batch_id),
-            lambda: self.cutoffs.put(closed_periods.select(closed_until).dropna(), batch_id),
-        )
+        if self._state.last_batch() == batch_id:
+            return
+        times = self._state.rows().select("clock").unionByName(batch.select("arrived_at"), allowMissingColumns=True)
+        before, clock = times.agg(F.max("clock"), F.max(F.coalesce("clock", F.unix_micros("arrived_at")))).first()
+        is_late = self._is_closed("timestamp", F.greatest(F.unix_micros("arrived_at"), F.lit(before)))
+        is_ahead = F.col("timestamp") > add_seconds("arrived_at", self.delay_seconds)
+        points = failure_points(batch).withColumn("reason", F.when(is_ahead, "ahead").when(is_late, "late"))
+
+        is_closed = self._is_closed("period_start", F.lit(clock))
+        outcome = F.when(is_alarming(), "alarm").otherwise("quiet")
+        with cached(failure_periods(points.where(F.col("reason").isNull()), self._state.rows())) as periods:
+            concurrently(
+                self.spark,
+                lambda: self.diverted.put(points.dropna(subset="reason"), batch_id),
+                lambda: self.closed.put(periods.where(is_closed).withColumn("outcome", outcome), batch_id),
+            )
+            time = small_frame(self.spark, [(clock,)], "clock BIGINT")
+            self._state.put(periods.where(~is_closed).unionByName(time, allowMissingColumns=True), batch_id)
 
     def result(self) -> DataFrame:
-        """Per job and period, the notified `alarm` and the sums of the points diverted as `late` or `ahead`."""
-        start = period_start("timestamp", FAILURE_PERIOD_SECONDS).alias("period_start")
-        diverted = (
-            self.diverted.rows()
-            .groupBy(F.col("reason").alias("outcome"), "job_name", start)
-            .agg(F.sum("value").alias("failed_tasks"), F.count(F.lit(1)).alias("point_count"))
-        )
-        return diverted.unionByName(self.alarms.rows().withColumn("outcome", F.lit("alarm")).select(*diverted.columns))
+        """Every valid point, summed per job, period and `outcome`: alarm, quiet, open, late or ahead."""
+        closed = self.closed.rows().drop("batch_id")
+        still_open = self._state.rows().dropna(subset="period_start").withColumn("outcome", F.lit("open"))
+        points = self.diverted.rows().withColumnRenamed("reason", "outcome")
+        diverted = period_totals(partial_sums(points, "outcome"), "outcome")
+        return closed.union(still_open.select(*closed.columns)).union(diverted.select(*closed.columns))
 
-    def _cutoff_before(self, batch_id: int) -> Column:
-        """Cutoffs only move forward, and a replayed batch has added one at most, so the last two days suffice."""
-        recent = self.cutoffs.rows(self.cutoffs.days()[-2:]).where(F.col("batch_id") < batch_id)
-        (micros,) = recent.select(F.unix_micros(F.max("closed_until"))).first()
-        return F.timestamp_micros(F.lit(micros).cast("long"))
-
-    def _stream_session(self) -> SparkSession:
-        """The state is a few sums per job, so it needs far fewer stores than a cluster has shuffle partitions."""
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.shuffle.partitions", self.state_partitions)
-        if batch_bytes := self.spark.conf.get(BATCH_BYTES_SETTING, None):
-            session.conf.set(BATCH_BYTES_SETTING, batch_bytes)
-        return session
+    def _is_closed(self, instant: str, clock: Column) -> Column:
+        cutoff = add_seconds(period_start(instant, FAILURE_PERIOD_SECONDS), FAILURE_PERIOD_SECONDS + self.delay_seconds)
+        return F.coalesce(F.unix_micros(cutoff) <= clock, F.lit(False))
 
 
 class RunFailureMatcher(StreamJob):
     """Matches failed-task points with the run that reported them within `within_seconds` of its start.
 
     Either side may come first, and any time later. Both are logged, and a batch joins its own points with all runs
-    so far and its own runs with earlier points, reading only the days that lie within reach of its rows.
+    so far and its own runs with earlier points. It reads only the times that lie within reach of its rows, and
+    never joins two earlier rows.
     """
 
     input_schema = JOB_METRIC
@@ -165,20 +134,27 @@ class RunFailureMatcher(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_run = F.col("started_at").isNotNull()
-        reach = F.when(is_run, F.array("started_at", add_seconds("started_at", self.within_seconds))).otherwise(
-            F.array("timestamp", add_seconds("timestamp", -self.within_seconds))
-        )
-        days, *_ = concurrently(
+        new_runs = batch.where(is_run).drop("timestamp", "failed_tasks")
+        new_points = batch.where(~is_run).select("run_id", "timestamp", "failed_tasks")
+        starts, reports, *_ = concurrently(
             self.spark,
-            lambda: days_of(batch.select(F.explode(reach).alias("timestamp"))),
-            lambda: self.runs.put(batch.where(is_run), batch_id),
-            lambda: self.points.put(batch.where(~is_run), batch_id),
+            lambda: self._reach(new_points, add_seconds("timestamp", -self.within_seconds)),
+            lambda: self._reach(new_runs, F.col("started_at")),
+            lambda: self.runs.put(new_runs, batch_id),
+            lambda: self.points.put(new_points, batch_id),
         )
-        runs = self.runs.rows(days).withColumnRenamed("batch_id", "run_batch_id")
+        runs = starts.rows_of(self.runs).drop("batch_id")
+        earlier_points = reports.rows_of(self.points).where(F.col("batch_id") < batch_id).drop("batch_id")
+        pairs = join_per_key(new_points, runs, ["run_id"]).unionByName(join_per_key(earlier_points, new_runs, ["run_id"]))
         in_time = F.col("timestamp").between(F.col("started_at"), add_seconds("started_at", self.within_seconds))
-        completed_now = F.greatest("batch_id", "run_batch_id") == batch_id
-        pairs = join_per_key(self.points.rows(days), runs, ["run_id"])
-        self.matches.put(pairs.where(in_time & completed_now), batch_id)
+        self.matches.put(pairs.where(in_time), batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.rows().drop("batch_id")
+
+    def _reach(self, rows: DataFrame, start: Column) -> Extent:
+        """The extent of the `within_seconds` from each row's `start`, which may run over one midnight."""
+        end = add_seconds(start, self.within_seconds)
+        midnight = period_start(end, DAY_SECONDS)
+        borders = [F.greatest(start, time) for time in (F.timestamp_micros(F.unix_micros(midnight) - 1), midnight)]
+        return Extent(rows.select(F.explode(F.array(start, *borders, end)).alias("timestamp")))

@@ -12,9 +12,8 @@ from tickflow.operators.prices import first_tick, last_tick, usable_rows
 from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS, TICK_KEY
 from tickflow.session import cached, concurrently
 from tickflow.sources.day_table import BatchLog, DayTable
-from tickflow.sources.folders import Folder
 from tickflow.sources.warehouse import Warehouse
-from tickflow.streaming.job import Extent, StreamJob, fold_once
+from tickflow.streaming.job import CarriedState, Extent, StreamJob, fold_once
 
 _VERSION = f"{TICK}, written_at TIMESTAMP"
 _HOURLY_BAR = (
@@ -95,35 +94,29 @@ class FactUpserter(StreamJob):
 
 
 class QuoteBoard(StreamJob):
-    """Keeps each symbol's latest and previous price. A late tick never displaces a newer one.
-
-    The board holds two ticks per symbol. Batches write it to two folders in turn, so the board that a batch
-    starts from is still there if the batch is replayed.
-    """
+    """Keeps each symbol's latest and previous price. A late tick never displaces a newer one."""
 
     input_schema = CURATED_TICK
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         super().__init__(spark, inbox, root)
-        self.folder = Folder(spark, f"{root}/board")
+        self.board = CarriedState(spark, f"{root}/board", _VERSION)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return usable_rows(stream).drop("file_name")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        if self._last_batch() == batch_id:
+        if self.board.last_batch() == batch_id:
             return
         # Spark keeps two ticks per symbol in each task before it shuffles for this window.
         recency = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("timestamp")))
-        ticks = newest_versions(batch.unionByName(self._board())).withColumn("recency", recency)
-        turn = Folder(self.spark, f"{self.folder.path}/{batch_id % 2}")
-        ticks.where(F.col("recency") <= 2).drop("recency").write.mode("overwrite").parquet(turn.path)
-        turn.write_text(f"_batch-{batch_id}", "")
+        ticks = newest_versions(batch.unionByName(self.board.rows())).withColumn("recency", recency)
+        self.board.put(ticks.where(F.col("recency") <= 2).drop("recency"), batch_id)
 
     def result(self) -> DataFrame:
         previous = F.when(F.count(F.lit(1)) == 2, first_tick())
         return (
-            self._board()
+            self.board.rows()
             .groupBy("symbol")
             .agg(
                 last_tick()["price"].alias("price"),
@@ -133,14 +126,6 @@ class QuoteBoard(StreamJob):
             )
         )
 
-    def _last_batch(self) -> int | None:
-        return max((int(marker.rpartition("-")[2]) for marker in self.folder.glob("*/_batch-*")), default=None)
-
-    def _board(self) -> DataFrame:
-        last_batch = self._last_batch()
-        folders = [] if last_batch is None else [f"{self.folder.path}/{last_batch % 2}"]
-        return self.spark.read.schema(_VERSION).parquet(*folders)
-
 
 class HourlyBars(StreamJob):
     """Keeps open, high, low and close per symbol and hour, and revises a bar when late ticks come."""
