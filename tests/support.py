@@ -3,11 +3,14 @@
 import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.days import Day
@@ -38,6 +41,8 @@ def start_session(scratch: Path) -> SparkSession:
 
 def data_folder(name: str) -> str:
     """One of the snapshots below TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -59,6 +64,21 @@ def land(raw: RawZone, arrival: datetime, *lines: str) -> Path:
     return file
 
 
+@contextmanager
+def stopping_at(owner: type, method: str, calls_before: int = 0) -> Iterator[None]:
+    """Expect the block to be stopped, as by a crash, when it calls a method for more than `calls_before` times."""
+    original, calls = getattr(owner, method), count()
+
+    def stop(*args, **kwargs):
+        if next(calls) >= calls_before:
+            raise InterruptedError
+        return original(*args, **kwargs)
+
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(owner, method, stop)
+        yield
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """A DataFrame's rows as tuples, with timestamps as aware datetimes."""
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))

@@ -40,6 +40,9 @@ def test_the_workflow_reports_each_stage(run, raw):
     land(raw, at(), raw_line("A", 1.0, at()))
     curating, loading = run("curate-then-load --lake ~")
     assert (curating["state"], loading["report"]["loaded_rows"]) == ("SUCCEEDED", 1)
+    assert run("maintain --lake ~ --keep-raw-from 2025-01-02")["raw"]["rows_before"] == 1
+    stages = [outcome["stage"] for outcome in run("cycle --lake ~ --publish --gated --mart")]
+    assert stages == ["ingest", "curate", "publish", "load", "mart"]
 
 
 def test_warehouse_maintenance(run, ticks, frame, warehouse, tmp_path):

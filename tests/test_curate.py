@@ -5,16 +5,19 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, data_files, land, open_snapshot, raw_line
+from tests.support import assert_rows, at, data_files, land, open_snapshot, raw_line, stopping_at
 from tickflow.errors import ConfigurationError, DestinationNotEmptyError, EmptyBatchError, VerificationError
 from tickflow.functions.days import UNDATED, Day
 from tickflow.plans.compaction import CompactionReport, compact_curated, compact_raw
 from tickflow.plans.curate import CurateReport, curate, curate_new
 from tickflow.queries.curation import compact_raw_zone
 from tickflow.schemas import CURATED_TICK, DATE_PARTS
+from tickflow.sources.bookmark import Bookmark
 from tickflow.sources.catalog import namespace_for
 from tickflow.sources.curated_zone import CuratedZone
+from tickflow.sources.folders import Folder
 from tickflow.sources.inbox import BATCH_BYTES_SETTING
 from tickflow.sources.raw_zone import RawZone
 
@@ -60,29 +63,53 @@ def test_a_backlog_is_curated_in_several_batches(raw, curated, tmp_path, setting
     assert_rows(curated.rows(), rows)
 
 
-@pytest.mark.parametrize("unwritten", [["bookmark/commits"], ["bookmark/commits", "curated/_spark_metadata"]])
-def test_a_run_that_stopped_before_its_commit_is_finished_without_doubling(spark, raw, curated, tmp_path, unwritten):
+def test_only_days_that_changed_are_listed_again(raw, curated, tmp_path, monkeypatch):
+    bookmark, listed, listing = str(tmp_path / "bookmark"), [], Folder.listing
+    for day in (1, 2, 3):
+        land(raw, at(day), raw_line("A", 1.0, at(day)))
+    being_delivered = Path(raw.root, Day(2025, 1, 3).path, "nested", ".part")
+    being_delivered.parent.mkdir()
+    being_delivered.write_text(raw_line("C", 1.0, at(3)))
+    assert curate_new(raw, curated, bookmark) == CurateReport(3, 3)
+
+    monkeypatch.setattr(Folder, "listing", lambda folder, paths: listed.extend(paths) or listing(folder, paths))
+    being_delivered.rename(being_delivered.with_name("a b%.json"))
+    land(raw, at(1, 5), raw_line("B", 1.0, at(1)))
+    assert [curate_new(raw, curated, bookmark) for _ in range(2)] == [CurateReport(2, 2), CurateReport(0, 0)]
+    assert sorted(map(Day.from_path, listed)) == [Day(2025, 1, 1), Day(2025, 1, 3)]
+
+
+@pytest.mark.parametrize(("step", "calls"), [((Bookmark, "_commit"), 0), ((Folder, "take_files_of"), 0), ((Folder, "take_files_of"), 1)])
+def test_a_run_that_stopped_around_its_commit_is_finished_without_doubling(spark, raw, curated, tmp_path, step, calls):
     land(raw, at(), raw_line("A", 1.0, at()))
-    curate_new(raw, curated, str(tmp_path / "bookmark"))
-    for log in unwritten:
-        for entry in list((tmp_path / log).iterdir()):
-            entry.unlink()
+    with stopping_at(*step, calls):
+        curate_new(raw, curated, str(tmp_path / "bookmark"))
     curate_new(raw, curated, str(tmp_path / "bookmark"))
     assert_rows(curated.rows(curated.days()), [("A", 1.0, at())])
     assert curated.files().count() == 1
     assert spark.table(curated.publish(namespace_for(curated.folder))).count() == 1
 
 
-def test_batch_and_bookmarked_runs_refuse_each_others_zones(spark, raw, curated, tmp_path):
+def test_batch_and_bookmarked_runs_share_a_zone_but_refuse_that_of_a_file_sink(raw, curated, tmp_path):
     land(raw, at(), raw_line("A", 1.0, at()))
-    streamed = CuratedZone(spark, str(tmp_path / "streamed"))
     curate(raw, curated)
-    curate_new(raw, streamed, str(tmp_path / "bookmark"))
+    curate_new(raw, curated, str(tmp_path / "bookmark"))
+    assert curated.rows().count() == 2
+    Path(curated.root, "_spark_metadata").mkdir()
     with pytest.raises(ConfigurationError):
-        curate(raw, streamed)
+        curate(raw, curated)
     with pytest.raises(ConfigurationError):
         curate_new(raw, curated, str(tmp_path / "other bookmark"))
-    assert (curated.rows().count(), streamed.rows().count()) == (1, 1)
+
+
+def test_a_day_of_identical_lines_is_written_by_many_tasks(spark, raw, curated, tmp_path, settings_changed):
+    copies = spark.range(0, 400_000, numPartitions=16).select(F.lit(raw_line("A", 1.0, at())), F.lit(at()))
+    with settings_changed({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}):
+        raw.append_lines(copies.toDF("line", "landed_at"))
+        curate_new(raw, curated, str(tmp_path / "bookmark"))
+    for rows, file in ((raw.lines(), "object_key"), (curated.versions(), "file_name")):
+        sizes = [size for _, size in rows.groupBy(file).count().collect()]
+        assert sum(sizes) == 400_000 and max(sizes) <= 150_000
 
 
 def test_the_published_table_is_partitioned_and_external(spark, curated, ticks):

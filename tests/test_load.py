@@ -38,6 +38,16 @@ def test_a_second_load_changes_nothing_and_a_grown_day_is_loaded_again(curated,
     assert warehouse.staging().isEmpty()
 
 
+def test_a_day_that_only_grows_keeps_its_files_until_a_stored_key_changes(curated, warehouse, ticks):
+    rows, files = [], []
+    for added in ([("A", 1.0, at()), (None, 1.0, at())], [("A", 2.0, at(1, 1))], [("A", 1.0, at())]):
+        curated.append(ticks(*added))
+        load_pending(curated, warehouse)
+        assert_rows(warehouse.fact.rows(), rows := rows + added)
+        files.append(data_files(warehouse.fact.root))
+    assert files[0] < files[1] and not files[1] & files[2]
+
+
 @pytest.mark.parametrize("last_step", LoadStep)
 def test_a_stopped_load_is_finished_by_the_next(curated, warehouse, ticks, last_step):
     take_over(warehouse, fact=ticks(("A", 1.0, at()), ("B", 1.0, at())), staged=ticks(("LEFTOVER", 1.0, at())))

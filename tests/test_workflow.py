@@ -1,13 +1,25 @@
-"""The order of the stages, their retries and their outcomes."""
+"""The order of the stages, their retries and outcomes, and the upkeep of a running lake."""
+
+from datetime import date
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
-from tests.support import assert_rows, at, data_files, land, raw_line
+from tests.support import assert_matches_sql, assert_rows, at, data_files, land, raw_line, stopping_at
 from tickflow.plans import workflow
 from tickflow.plans.curate import CurateReport, curate_new
-from tickflow.plans.ingest import IngestReport
+from tickflow.plans.ingest import IngestReport, replay_quarantine
 from tickflow.plans.load import LoadReport
-from tickflow.schemas import QUOTE_RESPONSE
+from tickflow.plans.maintenance import MaintenanceReport, ZoneChange, maintain
+from tickflow.plans.mart import DailyMart
+from tickflow.queries.loading import LIVE_LAKE_ROWS_SQL, maintain_live_lake
+from tickflow.schemas import QUOTE_RESPONSE, QUOTE_SOURCE
+from tickflow.sources.bookmark import Bookmark
+from tickflow.sources.day_table import DayTable
+
+NESTED_SOURCE = (1, "nested", "https://feed.example", "data.s", "data.p")
+NESTED_RESPONSE = (1, 1, "https://feed.example", 200, '{"data":{"s":"A","p":2}}', at(), 5)
 
 
 @pytest.fixture
@@ -59,3 +71,72 @@ def test_a_cycle_handles_only_what_is_new(lake, frame):
     idle = [IngestReport(0, 0), CurateReport(0, 0), LoadReport("skipped")]
     assert [outcome.report for outcome in workflow.run_cycle(lake)] == idle
     assert_rows(lake.warehouse.fact.rows(), [("A", 0.1, at(second=0.000001))])
+
+
+def test_a_whole_cycle_makes_up_for_a_mart_refresh_that_failed(spark, lake, frame, ticks, monkeypatch):
+    lake.warehouse.append(ticks(("B", 1.0, at(5))))
+    lake.mart.refresh()
+    untouched = data_files(lake.mart.bars.root)
+    frame([NESTED_RESPONSE], QUOTE_RESPONSE).write.parquet(lake.inbox)
+    options = {"sources": frame([NESTED_SOURCE], QUOTE_SOURCE), "publish": True, "gated": True, "refresh_mart": True}
+    with monkeypatch.context() as patched, pytest.raises(workflow.WorkflowError, match="load SUCCEEDED, mart FAILED"):
+        patched.setattr(DailyMart, "refresh", None)
+        workflow.run_cycle(lake, **options)
+    reports = {outcome.stage: outcome.report for outcome in workflow.run_cycle(lake, **options)}
+    assert (reports["load"], reports["mart"]) == (LoadReport("skipped"), ("year=2025/month=1/day=1/",))
+    assert spark.table(reports["publish"]).count() == 1
+    assert_rows(lake.mart.bars.rows().select("symbol", "close_price"), [("A", 2.0), ("B", 1.0)])
+    assert untouched < data_files(lake.mart.bars.root) and lake.mart.catch_up() == ()
+
+
+def test_a_replayed_response_reaches_the_fact_table_once_and_leaves_the_quarantine(lake, frame):
+    hopeless = (2, 1, "https://feed.example", 503, None, at(), 5)
+    frame([NESTED_RESPONSE, NESTED_RESPONSE, hopeless], QUOTE_RESPONSE).write.parquet(lake.inbox)
+    workflow.run_cycle(lake)
+    replay = (lake.raw, lake.quarantine, lake.ingest_bookmark, frame([NESTED_SOURCE], QUOTE_SOURCE))
+    for step in ((Bookmark, "_commit"), (DayTable, "rewrite"), (DayTable, "_overwrite")):
+        with stopping_at(*step):
+            replay_quarantine(*replay)
+    assert replay_quarantine(*replay) == IngestReport(accepted=0, rejected=1)
+    workflow.run_cycle(lake)
+    assert_rows(lake.warehouse.fact.rows(), [("A", 2.0, at())] * 2)
+    assert_rows(lake.quarantine.rows(), [(*hopeless, "http_error")])
+
+
+def land_and_load(lake, *times) -> list[tuple]:
+    for time in times:
+        land(lake.raw, time, raw_line("A", 1.0, at(3, time.day, time.hour)), "")
+    workflow.curate_then_load(lake)
+    return [("A", 1.0, at(3, time.day, time.hour)) for time in times]
+
+
+def test_maintenance_between_cycles_neither_loses_nor_doubles_a_tick(lake):
+    rows = land_and_load(lake, at(1), at(3)) + land_and_load(lake, at(3, 1))
+    land(lake.raw, at(1, 7), raw_line("UNCURATED", 1.0, at(1)))
+    assert maintain(lake, date(2025, 1, 2)) == MaintenanceReport(ZoneChange(3, 6, 1, 4), ZoneChange(2, 3, 1, 3))
+    assert maintain(lake, date(2025, 1, 2)) == MaintenanceReport(ZoneChange(), ZoneChange())
+    assert (lake.raw.lines().count(), lake.raw.files().count()) == (5, 2)
+
+    for (name,) in lake.raw.retired().collect():
+        Path(lake.raw.root, unquote(name)).unlink()
+    curating, loading = workflow.curate_then_load(lake)
+    assert (curating.report, loading.report.partitions) == (CurateReport(1, 1), ("year=2025/month=1/day=1/",))
+    assert_rows(lake.curated.rows(), [*rows, ("UNCURATED", 1.0, at(1))])
+    assert_rows(lake.warehouse.fact.rows(), [*rows, ("UNCURATED", 1.0, at(1))])
+    assert lake.raw.lines().count() == 5
+
+
+@pytest.mark.parametrize("step", [(Bookmark, "_publish", 1), (DayTable, "_overwrite")])
+def test_a_cycle_finishes_maintenance_that_was_stopped(lake, step):
+    rows = land_and_load(lake, at(3)) + land_and_load(lake, at(3, 1))
+    with stopping_at(*step):
+        maintain(lake, date(2025, 1, 2))
+    rows += land_and_load(lake, at(3, 2))
+    assert_rows(lake.curated.rows(), rows)
+    assert_rows(lake.warehouse.fact.rows(), rows)
+    assert lake.raw.lines().count() == 6
+
+
+def test_a_maintained_lake_accounts_for_every_line_of_a_snapshot(spark, awkward_snapshot):
+    report = maintain_live_lake(spark, awkward_snapshot)
+    assert_matches_sql(report.drop("file_count"), LIVE_LAKE_ROWS_SQL, awkward_snapshot)

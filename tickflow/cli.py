@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickflow import schemas
 from tickflow.errors import ConfigurationError, TickflowError
-from tickflow.plans import compaction, curate, ingest, load, workflow
+from tickflow.plans import compaction, curate, ingest, load, maintenance, workflow
 from tickflow.plans.mart import DailyMart
 from tickflow.plans.quality_gate import QualityGate
 from tickflow.plans.repair import repair_fact
@@ -50,6 +50,10 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, args.namespace)
 
 
+def _lake(spark: SparkSession, args: Namespace) -> workflow.Lake:
+    return workflow.Lake.at(spark, args.lake, args.namespace)
+
+
 def _poll(spark: SparkSession, args: Namespace):
     """Poll a Parquet table of endpoints (url, and optionally source_id) and store the responses in an inbox."""
     return {"responses": ingest.poll(spark.read.parquet(args.endpoints), args.inbox).count()}
@@ -90,12 +94,24 @@ def _backfill(spark: SparkSession, args: Namespace):
 
 def _cycle(spark: SparkSession, args: Namespace):
     """Ingest, curate and load whatever is new in a lake with the standard layout."""
-    return workflow.run_cycle(workflow.Lake.at(spark, args.lake, args.namespace))
+    options = {"publish": args.publish, "gated": args.gated, "refresh_mart": args.mart}
+    return workflow.run_cycle(_lake(spark, args), sources=_read(spark, args.sources, schemas.QUOTE_SOURCE), **options)
+
+
+def _replay_quarantine(spark: SparkSession, args: Namespace):
+    """Land a lake's quarantined responses that the providers' field names make readable. The next cycle loads them."""
+    lake, sources = _lake(spark, args), _read(spark, args.sources, schemas.QUOTE_SOURCE)
+    return ingest.replay_quarantine(lake.raw, lake.quarantine, lake.ingest_bookmark, sources)
+
+
+def _maintain(spark: SparkSession, args: Namespace):
+    """Between two cycles, merge a lake's small files and retire its old raw days."""
+    return maintenance.maintain(_lake(spark, args), args.keep_raw_from)
 
 
 def _curate_then_load(spark: SparkSession, args: Namespace):
     """Curate and load whatever is new in a lake whose raw zone is filled by other means."""
-    return workflow.curate_then_load(workflow.Lake.at(spark, args.lake, args.namespace))
+    return workflow.curate_then_load(_lake(spark, args))
 
 
 def _bootstrap(spark: SparkSession, args: Namespace):
@@ -157,6 +173,8 @@ def _stream(spark: SparkSession, args: Namespace):
         if not args.run_inbox:
             raise ConfigurationError("the run-failures stream needs --run-inbox")
         options["run_inbox"] = args.run_inbox
+    if args.job == "closing-alarm":
+        options["delay_seconds"] = args.delay_seconds
     job = _STREAMS[args.job](spark, args.inbox, args.root, **options)
     if args.interval:
         job.follow(args.interval).awaitTermination()
@@ -196,7 +214,14 @@ def _parser() -> ArgumentParser:
     backfilling = command(_backfill, "curated", "warehouse")
     for name in ("--first", "--last"):
         backfilling.add_argument(name, required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
-    command(_cycle, "lake")
+    cycling = command(_cycle, "lake")
+    cycling.add_argument("--sources", metavar="LOCATION", help="Parquet table of the providers' field names")
+    cycling.add_argument("--publish", action="store_true", help="expose the curated zone as a table")
+    cycling.add_argument("--gated", action="store_true", help="load only the days that pass the quality gate")
+    cycling.add_argument("--mart", action="store_true", help="refresh the daily bars of the loaded days")
+    command(_replay_quarantine, "lake", "sources")
+    maintaining = command(_maintain, "lake")
+    maintaining.add_argument("--keep-raw-from", required=True, type=date.fromisoformat, metavar="YYYY-MM-DD")
     command(_curate_then_load, "lake")
     bootstrapping = command(_bootstrap, "warehouse")
     for name in ("--fact", "--staged", "--ledger"):
@@ -213,6 +238,7 @@ def _parser() -> ArgumentParser:
     streaming.add_argument("--warehouse", metavar="LOCATION", help="for upsert")
     streaming.add_argument("--namespace", help="for upsert")
     streaming.add_argument("--run-inbox", metavar="LOCATION", help="for run-failures")
+    streaming.add_argument("--delay-seconds", type=int, default=600, help="for closing-alarm")
     command(_query, "snapshot", "output").add_argument("name", choices=sorted(all_queries()), metavar="name")
     return parser
 

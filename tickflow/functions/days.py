@@ -70,6 +70,12 @@ def partition_path() -> Column:
     return F.format_string(_PATH_FORMAT, *parts)
 
 
+def date_parts_of_path(path: Column | str) -> list[Column]:
+    """The `year`, `month` and `day` of the day folder with which a relative path begins, or nulls."""
+    folders = r"\Ayear=([^/]+)/month=([^/]+)/day=([^/]+)/"
+    return [F.regexp_extract(path, folders, i).try_cast("int").alias(name) for i, name in enumerate(DATE_COLUMNS, 1)]
+
+
 def day_key() -> Column:
     """`Day.key` of the `year`, `month` and `day` columns."""
     return F.coalesce(F.col("year").cast("long") * 10_000 + F.col("month") * 100 + F.col("day"), F.lit(0))

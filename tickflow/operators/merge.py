@@ -1,6 +1,7 @@
 """Merging ticks by their key, (symbol, timestamp). Nothing enforces that key, so repeats are kept."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.functions.rules import has_key
 from tickflow.operators.joins import join_per_key
@@ -18,6 +19,14 @@ def without_keys_of(ticks: DataFrame, others: DataFrame, *, nulls_match: bool =
     return join_per_key(ticks, keys.distinct(), TICK_KEY, "left_anti")
 
 
+def revised_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
+    """The keys that both sides have, but not with the same prices equally often. Null matches null."""
+    sides = fact.select(*TICK_COLUMNS, F.lit(-1).alias("side")).union(batch.select(*TICK_COLUMNS, F.lit(1)))
+    surplus = F.sum(F.xxhash64("price").cast("decimal(20)") * F.col("side"))
+    differs = (F.min("side") < F.max("side")) & ((F.sum("side") != 0) | (surplus != 0))
+    return sides.groupBy(*TICK_KEY).agg(differs.alias("differs")).where("differs").drop("differs")
+
+
 def upsert(fact: DataFrame, batch: DataFrame, *, nulls_match: bool = False) -> DataFrame:
     """All rows of `batch`, and the rows of `fact` whose key is not among them.
 

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickflow.operators.curation import curate_lines, require_non_empty
 from tickflow.plans.reporting import logged
+from tickflow.sources.bookmark import Bookmark
 from tickflow.sources.curated_zone import CuratedZone
-from tickflow.sources.inbox import counted, drain
 from tickflow.sources.raw_zone import RawZone
 
 
@@ -29,18 +29,27 @@ def curate(raw: RawZone, curated: CuratedZone) -> CurateReport:
     """
     lines = raw.lines()
     require_non_empty(curate_lines(lines))
-    scanned = Observation()
-    kept = curated.append(curate_lines(lines.observe(scanned, F.count(F.lit(1)).alias("lines"))))
-    return CurateReport(scanned.get["lines"], kept)
+    return _append(lines, curated)
 
 
 @logged
 def curate_new(raw: RawZone, curated: CuratedZone, bookmark: str) -> CurateReport:
     """Curate the raw files that no run with this `bookmark` has seen, each exactly once.
 
-    A run may stop anywhere: readers see a batch only when it is complete, and the next run resumes with the
-    first batch that is not. There is no watermark, so a late tick joins its own day however late it comes.
+    A run may stop anywhere: a batch's ticks are published together with the note that its files are done. There is
+    no watermark, so a late tick joins its own day however late it comes.
     """
-    ticks = counted(curate_lines(counted(raw.new_lines(), "raw")), "kept")
-    counts = drain(curated.sink(ticks), bookmark)
-    return CurateReport(counts["raw"], counts["kept"])
+    marks, reports = Bookmark(raw.spark, bookmark), []
+    curated.recover()
+    for batch in marks.new_files(raw.folder):
+        with marks.handling(batch, curated.folder) as (draft,):
+            lines = batch.read(raw.spark.read.format("text")).toDF("line")
+            reports.append(_append(lines, CuratedZone(raw.spark, draft.path)))
+    return CurateReport(sum(report.raw_rows for report in reports), sum(report.kept_rows for report in reports))
+
+
+def _append(lines: DataFrame, curated: CuratedZone) -> CurateReport:
+    scanned = Observation()
+    kept = curated.append(curate_lines(lines.observe(scanned, F.count(F.lit(1)).alias("lines"))))
+    # Spark drops a stage that turns out to be empty from the plan, and what was observed in it too.
+    return CurateReport(scanned.get["lines"] if kept else lines.count(), kept)

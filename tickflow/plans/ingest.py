@@ -1,22 +1,29 @@
 """The ingest stage: poll quote feeds, land good answers in the raw zone and quarantine the others."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.errors import RejectedResponsesError
+from tickflow.functions.days import Day, days_of
 from tickflow.operators.validation import accepted_ticks, rejected_responses, validate_by_source, validate_responses
 from tickflow.plans.reporting import logged
 from tickflow.schemas import QUOTE_RESPONSE
-from tickflow.session import concurrently
+from tickflow.session import cached, concurrently
 from tickflow.sources import feeds
-from tickflow.sources.inbox import counted, drain, read_inbox
+from tickflow.sources.bookmark import Bookmark
+from tickflow.sources.folders import Folder
 from tickflow.sources.raw_zone import Quarantine, RawZone
 
 # What a landed tick says about its origin when responses are read by provider.
 LINEAGE_FIELDS = {"request_id": "BIGINT", "source_name": "STRING"}
 
+_SAVED_ROW = "file_name STRING, row_index BIGINT, fetched_at TIMESTAMP"
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -28,7 +35,7 @@ class IngestReport:
 
 def poll(endpoints: DataFrame, inbox: str, transport: feeds.Transport = feeds.http_get) -> DataFrame:
     """Poll every endpoint once, store the responses in a new folder of `inbox`, and return them as stored."""
-    folder = f"{inbox}/poll-{uuid4().hex}"
+    folder = f"{inbox}/{Day.of(datetime.now(UTC)).path}poll-{uuid4().hex}"
     feeds.fetch(endpoints, transport).write.parquet(folder)
     return endpoints.sparkSession.read.schema(QUOTE_RESPONSE).parquet(folder)
 
@@ -47,24 +54,55 @@ def ingest(
     With `sources`, bodies are read with their provider's field names, and each landed tick also names its
     `request_id` and `source_name`. With `strict`, any rejected response fails the job before it writes.
     """
-    if sources is None:
-        validated, lineage = validate_responses(responses), ()
-    else:
-        validated, lineage = validate_by_source(responses, sources), LINEAGE_FIELDS
-    rejects = rejected_responses(validated)
-    if strict and (reject := rejects.select("request_id", "reason").first()):
-        raise RejectedResponsesError(f"request {reject.request_id} was rejected: {reject.reason}")
-    ticks = accepted_ticks(validated, *lineage)
-    return IngestReport(*concurrently(raw.spark, lambda: raw.append(ticks), lambda: quarantine.append(rejects)))
+    validated = validate_responses(responses) if sources is None else validate_by_source(responses, sources)
+    # Both outputs come from one parse. Only rejects need their bodies afterwards.
+    with cached(validated.withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))) as judged:
+        rejects = rejected_responses(judged)
+        (reject,) = rejects.agg(F.min(F.struct("request_id", "reason"))).first()
+        if strict and reject:
+            raise RejectedResponsesError(f"request {reject.request_id} was rejected: {reject.reason}")
+        ticks = accepted_ticks(judged, *(() if sources is None else LINEAGE_FIELDS))
+        return IngestReport(*concurrently(raw.spark, lambda: raw.append(ticks), lambda: quarantine.append(rejects)))
+
+
+def ingest_new(
+    inbox: str, raw: RawZone, quarantine: Quarantine, bookmark: str, *, sources: DataFrame | None = None
+) -> IngestReport:
+    """`ingest` the response files in `inbox` that no run with this `bookmark` has seen, each exactly once."""
+    spark = raw.spark
+    marks, reports = Bookmark(spark, bookmark), []
+    quarantine.recover()
+    for batch in marks.new_files(Folder(spark, inbox)):
+        with marks.handling(batch, raw.folder, quarantine.folder) as (landing, rejecting):
+            responses = batch.read(spark.read.format("parquet").schema(QUOTE_RESPONSE))
+            drafts = RawZone(spark, landing.path), Quarantine(spark, rejecting.path)
+            reports.append(ingest(responses, *drafts, sources=sources))
+    return IngestReport(sum(report.accepted for report in reports), sum(report.rejected for report in reports))
 
 
 @logged
-def ingest_new(inbox: str, raw: RawZone, quarantine: Quarantine, bookmark: str) -> IngestReport:
-    """Ingest the response files in `inbox` that no run with this `bookmark` has seen, each exactly once."""
-    validated = validate_responses(read_inbox(raw.spark, inbox, QUOTE_RESPONSE))
-    landing = raw.sink(counted(accepted_ticks(validated), "accepted"))
-    rejecting = quarantine.sink(counted(rejected_responses(validated), "rejected"))
-    landed, rejected = concurrently(
-        raw.spark, lambda: drain(landing, f"{bookmark}/accepted"), lambda: drain(rejecting, f"{bookmark}/rejected")
-    )
-    return IngestReport(landed["accepted"], rejected["rejected"])
+def replay_quarantine(raw: RawZone, quarantine: Quarantine, bookmark: str, sources: DataFrame) -> IngestReport:
+    """Land the quarantined responses that their providers' field names make readable, and take them out.
+
+    Pass the `bookmark` of the ingest that fills the quarantine. The ticks are published together with a note of
+    the rows that they came from, so a repeated or stopped replay lands none twice.
+    """
+    spark = raw.spark
+    marks, notes = Bookmark(spark, bookmark), Folder(spark, f"{bookmark}/replayed")
+    marks.recover()
+    quarantine.recover()
+    notes.create()
+
+    def stored(days: Collection[Day] | None, how: str) -> DataFrame:
+        rows = quarantine.read(days).select(*quarantine.columns, "_metadata.file_name", "_metadata.row_index")
+        place = ["file_name", "row_index", "fetched_at"]
+        return rows.join(spark.read.schema(_SAVED_ROW).parquet(notes.path), place, how)
+
+    with cached(validate_by_source(stored(None, "left_anti"), sources).where(F.col("reason").isNull())) as saved:
+        if accepted := saved.count():
+            with marks.transaction(raw.folder, notes) as (landing, noting):
+                RawZone(spark, landing.path).append(accepted_ticks(saved, *LINEAGE_FIELDS))
+                saved.select("file_name", "row_index", "fetched_at").write.mode("append").parquet(noting.path)
+    days = days_of(stored(None, "left_semi"), "fetched_at")
+    quarantine.rewrite(days, lambda _: stored(days, "left_anti"))
+    return IngestReport(accepted, quarantine.rows().count())

@@ -5,6 +5,7 @@ alone. Staging is overwritten, so leftovers are never loaded. Whole days are mer
 merging twice changes nothing. The ledger is written after the fact table, so it never claims too much.
 """
 
+import hashlib
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
@@ -15,9 +16,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickflow.errors import NoPartitionsError
-from tickflow.functions.days import Day, days_between, in_days
+from tickflow.functions.days import UNDATED, Day, days_between, in_days
 from tickflow.functions.rules import fits, symbol_fits
-from tickflow.operators.partitions import fingerprint_partitions, latest_partition, pending_partitions
+from tickflow.operators.partitions import pending_partitions
 from tickflow.plans.quality_gate import QualityGate
 from tickflow.plans.reporting import logged
 from tickflow.schemas import MAX_PARTITION_PATH_LENGTH
@@ -53,9 +54,32 @@ def log_step(step: LoadStep) -> None:
     _log.info("load: %s", step)
 
 
-def discover(curated: CuratedZone) -> dict[Day, int]:
-    """The partitions in the curated folder, each with the fingerprint of its files."""
-    return _collect(fingerprint_partitions(curated.files()))
+def discover(curated: CuratedZone, days: Collection[Day] | None = None) -> dict[Day, int]:
+    """The partitions in the curated folder, or those among `days`, each with a fingerprint of its folder.
+
+    Take the fingerprints before any row is read, so that a file that comes later keeps its day pending.
+    """
+    curated.recover()
+    digests = {day: hashlib.sha256(repr(tuple(held)).encode()).digest() for day, held in curated.summaries(days).items()}
+    return {day: int.from_bytes(digest[:8], signed=True) for day, digest in digests.items()}
+
+
+def pending_days(partitions: dict[Day, int], curated: CuratedZone, ledger: DataFrame) -> dict[Day, bool]:
+    """Those of the `discover`ed partitions that need a load, and whether this library has loaded them before.
+
+    Each is compared with its last recorded fingerprint or, if it has none, with its last load time.
+    """
+    last_loads = (
+        ledger.where(F.col("partition_path").isin(*_paths(partitions)) & F.col("loaded_at").isNotNull())
+        .groupBy("partition_path")
+        .agg(F.max_by("fingerprint", F.when(F.col("fingerprint").isNotNull(), F.col("loaded_at"))))
+    )
+    recorded = {Day.from_path(path): fingerprint for path, fingerprint in last_loads.collect()}
+    settled = {day for day, fingerprint in recorded.items() if fingerprint == partitions[day]}
+    if judged_by_time := {day for day, fingerprint in recorded.items() if fingerprint is None}:
+        grown = pending_partitions(curated.versions(judged_by_time), ledger).select("partition_path").collect()
+        settled |= judged_by_time - {Day.from_path(path) for (path,) in grown}
+    return {day: recorded.get(day) is not None for day in partitions if day not in settled}
 
 
 @logged
@@ -74,13 +98,14 @@ def load_pending(
     partitions = discover(curated)
     if not partitions:
         raise NoPartitionsError(f"no partition in {curated.root}")
-    pending = _pending(partitions, curated, warehouse.ledger())
+    pending = pending_days(partitions, curated, warehouse.ledger())
     held_back = []
     if gate and pending:
         gate.check(curated.rows(pending))
         held_back = gate.failed_days(pending)
-    admitted = {day: fingerprint for day, fingerprint in pending.items() if day not in held_back}
-    return replace(_upsert(admitted, curated, warehouse, on_step), held_back=_paths(held_back))
+    admitted = {day: partitions[day] for day in pending if day not in held_back}
+    reloaded = [day for day in admitted if pending[day]]
+    return replace(_upsert(admitted, curated, warehouse, on_step, reloaded), held_back=_paths(held_back))
 
 
 @logged
@@ -92,7 +117,8 @@ def load_latest(
     Earlier days, and files that reach the day after its load, are left to `load_pending`. Raises
     `NoPartitionsError` if no partition has a date.
     """
-    latest = _collect(latest_partition(fingerprint_partitions(curated.files())))
+    newest_first = (discover(curated, [day]) for day in reversed(curated.days()) if day != UNDATED)
+    latest = next(filter(None, newest_first), None)
     if not latest:
         raise NoPartitionsError(f"no dated partition in {curated.root}")
     is_new = warehouse.ledger().where(F.col("partition_path").isin(*_paths(latest))).isEmpty()
@@ -115,7 +141,7 @@ def backfill(
     if first > last:
         raise ValueError(f"the range starts on {first}, after its end on {last}")
     days = days_between(first, last)
-    partitions = _collect(fingerprint_partitions(curated.files().where(in_days(days))))
+    partitions = discover(curated, days)
     return _load(partitions, curated, warehouse, lambda staged: warehouse.replace_days(days, staged), on_step)
 
 
@@ -150,39 +176,26 @@ def stage_days(curated: CuratedZone, warehouse: Warehouse, days: Collection[Day]
     return copied.get["fit"], copied.get["long"]
 
 
-def _collect(partitions: DataFrame) -> dict[Day, int]:
-    """Fix the fingerprints, one per day, before any row is read: a file that comes later keeps its day pending."""
-    return {Day(row.year, row.month, row.day): row.fingerprint for row in partitions.collect()}
-
-
 def _paths(days: Collection[Day]) -> tuple[str, ...]:
     return tuple(day.path for day in sorted(days, key=lambda day: day.key))
 
 
-def _pending(partitions: dict[Day, int], curated: CuratedZone, ledger: DataFrame) -> dict[Day, int]:
-    """Compare each partition with its last recorded fingerprint or, if it has none, with its last load time."""
-    last_loads = (
-        ledger.where(F.col("partition_path").isin(*_paths(partitions)) & F.col("loaded_at").isNotNull())
-        .groupBy("partition_path")
-        .agg(F.max_by("fingerprint", F.when(F.col("fingerprint").isNotNull(), F.col("loaded_at"))))
-    )
-    recorded = {Day.from_path(path): fingerprint for path, fingerprint in last_loads.collect()}
-    settled = {day for day, fingerprint in recorded.items() if fingerprint == partitions[day]}
-    if judged_by_time := {day for day, fingerprint in recorded.items() if fingerprint is None}:
-        grown = pending_partitions(curated.versions(judged_by_time), ledger).select("partition_path").collect()
-        settled |= judged_by_time - {Day.from_path(path) for (path,) in grown}
-    return {day: fingerprint for day, fingerprint in partitions.items() if day not in settled}
-
-
 def _upsert(
-    partitions: dict[Day, int], curated: CuratedZone, warehouse: Warehouse, on_step: Callable[[LoadStep], None]
+    partitions: dict[Day, int],
+    curated: CuratedZone,
+    warehouse: Warehouse,
+    on_step: Callable[[LoadStep], None],
+    reloaded: Collection[Day] = (),
 ) -> LoadReport:
     if not partitions:
         warehouse.clear_staging()
         return LoadReport("skipped")
 
     def merge(staged: DataFrame) -> None:
-        warehouse.upsert(staged, nulls_match=True, days=partitions)
+        new_days = partitions.keys() - reloaded
+        warehouse.upsert(staged.where(in_days(new_days)), nulls_match=True, days=new_days)
+        if reloaded:
+            warehouse.upsert_again(staged.where(in_days(reloaded)), reloaded)
 
     return _load(partitions, curated, warehouse, merge, on_step)
 

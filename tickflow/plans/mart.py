@@ -3,11 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickflow.functions.days import UNDATED, Day, days_of
 from tickflow.operators.prices import daily_bars
+from tickflow.schemas import LEDGER_ENTRY
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.warehouse import Warehouse
+from tickflow.sources.writers import appending
 
 _DAILY_BAR = (
     "symbol STRING, tick_date DATE, open_price DOUBLE, high_price DOUBLE, low_price DOUBLE, close_price DOUBLE, "
@@ -29,6 +32,23 @@ class DailyMart:
         dated = [day for day in days if day != UNDATED]
         self.bars.replace(dated, daily_bars(self.warehouse.fact.rows(dated)))
 
+    def catch_up(self) -> tuple[str, ...]:
+        """Refresh the days whose loads the ledger has recorded since the last call, and return their paths.
+
+        So a refresh that fails is made up for by the next. A mart that was never built gets all days.
+        """
+        notes = self.bars.folder.child("_loads")
+        spark, days = self.warehouse.spark, {day.path: day for day in self.warehouse.fact.days() if day != UNDATED}
+        seen = spark.read.schema(LEDGER_ENTRY).parquet(*notes.glob("seen"))
+        loads = self.warehouse.ledger().where(F.col("partition_path").isin(*days) & F.col("fingerprint").isNotNull())
+        unseen = loads.drop("fingerprint").subtract(seen)
+        if self.bars.days():
+            days = {path: days[path] for (path,) in unseen.select("partition_path").distinct().collect()}
+        if days:
+            self.refresh(days.values())
+            appending(unseen.coalesce(1)).parquet(f"{notes.path}/seen")
+        return tuple(sorted(days, key=lambda path: days[path].key))
+
     def upsert(self, batch: DataFrame) -> None:
         """Upsert a batch into the fact table and refresh the days that it touches."""
         days = days_of(batch)

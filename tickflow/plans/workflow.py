@@ -3,13 +3,16 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.errors import NoPartitionsError, TickflowError
 from tickflow.plans.curate import CurateReport, curate_new
 from tickflow.plans.ingest import IngestReport, ingest_new
 from tickflow.plans.load import LoadReport, load_pending
+from tickflow.plans.mart import DailyMart
+from tickflow.plans.quality_gate import QualityGate
 from tickflow.sources.curated_zone import CuratedZone
 from tickflow.sources.raw_zone import Quarantine, RawZone
 from tickflow.sources.warehouse import Warehouse
@@ -18,30 +21,38 @@ CURATE_ATTEMPTS = 2
 
 _log = logging.getLogger(__name__)
 
-StageReport = IngestReport | CurateReport | LoadReport
+# Publishing reports the table's name, and the mart the days that it refreshed.
+StageReport = IngestReport | CurateReport | LoadReport | str | tuple[str, ...]
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The locations of one deployment. `bookmarks` remembers which files each stage has handled."""
+    """The locations of one deployment. The bookmarks remember which files each stage has handled."""
 
     inbox: str
     raw: RawZone
     quarantine: Quarantine
     curated: CuratedZone
     warehouse: Warehouse
-    bookmarks: str
+    gate: QualityGate
+    mart: DailyMart
+    ingest_bookmark: str
+    curate_bookmark: str
 
     @classmethod
     def at(cls, spark: SparkSession, root: str, namespace: str | None = None) -> "Lake":
         """The standard layout, with everything below one root."""
+        warehouse = Warehouse(spark, f"{root}/warehouse", namespace)
         return cls(
             inbox=f"{root}/responses",
             raw=RawZone(spark, f"{root}/raw"),
             quarantine=Quarantine(spark, f"{root}/quarantine"),
             curated=CuratedZone(spark, f"{root}/curated"),
-            warehouse=Warehouse(spark, f"{root}/warehouse", namespace),
-            bookmarks=f"{root}/bookmarks",
+            warehouse=warehouse,
+            gate=QualityGate(spark, f"{root}/gate"),
+            mart=DailyMart(warehouse, f"{root}/mart"),
+            ingest_bookmark=f"{root}/bookmarks/ingest",
+            curate_bookmark=f"{root}/bookmarks/curate",
         )
 
 
@@ -66,36 +77,52 @@ class WorkflowError(TickflowError):
 
 def curate_then_load(lake: Lake) -> list[StageOutcome]:
     """Curate the new raw files, with one retry, and then load the partitions that changed."""
-    return _run_in_order(lake, [("curate", _curate, CURATE_ATTEMPTS), ("load", _load, 1)])
-
-
-def run_cycle(lake: Lake) -> list[StageOutcome]:
-    """Take the new response files of the inbox through the raw and curated zones into the fact table."""
-    return _run_in_order(lake, [("ingest", _ingest, 1), ("curate", _curate, CURATE_ATTEMPTS), ("load", _load, 1)])
-
-
-def _ingest(lake: Lake) -> IngestReport:
-    return ingest_new(lake.inbox, lake.raw, lake.quarantine, f"{lake.bookmarks}/ingest")
+    return _run_in_order({"curate": partial(_curate, lake), "load": partial(_load, lake, None)})
+
+
+def run_cycle(
+    lake: Lake,
+    *,
+    sources: DataFrame | None = None,
+    publish: bool = False,
+    gated: bool = False,
+    refresh_mart: bool = False,
+) -> list[StageOutcome]:
+    """Take the new response files of the inbox through the raw and curated zones into the fact table.
+
+    With `sources`, bodies are read with their provider's field names. With `publish`, the curated zone is exposed
+    in the warehouse's namespace. With `gated`, days that fail the lake's quality gate stay pending. With
+    `refresh_mart`, the lake's mart follows the loaded days.
+    """
+    stages = {
+        "ingest": partial(ingest_new, lake.inbox, lake.raw, lake.quarantine, lake.ingest_bookmark, sources=sources),
+        "curate": partial(_curate, lake),
+        "publish": publish and partial(lake.curated.publish, lake.warehouse.namespace),
+        "load": partial(_load, lake, lake.gate if gated else None),
+        "mart": refresh_mart and lake.mart.catch_up,
+    }
+    return _run_in_order({name: run for name, run in stages.items() if run})
 
 
 def _curate(lake: Lake) -> CurateReport:
-    return curate_new(lake.raw, lake.curated, f"{lake.bookmarks}/curate")
+    return curate_new(lake.raw, lake.curated, lake.curate_bookmark)
 
 
-def _load(lake: Lake) -> LoadReport:
+def _load(lake: Lake, gate: QualityGate | None) -> LoadReport:
     try:
-        return load_pending(lake.curated, lake.warehouse)
+        return load_pending(lake.curated, lake.warehouse, gate=gate)
     except NoPartitionsError:
         # Curating has just succeeded, so an empty zone only means that no tick has come yet.
         return LoadReport("skipped")
 
 
-def _run_in_order(lake: Lake, stages: list[tuple[str, Callable[[Lake], StageReport], int]]) -> list[StageOutcome]:
-    outcomes = {name: StageOutcome(name, "NOT_STARTED") for name, _, _ in stages}
-    for name, run, attempts in stages:
+def _run_in_order(stages: dict[str, Callable[[], StageReport]]) -> list[StageOutcome]:
+    outcomes = {name: StageOutcome(name, "NOT_STARTED") for name in stages}
+    for name, run in stages.items():
+        attempts = CURATE_ATTEMPTS if name == "curate" else 1
         for attempt in range(1, attempts + 1):
             try:
-                outcomes[name] = StageOutcome(name, "SUCCEEDED", attempt, run(lake))
+                outcomes[name] = StageOutcome(name, "SUCCEEDED", attempt, run())
                 break
             except Exception as error:
                 _log.warning("%s failed on attempt %d of %d: %s", name, attempt, attempts, error)

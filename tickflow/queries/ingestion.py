@@ -7,12 +7,12 @@ from tickflow.functions.rules import is_answered
 from tickflow.operators.curation import normalize, parse_lines
 from tickflow.operators.providers import latest_answers
 from tickflow.operators.validation import accepted_ticks, rejected_responses, validate_responses
-from tickflow.plans.ingest import LINEAGE_FIELDS, ingest, poll
+from tickflow.plans.ingest import LINEAGE_FIELDS, ingest, poll, replay_quarantine
 from tickflow.queries import shared_sql as sql
 from tickflow.queries.replay import Replay
 from tickflow.schemas import DATE_COLUMNS, TICK_COLUMNS
 from tickflow.sources.feeds import replay_recorded
-from tickflow.sources.raw_zone import Quarantine, RawZone
+from tickflow.sources.raw_zone import RawZone
 from tickflow.sources.snapshot import read_table
 
 _JUDGED = sql.judged_responses("quote_responses")
@@ -126,8 +126,7 @@ def quarantine_replay(spark: SparkSession, snapshot: str) -> DataFrame:
     """Ingest the quarantined responses again with their providers' field names, and return the ticks this saves."""
     replay = Replay(spark, snapshot)
     replay.quarantine.append(rejected_responses(validate_responses(replay.table("quote_responses"))))
-    still_rejected = Quarantine(spark, f"{replay.root}/still_rejected")
-    ingest(replay.quarantine.rows(), replay.raw, still_rejected, sources=replay.table("quote_sources"))
+    replay_quarantine(replay.raw, replay.quarantine, f"{replay.root}/bookmark", replay.table("quote_sources"))
     return _landed_by_source(replay.raw)
 
 

@@ -2,7 +2,7 @@
 
 from contextlib import suppress
 from datetime import date, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 from tickflow.functions.days import partition_path, with_date_parts
 from tickflow.operators import partitions
 from tickflow.plans import load, workflow
+from tickflow.plans.maintenance import maintain
 from tickflow.plans.quality_gate import QualityGate
 from tickflow.queries import shared_sql as sql
+from tickflow.queries.ingestion import MULTI_SOURCE_INGEST_SQL
 from tickflow.queries.quality import TICK_QUALITY_GATE_SQL
-from tickflow.queries.replay import CUTOVER, Replay, deliveries
+from tickflow.queries.replay import CUTOVER, Replay, before_cutover, deliveries
 from tickflow.schemas import DATE_COLUMNS
 from tickflow.session import concurrently
 from tickflow.sources.snapshot import read_table
 
 BACKFILL_RANGE = (date(2024, 12, 26), date(2025, 1, 5))
+KEEP_RAW_FROM = date(2025, 1, 1)
+FIRST_CYCLE_END = CUTOVER + timedelta(hours=12)
 
 _PARTITIONED = f"(SELECT *, {sql.partition_path()} AS partition_path FROM curated_ticks)"
 
@@ -192,7 +196,7 @@ def quotes_to_fact(spark: SparkSession, snapshot: str) -> DataFrame:
     replay = Replay(spark, snapshot)
     lake = workflow.Lake.at(spark, replay.root)
     load.take_over(lake.warehouse, fact=replay.table("fact_prices"))
-    for delivery in deliveries(replay.table("quote_responses"), F.col("fetched_at") < CUTOVER + timedelta(hours=12)):
+    for delivery in deliveries(replay.table("quote_responses"), F.col("fetched_at") < FIRST_CYCLE_END):
         delivery.write.mode("append").parquet(lake.inbox)
         workflow.run_cycle(lake)
     return lake.warehouse.fact.rows()
@@ -201,3 +205,74 @@ def quotes_to_fact(spark: SparkSession, snapshot: str) -> DataFrame:
 QUOTES_TO_FACT_SQL = f"""
     WITH {sql.judged_responses("quote_responses")}, accepted AS (FROM judged WHERE reason IS NULL)
     {sql.loaded("accepted")}"""
+
+
+def quotes_to_mart(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Run two whole cycles for all providers, with publishing, the quality gate and the mart, and return the mart.
+
+    A day that grows is judged anew on all its rows. If the gate then holds it, it keeps what was loaded before.
+    """
+    replay = Replay(spark, snapshot)
+    lake = workflow.Lake.at(spark, replay.root)
+    load.take_over(lake.warehouse, fact=replay.table("fact_prices"))
+    lake.mart.refresh()
+    for delivery in deliveries(replay.table("quote_responses"), F.col("fetched_at") < FIRST_CYCLE_END):
+        delivery.write.mode("append").parquet(lake.inbox)
+        workflow.run_cycle(lake, sources=replay.table("quote_sources"), publish=True, gated=True, refresh_mart=True)
+    return lake.mart.bars.rows()
+
+
+def _passes_gate(ticks: str) -> str:
+    passed = f"WITH curated_ticks AS ({ticks}) SELECT tick_date FROM ({TICK_QUALITY_GATE_SQL}) WHERE passed"
+    return f"{sql.utc_date('timestamp')} IN ({passed})"
+
+
+_IN_FIRST_CYCLE = f"timestamp < TIMESTAMPTZ '{FIRST_CYCLE_END}'"
+QUOTES_TO_MART_SQL = f"""
+    WITH accepted AS MATERIALIZED ({MULTI_SOURCE_INGEST_SQL}),
+    admitted AS (
+        FROM accepted WHERE {_passes_gate("FROM accepted")}
+            OR {_IN_FIRST_CYCLE} AND {_passes_gate(f"FROM accepted WHERE {_IN_FIRST_CYCLE}")})
+    SELECT symbol, {sql.utc_date("timestamp")} AS tick_date, arg_min(price, timestamp) AS open_price,
+        max(price) AS high_price, min(price) AS low_price, arg_max(price, timestamp) AS close_price,
+        count(*) AS tick_count
+    FROM (
+        SELECT symbol, timestamp, max(price) AS price FROM ({sql.loaded("admitted")})
+        WHERE {sql.IS_USABLE} GROUP BY ALL)
+    GROUP BY ALL"""
+
+
+def maintain_live_lake(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Curate and load two deliveries of raw files, and compact the lake and expire old raw days between them.
+
+    Returns the rows and files that each day of the raw zone, the curated zone and the fact table holds in the end.
+    """
+    replay = Replay(spark, snapshot)
+    lake = workflow.Lake.at(spark, replay.root)
+    first, second = deliveries(replay.table("raw_ticks"), before_cutover("landed_at"))
+    lake.raw.append_lines(first)
+    workflow.curate_then_load(lake)
+    maintain(lake, KEEP_RAW_FROM)
+    lake.raw.append_lines(second)
+    workflow.curate_then_load(lake)
+
+    files = {
+        "raw": lake.raw.lines().select(*DATE_COLUMNS, "object_key"),
+        "curated": lake.curated.read().select(*DATE_COLUMNS, "_metadata.file_name"),
+        "fact": lake.warehouse.fact.read().select(*DATE_COLUMNS, "_metadata.file_name"),
+    }
+    rows = reduce(DataFrame.union, (rows.withColumn("zone", F.lit(zone)) for zone, rows in files.items()))
+    return rows.groupBy("zone", F.make_date(*DATE_COLUMNS).alias("zone_date")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("object_key").alias("file_count")
+    )
+
+
+# The number of files is open, so this states the other columns of `maintain_live_lake` only.
+LIVE_LAKE_ROWS_SQL = f"""
+    WITH {sql.RAW_TICKS}
+    SELECT zone, {sql.utc_date("instant")} AS zone_date, count(*) AS row_count
+    FROM (
+        SELECT 'raw' AS zone, landed_at AS instant FROM raw_ticks WHERE {sql.utc_date("landed_at")} >= '{KEEP_RAW_FROM}'
+        UNION ALL SELECT 'curated', timestamp FROM kept
+        UNION ALL SELECT 'fact', timestamp FROM kept WHERE {sql.SYMBOL_FITS})
+    GROUP BY ALL"""

@@ -1,11 +1,13 @@
 """Catalog entries for folders of Parquet files. Entries are external: dropping one keeps the files."""
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.errors import ConfigurationError
+from tickflow.functions.days import Day
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.sources.folders import Folder
 
@@ -51,18 +53,14 @@ def create_external_table(folder: Folder, name: str, columns: str, by_day: bool
     folder.create()
     layout = f"({columns}, {DATE_PARTS})" if by_day else f"({columns})"
     partitioning = f"PARTITIONED BY ({', '.join(DATE_COLUMNS)})" if by_day else ""
-    definition = f"CREATE TABLE {name} {layout} USING parquet {partitioning}"
-    if folder.is_stream_output():
-        # Spark discards the declared columns of a table that is created over a stream's output, but not of one
-        # that is pointed there afterwards.
-        spark.sql(f"{definition} LOCATION {_literal(f'{folder.uri}/_declared')}")
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(folder.uri)}")
-    else:
-        spark.sql(f"{definition} LOCATION {_literal(folder.uri)}")
+    spark.sql(f"CREATE TABLE {name} {layout} USING parquet {partitioning} LOCATION {_literal(folder.uri)}")
     return True
 
 
-def register_partitions(spark: SparkSession, name: str) -> None:
-    """Make day folders and files that were added to a table's location visible through its name."""
-    spark.catalog.recoverPartitions(name)
+def register_partitions(spark: SparkSession, name: str, days: Collection[Day]) -> None:
+    """Make the folders of some days, and new files in them, visible through a table's name. Nothing is listed."""
+    if days:
+        values = (["NULL" if part is None else part for part in day] for day in days)
+        partitions = " ".join("PARTITION (year = {}, month = {}, day = {})".format(*parts) for parts in values)
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
     spark.catalog.refreshTable(name)

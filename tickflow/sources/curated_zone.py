@@ -5,15 +5,15 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.days import Day
-from tickflow.schemas import DATE_COLUMNS, TICK
+from tickflow.functions.days import Day, date_parts_of_path
+from tickflow.schemas import TICK
 from tickflow.sources import catalog
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.folders import Folder
 
 
 class CuratedZone(DayTable):
-    """The curated zone below `root`. Write to it either in batches or from one stream, never both.
+    """The curated zone below `root`.
 
     A tick's `written_at` is the time of its file. Copying or compacting files resets that time, so ticks that
     are moved into a zone with `restore` carry their original `written_at` in a fourth column.
@@ -38,18 +38,21 @@ class CuratedZone(DayTable):
 
     def files(self) -> DataFrame:
         """One row per data file with its date, `file_name` and `size` in bytes. No file is opened."""
-        listing = self.spark.read.format("binaryFile").load([self.root] if self.folder.exists() else [])
-        folders = r"/year=([^/]+)/month=([^/]+)/day=([^/]+)/[^/]+$"
-        return listing.coalesce(self.spark.sparkContext.defaultParallelism).select(
-            *(F.regexp_extract("path", folders, i).try_cast("int").alias(n) for i, n in enumerate(DATE_COLUMNS, 1)),
-            F.substring_index("path", "/", -1).alias("file_name"),
-            F.col("length").alias("size"),
-        )
+        listing = self.folder.listing([self.root] if self.folder.exists() else [])
+        return listing.select(*date_parts_of_path("name"), F.substring_index("name", "/", -1).alias("file_name"), "size")
+
+    def compact(self, days: Collection[Day]) -> None:
+        """Rewrite `days` into few files, with every tick and its `written_at`."""
+        self._with_write_times.rewrite(days, lambda _: self.versions(days))
+
+    def recover(self) -> None:
+        """Finish an interrupted rewrite, without losing the write times that it saved."""
+        self._with_write_times.recover()
 
     def publish(self, namespace: str, table: str = "curated_prices", namespace_folder: Folder | None = None) -> str:
         """Expose the files as an external table, or bring that table up to date, and return its name."""
         catalog.create_namespace(self.spark, namespace, namespace_folder)
         name = catalog.table_name(namespace, table)
         catalog.create_external_table(self.folder, name, self.schema, by_day=True)
-        catalog.register_partitions(self.spark, name)
+        catalog.register_partitions(self.spark, name, self.days())
         return name

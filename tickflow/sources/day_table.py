@@ -5,15 +5,14 @@ from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import DateType, StructType
 
-from tickflow.functions.days import DAY_FOLDERS, Day, in_days
+from tickflow.functions.days import DAY_FOLDERS, Day
 from tickflow.functions.times import date_parts, utc_date
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import configure, small_frame
-from tickflow.sources.folders import Folder
-from tickflow.sources.writers import appending, replacing_partitions, require_one_kind_of_writer
+from tickflow.sources.folders import Folder, Summary
+from tickflow.sources.writers import appending, rebalanced_by_day, replacing_partitions, require_no_stream_log, tallied
 
 _MIN_FILE_ROWS, _MAX_FILE_ROWS = 20_000, 10_000_000
 
@@ -38,12 +37,19 @@ class DayTable:
 
     `schema` lists the stored columns; reads add `year`, `month` and `day`. Every file is in time order. With
     `time_clustered`, the files also cover separate time ranges, for which each write counts and samples its rows.
+    After each write, `on_write` is told the days that got rows.
     """
 
     partition_columns = DATE_COLUMNS
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, time_column: str = "timestamp", time_clustered: bool = False
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        time_column: str = "timestamp",
+        time_clustered: bool = False,
+        on_write: Callable[[list[Day]], None] | None = None,
     ):
         configure(spark)
         self.spark = spark
@@ -52,6 +58,7 @@ class DayTable:
         self.schema = schema
         self.time_column = time_column
         self._time_clustered = time_clustered
+        self._on_write = on_write
         self._layout = StructType.fromDDL(schema)
 
     @property
@@ -63,6 +70,11 @@ class DayTable:
         """The days that have a folder, in calendar order."""
         return sorted((Day.from_path(path) for path in self.folder.glob(DAY_FOLDERS)), key=lambda day: day.key)
 
+    def summaries(self, days: Collection[Day] | None = None) -> dict[Day, Summary]:
+        """The summary of each folder that holds data, among those of `days` or all."""
+        folders = {day: self.folder.child(day.path) for day in (self.days() if days is None else days)}
+        return {day: held for day, folder in folders.items() if folder.exists() and (held := folder.summary()).size}
+
     def holds_any(self, days: Collection[Day]) -> bool:
         """Whether one of `days` has a folder."""
         return any(self.folder.contains(day.path) for day in days)
@@ -72,9 +84,7 @@ class DayTable:
         reader = self.spark.read.schema(f"{self.schema}, {DATE_PARTS}")
         if days is None:
             return reader.parquet(*([self.root] if self.folder.exists() else []))
-        if self.folder.is_stream_output():
-            # Only the stream's log tells its committed files from those that a failed task left behind.
-            return reader.parquet(self.root).where(in_days(days))
+        require_no_stream_log(self.folder)
         paths = sorted({f"{self.root}/{day.path}" for day in days if self.folder.contains(day.path)})
         return reader.option("basePath", self.root).parquet(*paths) if paths else reader.parquet()
 
@@ -105,7 +115,7 @@ class DayTable:
         self.recover()
         if not days:
             return
-        with Folder(self.spark, f"{self.root}/{_REWRITES}").workspace() as saved:
+        with self.folder.child(_REWRITES).workspace() as saved:
             change(self.rows(days)).select(*self.columns).write.parquet(f"{saved.path}/rows")
             saved.write_text(_PREPARED, json.dumps([day.path for day in days]))
             self._apply(saved)
@@ -117,21 +127,15 @@ class DayTable:
             if not saved.contains(_APPLIED):
                 self._apply(saved)
 
-    def sink(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends a stream exactly once. Readers then see only what that stream has committed."""
-        require_one_kind_of_writer(self.folder, streaming=True)
-        writer = self._arrange(stream).writeStream
-        return writer.format("parquet").partitionBy(*self.partition_columns).option("path", self.root)
-
-    def _arrange(self, rows: DataFrame) -> DataFrame:
+    def _arrange(self, rows: DataFrame, written: Observation) -> DataFrame:
         """Add the date columns and shuffle rows into file-sized tasks, however large a single day is."""
         time = F.col(self.time_column)
         is_date = isinstance(self._layout[self.time_column].dataType, DateType)
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._layout))
         parts = date_parts(time if is_date else utc_date(time))
         if self._time_clustered:
-            return _in_time_ranges(typed, time).withColumns(parts)
-        return typed.withColumns(parts).hint("rebalance", *DATE_COLUMNS)
+            return tallied(_in_time_ranges(typed, time).withColumns(parts), written)
+        return rebalanced_by_day(typed.withColumns(parts), written)
 
     def _apply(self, saved: Folder) -> None:
         days = [Day.from_path(path) for path in json.loads(saved.read_text(_PREPARED))]
@@ -147,11 +151,12 @@ class DayTable:
                 small_frame(self.spark, [], self.schema).write.mode("overwrite").parquet(f"{self.root}/{day.path}")
 
     def _write(self, rows: DataFrame, writer: Callable[[DataFrame], DataFrameWriter]) -> int:
-        require_one_kind_of_writer(self.folder, streaming=False)
+        require_no_stream_log(self.folder)
         written = Observation()
-        counted = self._arrange(rows).observe(written, F.count(F.lit(1)).alias("rows"))
-        ordered = counted.sortWithinPartitions(*self.partition_columns, self.time_column)
+        ordered = self._arrange(rows, written).sortWithinPartitions(*self.partition_columns, self.time_column)
         writer(ordered).partitionBy(*self.partition_columns).parquet(self.root)
+        if self._on_write:
+            self._on_write([Day.from_key(key) for key in written.get["days"]])
         return written.get["rows"]
 
 

@@ -1,10 +1,28 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
-from collections.abc import Iterator
+import copy
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Pollers name their files after the fetch time. Hadoop's checksummed local file system cannot open a name that
+# holds a colon, but its plain one can. Other file systems are not affected by these reader options.
+ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+# Object stores only pretend to have folders, and make up their times.
+_WITH_FOLDER_TIMES = ("file", "hdfs", "viewfs")
+
+
+class Summary(NamedTuple):
+    """The files below a folder, their bytes, and when an entry last came or went, if the file system knows."""
+
+    files: int
+    size: int
+    changed_at: int
 
 
 class Folder:
@@ -32,9 +50,43 @@ class Folder:
         """Whether a file or folder exists at this relative path."""
         return self._system.exists(self._entry(name))
 
-    def is_stream_output(self) -> bool:
-        """Whether a streaming file sink writes here, so that its log decides which files count."""
-        return self.contains("_spark_metadata")
+    def child(self, name: str) -> "Folder":
+        """The folder at a relative path."""
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}".rstrip("/")
+        return child
+
+    def names(self) -> list[str]:
+        """The entries that Spark does not take for hidden."""
+        entries = self._system.listStatus(self._new_path(self.path)) if self.exists() else []
+        return [name for entry in entries if not (name := entry.getPath().getName()).startswith(("_", "."))]
+
+    def summary(self) -> Summary:
+        """Have the file system add up the folder, without sending the names of its files."""
+        path = self._new_path(self.path)
+        content, has_time = self._system.getContentSummary(path), self._system.getUri().getScheme() in _WITH_FOLDER_TIMES
+        changed_at = self._system.getFileStatus(path).getModificationTime() if has_time else 0
+        return Summary(content.getFileCount(), content.getLength(), changed_at)
+
+    def name_of_file(self) -> Column:
+        """For rows that are read from below this folder, the relative path of their file."""
+        own = self._system.makeQualified(self._new_path(self.path)).toUri().getRawPath()
+        return F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{own.count('/')}}}/", "")
+
+    def listing(self, paths: Sequence[str]) -> DataFrame:
+        """The relative `name`, `path_hash` and `size` of the files below some of this folder's paths. None is opened."""
+        files = self.spark.read.options(recursiveFileLookup=True, **ALLOW_COLONS).format("binaryFile").load(list(paths))
+        columns = self.name_of_file(), F.xxhash64("_metadata.file_path"), "length"
+        return files.select(*columns).toDF("name", "path_hash", "size").coalesce(self.spark.sparkContext.defaultParallelism)
+
+    def take_files_of(self, draft: "Folder") -> None:
+        """Move the files of a draft to the same places below this folder, beside those that are there."""
+        self.create()
+        for name in draft.names():
+            if self.contains(name) and self._system.getFileStatus(self._entry(name)).isDirectory():
+                self.child(name).take_files_of(draft.child(name))
+            elif not self.contains(name) and not self._system.rename(draft._entry(name), self._entry(name)):
+                raise OSError(f"could not move {draft.path}/{name} to {self.path}")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a relative pattern."""
@@ -55,10 +107,14 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
 
     def write_text(self, name: str, text: str) -> None:
+        """Create a small text file that appears whole or not at all."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._entry(f".{name}.{uuid4().hex}")
         with closing(self._system.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         if not self._system.rename(draft, self._entry(name)):
             raise OSError(f"could not create {self.path}/{name}")
 
@@ -66,7 +122,7 @@ class Folder:
     def workspace(self) -> Iterator["Folder"]:
         """Make a new, uniquely named subfolder. It is removed when the block succeeds and kept when it fails."""
         name = uuid4().hex
-        made = Folder(self.spark, f"{self.path}/{name}")
+        made = self.child(name)
         made.create()
         yield made
         self._system.delete(self._entry(name), True)

@@ -1,53 +1,24 @@
 """Folders that are read as streams of newly arrived files."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tickflow.sources.folders import Folder
 
 BATCH_BYTES_SETTING = "spark.tickflow.maxBytesPerBatch"
 
 
-def new_files_reader(spark: SparkSession, folder: str) -> DataStreamReader:
-    """A reader of every file below `folder` that the query's checkpoint has not seen.
+def batch_bytes(spark: SparkSession) -> int:
+    """The size of the batches into which a backlog is cut, so that a failure repeats one batch only."""
+    return int(spark.conf.get(BATCH_BYTES_SETTING, str(2**40)))
+
 
-    A backlog is cut into batches of `spark.tickflow.maxBytesPerBatch`, so a failure repeats one batch only.
-    """
+def read_inbox(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """Stream the Parquet files that arrive in `folder`, with a declared schema."""
     Folder(spark, folder).create()
-    return spark.readStream.options(
-        path=folder,
+    reader = spark.readStream.options(
         recursiveFileLookup=True,
-        maxBytesPerTrigger=spark.conf.get(BATCH_BYTES_SETTING, str(2**40)),
+        maxBytesPerTrigger=batch_bytes(spark),
         # By default Spark skips files that are a week older than the newest, such as those of a restored archive.
         maxFileAge="36500d",
     )
-
-
-def read_inbox(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Stream the Parquet files that arrive in `folder`, with a declared schema."""
-    return new_files_reader(spark, folder).schema(schema).format("parquet").load()
-
-
-def counted(stream: DataFrame, name: str) -> DataFrame:
-    """Have `drain` report under `name` how many rows passed this point of a stream."""
-    return stream.observe(name, F.count(F.lit(1)).alias("rows"))
-
-
-def drain(writer: DataStreamWriter, checkpoint: str) -> Counter[str]:
-    """Run a stream until it has handled all files that are there now, and return its `counted` rows."""
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    batches, finished = {}, False
-    try:
-        while not finished:
-            # Spark remembers only the most recent batches, so a long backlog is tallied while it runs.
-            finished = query.awaitTermination(timeout=10)
-            batches |= {batch.batchId: batch.observedMetrics for batch in query.recentProgress if batch.observedMetrics}
-    finally:
-        query.stop()
-    counts = Counter()
-    for observed in batches.values():
-        counts.update({name: metrics["rows"] for name, metrics in observed.items()})
-    return counts
+    return reader.schema(schema).parquet(folder)

@@ -4,23 +4,18 @@ from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tickflow.functions.days import Day, in_days, with_date_parts
+from tickflow.functions.days import Day, date_parts_of_path, with_date_parts
 from tickflow.functions.rules import is_finite
+from tickflow.operators.joins import join_lookup
 from tickflow.schemas import DATE_COLUMNS, REJECTED_RESPONSE
 from tickflow.sources.day_table import DayTable
-from tickflow.sources.folders import Folder
-from tickflow.sources.inbox import new_files_reader
-from tickflow.sources.writers import appending, require_one_kind_of_writer
+from tickflow.sources.folders import ALLOW_COLONS, Folder
+from tickflow.sources.writers import appending, rebalanced_by_day, require_no_stream_log
 
 # Spark's default format stops at milliseconds, which would change a tick's key.
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx", "ignoreNullFields": "false"}
 
-# Pollers name their files after the fetch time. Hadoop's checksummed local file system cannot open a name that
-# holds a colon, but its plain one can. Other file systems are not affected by these options.
-_ALLOW_COLONS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
-
 
 def _json_line(columns: list[str]) -> Column:
     """A tick as one line of JSON. `to_json` quotes NaN and Infinity, but a quoted price would not be curated."""
@@ -28,34 +23,43 @@ def _json_line(columns: list[str]) -> Column:
     return F.when(is_finite("price"), line).otherwise(F.regexp_replace(line, '([{,]"price":)"([^"]+)"', "$1$2"))
 
 
-def _by_arrival_date(lines: DataFrame) -> DataFrame:
-    return with_date_parts(lines, "landed_at").select("line", *DATE_COLUMNS).hint("rebalance", *DATE_COLUMNS)
-
-
 def _as_lines(ticks: DataFrame) -> DataFrame:
     return ticks.select(_json_line(ticks.columns).alias("line"), F.col("timestamp").alias("landed_at"))
 
 
 class RawZone:
-    """The raw zone below `root`. Write to it either in batches or from one stream, never both."""
+    """The raw zone below `root`. Files on its `retired_list` no longer count as part of it."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
         self.root = self.folder.path
+        self.retired_list = self.folder.child("_retired")
 
     def lines(self, days: Collection[Day] | None = None) -> DataFrame:
         """Every `line` that arrived on `days`, or ever, with its folder's date and its file as `object_key`."""
-        files = self.spark.read.options(**_ALLOW_COLONS).text([self.root] if self.folder.exists() else [])
+        folders = [self.folder] if days is None else [self.folder.child(day.path) for day in set(days)]
+        reader = self.spark.read.options(**ALLOW_COLONS)
+        if paths := [folder.path for folder in folders if folder.exists()]:
+            reader = reader.option("basePath", self.root)
+        files = reader.text(paths)
         # A zone without files has no folders to take the date columns from.
         found = {name: F.col(name) if name in files.columns else F.lit(None) for name in DATE_COLUMNS}
         dates = [part.cast("int").alias(name) for name, part in found.items()]
-        lines = files.select(F.col("value").alias("line"), *dates, F.col("_metadata.file_path").alias("object_key"))
-        return lines if days is None else lines.where(in_days(days))
+        lines = files.select(F.col("value").alias("line"), *dates, self.folder.name_of_file().alias("object_key"))
+        if not self.retired_list.exists():
+            return lines
+        return join_lookup(lines, self.retired().toDF("object_key"), ["object_key"], "left_anti")
+
+    def files(self) -> DataFrame:
+        """The relative `name`, date and `size` of each file that is not retired."""
+        listing = self.folder.listing([self.root] if self.folder.exists() else [])
+        return listing.join(self.retired(), "name", "left_anti").select("name", *date_parts_of_path("name"), "size")
 
-    def new_lines(self) -> DataFrame:
-        """A stream of the `line`s of files that the query's checkpoint has not seen."""
-        return new_files_reader(self.spark, self.root).options(**_ALLOW_COLONS).format("text").load().toDF("line")
+    def retired(self) -> DataFrame:
+        """The relative `name`, in URL encoding, of each file that has expired or was merged, and may be deleted."""
+        parts = [f"{self.retired_list.path}/{name}" for name in self.retired_list.names()]
+        return self.spark.read.schema("name STRING").parquet(*parts)
 
     def append(self, ticks: DataFrame) -> int:
         """Land ticks, with any further columns, under the date of their fetch time. Return how many landed."""
@@ -63,17 +67,10 @@ class RawZone:
 
     def append_lines(self, lines: DataFrame) -> int:
         """Land each `line` as it is under the date of its `landed_at`. Return how many landed."""
-        require_one_kind_of_writer(self.folder, streaming=False)
-        landed = Observation()
-        counted = _by_arrival_date(lines).observe(landed, F.count(F.lit(1)).alias("lines"))
-        appending(counted).partitionBy(*DATE_COLUMNS).text(self.root)
-        return landed.get["lines"]
-
-    def sink(self, ticks: DataFrame) -> DataStreamWriter:
-        """A writer that lands a stream of ticks exactly once."""
-        require_one_kind_of_writer(self.folder, streaming=True)
-        writer = _by_arrival_date(_as_lines(ticks)).writeStream
-        return writer.format("text").partitionBy(*DATE_COLUMNS).option("path", self.root)
+        require_no_stream_log(self.folder)
+        landed, dated = Observation(), with_date_parts(lines, "landed_at").select("line", *DATE_COLUMNS)
+        appending(rebalanced_by_day(dated, landed)).partitionBy(*DATE_COLUMNS).text(self.root)
+        return landed.get["rows"]
 
 
 class Quarantine(DayTable):

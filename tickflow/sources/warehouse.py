@@ -6,7 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.functions.days import Day, days_between, days_of, with_date_parts
+from tickflow.functions.days import Day, days_between, days_of, in_days, with_date_parts
 from tickflow.functions.rules import fits
 from tickflow.operators import merge
 from tickflow.schemas import DATE_PARTS, MAX_PARTITION_PATH_LENGTH, MAX_SYMBOL_LENGTH, TICK, TICK_COLUMNS
@@ -44,7 +44,7 @@ class Warehouse:
         self.staging_table = catalog.table_name(self.namespace, "staged_prices")
         self.fact_table = catalog.table_name(self.namespace, "fact_prices")
         self.ledger_table = catalog.table_name(self.namespace, "load_ledger")
-        self.fact = DayTable(spark, f"{folder.path}/fact", TICK, time_clustered=True)
+        self.fact = DayTable(spark, f"{folder.path}/fact", TICK, time_clustered=True, on_write=self._publish_fact)
         self.set_aside = DayTable(spark, f"{folder.path}/set_aside", TICK)
         self._ledger_folder = Folder(spark, f"{folder.path}/ledger")
 
@@ -53,7 +53,7 @@ class Warehouse:
         catalog.create_external_table(Folder(spark, f"{folder.path}/staging"), self.staging_table, staging_columns)
         catalog.create_external_table(self._ledger_folder, self.ledger_table, _LEDGER_DDL)
         if catalog.create_external_table(self.fact.folder, self.fact_table, _TICK_DDL, by_day=True):
-            self._publish_fact()
+            self._publish_fact(self.fact.days())
 
     def staging(self) -> DataFrame:
         """The rows in staging."""
@@ -93,9 +93,7 @@ class Warehouse:
 
     def append(self, ticks: DataFrame) -> int:
         """Insert ticks into the fact table whatever their keys, and return how many there were."""
-        added = self.fact.append(_checked(ticks))
-        self._publish_fact()
-        return added
+        return self.fact.append(_checked(ticks))
 
     def upsert(self, batch: DataFrame, *, nulls_match: bool = False, days: Collection[Day] | None = None) -> None:
         """Replace the fact rows that share a key with `batch` by all rows of `batch`.
@@ -105,6 +103,21 @@ class Warehouse:
         days = days_of(batch) if days is None else days
         self.rewrite_days(days, lambda fact: merge.upsert(fact, batch, nulls_match=nulls_match))
 
+    def upsert_again(self, batch: DataFrame, days: Collection[Day]) -> None:
+        """As `upsert` with null keys matching, for a batch of whole `days` of which much is stored already.
+
+        A day on which no stored row would change keeps its files, and only gets the rows with new keys. So a day
+        that grows all day has each of its rows written once.
+        """
+        self.fact.recover()
+        revised = days_of(merge.revised_keys(self.fact.rows(days), batch))
+        dated, grown = with_date_parts(batch), set(days) - set(revised)
+        self.upsert(dated.where(in_days(revised)), nulls_match=True, days=revised)
+        if grown:
+            new_rows = merge.without_keys_of(dated.where(in_days(grown)), self.fact.rows(grown), nulls_match=True)
+            with cached(new_rows):
+                self.append(new_rows)
+
     def insert_new(self, batch: DataFrame) -> int:
         """Insert the rows of `batch` whose key the fact table lacks, in new files. Return how many there were."""
         self.fact.recover()
@@ -121,18 +134,16 @@ class Warehouse:
         self.fact.recover()
         if self.fact.holds_any(days):
             self.fact.rewrite(days, lambda fact: _checked(change(fact)))
-        else:
+        elif days:
             self.fact.replace(days, _checked(change(small_frame(self.spark, [], TICK))))
-        self._publish_fact()
 
     def replace_days(self, days: Collection[Day], ticks: DataFrame) -> None:
         """Make `ticks`, which all fall on `days` and are stored elsewhere, the whole content of those fact days."""
         self.fact.replace(days, _checked(ticks))
-        self._publish_fact()
 
     def _current(self, table: str) -> DataFrame:
         self.spark.catalog.refreshTable(table)
         return self.spark.table(table)
 
-    def _publish_fact(self) -> None:
-        catalog.register_partitions(self.spark, self.fact_table)
+    def _publish_fact(self, days: Collection[Day]) -> None:
+        catalog.register_partitions(self.spark, self.fact_table, days)

@@ -1,14 +1,31 @@
-"""Safeguards for writing into folders that already hold data."""
+"""Sizing the tasks of a write, and safeguards for writing into folders that already hold data."""
 
 import secrets
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation
+from pyspark.sql import functions as F
 
 from tickflow.errors import ConfigurationError, DestinationNotEmptyError
-from tickflow.functions.days import DAY_FOLDERS
+from tickflow.functions.days import DAY_FOLDERS, day_key
+from tickflow.schemas import DATE_COLUMNS
 from tickflow.sources.folders import Folder
 
 
+def tallied(dated: DataFrame, written: Observation, *more: Column) -> DataFrame:
+    """Have a write observe its number of `rows` and the keys of its `days`."""
+    return dated.observe(written, F.count(F.lit(1)).alias("rows"), F.collect_set(day_key()).alias("days"), *more)
+
+
+def rebalanced_by_day(dated: DataFrame, written: Observation) -> DataFrame:
+    """Shuffle rows so that small days share a task and large ones get many, and have them `tallied`.
+
+    Spark measures a day in compressed bytes, and the copies of one row compress to almost nothing. So every row
+    carries eight random bytes through the shuffle, which bounds a task's rows. Observing them keeps them in the plan.
+    """
+    weighted = dated.withColumn("_ballast", F.xxhash64(F.monotonically_increasing_id())).hint("rebalance", *DATE_COLUMNS)
+    return tallied(weighted, written, F.max("_ballast").alias("ballast")).drop("_ballast")
+
+
 def appending(rows: DataFrame) -> DataFrameWriter:
     """A writer that appends `rows` and nothing else.
 
@@ -24,13 +41,10 @@ def replacing_partitions(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def require_one_kind_of_writer(folder: Folder, *, streaming: bool) -> None:
-    """Refuse to mix batch and stream output: where a stream keeps its log, Spark reads no other files."""
-    if folder.is_stream_output():
-        if not streaming:
-            raise ConfigurationError(f"{folder.path} is written by a stream and cannot take batch output")
-    elif streaming and folder.glob(DAY_FOLDERS):
-        raise ConfigurationError(f"{folder.path} holds batch output and cannot be written by a stream")
+def require_no_stream_log(folder: Folder) -> None:
+    """Refuse a folder that a streaming file sink has written. Where it keeps its log, Spark reads no other files."""
+    if folder.contains("_spark_metadata"):
+        raise ConfigurationError(f"{folder.path} belongs to a streaming file sink; copy its rows to a new folder")
 
 
 def require_no_partitions(folder: Folder) -> None:
