@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Grouping, mix, packed, unpacked
-from tickflow.llm.frames import shuffle_partitions
+from tickflow.llm.workers import ship_library
+from tickflow.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 _ROW_OVERHEAD_BYTES = 32
@@ -47,6 +48,7 @@ class Census:
     @classmethod
     def sized_for(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Census":
         """Measure the column `text`, and allow for at least one block per task."""
+        ship_library(texts.sparkSession)
         total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
         blocks = max(ceil((total or 0) / block_bytes), shuffle_partitions(texts.sparkSession), 2)
         return cls(blocks, blocks.bit_length() - 1)
@@ -95,7 +97,9 @@ class Census:
         replies = requests.cogroup(by_range).applyInArrow(reply, _REPLIES)
         return self._conclusions(texts, replies, inquire, shift, np.int64, schema)
 
-    def totals(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 1):
+    def totals(
+        self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 1
+    ) -> DataFrame:
         """A table of `key` and `count` for the 64-bit keys that occur at least `least` times in all the rows."""
         shift = 64 - self.range_bits
 
@@ -116,7 +120,7 @@ class Census:
         parts = rows.mapInArrow(subtotals, "range int, keys binary, counts binary")
         return parts.groupBy("range").applyInArrow(add_up, "key long, count long")
 
-    def _by_block(self, texts: DataFrame):
+    def _by_block(self, texts: DataFrame) -> GroupedData:
         block = F.pmod(F.xxhash64(*texts.columns), F.lit(self.blocks)).cast("int")
         return texts.withColumn("block", block).groupBy("block")
 

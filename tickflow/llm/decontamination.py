@@ -16,6 +16,7 @@ from tickflow.llm import arrays
 from tickflow.llm.columns import SPANS, utf8, without_spans
 from tickflow.llm.frames import stored, unused_name
 from tickflow.llm.words import Words, as_bytes, byte_class, in_batches
+from tickflow.llm.workers import ship_library
 
 BLOCK_BYTES = 4 << 20
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
@@ -83,6 +84,7 @@ def remove_overlap(documents: DataFrame, benchmark: DataFrame, width: int = 10)
 
 
 def _with_overlap(documents: DataFrame, benchmark: DataFrame, width: int, block_bytes: int, name: str) -> DataFrame:
+    ship_library(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0).distinct()
     blocks = max(ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / block_bytes), 1)
 

@@ -7,17 +7,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.session import scratch_folder, small_frame
+from tickflow.session import scratch_folder, shuffle_partitions, small_frame
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_SALT = 256
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks among which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def unused_name(name: str, *frames: DataFrame) -> str:
     """A name for a working column that none of the frames has."""
     taken = {column.lower() for frame in frames for column in frame.columns}

@@ -10,6 +10,7 @@ from tickflow.llm.arrays import merged_spans, mix, sums_between
 from tickflow.llm.boosting import Boosting, Forest, fit_forest
 from tickflow.llm.frames import unused_name
 from tickflow.llm.words import Words, byte_class, in_batches
+from tickflow.llm.workers import ship_library
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -48,6 +49,7 @@ def fit_quality_model(
     without a document are ignored, repeated rows count once, and conflicting labels count as bad. Without labels,
     the model passes every document.
     """
+    ship_library(documents.sparkSession)
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = known.orderBy(F.xxhash64("doc_id")).limit(max_examples)
 
@@ -70,6 +72,7 @@ def assess(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataF
     with fewer than `MIN_WORDS` words, such as a null or empty one, or with more than `MAX_REPEAT_PERCENT` percent
     of them repeated, has `base_failed` and is not kept. The others are kept from `min_score` up. Nothing is shuffled.
     """
+    ship_library(documents.sparkSession)
     verdict = unused_name("verdict", documents)
     judged = documents.withColumn(verdict, _verdict(model, min_score))
     return judged.withColumns({name: F.col(verdict)[name] for name in judged.schema[verdict].dataType.names}).drop(verdict)
@@ -77,6 +80,7 @@ def assess(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataF
 
 def keep_good(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
     """The documents that `assess` keeps, with their own columns only."""
+    ship_library(documents.sparkSession)
     return documents.where(_verdict(model, min_score)["kept"])
 
 

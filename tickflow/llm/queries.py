@@ -2,7 +2,7 @@
 
 A corpus folder has one Parquet export, `<table>.parquet`, of each of `documents`, `labels`, `benchmark` and `pages`.
 Every query returns one row per document or page, with digests in place of long values. What an operator writes goes
-to scratch space. Where DuckDB can state a result, the SQL is in `tickflow.llm.reference_sql`.
+to scratch space.
 """
 
 import os

@@ -16,6 +16,7 @@ from tickflow.llm.arrays import listed
 from tickflow.llm.frames import freeing_shuffles
 from tickflow.llm.tokenizing import encoder_for
 from tickflow.llm.words import in_batches
+from tickflow.llm.workers import ship_library
 from tickflow.operators.joins import join_lookup
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
@@ -53,6 +54,7 @@ class TokenStore:
     """A folder with the ids of a corpus in `tokens/`, and the number of ids before each file in `parts/`."""
 
     def __init__(self, spark: SparkSession, root: str):
+        ship_library(spark)
         self.spark = spark
         self._tokens, self._parts = f"{root}/tokens", f"{root}/parts"
 

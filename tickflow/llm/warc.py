@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.errors import VerificationError
+from tickflow.llm.workers import ship_library
 
 _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b"
@@ -54,6 +55,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
         for some in batched(records, _RECORDS_PER_BATCH):
             yield pa.record_batch([pa.array(column, pa.binary()) for column in zip(*some)], ["head", "payload"])
 
+    ship_library(spark)
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(parse, "head binary, payload binary")
 
