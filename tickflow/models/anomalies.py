@@ -17,11 +17,12 @@ from tickflow.schemas import POLL_SECONDS, TICK_COLUMNS
 from tickflow.session import materialize
 
 _PROFILE = "symbol STRING, moves BIGINT, typical_move DOUBLE, phase_counts ARRAY<BIGINT>"
+_SLOT_KEY = ("symbol", "slot")
 
 _PHASE_SECONDS = 10
 _PHASES = POLL_SECONDS // _PHASE_SECONDS
-# A phase is regular where it recurs in at least half of this many polling intervals before a tick, or after it.
-_NEARBY_INTERVALS = 6
+# A phase is regular where it recurs in this many of the polling intervals that lie this near, before or after.
+_RECURRENCES, _NEARBY_INTERVALS = 2, 6
 # A price is compared with the median of this many ticks, which two spikes among them cannot move far.
 _REFERENCE_TICKS = 5
 # Nine in ten normal values lie within 1.645 deviations. A quantile this high ignores both spikes and stuck prices.
@@ -38,12 +39,23 @@ def _phase() -> Column:
     return F.pmod(_slot(), F.lit(_PHASES)).cast("int")
 
 
-def _regular_slots(batch: DataFrame) -> DataFrame:
-    """Whether each `slot` in which a symbol has a tick `is_regular`. The window sees one row per polling interval."""
-    same_phase = Window.partitionBy("symbol", F.pmod("slot", F.lit(_PHASES))).orderBy("slot")
-    distances = [F.abs(F.col("slot") - of("slot", _NEARBY_INTERVALS // 2).over(same_phase)) for of in (F.lag, F.lead)]
-    slots = batch.where(has_key()).select("symbol", _slot().alias("slot")).distinct()
-    return slots.withColumn("is_regular", F.least(*distances) <= _NEARBY_INTERVALS * _PHASES)
+def _timing_score() -> Column:
+    seen = F.get("phase_counts", F.pmod("slot", F.lit(_PHASES)).cast("int"))
+    return F.sqrt(2 * F.log((F.array_max("phase_counts") + 1) / (seen + 1)))
+
+
+def _with_regularity(slots: DataFrame) -> DataFrame:
+    """Tell for each distinct `symbol` and `slot` whether it `is_regular`.
+
+    A feed jitters across the borders of slots, so each slot also counts for the two next to it. The window sees
+    three rows per polling interval at most.
+    """
+    counted = slots.select("symbol", "slot", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("near"))
+    same_phase = Window.partitionBy("symbol", F.pmod("near", F.lit(_PHASES))).orderBy("near")
+    reach = _NEARBY_INTERVALS * _PHASES
+    intervals = F.size(F.collect_set("near").over(same_phase.rangeBetween(-reach, reach)))
+    judged = counted.withColumn("is_regular", intervals > _RECURRENCES)
+    return judged.where(F.col("near") == F.col("slot")).drop("near")
 
 
 def _reference(series: WindowSpec) -> dict[str, Column]:
@@ -104,7 +116,6 @@ class SymbolProfiles:
         is_usable = has_key() & has_usable_price()
         usual_move = F.hypot(F.col("typical_move") * _expected_drift("reference.timestamp"), F.lit(provider_spread))
         move = F.abs(F.log("price") - F.log("reference_price"))
-        rarity = (F.array_max("phase_counts") + 1) / (F.get("phase_counts", _phase()) + 1)
         is_off_phase = F.col("timing_score") > timing_limit
         verdict = (
             F.when(~is_usable, "unusable")
@@ -116,13 +127,15 @@ class SymbolProfiles:
         )
         references = materialize(tick_series(fact).with_neighbours(_reference, _REFERENCE_TICKS - 1), "references")
         rows = batch.select(*TICK_COLUMNS, _slot().alias("slot"))
-        slot, hot_slots = ["symbol", "slot"], hot_keys(rows, ["symbol", "slot"])
-        rows = join_per_key(with_prior_tick(rows, references, "reference"), _regular_slots(batch), slot, "left", hot_slots)
+        slots, hot_symbols = rows.where(has_key()).select(*_SLOT_KEY).distinct(), hot_keys(batch, ["symbol"])
+        unusual = join_per_key(slots, profiles, ["symbol"], hot=hot_symbols).where(_timing_score() > timing_limit)
+        with_priors = with_prior_tick(rows, references, "reference")
+        timed = join_per_key(with_priors, _with_regularity(unusual), _SLOT_KEY, "left", hot_keys(rows, _SLOT_KEY))
         return (
-            join_per_key(rows, profiles, ["symbol"], "left", hot=hot_keys(batch, ["symbol"]))
+            join_per_key(timed, profiles, ["symbol"], "left", hot_symbols)
             .withColumn("reference_price", F.col("reference.price"))
             .withColumn("price_score", F.when(is_usable, F.try_divide(move, usual_move)))
-            .withColumn("timing_score", F.when(is_usable, F.sqrt(2 * F.log(rarity))))
+            .withColumn("timing_score", F.when(is_usable, _timing_score()))
             .select(*TICK_COLUMNS, "reference_price", "price_score", "timing_score", verdict.alias("verdict"))
         )
 

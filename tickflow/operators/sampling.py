@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickflow.session import shuffle_partitions
 
-_SAMPLED_SHARE = 0.001
+_SAMPLED_SHARE, _SAMPLED_SHARE_FOR_CUTS = 0.001, 0.01
 # A value with less than a task's even share of the rows, divided by this, cannot overload a task.
 _PARTS_PER_TASK = 32
 
@@ -26,7 +26,7 @@ def frequent_values(rows: DataFrame, columns: Sequence[Column], min_rows: int, d
 
 def cut_points(rows: DataFrame) -> list[tuple]:
     """Some of the distinct rows, sorted, that part all of them into pieces far smaller than a task's even share."""
-    sample = rows.sample(_SAMPLED_SHARE, seed=0).distinct()
+    sample = rows.sample(_SAMPLED_SHARE_FOR_CUTS, seed=0).distinct()
     return sorted(map(tuple, sample.orderBy(F.xxhash64(*rows.columns)).take(_parts(rows))))
 
 
