@@ -139,7 +139,10 @@ def _metrics(pick: random.Random) -> list[tuple]:
 
 def _arrivals(pick: random.Random) -> list[tuple]:
     delays = [0, 1, 1, 1, 300, 599.999999, 600, 900, 899.999999, 4000, -600, -600.000001, -1e6]
-    rows = [(job, *point, (point[1] or at()) + timedelta(seconds=pick.choice(delays))) for job, _, *point in _metrics(pick)]
+    rows = [
+        (job, name, time, value, (time or at()) + timedelta(seconds=pick.choice(delays)))
+        for job, _, name, time, value in _metrics(pick)
+    ]
     return [row for row in rows if row[-1] <= at(10, 3, 16)]
 
 

@@ -79,10 +79,10 @@ def test_only_days_that_changed_are_listed_again(raw, curated, tmp_path, monkeyp
     assert sorted(map(Day.from_path, listed)) == [Day(2025, 1, 1), Day(2025, 1, 3)]
 
 
-@pytest.mark.parametrize(("step", "calls"), [((Bookmark, "_commit"), 0), ((Folder, "take_files_of"), 0), ((Folder, "take_files_of"), 1)])
-def test_a_run_that_stopped_around_its_commit_is_finished_without_doubling(spark, raw, curated, tmp_path, step, calls):
+@pytest.mark.parametrize("step", [(Bookmark, "_commit"), (Folder, "take_files_of"), (Folder, "take_files_of", 1)])
+def test_a_run_that_stopped_around_its_commit_is_finished_without_doubling(spark, raw, curated, tmp_path, step):
     land(raw, at(), raw_line("A", 1.0, at()))
-    with stopping_at(*step, calls):
+    with stopping_at(*step):
         curate_new(raw, curated, str(tmp_path / "bookmark"))
     curate_new(raw, curated, str(tmp_path / "bookmark"))
     assert_rows(curated.rows(curated.days()), [("A", 1.0, at())])

@@ -97,7 +97,8 @@ def test_a_lookup_is_broadcast_only_if_it_is_small(spark, size, is_broadcast):
 
 def test_every_one_of_many_hot_keys_and_bursts_is_found(spark):
     hour = F.col("id") % 200
-    rows = spark.range(24_000_000).select(hour.alias("key"), F.timestamp_micros(hour * 3_600_000_000 + F.col("id")).alias("time"))
+    time = F.timestamp_micros(hour * 3_600_000_000 + F.col("id"))
+    rows = spark.range(24_000_000).select(hour.alias("key"), time.alias("time"))
     assert len(hot_keys(rows, ["key"])) == 200
     one_symbol = rows.withColumn("key", F.lit("A"))
     assert len(Series(one_symbol, ["key"], ["time"]).with_bursts_of(one_symbol).bursts) == 200

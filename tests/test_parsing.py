@@ -146,7 +146,8 @@ def as_json_text(value) -> str:
 def test_all_paths_read_texts_with_appended_fragments_as_the_standard_library_does(frame):
     pick = random.Random(1)
     numbers = "1.0 1.50 12345678.5 -0.0 -0 0 0.0 -0e0 1E2 1e400 123456789012345678901234567890 NaN -Infinity".split()
-    symbols = [*numbers, '"1.50"', '"[A"', '"\\"7\\\\"', '"A"', "true", "null", '{"b": 1, "a": [2.50, NaN, "x 1"]}', "[]"]
+    symbols = [*numbers, '"1.50"', '"[A"', '"\\"7\\\\"', '"A"', "true", "null"]
+    symbols += ['{"b": 1, "a": [2.50, NaN, "x 1"]}', "[]"]
     fragments = [*'[]{},:" 1', '],"x":[', '],"closed":true}', ']},"all":{"x":[', "]}}", '{"price":2}']
     texts = [
         f'{{"symbol":{pick.choice(symbols)}, "price": {pick.choice(numbers)}'

@@ -36,7 +36,7 @@ def test_json_is_parsed_once(spark, awkward_snapshot, query):
     plan = plan_of(query(spark, awkward_snapshot))
     assert plan.count("from_json(StructField") == 1
     second_looks = re.findall(r"(?:RLIKE\(|= 0\.0\) AND ).*?from_json\(MapType", plan)
-    assert len(second_looks) == plan.count("from_json(") - 1, "only zeros and symbols that are no strings are read again"
+    assert len(second_looks) == plan.count("from_json(") - 1, "only zeros and odd symbols are read again"
 
 
 @pytest.mark.parametrize(

@@ -160,9 +160,9 @@ def test_earlier_points_and_runs_are_not_joined_again(new_job, deliver, frame, t
 
 
 def test_alarm_sums_are_the_same_in_every_order_and_split(spark, frame, deliver, tmp_path):
-    orders = [*permutations([0.1, 0.2, 0.7]), *permutations([1e300, 1.0, -1e300]), (1e300, 5e-324, 0.0), (0.3, 0.3, 0.3)]
+    orders = [*permutations([0.1, 0.2, 0.7]), *permutations([1e300, 1.0, -1e300]), (1e300, 5e-324, 0.0), (0.3,) * 3]
     totals = [1.0] * 12 + [1e300]
-    by_turn = [[(str(job), "failed_tasks", at(), values[turn]) for job, values in enumerate(orders)] for turn in range(3)]
+    by_turn = [[(str(job), "failed_tasks", at(), value) for job, value in enumerate(turn)] for turn in zip(*orders)]
     expected = [(str(job), total) for job, total in enumerate(totals)]
 
     open_ended, closing = (job(spark, f"{tmp_path}/in{n}", f"{tmp_path}/{n}") for n, job in enumerate(ALARM_JOBS))
@@ -196,15 +196,16 @@ def test_the_closing_alarm_notifies_once_and_diverts_what_does_not_count(new_job
 
 
 def test_the_closing_alarm_ignores_files_and_row_order(spark, awkward_snapshot, tmp_path):
-    read_table(spark, awkward_snapshot, "metric_arrivals").repartition(4).write.parquet(f"{tmp_path}/metric_arrivals.parquet")
+    shuffled = read_table(spark, awkward_snapshot, "metric_arrivals").repartition(4)
+    shuffled.write.parquet(f"{tmp_path}/metric_arrivals.parquet")
     result = streams.stream_alarm_late_cutoff(spark, str(tmp_path))
     assert_matches_sql(result, streams.STREAM_ALARM_LATE_CUTOFF_SQL, awkward_snapshot)
     assert {row[0] for row in rows_of(result)} == {"alarm", "quiet", "open", "late", "ahead"}
 
 
 def assert_every_point_is_counted_once(job: ClosingFailureAlarm, snapshot: str) -> None:
-    points = f"SELECT job_name, period_start, sum(point_count) FROM ({streams.STREAM_ALARM_LATE_CUTOFF_SQL}) GROUP BY ALL"
-    expected = open_snapshot(snapshot).sql(points).fetchall()
+    points = f"SELECT job_name, period_start, sum(point_count) FROM ({streams.STREAM_ALARM_LATE_CUTOFF_SQL})"
+    expected = open_snapshot(snapshot).sql(f"{points} GROUP BY ALL").fetchall()
     assert_rows(job.result().groupBy("job_name", "period_start").sum("point_count"), expected)
     periods = [row[1:3] for row in rows_of(job.result()) if row[0] not in ("late", "ahead")]
     assert len(periods) == len(set(periods))

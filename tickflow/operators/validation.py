@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.functions.arrays import computed_once
-from tickflow.functions.json_values import as_written, bare_or_quoted_number, value_at, with_json_document, with_sign_of_zero
+from tickflow.functions.json_values import (
+    as_written,
+    bare_or_quoted_number,
+    value_at,
+    with_json_document,
+    with_sign_of_zero,
+)
 from tickflow.functions.rules import is_answered
 from tickflow.operators.joins import join_lookup
 
@@ -52,7 +58,8 @@ def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
     is_object = body.isNotNull() & F.col("body").rlike(r"\A\s*+\{")
     paths = [F.coalesce(f"{name}_field", F.lit(name)) for name in ("symbol", "price")]
     symbol, price = (value_at(body, path) for path in paths)
-    return _with_verdict(parsed, is_object, symbol.try_cast("string"), price, *paths).drop("symbol_field", "price_field")
+    judged = _with_verdict(parsed, is_object, symbol.try_cast("string"), price, *paths)
+    return judged.drop("symbol_field", "price_field")
 
 
 def accepted_ticks(validated: DataFrame, *extra_columns: str) -> DataFrame:

@@ -5,7 +5,6 @@ alone. Staging is overwritten, so leftovers are never loaded. Whole days are mer
 merging twice changes nothing. The ledger is written after the fact table, so it never claims too much.
 """
 
-import hashlib
 import logging
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
@@ -60,8 +59,7 @@ def discover(curated: CuratedZone, days: Collection[Day] | None = None) -> dict[
     Take the fingerprints before any row is read, so that a file that comes later keeps its day pending.
     """
     curated.recover()
-    digests = {day: hashlib.sha256(repr(tuple(held)).encode()).digest() for day, held in curated.summaries(days).items()}
-    return {day: int.from_bytes(digest[:8], signed=True) for day, digest in digests.items()}
+    return {day: held.fingerprint for day, held in curated.summaries(days).items()}
 
 
 def pending_days(partitions: dict[Day, int], curated: CuratedZone, ledger: DataFrame) -> dict[Day, bool]:

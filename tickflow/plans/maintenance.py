@@ -67,7 +67,7 @@ def _maintain_raw(raw: RawZone, bookmark: Bookmark, first_kept: Day, small_file_
     per_day = curated_files.groupBy(*DATE_COLUMNS).agg(F.count(F.lit(1)), F.sum("size")).collect()
     sizes = {day: row[3:] for row in per_day if (day := Day(*row[:3])) != UNDATED}
     expired = [day for day in sizes if day.key < first_kept.key]
-    merged = [day for day, size in sizes.items() if day.key >= first_kept.key and _is_scattered(*size, small_file_bytes)]
+    merged = [day for day in sizes.keys() - expired if _is_scattered(*sizes[day], small_file_bytes)]
     if not expired and not merged:
         return ZoneChange()
 
@@ -86,7 +86,8 @@ def _maintain_raw(raw: RawZone, bookmark: Bookmark, first_kept: Day, small_file_
 def _compact_curated(lake: Lake, small_file_bytes: int) -> ZoneChange:
     curated = lake.curated
     curated.recover()
-    before = {day: held.files for day, held in curated.summaries().items() if _is_scattered(*held[:2], small_file_bytes)}
+    folders = curated.summaries().items()
+    before = {day: held.files for day, held in folders if _is_scattered(held.files, held.size, small_file_bytes)}
     if not before:
         return ZoneChange()
     loaded = before.keys() - pending_days(discover(curated, before), curated, lake.warehouse.ledger()).keys()

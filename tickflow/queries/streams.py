@@ -42,8 +42,8 @@ STREAM_ALARM_LATE_CUTOFF_SQL = f"""
         SELECT job_name, value, {sql.period_start("timestamp", 300)} AS period_start, CASE
             WHEN {sql.seconds_between("arrived_at", "timestamp")} > 600 THEN 'ahead'
             WHEN {sql.seconds_between("period_start", "arrived_at")} >= 900 THEN 'late'
-            WHEN {sql.seconds_between("period_start", "(SELECT max(arrived_at) FROM metric_arrivals)")} < 900 THEN 'open'
-            END AS reason
+            WHEN {sql.seconds_between("period_start", "(SELECT max(arrived_at) FROM metric_arrivals)")} < 900
+                THEN 'open' END AS reason
         FROM metric_arrivals WHERE metric_name = 'failed_tasks' AND timestamp IS NOT NULL AND isfinite(value))
     SELECT coalesce(reason, if({sql.EXACT_SUM} >= 1, 'alarm', 'quiet')) AS outcome, job_name, period_start,
         {sql.EXACT_SUM} AS failed_tasks, count(*) AS point_count

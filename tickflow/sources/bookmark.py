@@ -48,13 +48,13 @@ class Bookmark:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.table = Folder(spark, f"{root}/handled")
-        self._commits = Folder(spark, f"{root}/commits")
+        self._commits = Folder(spark, f"{root}/transactions")
 
     def new_files(self, source: Folder) -> Iterator[FileBatch]:
         """The unhandled files of `source`, in batches of `spark.tickflow.maxBytesPerBatch` for `handling`."""
         settled = self.recover()
         sections = _sections(source)
-        days = {name: list(source.child(*entries).summary()) for name, entries in sections.items() if name != _ELSEWHERE}
+        days = {name: list(source.child(*sections[name]).summary()) for name in sections if name != _ELSEWHERE}
         changed = [name for name, summary in days.items() if summary != settled.get(name)]
         listings = _in_portions(changed, [days[name][0] for name in changed], _FILES_PER_LISTING)
         for names in listings + [[_ELSEWHERE]] * (_ELSEWHERE in sections):
@@ -122,7 +122,7 @@ class Bookmark:
         beyond = 1
         while self._commits.contains(str(beyond - 1)):
             beyond *= 2
-        count = bisect_left(range(beyond), True, beyond // 2, key=lambda number: not self._commits.contains(str(number)))
+        count = bisect_left(range(beyond), True, key=lambda number: not self._commits.contains(str(number)))
         return count, json.loads(self._commits.read_text(str(count - 1))) if count else {"moves": [], "settled": {}}
 
     def _commit(self, moves: Sequence[tuple[str, str]], settles: Mapping[str, list[int]]) -> None:

@@ -39,7 +39,8 @@ class CuratedZone(DayTable):
     def files(self) -> DataFrame:
         """One row per data file with its date, `file_name` and `size` in bytes. No file is opened."""
         listing = self.folder.listing([self.root] if self.folder.exists() else [])
-        return listing.select(*date_parts_of_path("name"), F.substring_index("name", "/", -1).alias("file_name"), "size")
+        file_name = F.substring_index("name", "/", -1).alias("file_name")
+        return listing.select(*date_parts_of_path("name"), file_name, "size")
 
     def compact(self, days: Collection[Day]) -> None:
         """Rewrite `days` into few files, with every tick and its `written_at`."""

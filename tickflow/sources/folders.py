@@ -1,6 +1,7 @@
 """Folder operations on whatever file system Spark is configured to reach."""
 
 import copy
+import hashlib
 from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 from typing import NamedTuple
@@ -24,6 +25,11 @@ class Summary(NamedTuple):
     size: int
     changed_at: int
 
+    @property
+    def fingerprint(self) -> int:
+        """A 64-bit number that changes with the summary."""
+        return int.from_bytes(hashlib.sha256(repr(tuple(self)).encode()).digest()[:8], signed=True)
+
 
 class Folder:
     """A folder on a Hadoop file system. It need not exist yet."""
@@ -64,7 +70,8 @@ class Folder:
     def summary(self) -> Summary:
         """Have the file system add up the folder, without sending the names of its files."""
         path = self._new_path(self.path)
-        content, has_time = self._system.getContentSummary(path), self._system.getUri().getScheme() in _WITH_FOLDER_TIMES
+        content = self._system.getContentSummary(path)
+        has_time = self._system.getUri().getScheme() in _WITH_FOLDER_TIMES
         changed_at = self._system.getFileStatus(path).getModificationTime() if has_time else 0
         return Summary(content.getFileCount(), content.getLength(), changed_at)
 
@@ -74,10 +81,11 @@ class Folder:
         return F.regexp_replace("_metadata.file_path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{own.count('/')}}}/", "")
 
     def listing(self, paths: Sequence[str]) -> DataFrame:
-        """The relative `name`, `path_hash` and `size` of the files below some of this folder's paths. None is opened."""
+        """The relative `name`, `path_hash` and `size` of the files below some paths in here. None is opened."""
         files = self.spark.read.options(recursiveFileLookup=True, **ALLOW_COLONS).format("binaryFile").load(list(paths))
         columns = self.name_of_file(), F.xxhash64("_metadata.file_path"), "length"
-        return files.select(*columns).toDF("name", "path_hash", "size").coalesce(self.spark.sparkContext.defaultParallelism)
+        described = files.select(*columns).toDF("name", "path_hash", "size")
+        return described.coalesce(self.spark.sparkContext.defaultParallelism)
 
     def take_files_of(self, draft: "Folder") -> None:
         """Move the files of a draft to the same places below this folder, beside those that are there."""

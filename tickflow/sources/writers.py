@@ -22,8 +22,9 @@ def rebalanced_by_day(dated: DataFrame, written: Observation) -> DataFrame:
     Spark measures a day in compressed bytes, and the copies of one row compress to almost nothing. So every row
     carries eight random bytes through the shuffle, which bounds a task's rows. Observing them keeps them in the plan.
     """
-    weighted = dated.withColumn("_ballast", F.xxhash64(F.monotonically_increasing_id())).hint("rebalance", *DATE_COLUMNS)
-    return tallied(weighted, written, F.max("_ballast").alias("ballast")).drop("_ballast")
+    weighted = dated.withColumn("_ballast", F.xxhash64(F.monotonically_increasing_id()))
+    shuffled = weighted.hint("rebalance", *DATE_COLUMNS)
+    return tallied(shuffled, written, F.max("_ballast").alias("ballast")).drop("_ballast")
 
 
 def appending(rows: DataFrame) -> DataFrameWriter:

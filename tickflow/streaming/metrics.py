@@ -145,7 +145,8 @@ class RunFailureMatcher(StreamJob):
         )
         runs = starts.rows_of(self.runs).drop("batch_id")
         earlier_points = reports.rows_of(self.points).where(F.col("batch_id") < batch_id).drop("batch_id")
-        pairs = join_per_key(new_points, runs, ["run_id"]).unionByName(join_per_key(earlier_points, new_runs, ["run_id"]))
+        pairs = join_per_key(new_points, runs, ["run_id"])
+        pairs = pairs.unionByName(join_per_key(earlier_points, new_runs, ["run_id"]))
         in_time = F.col("timestamp").between(F.col("started_at"), add_seconds("started_at", self.within_seconds))
         self.matches.put(pairs.where(in_time), batch_id)
 
