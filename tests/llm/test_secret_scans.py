@@ -16,12 +16,12 @@ BASE = {
     "access": (r"AKIA[A-Z0-9]+", 0, 18),
     "hex": (r"[0-9a-f]+", 0, 16),
 }
-FRAGMENTS = ["Token", "secret", "API_KEY", "toKen", "=", ": ", '"', " ", "\n", "AKIA", "TEST000", "0123abcd", "\U0001f642"]
+FRAGMENTS = [*"Token secret API_KEY toKen AKIA TEST000 0123abcd \U0001f642".split(), "=", ": ", '"', " ", "\n"]
 
 
 def expected_row(doc_id: int, text: str | None) -> tuple:
     found = sorted(
-        (match.start(), rank, kind, match.end())
+        (match.start(group), rank, kind, match.end())
         for rank, (kind, (pattern, group, length)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -72,4 +72,4 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, frame, tm
 def test_further_kinds_of_secret(spark, write_corpus):
     text = "-----BEGIN TEST PRIVATE KEY----- eyJmadeupaa.eyJmadeupbb.madeupcc db://user:madeup@db.example"
     (row,) = secret_findings(spark, write_corpus(documents=[(1, text, None)])).collect()
-    assert row.spans == "private_key:0:32,web_token:33:65,url_password:68:83"
+    assert row.spans == "private_key:0:32,web_token:33:65,url_password:76:82"

@@ -20,7 +20,8 @@ _FINDINGS = "array<struct<kind: string, start: long, end: long>>"
 class Rule:
     """A kind of secret: the leftmost, non-overlapping matches of a Java pattern that never matches empty text.
 
-    A match is dropped if its `group` has fewer than `min_length` characters. A finding spans the whole match.
+    The finding is the match's `group`, which must end where the match does. It is dropped if it has fewer than
+    `min_length` characters.
     """
 
     kind: str
@@ -34,8 +35,9 @@ class Rule:
         return f"{self.kind}@{hashlib.sha256(repr(astuple(self)).encode()).hexdigest()[:16]}"
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 BASE_RULES = (
-    Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
+    Rule("assign", _ASSIGNMENT, group=2, min_length=12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
@@ -43,7 +45,7 @@ RULES = (
     *BASE_RULES,
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
-    Rule("url_password", r"://[^\s/:@]{1,100}+:[^\s/@]{1,100}+@"),
+    Rule("url_password", r"://[^\s/:@]++:([^\s/@]++)(?=@)", group=1),
 )
 
 
@@ -113,12 +115,12 @@ def _scanned(texts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     steps = texts.select("blob", "rules", F.inline_outer(F.concat(*(_steps(rule) for rule in rules))))
     so_far = Window.partitionBy("blob", "rule").orderBy("number")
     placed = steps.repartition("blob").withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far))
-    finding = F.struct("rule", (F.col("end") - F.col("length")).alias("start"), "end")
+    finding = F.struct("rule", (F.col("end") - F.col("secret")).alias("start"), "end")
     return placed.groupBy("blob", "rules").agg(F.collect_list(F.when(F.col("passes"), finding)).alias("findings"))
 
 
 def _steps(rule: Rule) -> Column:
-    """For each match of a due rule: the length of the `gap` before it, its own `length`, and whether it `passes`."""
+    """For each match of a due rule: the lengths of the `gap` before it, itself and its `secret`, if that `passes`."""
     pattern = F.lit(rule.pattern)
     pieces = F.arrays_zip(
         F.split("text", pattern).alias("gap"),
@@ -132,6 +134,7 @@ def _steps(rule: Rule) -> Column:
             number.alias("number"),
             F.length(piece["gap"]).alias("gap"),
             F.length(piece["match"]).alias("length"),
+            F.length(piece["value"]).alias("secret"),
             (F.length(piece["value"]) >= rule.min_length).alias("passes"),
         )
 
