@@ -32,8 +32,8 @@ ODD_TEXTS = [
 
 # Names that operators use while they work, or add to their results.
 CLASHING = (
-    "_salt address before blob block cell first_slot group key key_hash left node offset overlap planned range rank row "
-    "row_hash salt salts spans_id start verdict version weight"
+    "_salt address before blob block cell first_slot group key key_hash left node offset overlap planned range "
+    "rank row row_hash salt salts spans_id start verdict version weight"
 ).split()
 
 

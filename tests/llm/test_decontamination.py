@@ -55,7 +55,8 @@ def test_a_benchmark_beyond_one_block_gives_the_same(spark, awkward_corpus):
 
 def test_hits_are_cut_out_or_take_their_document_with_them(frame):
     benchmark = frame([(1, "One two three four"), (1, "One two three four"), (None, "ünë"), (2, None)], ITEM)
-    rows = [(1, "é: ONE, two-three four; five"), (None, "a ünë b"), (None, "a ünë b"), (2, "one two"), (3, "three"), (4, None)]
+    rows = [(1, "é: ONE, two-three four; five"), (None, "a ünë b"), (None, "a ünë b")]
+    rows += [(2, "one two"), (3, "three"), (4, None)]
     documents = with_clashing_columns(frame(rows, TEXT), "n_hit", "contaminated")
     assert_clashing_columns_survive(decontamination.find_overlap(documents, benchmark, width=3))
     cleaned = decontamination.remove_overlap(documents, benchmark, width=3)

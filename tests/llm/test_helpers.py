@@ -37,7 +37,8 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
 
 def test_prefix_sums_run_through_all_ranges_of_a_hot_null_group(spark, as_if_large):
     key = F.xxhash64("id")
-    rows = skewed(spark).withColumns({"group": F.nullif("group", F.lit(7)), "key": key, "range": hash_range(spark, key)})
+    rows = skewed(spark).withColumn("group", F.nullif("group", F.lit(7)))
+    rows = rows.withColumns({"key": key, "range": hash_range(spark, key)})
     summed = with_prefix_sum(rows, "before", "id", within=["group"], ranges=["range"], order=["key"])
     ids, sums = zip(*rows_of(summed.where("group IS NULL").orderBy("key").select("id", "before")), strict=True)
     assert list(sums) == [0, *accumulate(ids)][:-1]

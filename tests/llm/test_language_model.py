@@ -73,6 +73,7 @@ def test_odd_rows_and_a_model_without_training(frame):
     rows = with_clashing_columns(frame([(1, "a A"), (1, "a A"), (None, "b"), (2, None)], TEXT), "score", "count")
     model = fit_language_model(rows)
     assert (model.tokens, model.distinct_tokens) == (9, 3)
-    assert_rows(model.score(rows).select("doc_id", "n_tokens", "n_known"), [(1, 3, 3), (1, 3, 3), (None, 2, 2), (2, 1, 1)])
+    counts = model.score(rows).select("doc_id", "n_tokens", "n_known")
+    assert_rows(counts, [(1, 3, 3), (1, 3, 3), (None, 2, 2), (2, 1, 1)])
     untrained = fit_language_model(rows.limit(0)).score(rows)
     assert_rows(untrained.selectExpr("n_known", "unigram_score", "score < 0"), [(0, 0.0, True)] * 4)

@@ -73,7 +73,8 @@ def test_a_passage_in_every_document_does_not_crowd_a_group(frame, monkeypatch):
     pick, search, largest = random.Random(1), repeats._matches, []
 
     def measuring(passages, window):
-        largest.append(max(size for _, size in passages.dropDuplicates(["group", "text"]).groupBy("group").count().collect()))
+        groups = passages.dropDuplicates(["group", "text"]).groupBy("group").count()
+        largest.append(max(size for _, size in groups.collect()))
         return search(passages, window)
 
     monkeypatch.setattr(repeats, "_matches", measuring)

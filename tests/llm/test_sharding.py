@@ -38,7 +38,8 @@ def test_every_document_gets_a_slot_in_an_even_shard(spark, corpus):
 def test_communities_are_gathered_under_quotas(spark, frame):
     pick = random.Random(1)
     links = [(node, node // 20 * 20 + pick.randrange(20)) for node in range(800) for _ in range(5)]
-    placed = assign_shards(spark.range(800).toDF("doc_id"), frame(links, LINK), F.lit(1), shards=4, slack=0.05, rounds=6)
+    documents = spark.range(800).toDF("doc_id")
+    placed = assign_shards(documents, frame(links, LINK), F.lit(1), shards=4, slack=0.05, rounds=6)
     rows = rows_of(placed)
     shard_of = {doc_id: shard for doc_id, _, shard, _ in rows}
     assert sum(shard_of[one] != shard_of[other] for one, other in links) < 0.15 * len(links)
@@ -59,7 +60,8 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_reruns_agree(spark):
 def test_odd_rows_and_links(frame):
     rows = [(1, "a"), (1, "a"), (1, "bb"), (None, "a"), (None, None), (2, ""), (3, "c")]
     links = frame([(1, 1), (1, None), (2, 99), (2, 3), (3, 2), (2, 3)], LINK)
-    placed = assign_shards(with_clashing_columns(frame(rows, TEXT), "size", "shard", "slot"), links, F.length("text"), 2)
+    documents = with_clashing_columns(frame(rows, TEXT), "size", "shard", "slot")
+    placed = assign_shards(documents, links, F.length("text"), shards=2)
     assert_clashing_columns_survive(placed)
     assert_rows(placed.select("doc_id", "text"), rows)
     loads_of(rows_of(placed.select("size", "shard", "slot")), 2)

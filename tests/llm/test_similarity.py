@@ -49,10 +49,13 @@ def test_classes_of_a_corpus(spark, corpus):
     assert_rows(near_copy_classes(spark, corpus), [row[:3] for row in expected])
 
 
-@pytest.mark.parametrize(("width", "threshold", "count_links"), [(1, "0.7", False), (1, "0.7", True), (2, "0.5", False)])
+@pytest.mark.parametrize(
+    ("width", "threshold", "count_links"), [(1, "0.7", False), (1, "0.7", True), (2, "0.5", False)]
+)
 def test_sets_near_the_threshold_in_small_groups(frame, width, threshold, count_links):
     pick = random.Random(width)
-    texts = [" ".join(pick.choices("abcdefghijklmnopqrstuv"[: 22 // width**2], k=pick.randrange(12))) for _ in range(400)]
+    letters = "abcdefghijklmnopqrstuv"[: 22 // width**2]
+    texts = [" ".join(pick.choices(letters, k=pick.randrange(12))) for _ in range(400)]
     popular = prose(pick, 30)
     texts += [edited(pick, popular, pick.randrange(8)) for _ in range(150)]
     texts += [numbered(first, first + 17) for first in range(0, 90, 3)]

@@ -38,7 +38,8 @@ def store(spark, tmp_path):
 
 
 def test_every_document_is_read_back_in_its_place(spark, corpus, encode):
-    encoded = [(doc_id, [*encode(text), 0]) for doc_id, text in sorted(read_rows(corpus, "documents", "doc_id", "text"))]
+    texts = sorted(read_rows(corpus, "documents", "doc_id", "text"))
+    encoded = [(doc_id, [*encode(text), 0]) for doc_id, text in texts]
     starts = accumulate((len(ids) for _, ids in encoded), initial=0)
     expected = [
         (doc_id, start, len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids)))
@@ -69,7 +70,8 @@ def test_null_ids_come_first_and_repeated_rows_follow_each_other(frame, store, e
 
 
 @pytest.mark.parametrize(("encoding", "stored_as"), [("dictionary", "DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")])
-def test_files_are_ordered_indexed_and_cut_into_row_groups(frame, store, encode, tmp_path, as_if_large, encoding, stored_as):
+@pytest.mark.usefixtures("as_if_large")
+def test_files_are_ordered_indexed_and_cut_into_row_groups(frame, store, encode, tmp_path, encoding, stored_as):
     pick = random.Random(2)
     rows = [(doc_id, prose(pick, 100)) for doc_id in pick.sample(range(800), 800)]
     store.write(frame(rows, TEXT), str(tokenizer_file()), layout=Layout(encoding, 8 << 10, 4 << 10, 8))

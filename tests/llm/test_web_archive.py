@@ -42,7 +42,8 @@ def test_odd_pages(frame, archive):
     archive.add_pages(with_clashing_columns(frame(pages, PAGE), "head", "content", "bytes"))
     long, short = LONG.encode(), SHORT.encode()
     expected = [(2, "a%20b%0D%0AWARC-Type:%20x", "revisit", 1, long), *[(1, "about:blank", "response", None, long)] * 2]
-    expected += [(page_id, "u", "response", None, html) for page_id, html in [(None, long), (3, short), (4, short), (5, b"")]]
+    responses = [(None, long), (3, short), (4, short), (5, b"")]
+    expected += [(page_id, "u", "response", None, html) for page_id, html in responses]
     assert_rows(archive.pages(), expected)
     assert archive.payloads().count() == 3
 
@@ -64,7 +65,8 @@ def test_records_survive_files_and_a_second_archive(spark, frame, archive, tmp_p
 
 def test_a_damaged_payload_fails_the_read(frame, archive, monkeypatch):
     archive.add_pages(frame([(1, "u", LONG)], PAGE))
-    monkeypatch.setattr(archive, "payloads", lambda rows=archive.payloads(): rows.withColumn("content", F.lit(b"other")))
+    damaged = archive.payloads().withColumn("content", F.lit(b"other"))
+    monkeypatch.setattr(archive, "payloads", lambda: damaged)
     with pytest.raises(Exception, match="missing or damaged payload"):
         archive.records().collect()
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_NODE = np.dtype([("feature", np.int32), ("threshold", float), ("left", np.int32), ("right", np.int32), ("value", float)])
+_NODE = np.dtype([("feature", "i4"), ("threshold", "f8"), ("left", "i4"), ("right", "i4"), ("value", "f8")])
 
 
 @dataclass(frozen=True)

@@ -137,11 +137,11 @@ def _overlap(windows: WindowSet, texts: Sequence[bytes], earlier: Sequence[list
             items[text].update(overlap["item_ids"])
     firsts, ends = arrays.merged_spans(*np.array(sorted(hits), np.int64).reshape(-1, 2).T)
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
-    origins = words.text_bounds[owners]
+    spans = np.array([words.starts[firsts], words.ends[ends - 1]]) - words.text_bounds[owners]
     columns = {
         "n_words": words.counts,
         "n_hit": np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
         "item_ids": pa.array([sorted(ids) for ids in items], pa.list_(pa.string())),
-        "hit_spans": arrays.span_lists(owners, words.starts[firsts] - origins, words.ends[ends - 1] - origins, len(texts)),
+        "hit_spans": arrays.span_lists(owners, *spans, len(texts)),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))

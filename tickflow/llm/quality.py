@@ -25,6 +25,7 @@ _BYTE_COUNTS = {
     "n_stops": byte_class(rb"[.!?]"),
 }
 STATISTICS = ("n_words", *_BYTE_COUNTS, "n_lines", "n_dup_lines", "n_repeat_words", "n_distinct_words")
+_COUNTS = ", ".join(f"{name} long" for name in STATISTICS)
 
 # Each feature is the ratio of two statistics. With -1, a higher ratio never raises the score; with 1, never lowers it.
 FEATURES = (
@@ -56,7 +57,7 @@ def fit_quality_model(
     def measure(texts: pa.Array) -> pa.Array:
         return _as_struct(_statistics(texts))
 
-    measured = F.arrow_udf(measure, _struct_of(STATISTICS))("text").alias("statistics")
+    measured = F.arrow_udf(measure, _COUNTS)("text").alias("statistics")
     examples = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select("doc_id", "quality", measured).distinct().orderBy("doc_id", "statistics")
     sample = examples.limit(max_examples).select("quality", "statistics.*").toArrow().to_pandas()
@@ -75,7 +76,8 @@ def assess(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataF
     ship_library(documents.sparkSession)
     verdict = unused_name("verdict", documents)
     judged = documents.withColumn(verdict, _verdict(model, min_score))
-    return judged.withColumns({name: F.col(verdict)[name] for name in judged.schema[verdict].dataType.names}).drop(verdict)
+    columns = {name: F.col(verdict)[name] for name in judged.schema[verdict].dataType.names}
+    return judged.withColumns(columns).drop(verdict)
 
 
 def keep_good(documents: DataFrame, model: Forest, min_score: float = 0.5) -> DataFrame:
@@ -91,11 +93,8 @@ def _verdict(model: Forest, min_score: float) -> Column:
         failed, score = (found["n_words"] < MIN_WORDS) | repetitive, model.probability(_features(found))
         return _as_struct(found.assign(base_failed=failed, quality_score=score, kept=~failed & (score >= min_score)))
 
-    return F.arrow_udf(judge, f"{_struct_of(STATISTICS)}, base_failed boolean, quality_score double, kept boolean")("text")
-
-
-def _struct_of(counts: tuple[str, ...]) -> str:
-    return ", ".join(f"{name} long" for name in counts)
+    schema = f"{_COUNTS}, base_failed boolean, quality_score double, kept boolean"
+    return F.arrow_udf(judge, schema)("text")
 
 
 def _as_struct(table: pd.DataFrame) -> pa.StructArray:

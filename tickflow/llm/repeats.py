@@ -77,7 +77,7 @@ def _pieces(documents: DataFrame, window: int) -> DataFrame:
     texts = texts.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), utf8("text").alias("text"))
     start = F.explode(F.sequence(F.lit(0), F.length("text") - window, F.lit(_PIECE_BYTES)))
     piece = F.col("text").substr(F.col("start") + 1, F.lit(_PIECE_BYTES + window - 1))
-    return texts.withColumn("start", start).select("doc_id", "version", F.col("start").cast("long"), piece.alias("text"))
+    return texts.withColumn("start", start).select("doc_id", "version", "start", piece.alias("text"))
 
 
 def _sort_into_groups(pieces: DataFrame, window: int, seed_bytes: int) -> DataFrame:
@@ -160,7 +160,8 @@ def _matches(passages: DataFrame, window: int) -> DataFrame:
     """The repeated spans of all passages, at their offsets in the documents."""
     bundles = Census.sized_for(passages, _BUNDLE_BYTES).blocks
     earliest = passages.groupBy("group", "text").agg(F.min("doc_id").alias("doc_id"))
-    bundled = earliest.withColumns({"passage": F.xxhash64("text"), "bundle": F.pmod(F.xxhash64("group"), F.lit(bundles))})
+    number = F.pmod(F.xxhash64("group"), F.lit(bundles))
+    bundled = earliest.withColumns({"passage": F.xxhash64("text"), "bundle": number})
 
     def search(bundle: pa.Table) -> pa.Table:
         return _search(bundle, window)
@@ -221,4 +222,5 @@ def _merged(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     runs = spans.withColumn("apart", F.col("start") > reach).withColumn("run", F.count_if("apart").over(in_order))
     merged = runs.groupBy("doc_id", "version", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
+    return merged.groupBy("doc_id", "version").agg(listed.alias("spans"))

@@ -54,7 +54,8 @@ def search_groups(members: DataFrame, threshold: Fraction, group_tokens: int = G
             if found := [rows for pair in batch.to_struct_array() for rows in _open(pair, threshold)]:
                 yield pa.record_batch(list(np.hstack(found)), ["doc_id", "node", "other", "links"])
 
-    return salted_join(pairs.join(queries, "query", "left"), targets, "target", "query").mapInArrow(open_groups, _FINDINGS)
+    opened = salted_join(pairs.join(queries, "query", "left"), targets, "target", "query")
+    return opened.mapInArrow(open_groups, _FINDINGS)
 
 
 def _share_of(size: Column, share: Fraction) -> Column:
