@@ -77,7 +77,7 @@ class BlobLedger:
         pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
         if pairs:
             # Fetching each text from one holder keeps the copies of a frequent text out of each other's way.
-            texts = held.dropDuplicates(["blob", "holder"]).join(pending, ["blob", "holder"]).fillna({"text": ""})
+            texts = held.join(pending, ["blob", "holder"]).dropDuplicates(["blob", "holder"]).fillna({"text": ""})
             with freeing_shuffles(self.spark):
                 appending(_scanned(texts, self.rules)).parquet(self.root)
         return pairs
