@@ -8,6 +8,8 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 ODD_CONSTANT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+# Masks that keep the first 0 to 8 bytes of a little-endian number.
+LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -126,8 +128,13 @@ def packed(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds of `packed` sequences."""
-    parts = column.to_pylist()
-    return np.frombuffer(b"".join(parts), dtype), bounds_of([len(part) for part in parts]) // np.dtype(dtype).itemsize
+    wide = column.cast(pa.large_binary())
+    whole = wide.combine_chunks() if isinstance(wide, pa.ChunkedArray) else wide
+    if not len(whole):
+        return np.empty(0, dtype), np.zeros(1, np.int64)
+    _, offsets, content = whole.buffers()
+    bounds = np.frombuffer(offsets, np.int64)[whole.offset :][: len(whole) + 1]
+    return np.frombuffer(content[bounds[0] : bounds[-1]], dtype), (bounds - bounds[0]) // np.dtype(dtype).itemsize
 
 
 def listed(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:

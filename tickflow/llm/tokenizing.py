@@ -3,17 +3,18 @@
 import json
 from collections.abc import Sequence
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from tickflow.llm.arrays import bounds_of, packed
+from tickflow.llm.arrays import LOW_BYTES, ODD_CONSTANT, bounds_of, eight_bytes_at, packed, ranges, unpacked
 from tickflow.llm.words import byte_class
 
-_REMEMBERED_CHUNKS = 500_000
-_REMEMBERED_CHUNK_BYTES = 32
+_SLOT_BITS = 22
+_REMEMBERED_IDS = 1 << 23
+_REMEMBERED_CHUNK_BYTES = 15
 _CHUNKS_PER_CALL = 512
 
 _BLANK, _STOP, _LETTER = byte_class(rb"[ \n]"), byte_class(rb"[.,]"), byte_class(rb"[A-Za-z]")
@@ -22,6 +23,48 @@ _VISIBLE_ASCII = byte_class(rb"[\x21-\x7E]")
 _VISIBLE_PAIR = byte_class(rb"[\xC3-\xDF]")
 
 
+class _Memory:
+    """The ids of short chunks, in a hash table of fixed size whose keys are the chunks' own bytes.
+
+    Frequent chunks turn up early, so a slot stays with the first chunk that takes it.
+    """
+
+    def __init__(self):
+        self._heads, self._tails = np.zeros((2, 1 << _SLOT_BITS), np.uint64)
+        self._starts, self._counts = np.zeros(1 << _SLOT_BITS, np.int32), np.zeros(1 << _SLOT_BITS, np.uint8)
+        self._ids, self._used = np.empty(_REMEMBERED_IDS, np.int32), 0
+
+    def recall(self, data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Which chunks are known, how many ids each of those has, and their ids."""
+        heads, tails, slots = _keys(data, starts, lengths)
+        known = (self._heads[slots] == heads) & (self._tails[slots] == tails) & (lengths <= _REMEMBERED_CHUNK_BYTES)
+        slots = slots[known]
+        counts = self._counts[slots]
+        return known, counts, self._ids[ranges(self._starts[slots], counts)]
+
+    def remember(self, data: bytes, chunk_bounds: np.ndarray, ids: np.ndarray, id_bounds: np.ndarray) -> None:
+        """Keep the ids of those distinct chunks for which there is room."""
+        lengths, counts = np.diff(chunk_bounds), np.diff(id_bounds)
+        heads, tails, slots = _keys(data, chunk_bounds[:-1], lengths)
+        fitting = np.flatnonzero((self._counts[slots] == 0) & (lengths <= _REMEMBERED_CHUNK_BYTES))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        kept = fitting[firsts]
+        places = self._used + bounds_of(counts[kept])
+        if places[-1] <= _REMEMBERED_IDS:
+            self._ids[self._used : places[-1]] = ids[ranges(id_bounds[kept], counts[kept])]
+            self._heads[slots], self._tails[slots] = heads[kept], tails[kept]
+            self._starts[slots], self._counts[slots], self._used = places[:-1], counts[kept], places[-1]
+
+
+def _keys(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Two numbers that hold a short chunk's bytes and length, and its slot."""
+    eights = eight_bytes_at(data + bytes(16))
+    heads, tails = eights[starts] & LOW_BYTES[np.minimum(lengths, 8)], lengths.view(np.uint64) << 56
+    longer = np.flatnonzero(lengths > 8)
+    tails[longer] |= eights[starts[longer] + 8] & LOW_BYTES[np.minimum(lengths[longer] - 8, 7)]
+    return heads, tails, ((heads * ODD_CONSTANT ^ tails) * ODD_CONSTANT >> (64 - _SLOT_BITS)).view(np.int64)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without special tokens, padding or truncation.
 
@@ -34,7 +77,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
+        self._memory = _Memory()
 
     def encode(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds between them."""
@@ -47,24 +90,25 @@ class Encoder:
         cuts = _word_ends(data)
         cuts[text_bounds] = True
         chunk_bounds = np.flatnonzero(cuts)
-        chunks = packed(np.frombuffer(data, np.uint8), chunk_bounds).dictionary_encode()
-        encoded = pa.array(self._packed_ids(chunks.dictionary.to_pylist()), pa.large_binary()).take(chunks.indices)
-        _, offsets, content = encoded.buffers()
-        id_bounds = np.frombuffer(offsets, np.int64, len(encoded) + 1) // 4
-        return np.frombuffer(content, np.int32, id_bounds[-1]), id_bounds[np.searchsorted(chunk_bounds, text_bounds)]
-
-    def _packed_ids(self, chunks: list[bytes]) -> list[bytes]:
-        found, fresh = list(map(self._known.get, chunks)), {}
-        for unknown in batched((chunk for chunk, ids in zip(chunks, found) if ids is None), _CHUNKS_PER_CALL):
-            words = [chunk.decode() for chunk in unknown]
-            (encoding,) = self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.int32)
-            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds_of([len(chunk) for chunk in unknown]))
-            fresh.update(zip(unknown, packed(ids, bounds).to_pylist()))
-        # Frequent chunks turn up early, so a full memory is simply kept as it is.
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _REMEMBERED_CHUNK_BYTES)
-        self._known.update(islice(short, _REMEMBERED_CHUNKS - len(self._known)))
-        return [ids or fresh[chunk] for chunk, ids in zip(chunks, found)]
+        known, known_counts, known_ids = self._memory.recall(data, chunk_bounds[:-1], np.diff(chunk_bounds))
+        others = packed(np.frombuffer(data, np.uint8), chunk_bounds).filter(~known).dictionary_encode()
+        new_ids, new_bounds = self._encode_chunks(others.dictionary)
+        which, counts = others.indices.to_numpy(), np.empty(len(known), np.int64)
+        counts[known], counts[~known] = known_counts, np.diff(new_bounds)[which]
+        from_memory = np.repeat(known, counts)
+        ids = np.empty(len(from_memory), np.int32)
+        ids[from_memory], ids[~from_memory] = known_ids, new_ids[ranges(new_bounds[which], counts[~known])]
+        return ids, bounds_of(counts)[np.searchsorted(chunk_bounds, text_bounds)]
+
+    def _encode_chunks(self, chunks: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode and remember distinct chunks. The bytes that their ids stand for tell where each one ends."""
+        found = []
+        for words in batched(chunks.cast(pa.string()).to_numpy(zero_copy_only=False), _CHUNKS_PER_CALL):
+            found += self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
+        ids, (data, chunk_bounds) = np.array(found, np.int32), unpacked(chunks, np.uint8)
+        id_bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), chunk_bounds)
+        self._memory.remember(data.tobytes(), chunk_bounds, ids, id_bounds)
+        return ids, id_bounds
 
 
 @lru_cache(maxsize=1)

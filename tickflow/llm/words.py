@@ -13,11 +13,19 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from tickflow.llm.arrays import ODD_CONSTANT, bounds_of, eight_bytes_at, mix, owners_of, run_bounds, sums_between
+from tickflow.llm.arrays import (
+    LOW_BYTES,
+    ODD_CONSTANT,
+    bounds_of,
+    eight_bytes_at,
+    mix,
+    owners_of,
+    run_bounds,
+    sums_between,
+)
 
 _BATCH_BYTES = 1 << 20
 _LONG_WORD_BYTES = 64
-_LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def byte_class(pattern: bytes) -> bytes:
@@ -79,11 +87,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         """A hash of each whole word."""
         eights, lengths = eight_bytes_at(self.data), self.ends - self.starts
-        hashes = mix((eights[self.starts] & _LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD_CONSTANT)
+        hashes = mix((eights[self.starts] & LOW_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64) * ODD_CONSTANT)
         longer = np.flatnonzero(lengths > 8)
         for offset in range(8, _LONG_WORD_BYTES, 8):
             rest = lengths[longer] - offset
-            part = eights[self.starts[longer] + offset] & _LOW_BYTES[np.minimum(rest, 8)]
+            part = eights[self.starts[longer] + offset] & LOW_BYTES[np.minimum(rest, 8)]
             hashes[longer] = mix(hashes[longer] ^ part)
             longer = longer[rest > 8]
         for word in longer:
