@@ -71,4 +71,4 @@ def test_hits_are_cut_out_or_take_their_document_with_them(frame):
 def test_a_hash_collision_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words.starts), np.uint64)))
     windows = decontamination.WindowSet(["item"], [b"a b"], width=2)
-    assert list(windows.occurrences(Words([b"c d a b"]))) == [(2, 2, ("item",))]
+    assert list(windows.occurrences(Words([b"c d a b"]))) == [(2, 2, {"item"})]

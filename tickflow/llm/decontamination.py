@@ -1,6 +1,5 @@
 """Finding and removing benchmark text in training documents, with a broadcast set of the benchmark's word windows."""
 
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from math import ceil
@@ -18,36 +17,40 @@ from tickflow.llm.frames import stored, unused_name
 from tickflow.llm.words import Words, as_bytes, byte_class, in_batches
 from tickflow.llm.workers import ship_library
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 _OTHERS_TO_BLANKS = bytes(byte if inside else ord(" ") for byte, inside in enumerate(_WORD_BYTES))
 _OVERLAP = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}"
 
 
 class WindowSet:
-    """The word windows of some benchmark items: their hashes by width, and the items of each exact window."""
+    """The word windows of some benchmark items, in arrays of about ten times the size of their text.
+
+    For each width, a hash set leads to the places of the windows in the normalised items.
+    """
 
     def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], width: int):
-        items = defaultdict(set)
-        for item_id, text in zip(item_ids, texts, strict=True):
-            words = text.lower().translate(_OTHERS_TO_BLANKS).split()
-            for first in range(max(len(words) - width + 1, bool(words))):
-                items[b" ".join(words[first : first + width])].add(item_id)
-        self._items = {window: tuple(ids - {None}) for window, ids in items.items()}
-        by_width = defaultdict(list)
-        for window in items:
-            by_width[window.count(b" ") + 1].append(window)
-        self._hashes = {count: _window_hashes(windows, count) for count, windows in by_width.items()}
-
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, tuple[str, ...]]]:
+        words = Words([_normalised(text.lower()) for text in texts])
+        self._item_ids, self._text, self._by_width = item_ids, words.data, {}
+        widths = np.minimum(words.counts, width)
+        for count in set(widths.tolist()) - {0}:
+            firsts, hashes = words.windows(count)
+            whole = widths[words.owners[firsts]] == count
+            keys, order, bounds = arrays.Grouping.of(hashes[whole])
+            firsts = firsts[whole][order]
+            places = np.column_stack([words.owners[firsts], words.starts[firsts], words.ends[firsts + count - 1]])
+            self._by_width[count] = pd.Index(keys), bounds, places.astype(np.int32)
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
         """The first word, the width and the items of each window in the texts. Hash hits are checked word by word."""
-        for width, known in self._hashes.items():
+        for width, (keys, bounds, places) in self._by_width.items():
             firsts, hashes = words.windows(width)
-            hits = firsts[known.get_indexer(hashes) >= 0]
-            for first, start, end in zip(hits.tolist(), words.starts[hits], words.ends[hits + width - 1], strict=True):
-                window = b" ".join(words.data[start:end].translate(_OTHERS_TO_BLANKS).split())
-                if window in self._items:
-                    yield first, width, self._items[window]
+            found = keys.get_indexer(hashes)
+            for first, key in zip(firsts[found >= 0].tolist(), found[found >= 0].tolist(), strict=True):
+                window = _normalised(words.data[words.starts[first] : words.ends[first + width - 1]])
+                candidates = places[bounds[key] : bounds[key + 1]].tolist()
+                if items := [item for item, start, end in candidates if self._text[start:end] == window]:
+                    yield first, width, {self._item_ids[item] for item in items} - {None}
 
 
 def find_overlap(
@@ -107,9 +110,8 @@ def _with_overlap(documents: DataFrame, benchmark: DataFrame, width: int, block_
     return keyed.join(earlier, row, "left").withColumn(name, _scan(window_set(0), F.col(name))).drop(row)
 
 
-def _window_hashes(windows: Sequence[bytes], width: int) -> pd.Index:
-    hashes = [Words(some).windows(width)[1] for some in in_batches(pa.array(windows, pa.large_binary()))]
-    return pd.Index(np.concatenate(hashes)).unique()
+def _normalised(lowered: bytes) -> bytes:
+    return b" ".join(lowered.translate(_OTHERS_TO_BLANKS).split())
 
 
 def _scan(windows: Broadcast, earlier: Column) -> Column:
