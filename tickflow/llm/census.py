@@ -22,6 +22,7 @@ from tickflow.llm.workers import ship_library
 from tickflow.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+_MIN_BLOCK_BYTES = 64 << 10
 _ROW_OVERHEAD_BYTES = 32
 _REQUESTS = "block int, range int, keys binary, notes binary"
 _REPLIES = "block int, range int, answers binary"
@@ -47,10 +48,11 @@ class Census:
 
     @classmethod
     def sized_for(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Census":
-        """Measure the column `text`, and allow for at least one block per task."""
+        """Measure the column `text`. A small corpus gets smaller blocks, so that every task has one."""
         ship_library(texts.sparkSession)
         total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
-        blocks = max(ceil((total or 0) / block_bytes), shuffle_partitions(texts.sparkSession), 2)
+        even_share = max((total or 0) / shuffle_partitions(texts.sparkSession), _MIN_BLOCK_BYTES)
+        blocks = max(ceil((total or 0) / min(even_share, block_bytes)), 2)
         return cls(blocks, blocks.bit_length() - 1)
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
