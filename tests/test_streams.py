@@ -111,6 +111,14 @@ def test_points_and_runs_match_whichever_comes_first(new_job, awkward_snapshot,
     assert_matches_sql(job.result(), streams.STREAM_RUN_FAILURES_SQL, awkward_snapshot)
 
 
+def test_old_batch_folders_are_merged_without_changing_the_result(new_job, awkward_snapshot, tmp_path):
+    job = new_job(RunFailureMatcher, run_inbox=str(tmp_path / "runs"))
+    job.merge_every = 2
+    run_shuffled_with_a_crash(job, awkward_snapshot, {"job_metrics": job.inbox, "job_runs": job.run_inbox})
+    assert_matches_sql(job.result(), streams.STREAM_RUN_FAILURES_SQL, awkward_snapshot)
+    assert sorted(job.runs.folder.child("year=2025/month=1/day=1").names()) == ["batch_id=-1", "batch_id=2"]
+
+
 @pytest.mark.parametrize("failing_output", [RawZone, Quarantine])
 def test_ingest_completes_a_batch_of_which_one_output_was_written(new_job, deliver, monkeypatch, failing_output):
     def fail(*_):

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSe
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
-from tickflow.functions.days import DAY_FOLDERS, Day
+from tickflow.functions.days import DAY_FOLDERS, Day, in_days, with_date_parts
 from tickflow.functions.times import date_parts, utc_date
 from tickflow.schemas import DATE_COLUMNS, DATE_PARTS
 from tickflow.session import configure, small_frame
@@ -175,3 +175,16 @@ class BatchLog(DayTable):
     def has_batch(self, batch_id: int, days: Collection[Day]) -> bool:
         """Whether an attempt at this batch has stored rows on one of `days`."""
         return any(self.folder.contains(f"{day.path}batch_id={batch_id}") for day in days)
+
+    def merge_before(self, batch_id: int, max_folders: int) -> None:
+        """Give each day that has more than `max_folders` one folder for all earlier batches, as batch -1."""
+        crowded = [day for day in self.days() if len(self.folder.child(day.path).names()) > max_folders]
+        merged = F.when(F.col("batch_id") < batch_id, -1).otherwise(F.col("batch_id"))
+        self.rewrite(crowded, lambda rows: rows.withColumn("batch_id", merged))
+
+    def _overwrite(self, days: Collection[Day], rows: DataFrame) -> None:
+        """A dynamic overwrite would keep the batches that get no rows, so each day is overwritten as a whole."""
+        for day in days:
+            own = with_date_parts(rows, self.time_column).where(in_days([day]))
+            ordered = self._arrange(own, Observation()).sortWithinPartitions("batch_id", self.time_column)
+            ordered.drop(*DATE_COLUMNS).write.parquet(f"{self.root}/{day.path}", "overwrite", "batch_id")

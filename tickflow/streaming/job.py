@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickflow.functions.days import Day, with_date_parts
 from tickflow.schemas import DATE_COLUMNS
 from tickflow.session import cached
-from tickflow.sources.day_table import DayTable
+from tickflow.sources.day_table import BatchLog, DayTable
 from tickflow.sources.folders import Folder
 from tickflow.sources.inbox import read_inbox
 
@@ -26,9 +26,13 @@ _MAX_TIME_RANGES = 16
 
 
 class StreamJob(ABC):
-    """A job that follows a folder of Parquet files and keeps its checkpoint and its tables below `root`."""
+    """A job that follows a folder of Parquet files and keeps its checkpoint and its tables below `root`.
+
+    Once in `merge_every` batches, the job's batch logs merge the folders of days that have more than a few.
+    """
 
     input_schema: str
+    merge_every = 256
 
     def __init__(self, spark: SparkSession, inbox: str, root: str):
         self.spark = spark
@@ -64,6 +68,10 @@ class StreamJob(ABC):
         return stream.writeStream.foreachBatch(self._apply_cached).option("checkpointLocation", self.checkpoint)
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        for log in (table for table in vars(self).values() if isinstance(table, BatchLog)):
+            log.recover()
+            if batch_id and batch_id % self.merge_every == 0:
+                log.merge_before(batch_id, max_folders=self.merge_every // 8 + 1)
         with cached(batch):
             self.apply(batch, batch_id)
 
