@@ -17,9 +17,9 @@ from tests.llm.corpora import (
     words_of,
 )
 from tests.support import assert_rows
-from tickflow.llm import token_groups
 from tickflow.llm.queries import near_copy_classes
 from tickflow.llm.similarity import drop_near_copies, similarity_classes
+from tickflow.llm.token_groups import candidate_pairs
 
 
 def brute_force(rows: list[tuple], width: int, threshold: str) -> list[tuple]:
@@ -65,13 +65,13 @@ def test_sets_near_the_threshold_in_small_groups(frame, width, threshold, count_
 
 
 def test_a_large_family_of_near_copies_is_not_compared_with_itself(frame, monkeypatch):
-    pick, find, pairs = random.Random(1), token_groups._candidate_pairs, []
+    pick, pairs = random.Random(1), []
 
     def counting(*arguments):
-        pairs.append(find(*arguments).count())
-        return find(*arguments)
+        pairs.append(candidate_pairs(*arguments).count())
+        return candidate_pairs(*arguments)
 
-    monkeypatch.setattr(token_groups, "_candidate_pairs", counting)
+    monkeypatch.setattr("tickflow.llm.similarity.candidate_pairs", counting)
     original = numbered(0, 200)
     rows = list(enumerate([*(edited(pick, original, 2) for _ in range(3000)), original]))
     classes = similarity_classes(frame(rows, TEXT), group_tokens=2000)

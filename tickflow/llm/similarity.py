@@ -1,7 +1,8 @@
 """An exact Jaccard self-join on word shingles, through a token-group matrix.
 
-Equal sets are merged. Similar ones are partitioned into families around leaders, and `token_groups` searches the
-groups of these families for all further links. How good the families are affects the work, never the result.
+Equal sets are merged, and similar ones are partitioned into groups. The groups are searched twice: first by one
+likely original each, which connects a family of near copies in linear time, and then by each other, for all links
+between families. How good the partition is affects the work, never the result.
 """
 
 from fractions import Fraction
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tickflow.llm.components import smallest_reachable
 from tickflow.llm.frames import salted_join, stored, unused_name
 from tickflow.llm.shingles import shingle_sets
-from tickflow.llm.token_groups import GROUP_TOKENS, search_groups
+from tickflow.llm.token_groups import GROUP_TOKENS, candidate_pairs, into_groups, open_groups
 
 
 def similarity_classes(
@@ -36,13 +37,14 @@ def similarity_classes(
         raise ValueError("threshold must be above 0 and at most 1")
     exact = Fraction(threshold).limit_denominator(1_000_000)
     sets = stored(shingle_sets(documents, width, exact), "shingle-sets")
-    distinct = _with_leaders(sets, exact)
+    distinct = _with_leaders(sets, exact, group_tokens)
 
     connected = F.col("leader").isNotNull() & F.lit(not count_links)
     family = F.xxhash64("leader", F.when(F.col("leader").isNull(), F.slice("anchors", 1, 2)))
-    node = F.coalesce("leader", "doc_id").alias("node")
-    members = distinct.select("digest", "doc_id", "copies", node, connected.alias("connected"), family.alias("family"))
-    found = stored(search_groups(_with_tokens(members, sets), exact, group_tokens), "links")
+    members = distinct.withColumns({"node": F.coalesce("leader", "doc_id"), "connected": connected, "family": family})
+    grouped = stored(_with_tokens(into_groups(members, group_tokens), sets), "grouped-sets")
+    pairs = stored(candidate_pairs(grouped, exact), "group-pairs")
+    found = stored(open_groups(pairs, grouped, grouped, exact), "links")
 
     # A leader may follow another one, and need not have its family's smallest id. Both become links between nodes.
     nodes = members.groupBy("node").agg(F.min("doc_id").alias("other"))
@@ -71,30 +73,30 @@ def drop_near_copies(documents: DataFrame, width: int = 5, threshold: float = 0.
 
 
 def _with_tokens(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add `size` and `tokens` to rows that name a set by `doc_id` and `digest`."""
-    linkable = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest", "size", "tokens")
+    """Add `tokens` to rows that name a set by `doc_id` and `digest`."""
+    linkable = sets.where(F.col("digest").isNotNull()).select("doc_id", "digest", "tokens")
     return rows.join(linkable.dropDuplicates(["doc_id", "digest"]), ["doc_id", "digest"], "left")
 
 
-def _with_leaders(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def _with_leaders(sets: DataFrame, threshold: Fraction, group_tokens: int) -> DataFrame:
     """One row per distinct set that may have links, with its smallest `doc_id`, its `copies` and its `leader`.
 
     Each anchor elects the most common set that has it. A set follows the most common one that its anchors have
     elected and that it is linked to, which may be itself or none.
     """
-    linkable = sets.where(F.col("digest").isNotNull()).groupBy("digest", "anchors", "commonness")
+    linkable = sets.where(F.col("digest").isNotNull()).groupBy("digest", "size", "anchors", "commonness")
     distinct = stored(linkable.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "distinct-sets")
-    ballots = distinct.select("doc_id", "digest", "commonness", F.explode("anchors").alias("anchor"))
+    ballots = distinct.withColumn("anchor", F.explode("anchors")).drop("anchors")
     elected = ballots.groupBy("anchor").agg(F.max(F.struct("commonness", "doc_id", "digest")).alias("candidate"))
-    offers = salted_join(ballots, elected, "anchor", "doc_id").select("doc_id", "digest", "candidate").distinct()
-    offers = stored(offers, "offers")
-
-    itself = F.col("digest") == F.col("candidate.digest")
-    candidates = offers.where(~itself).select("candidate", "candidate.doc_id", "candidate.digest").distinct()
-    candidates = _with_tokens(candidates, sets).select("candidate", F.struct("size", "tokens").alias("theirs"))
-    compared = salted_join(_with_tokens(offers.where(~itself), sets), candidates, "candidate", "doc_id")
-    overlap, share = F.size(F.array_intersect("tokens", "theirs.tokens")).cast("long"), threshold / (1 + threshold)
-    linked = compared.where(overlap * share.denominator >= (F.col("size") + F.col("theirs.size")) * share.numerator)
-    accepted = linked.select("digest", "candidate").union(offers.where(itself).select("digest", "candidate"))
-    leaders = accepted.groupBy("digest").agg(F.max("candidate")["doc_id"].alias("leader"))
+    offers = salted_join(ballots, elected, "anchor", "doc_id").drop("anchor").distinct()
+    names = {"node": F.xxhash64("digest"), "family": F.xxhash64("candidate.digest")}
+    offers = stored(offers.withColumns(names), "offers")
+
+    itself = F.col("node") == F.col("family")
+    candidates, voters = offers.where(itself), stored(into_groups(offers.where(~itself), group_tokens), "voters")
+    pairs = voters.select(F.col("family").alias("query"), F.col("group").alias("target")).distinct()
+    queries = _with_tokens(candidates.withColumn("group", F.col("family")), sets)
+    linked = open_groups(pairs, queries, _with_tokens(voters, sets), threshold).select("node", "query")
+    followers = offers.join(linked.toDF("node", "family"), ["node", "family"], "left_semi")
+    leaders = candidates.unionByName(followers).groupBy("digest").agg(F.max("candidate")["doc_id"].alias("leader"))
     return stored(distinct.join(leaders, "digest", "left"), "families")

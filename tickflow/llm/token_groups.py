@@ -14,67 +14,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickflow.llm import arrays
-from tickflow.llm.frames import salted_join, stored
+from tickflow.llm.frames import salted_join
 
 GROUP_TOKENS = 1 << 17
 # A set weighs at least this many tokens, which also bounds the number of sets in a group.
 _MIN_WEIGHT = 128
 _COLUMNS_AT_ONCE = 2048
-_FINDINGS = "doc_id long, node long, other long, links long"
+_FINDINGS = ("doc_id", "node", "other", "links", "query")
 
 
-def search_groups(members: DataFrame, threshold: Fraction, group_tokens: int = GROUP_TOKENS) -> DataFrame:
-    """Find all links among `members`, but for those within a `connected` family.
+def into_groups(members: DataFrame, group_tokens: int) -> DataFrame:
+    """Split each `family` of similar sets into groups of about `group_tokens` tokens.
 
-    Members are sets (`doc_id`, `size`, `tokens`, `copies`) with the `family` of similar sets that they belong to
-    and the `node` that stands for them in a graph. Families are split into groups of about `group_tokens` tokens.
-    For each pair of groups, a set with links there gets one row: its `doc_id` and `node`, the smallest `other` node
-    that it reaches, and its `links`, counted with their copies. No row is made for a pair of sets.
+    Adds the family's `weight` and number of `parts`, and each set's `part` and `group`.
     """
     weight = F.sum(F.greatest("size", F.lit(_MIN_WEIGHT)))
     families = members.groupBy("family").agg(weight.alias("weight"), F.ceil(weight / group_tokens).alias("parts"))
-    grouped = salted_join(members, families, "family", "doc_id")
-    grouped = grouped.withColumn("group", F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "parts")))
-    # The groups of a connected family need no search among themselves, and go through the matrix as one unit.
-    first, last = (F.when(F.col("connected"), end) for end in (F.lit(0), F.col("parts") - 1))
-    own = F.pmod(F.xxhash64("doc_id"), "parts")
-    unit = F.struct("weight", "family", first.otherwise(own).alias("first"), last.otherwise(own).alias("last"))
-    grouped = stored(grouped.withColumn("unit", unit).drop("family", "weight", "parts"), "grouped-sets")
-
-    pairs = stored(_candidate_pairs(grouped, threshold), "group-pairs")
-    wanted = pairs.select(F.explode(F.array("query", "target")).alias("group")).distinct()
-    sets = F.collect_list(F.struct("doc_id", "node", "copies", "size", "tokens")).alias("sets")
-    groups = grouped.join(wanted, "group").groupBy("group").agg(sets)
-    union = F.sort_array(F.array_distinct(F.flatten("sets.tokens"))).alias("union")
-    queries = groups.select(F.col("group").alias("query"), F.col("sets").alias("queries"))
-    targets = groups.select(F.col("group").alias("target"), F.col("sets").alias("targets"), union)
-
-    def open_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if found := [rows for pair in batch.to_struct_array() for rows in _open(pair, threshold)]:
-                yield pa.record_batch(list(np.hstack(found)), ["doc_id", "node", "other", "links"])
+    weighed, part = salted_join(members, families, "family", "doc_id"), F.pmod(F.xxhash64("doc_id"), "parts")
+    return weighed.withColumns({"part": part, "group": F.xxhash64("family", part)})
 
-    opened = salted_join(pairs.join(queries, "query", "left"), targets, "target", "query")
-    return opened.mapInArrow(open_groups, _FINDINGS)
 
+def open_groups(pairs: DataFrame, queries: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
+    """For each of the `pairs`, find the links between the `query` group of `queries` and the `target` group.
 
-def _share_of(size: Column, share: Fraction) -> Column:
-    """A share of a size, rounded up, in exact arithmetic."""
-    return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator))
+    Sets have `group`, `doc_id`, `size`, `tokens`, their number of `copies`, and the `node` that stands for them in a
+    graph. For each pair, a set with links there gets one row: its `doc_id` and `node`, the smallest `other` node that
+    it reaches, its `links`, counted with their copies, and the `query`. No row is made for a pair of sets.
+    """
+
+    def gathered(sets: DataFrame, side: str, name: str) -> DataFrame:
+        wanted = sets.withColumnRenamed("group", side).join(pairs.select(side).distinct(), side)
+        described = F.struct("doc_id", "node", "copies", "size", "tokens")
+        return wanted.groupBy(side).agg(F.collect_list(described).alias(name))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if found := [rows for pair in batch.to_struct_array() for rows in _open(pair, threshold)]:
+                yield pa.record_batch(list(np.ascontiguousarray(np.hstack(found))), list(_FINDINGS))
 
+    union = F.sort_array(F.array_distinct(F.flatten("targets.tokens")))
+    matrix = gathered(members, "target", "targets").withColumn("union", union)
+    asking = pairs.join(gathered(queries, "query", "queries"), "query", "left")
+    schema = ", ".join(f"{name} long" for name in _FINDINGS)
+    return salted_join(asking, matrix, "target", "query").mapInArrow(search, schema)
 
-def _candidate_pairs(grouped: DataFrame, threshold: Fraction) -> DataFrame:
+
+def candidate_pairs(grouped: DataFrame, threshold: Fraction) -> DataFrame:
     """The pairs of a `query` and a `target` group that the matrix's rows for their rarest tokens leave possible.
 
     The rarest token that two linked sets share must leave enough tokens after it in both. So the frequent tokens,
-    which nearly every union has, never bring groups together.
+    which nearly every union has, never bring groups together. The groups of a `connected` family need no search
+    among themselves, and go through the matrix as one unit.
     """
     size, of_sum = F.col("size"), threshold / (1 + threshold)
+    first, last = (F.when(F.col("connected"), end).otherwise(F.col("part")) for end in (0, F.col("parts") - 1))
+    units = grouped.withColumn("unit", F.struct("weight", "family", first.alias("first"), last.alias("last")))
 
     def rarest(overlap: Fraction) -> DataFrame:
         count = F.greatest(F.size("tokens") - _share_of(size, overlap) + 1, F.lit(0)).cast("int")
         tokens = F.posexplode(F.slice("tokens", 1, count)).alias("skipped", "token")
-        return grouped.select("unit", "connected", "size", F.size("tokens").cast("long").alias("shared"), tokens)
+        return units.select("unit", "connected", "size", F.size("tokens").cast("long").alias("shared"), tokens)
 
     as_smaller = rarest(2 * of_sum).groupBy("token", F.col("unit").alias("partner"))
     as_smaller = as_smaller.agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
@@ -93,6 +92,11 @@ def _candidate_pairs(grouped: DataFrame, threshold: Fraction) -> DataFrame:
     return pairs
 
 
+def _share_of(size: Column, share: Fraction) -> Column:
+    """A share of a size, rounded up, in exact arithmetic."""
+    return F.call_function("div", size * share.numerator + share.denominator - 1, F.lit(share.denominator))
+
+
 class _Sets(NamedTuple):
     """The members of a group, with each of their tokens that a union has as a row and a column of a matrix."""
 
@@ -141,8 +145,10 @@ def _open(pair: pa.StructScalar, threshold: Fraction) -> Iterator[np.ndarray]:
     query_roots, target_roots = _smallest_linked(linked, queries.nodes, targets.nodes)
     # A group that is searched with itself shows each link from both ends already.
     incoming = queries.copies @ linked * (pair["query"] != pair["target"])
-    yield np.array([queries.doc_ids, queries.nodes, query_roots, linked @ targets.copies])[:, linked.any(axis=1)]
-    yield np.array([targets.doc_ids, targets.nodes, target_roots, incoming])[:, linked.any(axis=0)]
+    sides = (queries, query_roots, linked @ targets.copies, 1), (targets, target_roots, incoming, 0)
+    for sets, roots, links, axis in sides:
+        query = np.full(len(roots), pair["query"].as_py())
+        yield np.array([sets.doc_ids, sets.nodes, roots, links, query])[:, linked.any(axis=axis)]
 
 
 def _smallest_linked(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
