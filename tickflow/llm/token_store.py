@@ -21,7 +21,6 @@ from tickflow.operators.joins import join_lookup
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _PARTS = "part int, first_token long"
-_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -71,7 +70,7 @@ class TokenStore:
             encoder, part, written = encoder_for(definition.value), TaskContext.get().partitionId(), 0
             for batch in batches:
                 done = 0
-                for texts in in_batches(batch["text"], _BATCH_BYTES):
+                for texts in in_batches(batch["text"]):
                     ids, bounds = encoder.encode(texts)
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                     yield pa.record_batch(

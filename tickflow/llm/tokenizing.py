@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 from tickflow.llm.arrays import LOW_BYTES, ODD_CONSTANT, bounds_of, eight_bytes_at, packed, ranges, unpacked
 from tickflow.llm.words import byte_class
 
-_SLOT_BITS = 22
-_REMEMBERED_IDS = 1 << 23
+_SLOT_BITS = 21
+_REMEMBERED_IDS = 1 << 22
 _REMEMBERED_CHUNK_BYTES = 15
 _CHUNKS_PER_CALL = 512
 
