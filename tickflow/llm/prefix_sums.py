@@ -11,9 +11,12 @@ from tickflow.session import shuffle_partitions
 _RANGES_PER_TASK = 4
 
 
-def hash_range(spark: SparkSession, key: Column | str) -> Column:
-    """Which of a few equally wide ranges per task holds a 64-bit hash. Ranges sort as their hashes do."""
-    return F.shiftright(key, 64 - (_RANGES_PER_TASK * shuffle_partitions(spark) - 1).bit_length())
+def hash_range(spark: SparkSession, key: Column | str, groups: int = 1) -> Column:
+    """Which of some equally wide ranges holds a 64-bit hash. Ranges sort as their hashes do.
+
+    There are a few ranges per task, or that many in all for `groups` that are known to be about equally large.
+    """
+    return F.shiftright(key, 64 - max(_RANGES_PER_TASK * shuffle_partitions(spark) // groups - 1, 1).bit_length())
 
 
 def range_totals(rows: DataFrame, value: str, within: Sequence[str], ranges: Sequence[str]) -> DataFrame:

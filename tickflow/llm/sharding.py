@@ -56,7 +56,7 @@ def assign_shards(
     nodes = rows.groupBy(F.col(node).alias("node")).agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
     nodes = stored(nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"), "nodes")
 
-    placed = _in_hash_order(_place(nodes, edges, shards, slack, rounds), "copies", within=["shard"])
+    placed = _in_hash_order(_place(nodes, edges, shards, slack, rounds), "copies", ["shard"], even_groups=shards)
     placed = placed.select(F.col("node").alias(node), "shard", F.col("before").alias(first_slot))
     slot = F.col(first_slot) + F.row_number().over(Window.partitionBy(node).orderBy("size")) - 1
     return rows.join(placed, node).withColumn("slot", slot).drop(node, first_slot)
@@ -82,10 +82,13 @@ def _loads(placed: DataFrame, shards: int) -> list[int]:
     return [loads.get(shard, 0) for shard in range(shards)]
 
 
-def _in_hash_order(nodes: DataFrame, value: str, within: Sequence[str] = (), first: Sequence[str] = ()) -> DataFrame:
+def _in_hash_order(
+    nodes: DataFrame, value: str, within: Sequence[str] = (), first: Sequence[str] = (), even_groups: int = 1
+) -> DataFrame:
     """Add the sum of `value` `before` each node, when they are ordered by the `first` columns and then by hash."""
-    key = F.xxhash64("node")
-    keyed = nodes.withColumns({"key": key, "range": hash_range(nodes.sparkSession, key)})
+    # Shards are cut from one such order, so within a shard only another hash is evenly spread.
+    key = F.xxhash64("node", *within)
+    keyed = nodes.withColumns({"key": key, "range": hash_range(nodes.sparkSession, key, even_groups)})
     return with_prefix_sum(keyed, "before", value, within=within, ranges=[*first, "range"], order=["key", "node"])
 
 
