@@ -79,6 +79,11 @@ def test_a_large_family_of_near_copies_is_not_compared_with_itself(frame, monkey
     assert pairs[0] < 3000
 
 
+def test_very_long_texts_are_compared_to_their_last_word(frame):
+    rows = [(1, numbered(0, 900_004)), (2, numbered(100_000, 1_000_004)), (3, numbered(200_001, 1_100_005))]
+    assert_rows(similarity_classes(frame(rows, TEXT)), [(1, 900_000, 1), (2, 900_000, 1), (3, 900_000, 3)])
+
+
 def test_one_row_of_each_class_stays(frame):
     text, at_threshold, below = numbered(0, 13), numbered(1, 14), numbered(3, 16)
     kept = [(1, text), (3, below), (None, text), (None, text), (4, None), (5, None), (6, "A b")]

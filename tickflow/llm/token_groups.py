@@ -19,7 +19,7 @@ from tickflow.llm.frames import salted_join
 GROUP_TOKENS = 1 << 17
 # A set weighs at least this many tokens, which also bounds the number of sets in a group.
 _MIN_WEIGHT = 128
-_COLUMNS_AT_ONCE = 2048
+_CELLS_AT_ONCE = 1 << 21
 _FINDINGS = ("doc_id", "node", "other", "links", "query")
 
 
@@ -135,8 +135,9 @@ def _open(pair: pa.StructScalar, threshold: Fraction) -> Iterator[np.ndarray]:
     queries = _Sets.within(pair["queries"].values.filter(qualifies), union)
     targets = _Sets.within(pair["targets"].values, union)
     overlaps = np.zeros((len(queries.sizes), len(targets.sizes)), np.int64)
-    for first in range(0, len(union), _COLUMNS_AT_ONCE):
-        end = min(first + _COLUMNS_AT_ONCE, len(union))
+    columns_at_once = _CELLS_AT_ONCE // max(overlaps.shape) + 1
+    for first in range(0, len(union), columns_at_once):
+        end = min(first + columns_at_once, len(union))
         overlaps += (queries.matrix(first, end) @ targets.matrix(first, end).T).astype(np.int64)
     unions = queries.sizes[:, None] + targets.sizes - overlaps
     linked = overlaps * threshold.denominator >= unions * threshold.numerator
