@@ -176,6 +176,28 @@ def test_all_paths_read_texts_with_appended_fragments_as_the_standard_library_do
         assert found == set(map(read_in_python, texts))
 
 
+def test_bodies_close_to_the_usual_shape_get_the_verdict_of_the_parser(frame):
+    pick = random.Random(2)
+    numbers = "1.50 -0.0 -0 0 7 1e400 -1e-400 2E-3 0.1234567890123456789012 01 1. .5 +1 NaN".split()
+    extras = ['"volume":12', '"halt": null', '"ok":true', '"note":"a,b:{"', '"price":3', '"symbol":"B"', '"n":[1]']
+    extras += ['"\\u0070rice":4', '"n":tru', '"n":-']
+
+    def body():
+        price = pick.choice(["{}", '"{}"', '"{}', '{}"', '" {}"']).format(pick.choice(numbers))
+        symbol = pick.choice(['"A-B"', '""', '"1.50"', '"[Å"', '"\\""', '"a\tb"', "1.50"])
+        fields = [f'"symbol":{symbol}', f'"price": {price}', *pick.choices(extras, k=pick.randrange(3))]
+        return "{" + pick.choice([",", ", "]).join(fields) + pick.choice(["}", "}", "}", "}\n", ",}", "}}", ""])
+
+    def verdicts(bodies):
+        responses = frame([(number, 1, 200, text, at()) for number, text in enumerate(bodies)], RESPONSE)
+        judged = validate_responses(responses).select("request_id", "symbol", "price", "reason")
+        return sorted(map(repr, rows_of(judged)))
+
+    bodies = [body() for _ in range(5000)] + ['{"symbol":"A","price":1' + ',"more":1' * 50_000 + "}"]
+    # Leading white space means nothing in JSON, but leaves a body to the parser.
+    assert verdicts(bodies) == verdicts(f" {text}" for text in bodies)
+
+
 @pytest.mark.parametrize("by_source", [False, True])
 def test_bodies_are_accepted_or_rejected_with_a_reason(frame, by_source):
     responses = frame([(1, 1, 200, body, at()) for body in BODIES], RESPONSE)

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from tickflow.functions.arrays import computed_once
 from tickflow.session import configure
 
+# Patterns for a JSON string without escapes and for a JSON number.
+PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+PLAIN_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "corrupt"}
 # No text can know this mark, so none can forge what the mark stands for.
 _MARK = secrets.token_hex(8)
@@ -51,7 +55,21 @@ def as_written(parsed: Column, document: Column, dotted_path: Column) -> Column:
 
 def with_sign_of_zero(number: Column, document: Column, dotted_path: Column) -> Column:
     """A `number` that was parsed from a path of a `document`, with the sign that a variant drops from -0.0."""
-    return F.when((number == 0) & _source_text(document, dotted_path).startswith("-"), -F.abs(number)).otherwise(number)
+    # A plain comparison is null for a missing number, and after a null the costly second condition would be evaluated.
+    may_be_negative = number.eqNullSafe(0) & document.rlike(r":\s*+-")
+    is_negative = may_be_negative & _source_text(document, dotted_path).startswith("-")
+    return F.when(is_negative, -F.abs(number)).otherwise(number)
+
+
+def with_matched_number(rows: DataFrame, text: Column, pattern: str, name: str) -> DataFrame:
+    """Add column `name`: the number in a pattern's first group, as a double, or null if the text does not match."""
+    matched = rows.withColumn(name, computed_once(F.regexp_extract(text, pattern, 1)))
+    return matched.withColumn(name, F.when(F.col(name) != "", F.col(name).cast("double")))
+
+
+def nth_plain_text(document: Column, number: int) -> Column:
+    """The content of a string of JSON without escapes. Names are strings too, and the first has the number 1."""
+    return F.substring_index(F.substring_index(document, '"', 2 * number), '"', -1)
 
 
 def _source_text(document: Column, dotted_path: Column) -> Column:

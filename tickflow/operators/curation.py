@@ -5,7 +5,16 @@ from pyspark.sql import functions as F
 
 from tickflow.errors import EmptyBatchError
 from tickflow.functions.arrays import computed_once
-from tickflow.functions.json_values import as_written, bare_number, with_json_document, with_sign_of_zero
+from tickflow.functions.json_values import (
+    PLAIN_NUMBER,
+    PLAIN_TEXT,
+    as_written,
+    bare_number,
+    nth_plain_text,
+    with_json_document,
+    with_matched_number,
+    with_sign_of_zero,
+)
 from tickflow.functions.rules import has_key
 from tickflow.functions.times import parse_iso_instant
 from tickflow.schemas import TICK_COLUMNS
@@ -13,20 +22,9 @@ from tickflow.schemas import TICK_COLUMNS
 # The price is read as a variant because a double field would also accept the quoted text "NaN".
 _RAW_FIELDS = {"symbol": "STRING", "price": "VARIANT", "timestamp": "STRING"}
 
-# The usual line: the three fields in order, a plain number, and no escapes. Cut at its quotes, it has the values
-# in pieces 3, 6 and 9. Reading it that way takes less than half the time of the JSON parser, which gets the rest.
-_TEXT = r'"[^"\\\x00-\x1f]*+"'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_USUAL_LINE = rf'\A\{{"symbol": ?{_TEXT}, ?"price": ?{_NUMBER}, ?"timestamp": ?{_TEXT}\}}\z'
-
-
-def _with_usual_fields(lines: DataFrame) -> DataFrame:
-    """Add `_usual`: the fields of a usual line, or null for any other."""
-    line, pieces = F.col("line"), F.col("_usual")
-    cut = lines.withColumn("_usual", computed_once(F.when(line.rlike(_USUAL_LINE), F.split(line, '"'))))
-    price = F.btrim(pieces[6], F.lit(": ,")).cast("double")
-    fields = F.struct(pieces[3].alias("symbol"), price.alias("price"), pieces[9].alias("timestamp"))
-    return cut.withColumn("_usual", F.when(pieces.isNotNull(), fields))
+# The usual line has the three fields in order, a plain number and no escapes. Reading it by this pattern takes less
+# than half the time of the JSON parser, which gets the rest.
+_USUAL_LINE = rf'\A\{{"symbol": ?+{PLAIN_TEXT}, ?+"price": ?+({PLAIN_NUMBER}), ?+"timestamp": ?+{PLAIN_TEXT}\}}\z'
 
 
 def parse_lines(lines: DataFrame, **extra_fields: str) -> DataFrame:
@@ -36,21 +34,22 @@ def parse_lines(lines: DataFrame, **extra_fields: str) -> DataFrame:
     line is one JSON object. Other fields are ignored, apart from `extra_fields`, given as name and type.
     """
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in (_RAW_FIELDS | extra_fields).items())
-    usual, parsed = F.col("_usual"), F.col("_parsed")
-    unusual_line = F.when(usual.isNull(), F.col("line"))
+    line, is_usual, parsed = F.col("line"), F.col("_usual_price").isNotNull(), F.col("_parsed")
+    matched = with_matched_number(lines, line, _USUAL_LINE, "_usual_price")
+    symbol = as_written(parsed["symbol"], line, F.lit("symbol"))
     return (
-        with_json_document(_with_usual_fields(lines), unusual_line, f"STRUCT<{fields}>", "_parsed")
-        .withColumn("price", computed_once(F.coalesce(usual["price"], bare_number(parsed["price"]))))
+        with_json_document(matched, F.when(~is_usual, line), f"STRUCT<{fields}>", "_parsed")
+        .withColumn("price", computed_once(F.coalesce("_usual_price", bare_number(parsed["price"]))))
         .withColumns(
             {
-                "symbol": F.coalesce(usual["symbol"], as_written(parsed["symbol"], F.col("line"), F.lit("symbol"))),
-                "price": with_sign_of_zero(F.col("price"), F.col("line"), F.lit("price")),
-                "timestamp": F.coalesce(usual["timestamp"], parsed["timestamp"]),
-                "well_formed": usual.isNotNull() | parsed.isNotNull(),
+                "symbol": F.when(is_usual, nth_plain_text(line, 2)).otherwise(symbol),
+                "price": with_sign_of_zero(F.col("price"), line, F.lit("price")),
+                "timestamp": F.when(is_usual, nth_plain_text(line, 5)).otherwise(parsed["timestamp"]),
+                "well_formed": is_usual | parsed.isNotNull(),
                 **{name: parsed[name] for name in extra_fields},
             }
         )
-        .drop("line", "_usual", "_parsed")
+        .drop("line", "_usual_price", "_parsed")
     )
 
 

@@ -5,19 +5,32 @@ from pyspark.sql import functions as F
 
 from tickflow.functions.arrays import computed_once
 from tickflow.functions.json_values import (
+    PLAIN_NUMBER,
+    PLAIN_TEXT,
     as_written,
     bare_or_quoted_number,
+    nth_plain_text,
     value_at,
     with_json_document,
+    with_matched_number,
     with_sign_of_zero,
 )
 from tickflow.functions.rules import is_answered
 from tickflow.operators.joins import join_lookup
 
+# The usual body starts with a symbol and a plain price, quoted or not, and has no escapes and nothing nested. It is
+# read by this pattern, and the JSON parser gets the rest.
+_OTHER_FIELD = rf', ?+(?!"symbol"|"price"){PLAIN_TEXT}: ?+(?:{PLAIN_TEXT}|{PLAIN_NUMBER}|true|false|null)'
+_PRICE = rf'(?="?+({PLAIN_NUMBER}))(?:"\1"|\1)'
+_USUAL_BODY = rf'\A\{{"symbol": ?+{PLAIN_TEXT}, ?+"price": ?+{_PRICE}(?:{_OTHER_FIELD})*+\}}\z'
 
-def _with_verdict(
-    parsed: DataFrame, is_object: Column, symbol: Column, price: Column, symbol_path: Column, price_path: Column
-) -> DataFrame:
+
+def _body_if_object() -> Column:
+    """The body if it starts as an object does. Error pages would each cost the parser an exception."""
+    return F.when(F.col("body").rlike(r"\A\s*+\{"), F.col("body"))
+
+
+def _with_verdict(parsed: DataFrame, is_object: Column, symbol: Column, price: Column, price_path: Column) -> DataFrame:
     body = F.col("body")
     reason = (
         F.when(~is_answered(), "http_error")
@@ -26,12 +39,8 @@ def _with_verdict(
         .when(body.rlike(r"\A\s*+\{\s*+\}"), "empty")
         .otherwise("bad_price")
     )
-    quotes = parsed.withColumn("symbol", symbol).withColumn("price", computed_once(bare_or_quoted_number(price)))
-    exact = {
-        "symbol": as_written(F.col("symbol"), body, symbol_path),
-        "price": with_sign_of_zero(F.col("price"), body, price_path),
-    }
-    return quotes.withColumns({**exact, "reason": reason}).drop("_body")
+    quotes = parsed.withColumn("symbol", symbol).withColumn("price", computed_once(price))
+    return quotes.withColumns({"price": with_sign_of_zero(F.col("price"), body, price_path), "reason": reason})
 
 
 def validate_responses(responses: DataFrame) -> DataFrame:
@@ -41,9 +50,13 @@ def validate_responses(responses: DataFrame) -> DataFrame:
     `empty` (an object without fields) or `bad_price` (neither a number nor a string that holds one). A missing
     symbol is no reason, and a symbol that is no string becomes its JSON text.
     """
-    parsed = with_json_document(responses, "body", "STRUCT<symbol: STRING, price: VARIANT>", "_body")
-    body = F.col("_body")
-    return _with_verdict(parsed, body.isNotNull(), body["symbol"], body["price"], F.lit("symbol"), F.lit("price"))
+    body, is_usual, fields = F.col("body"), F.col("_usual_price").isNotNull(), F.col("_body")
+    matched, unusual = with_matched_number(responses, body, _USUAL_BODY, "_usual_price"), _body_if_object()
+    parsed = with_json_document(matched, F.when(~is_usual, unusual), "STRUCT<symbol: STRING, price: VARIANT>", "_body")
+    symbol = F.when(is_usual, nth_plain_text(body, 2)).otherwise(as_written(fields["symbol"], body, F.lit("symbol")))
+    price = F.coalesce("_usual_price", bare_or_quoted_number(fields["price"]))
+    judged = _with_verdict(parsed, is_usual | fields.isNotNull(), symbol, price, F.lit("price"))
+    return judged.drop("_usual_price", "_body")
 
 
 def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
@@ -53,13 +66,13 @@ def validate_by_source(responses: DataFrame, sources: DataFrame) -> DataFrame:
     nested object. Unknown providers use `symbol` and `price`.
     """
     layouts = sources.select("source_id", "source_name", "symbol_field", "price_field")
-    parsed = with_json_document(join_lookup(responses, layouts, ["source_id"], "left"), "body", "VARIANT", "_body")
-    body = F.col("_body")
-    is_object = body.isNotNull() & F.col("body").rlike(r"\A\s*+\{")
-    paths = [F.coalesce(f"{name}_field", F.lit(name)) for name in ("symbol", "price")]
-    symbol, price = (value_at(body, path) for path in paths)
-    judged = _with_verdict(parsed, is_object, symbol.try_cast("string"), price, *paths)
-    return judged.drop("symbol_field", "price_field")
+    with_layouts = join_lookup(responses, layouts, ["source_id"], "left")
+    parsed, fields = with_json_document(with_layouts, _body_if_object(), "VARIANT", "_body"), F.col("_body")
+    symbol_path, price_path = (F.coalesce(f"{name}_field", F.lit(name)) for name in ("symbol", "price"))
+    symbol = as_written(value_at(fields, symbol_path).try_cast("string"), F.col("body"), symbol_path)
+    price = bare_or_quoted_number(value_at(fields, price_path))
+    judged = _with_verdict(parsed, fields.isNotNull(), symbol, price, price_path)
+    return judged.drop("symbol_field", "price_field", "_body")
 
 
 def accepted_ticks(validated: DataFrame, *extra_columns: str) -> DataFrame:
