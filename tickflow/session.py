@@ -23,6 +23,12 @@ _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python line of every column expression takes longer than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every cycle and micro-batch runs the same few hundred generated classes. Spark would keep only 100 of them,
+    # and would compile them anew for the class loader of each session that a stream or a cache clones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A small write spends its time on opening a file per day, so it is worth spreading over idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
 }
 _REQUIRED_SETTINGS = {
     # The default, INT96, has no Parquet statistics, so time filters could not skip row groups.

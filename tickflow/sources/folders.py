@@ -91,10 +91,12 @@ class Folder:
         """Move the files of a draft to the same places below this folder, beside those that are there."""
         self.create()
         for name in draft.names():
-            if self.contains(name) and self._system.getFileStatus(self._entry(name)).isDirectory():
+            place = self._entry(name)
+            if not self._system.exists(place):
+                if not self._system.rename(draft._entry(name), place):
+                    raise OSError(f"could not move {draft.path}/{name} to {self.path}")
+            elif self._system.getFileStatus(place).isDirectory():
                 self.child(name).take_files_of(draft.child(name))
-            elif not self.contains(name) and not self._system.rename(draft._entry(name), self._entry(name)):
-                raise OSError(f"could not move {draft.path}/{name} to {self.path}")
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a relative pattern."""
