@@ -18,9 +18,10 @@ from tickflow.operators import merge
 from tickflow.plans.load import take_over
 from tickflow.plans.mart import DailyMart
 from tickflow.plans.repair import repair_fact
-from tickflow.schemas import LEDGER_ENTRY
+from tickflow.schemas import CURATED_TICK, LEDGER_ENTRY
 from tickflow.sources.day_table import DayTable
 from tickflow.sources.warehouse import Warehouse
+from tickflow.streaming.ticks import FactUpserter
 
 TICK_LISTS = st.lists(
     st.tuples(st.sampled_from(["A", "a", "", None]), st.sampled_from([1.0, 2.0, None]), st.sampled_from([at(), None]))
@@ -49,6 +50,23 @@ def test_upsert_rewrites_only_the_days_of_the_batch(spark, warehouse, ticks):
     assert_rows(seen_by_sql_users, [("A", 1.0, at(1)), ("B", 1.0, at(2)), *batch])
 
 
+def test_the_upsert_stream_rewrites_a_day_only_if_a_stored_row_changes(spark, warehouse, frame, tmp_path):
+    job = FactUpserter(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), warehouse)
+
+    def deliver(*versions):
+        rows = [(symbol, price, time, "file", written_at) for symbol, price, time, written_at in versions]
+        frame(rows, CURATED_TICK).write.mode("append").parquet(job.inbox)
+        job.catch_up()
+        return [files_of(warehouse.fact, day) for day in (1, 2, 3, 4)]
+
+    before = deliver(*(("A", 0.0, at(day), at(5)) for day in (1, 2, 3, 4)))
+    outdated, repeated = ("A", 9.0, at(1), at(4)), [("A", 0.0, at(day), at(6)) for day in (2, 3)]
+    after = deliver(outdated, *repeated, ("NEW", 1.0, at(3), at(6)), ("A", -0.0, at(4), at(6)))
+    assert after[:2] == before[:2] and after[2] > before[2] and after[3].isdisjoint(before[3])
+    expected = [*(("A", "0.0", at(day)) for day in (1, 2, 3)), ("NEW", "1.0", at(3)), ("A", "-0.0", at(4))]
+    assert_rows(job.result().withColumn("price", F.col("price").cast("string")), expected)
+
+
 def test_inserting_new_keys_leaves_existing_files_alone(warehouse, ticks):
     warehouse.append(ticks(("A", 1.0, at()), (None, 1.0, at())))
     existing = data_files(warehouse.fact.root)

@@ -22,7 +22,9 @@ def without_keys_of(ticks: DataFrame, others: DataFrame, *, nulls_match: bool =
 def revised_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
     """The keys that both sides have, but not with the same prices equally often. Null matches null."""
     sides = fact.select(*TICK_COLUMNS, F.lit(-1).alias("side")).union(batch.select(*TICK_COLUMNS, F.lit(1)))
-    surplus = F.sum(F.xxhash64("price").cast("decimal(20)") * F.col("side"))
+    # Hashed as doubles, 0.0 and -0.0 would be the same price.
+    price_hash = F.xxhash64("price", F.when(F.col("price") == 0, F.col("price").cast("string")))
+    surplus = F.sum(price_hash.cast("decimal(20)") * F.col("side"))
     differs = (F.min("side") < F.max("side")) & ((F.sum("side") != 0) | (surplus != 0))
     return sides.groupBy(*TICK_KEY).agg(differs.alias("differs")).where("differs").drop("differs")
 

@@ -103,18 +103,23 @@ class Warehouse:
         days = days_of(batch) if days is None else days
         self.rewrite_days(days, lambda fact: merge.upsert(fact, batch, nulls_match=nulls_match))
 
-    def upsert_again(self, batch: DataFrame, days: Collection[Day]) -> None:
-        """As `upsert` with null keys matching, for a batch of whole `days` of which much is stored already.
+    def upsert_again(self, batch: DataFrame, days: Collection[Day], reach: Column | None = None) -> None:
+        """As `upsert` with null keys matching, for a batch on `days` of which much may be stored already.
 
         A day on which no stored row would change keeps its files, and only gets the rows with new keys. So a day
-        that grows all day has each of its rows written once.
+        that grows all day has each of its rows written once, however often they are delivered. `reach` is a
+        condition on the key that the whole batch meets, and spares reading the stored rows that do not.
         """
+
+        def stored(some_days: Collection[Day]) -> DataFrame:
+            return self.fact.rows(some_days).where(F.lit(True) if reach is None else reach)
+
         self.fact.recover()
-        revised = days_of(merge.revised_keys(self.fact.rows(days), batch))
+        revised = days_of(merge.revised_keys(stored(days), batch))
         dated, grown = with_date_parts(batch), set(days) - set(revised)
         self.upsert(dated.where(in_days(revised)), nulls_match=True, days=revised)
         if grown:
-            new_rows = merge.without_keys_of(dated.where(in_days(grown)), self.fact.rows(grown), nulls_match=True)
+            new_rows = merge.without_keys_of(dated.where(in_days(grown)), stored(grown), nulls_match=True)
             with cached(new_rows):
                 self.append(new_rows)
 

@@ -10,7 +10,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -87,13 +87,17 @@ class Extent:
         oldest, newest = ranges[: 1 - _MAX_TIME_RANGES], ranges[1 - _MAX_TIME_RANGES :]
         self._ranges = [(oldest[0][0], oldest[-1][1]), *newest] if oldest else newest
 
-    def rows_of(self, table: DayTable) -> DataFrame:
-        """The stored rows within the extent. In a steady stream this spares reading most of today."""
+    def covers(self, time_column: str) -> Column:
+        """Whether a time lies within the extent, in a form that Parquet statistics can answer."""
         within = [
-            F.col(table.time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
+            F.col(time_column).between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
             for first, last in self._ranges
         ]
-        return table.rows(self.days).where(reduce(operator.or_, within, F.lit(False)))
+        return reduce(operator.or_, within, F.lit(False))
+
+    def rows_of(self, table: DayTable) -> DataFrame:
+        """The stored rows within the extent. In a steady stream this spares reading most of today."""
+        return table.rows(self.days).where(self.covers(table.time_column))
 
 
 class CarriedState:

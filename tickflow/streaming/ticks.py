@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickflow.functions.days import days_of, in_days, with_date_parts
+from tickflow.functions.days import days_of
 from tickflow.functions.rules import has_key, symbol_fits
 from tickflow.functions.times import HOUR_SECONDS, period_start
 from tickflow.operators.curation import newest_versions
-from tickflow.operators.merge import complete_keys
 from tickflow.operators.prices import first_tick, last_tick, usable_rows
 from tickflow.schemas import CURATED_TICK, TICK, TICK_COLUMNS, TICK_KEY
 from tickflow.session import cached, concurrently
@@ -45,7 +44,8 @@ class FactUpserter(StreamJob):
     """Upserts the newest version of each tick into a warehouse, and quarantines ticks that cannot be loaded.
 
     The fact table does not say when a row was written, so `versions` remembers that for every streamed key, and
-    an older version that arrives later is not taken for news.
+    an older version that arrives later is not taken for news. Such a version writes no fact file, and neither does
+    a tick that is delivered again. New keys are appended. Only a day on which a stored row changes is rewritten.
     """
 
     input_schema = CURATED_TICK
@@ -65,7 +65,7 @@ class FactUpserter(StreamJob):
             concurrently(
                 self.spark,
                 lambda: self.quarantine.put(batch.where(~is_loadable), batch_id),
-                lambda: self._merge(with_date_parts(winners), extent),
+                lambda: self.warehouse.upsert_again(winners, extent.days, extent.covers("timestamp")),
             )
 
     def result(self) -> DataFrame:
@@ -82,16 +82,6 @@ class FactUpserter(StreamJob):
             .select(*TICK_KEY, "newest.*")
         )
 
-    def _merge(self, batch: DataFrame, extent: Extent) -> None:
-        """Rewrite only the days on which a stored key is replaced. On the others, appending does the same."""
-        self.warehouse.fact.recover()
-        stored_keys = complete_keys(extent.rows_of(self.warehouse.fact)).distinct()
-        revised_days = days_of(batch.join(stored_keys, list(TICK_KEY), "left_semi"))
-        if revised_days:
-            self.warehouse.upsert(batch.where(in_days(revised_days)), days=revised_days)
-        if len(revised_days) < len(extent.days):
-            self.warehouse.append(batch.where(~in_days(revised_days)))
-
 
 class QuoteBoard(StreamJob):
     """Keeps each symbol's latest and previous price. A late tick never displaces a newer one."""
