@@ -30,11 +30,14 @@ def count_up_to(ordered: Sequence[tuple], value: Sequence[Column]) -> Column:
     """How many of the sorted tuples are at most the tuple of columns, found by bisection."""
     if not ordered:
         return F.lit(0)
-    tuples = F.arrays_zip(*(F.lit(list(column)) for column in zip(*ordered, strict=True)))
+    # Catalyst folds these arrays into constants. It would not fold `arrays_zip`, but build its result at every step.
+    parts = [F.lit(list(column)) for column in zip(*ordered, strict=True)]
     sought = F.struct(*(column.alias(str(number)) for number, column in enumerate(value)))
     steps = F.lit([1 << power for power in reversed(range(len(ordered).bit_length()))])
 
     def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(tuples, count + step - 1) <= sought, count + step).otherwise(count)
+        further = count + step
+        probed = F.struct(*(F.get(part, further - 1).alias(str(number)) for number, part in enumerate(parts)))
+        return F.when((further <= len(ordered)) & (probed <= sought), further).otherwise(count)
 
     return F.aggregate(steps, F.lit(0), advance)
