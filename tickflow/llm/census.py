@@ -4,6 +4,10 @@ A row per key would cost many times the text. So texts are grouped into blocks o
 sends its distinct keys, packed into one row per range of hashes. Spark groups these rows by range, and groups the
 answers by block again. A key is sent once per block, however frequent it is, and blocks and ranges grow in number,
 not in size. Spark reuses the one shuffle of the texts for the way back.
+
+With many thousands of ranges, a row would be left with hardly more than one key. The keys of so large a corpus take
+two hops instead, through relays that repack them, so each sender addresses only about the square root of the number
+of ranges. The answers are the same either way.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,18 +18,21 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickflow.llm.arrays import Grouping, mix, packed, unpacked
+from tickflow.llm.arrays import Grouping, mix, packed, sort_order, unpacked
 from tickflow.llm.workers import ship_library
 from tickflow.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
+# Among this many ranges, the keys of a block still fill rows of about a hundred.
+DIRECT_RANGES = 1 << 12
 _MIN_BLOCK_BYTES = 64 << 10
 _ROW_OVERHEAD_BYTES = 32
 _REQUESTS = "block int, range int, keys binary, notes binary"
 _REPLIES = "block int, range int, answers binary"
+_SUBTOTALS = "range int, keys binary, counts binary"
 
 
 class Inquiry(NamedTuple):
@@ -36,15 +43,29 @@ class Inquiry(NamedTuple):
     conclude: Callable[[np.ndarray], pa.Table]
 
 
+class _Wire(NamedTuple):
+    """By how many bits a key is shifted to give its range, and the types in which things reach and leave a range."""
+
+    shift: int
+    key_type: type
+    note_type: type
+    answer_type: type
+
+
 Inquire = Callable[[pa.Table], Inquiry]
+_Resolve = Callable[[GroupedData], DataFrame]
 
 
 @dataclass(frozen=True)
 class Census:
-    """The layout of a census: how many blocks there are, and how many leading bits of a key name its range."""
+    """The layout of a census: how many blocks there are, and how many leading bits of a key name its range.
+
+    With `relay_bits`, two to that power of blocks form a band, and as many ranges a sector.
+    """
 
     blocks: int
     range_bits: int
+    relay_bits: int = 0
 
     @classmethod
     def sized_for(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Census":
@@ -53,7 +74,8 @@ class Census:
         total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
         even_share = max((total or 0) / shuffle_partitions(texts.sparkSession), _MIN_BLOCK_BYTES)
         blocks = max(ceil((total or 0) / min(even_share, block_bytes)), 2)
-        return cls(blocks, blocks.bit_length() - 1)
+        range_bits = blocks.bit_length() - 1
+        return cls(blocks, range_bits, range_bits // 2 if 1 << range_bits > DIRECT_RANGES else 0)
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         """Cut hashes to their range and 32 more bits. About one in ten thousand then equals some other key."""
@@ -79,79 +101,108 @@ class Census:
             requests = requests.sort_by("block")
             keys, bounds = unpacked(requests["keys"], np.uint32)
             by_key, blocks = Grouping.of(keys), np.repeat(requests["block"].to_numpy(), np.diff(bounds))
+            if self.relay_bits:
+                blocks += unpacked(requests["senders"], np.uint16)[0]
             answers = answer(by_key, unpacked(requests["notes"], note_type)[0], blocks)
             return _replies(requests, by_key.spread(answers.astype(answer_type)), bounds)
 
-        replies = self._requests(texts, inquire, 32, np.uint32).groupBy("range").applyInArrow(reply, _REPLIES)
-        return self._conclusions(texts, replies, inquire, 32, answer_type, schema)
+        wire = _Wire(32, np.uint32, note_type, answer_type)
+        return self._round_trip(texts, inquire, lambda ranges: ranges.applyInArrow(reply, _REPLIES), wire, schema)
 
     def look_up(self, texts: DataFrame, inquire: Inquire, counts: DataFrame, schema: str) -> DataFrame:
-        """Answer each of the blocks' 64-bit keys with its count in a table of `totals`, or 0, and conclude."""
-        shift = 64 - self.range_bits
+        """Answer each of the blocks' 64-bit keys with its count in a table of `totals`, or 0, and conclude.
+
+        The notes must be booleans, and are ignored.
+        """
+        wire = _Wire(64 - self.range_bits, np.uint64, bool, np.int64)
 
         def reply(requests: pa.Table, known: pa.Table) -> pa.Table:
             keys, bounds = unpacked(requests["keys"], np.int64)
             places = pd.Index(known["key"].to_numpy()).get_indexer(keys)
             return _replies(requests, np.append(known["count"].to_numpy(), 0)[places], bounds)
 
-        by_range = counts.withColumn("range", F.shiftrightunsigned("key", shift).cast("int")).groupBy("range")
-        requests = self._requests(texts, inquire, shift, np.uint64).groupBy("range")
-        replies = requests.cogroup(by_range).applyInArrow(reply, _REPLIES)
-        return self._conclusions(texts, replies, inquire, shift, np.int64, schema)
+        def resolve(ranges: GroupedData) -> DataFrame:
+            known = counts.withColumn("range", F.shiftrightunsigned("key", wire.shift).cast("int"))
+            return ranges.cogroup(known.groupBy("range")).applyInArrow(reply, _REPLIES)
+
+        return self._round_trip(texts, inquire, resolve, wire, schema)
 
     def totals(
         self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 1
     ) -> DataFrame:
         """A table of `key` and `count` for the 64-bit keys that occur at least `least` times in all the rows."""
-        shift = 64 - self.range_bits
+        count_type = np.int64 if self.relay_bits else np.uint32
+
+        def parcelled(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
+            return _parcels(mix(keys) >> (64 - bits), keys=keys, counts=counts.astype(count_type))
+
+        def added_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+            places, keys = pd.factorize(unpacked(parts["keys"], np.uint64)[0])
+            return keys, np.bincount(places, unpacked(parts["counts"], count_type)[0]).astype(np.int64)
 
         def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for occurrences in keys_of(batch):
                     keys, counts = np.unique(occurrences.view(np.uint64), return_counts=True)
-                    numbers, order, bounds = Grouping.of(mix(keys) >> shift)
-                    columns = [numbers.astype(np.int32), packed(keys[order], bounds)]
-                    columns.append(packed(counts[order].astype(np.uint32), bounds))
-                    yield pa.record_batch(columns, ["range", "keys", "counts"])
+                    yield from parcelled(keys, counts, self.range_bits - self.relay_bits).to_batches()
 
-        def add_up(parts: pa.Table) -> pa.Table:
-            places, keys = pd.factorize(unpacked(parts["keys"], np.int64)[0])
-            counts = np.bincount(places, unpacked(parts["counts"], np.uint32)[0]).astype(np.int64)
-            return pa.table({"key": keys[counts >= least], "count": counts[counts >= least]})
+        def forward(parts: pa.Table) -> pa.Table:
+            return parcelled(*added_up(parts), self.range_bits)
 
-        parts = rows.mapInArrow(subtotals, "range int, keys binary, counts binary")
-        return parts.groupBy("range").applyInArrow(add_up, "key long, count long")
+        def finish(parts: pa.Table) -> pa.Table:
+            keys, counts = added_up(parts)
+            return pa.table({"key": keys[counts >= least].view(np.int64), "count": counts[counts >= least]})
+
+        parts = rows.mapInArrow(subtotals, _SUBTOTALS)
+        if self.relay_bits:
+            # A retried task may batch its rows differently, so all that it counts must go to the same band.
+            band = F.spark_partition_id() % (self.blocks >> self.relay_bits)
+            parts = parts.withColumn("band", band).groupBy("band", "range").applyInArrow(forward, _SUBTOTALS)
+        return parts.groupBy("range").applyInArrow(finish, "key long, count long")
 
     def _by_block(self, texts: DataFrame) -> GroupedData:
         block = F.pmod(F.xxhash64(*texts.columns), F.lit(self.blocks)).cast("int")
         return texts.withColumn("block", block).groupBy("block")
 
-    def _requests(self, texts: DataFrame, inquire: Inquire, shift: int, key_type: type) -> DataFrame:
+    def _round_trip(self, texts: DataFrame, inquire: Inquire, resolve: _Resolve, wire: _Wire, schema: str) -> DataFrame:
+        """Send the blocks' keys to their ranges, have `resolve` reply there, and conclude from the replies."""
+        shift, key_type = wire.shift + self.relay_bits, np.uint64 if self.relay_bits else wire.key_type
+
         def request(block: pa.Table) -> pa.Table:
             keys, notes, _ = inquire(_in_fixed_order(block))
-            numbers, order, bounds = Grouping.of(keys >> shift)
-            return pa.table(
-                {
-                    "block": pa.repeat(block["block"][0], len(numbers)),
-                    "range": numbers.astype(np.int32),
-                    "keys": packed(keys[order].astype(key_type), bounds),
-                    "notes": packed(notes[order], bounds),
-                }
-            )
-
-        return self._by_block(texts).applyInArrow(request, _REQUESTS)
-
-    def _conclusions(
-        self, texts: DataFrame, replies: DataFrame, inquire: Inquire, shift: int, answer_type: type, schema: str
-    ) -> DataFrame:
-        def conclude(block: pa.Table, received: pa.Table) -> pa.Table:
+            return _sent_by(block["block"][0].as_py(), _parcels(keys >> shift, keys=keys.astype(key_type), notes=notes))
+
+        def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
             inquiry = inquire(_in_fixed_order(block))
-            answers = np.empty(len(inquiry.keys), answer_type)
-            asked = Grouping.of(inquiry.keys >> shift).order
-            answers[asked] = unpacked(received.sort_by("range")["answers"], answer_type)[0]
-            return inquiry.conclude(answers)
+            return inquiry.conclude(_as_asked(replies, inquiry.keys >> shift, wire.answer_type))
+
+        requests = self._by_block(texts).applyInArrow(request, _REQUESTS)
+        answered = self._relayed(requests, resolve, wire) if self.relay_bits else resolve(requests.groupBy("range"))
+        return self._by_block(texts).cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
+
+    def _relayed(self, requests: DataFrame, resolve: _Resolve, wire: _Wire) -> DataFrame:
+        """The replies to requests that name a sector of ranges. One relay serves a band of blocks for one sector."""
+        bits = self.relay_bits
+
+        def by_relay(rows: DataFrame, sector: Column) -> GroupedData:
+            return rows.withColumns({"band": F.shiftright("block", bits), "sector": sector}).groupBy("band", "sector")
+
+        def forward(received: pa.Table) -> pa.Table:
+            received, first_block = received.sort_by("block"), received["band"][0].as_py() << bits
+            keys, bounds = unpacked(received["keys"], np.uint64)
+            senders = np.repeat(received["block"].to_numpy() - first_block, np.diff(bounds)).astype(np.uint16)
+            notes = unpacked(received["notes"], wire.note_type)[0]
+            parcels = _parcels(keys >> wire.shift, keys=keys.astype(wire.key_type), notes=notes, senders=senders)
+            return _sent_by(first_block, parcels)
+
+        def hand_back(received: pa.Table, replies: pa.Table) -> pa.Table:
+            received = received.sort_by("block")
+            keys, bounds = unpacked(received["keys"], np.uint64)
+            return _replies(received, _as_asked(replies, keys >> wire.shift, wire.answer_type), bounds)
 
-        return self._by_block(texts).cogroup(replies.groupBy("block")).applyInArrow(conclude, schema)
+        forwarded = by_relay(requests, F.col("range")).applyInArrow(forward, f"{_REQUESTS}, senders binary")
+        answered = by_relay(resolve(forwarded.groupBy("range")), F.shiftright("range", bits))
+        return by_relay(requests, F.col("range")).cogroup(answered).applyInArrow(hand_back, _REPLIES)
 
 
 def _in_fixed_order(block: pa.Table) -> pa.Table:
@@ -159,5 +210,23 @@ def _in_fixed_order(block: pa.Table) -> pa.Table:
     return block.sort_by([(name, "ascending") for name in block.column_names])
 
 
+def _parcels(ranges: np.ndarray, **columns: np.ndarray) -> pa.Table:
+    """One row for each distinct `range`, with the packed values of the columns that go there."""
+    numbers, order, bounds = Grouping.of(ranges)
+    contents = {name: packed(values[order], bounds) for name, values in columns.items()}
+    return pa.table({"range": numbers.astype(np.int32), **contents})
+
+
+def _sent_by(block: int, parcels: pa.Table) -> pa.Table:
+    return parcels.add_column(0, "block", pa.array(np.full(len(parcels), block, np.int32)))
+
+
 def _replies(requests: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.Table:
     return requests.select(["block", "range"]).append_column("answers", packed(answers, bounds))
+
+
+def _as_asked(replies: pa.Table, ranges: np.ndarray, answer_type: type) -> np.ndarray:
+    """The answers to the `_parcels` for these ranges, back in the order of the keys."""
+    answers = np.empty(len(ranges), answer_type)
+    answers[sort_order(ranges)] = unpacked(replies.sort_by("range")["answers"], answer_type)[0]
+    return answers
