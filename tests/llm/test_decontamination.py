@@ -72,3 +72,22 @@ def test_a_hash_collision_is_no_hit(monkeypatch):
     monkeypatch.setattr(Words, "hashes", property(lambda words: np.zeros(len(words.starts), np.uint64)))
     windows = decontamination.WindowSet(["item"], [b"a b"], width=2)
     assert list(windows.occurrences(Words([b"c d a b"]))) == [(2, 2, {"item"})]
+
+
+def test_a_template_that_many_items_share_is_verified_once(monkeypatch):
+    ids, verify, verified = [str(number) for number in range(100)], decontamination.WindowSet._verify, []
+
+    def counting(windows, window, places):
+        verified.append(window)
+        return verify(windows, window, places)
+
+    monkeypatch.setattr(decontamination.WindowSet, "_verify", counting)
+    windows = decontamination.WindowSet(ids, [f"pick one {item}".encode() for item in ids], width=2)
+    hits = list(windows.occurrences(Words([b"pick  one"] * 50)))
+    assert hits == [(first, 2, set(ids)) for first in range(0, 100, 2)] and verified == [b"pick one"]
+
+
+def test_long_periodic_items_and_documents(frame):
+    documents, benchmark = frame([(1, "la " * 100_000 + "end")], TEXT), frame([(7, "La, " * 100_000)], ITEM)
+    found = decontamination.find_overlap(documents, benchmark)
+    assert_rows(found.select("n_words", "n_hit", "item_ids"), [(100_001, 100_000, ["7"])])

@@ -18,6 +18,7 @@ from tickflow.llm.words import Words, as_bytes, byte_class, in_batches
 from tickflow.llm.workers import ship_library
 
 BLOCK_BYTES = 16 << 20
+_FEW_PLACES = 8
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xFF]")
 _OTHERS_TO_BLANKS = bytes(byte if inside else ord(" ") for byte, inside in enumerate(_WORD_BYTES))
 _OVERLAP = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}"
@@ -26,12 +27,14 @@ _OVERLAP = f"n_words long, n_hit long, item_ids array<string>, hit_spans {SPANS}
 class WindowSet:
     """The word windows of some benchmark items, in arrays of about ten times the size of their text.
 
-    For each width, a hash set leads to the places of the windows in the normalised items.
+    For each width, a hash set leads to the places of the windows in the normalised items. A window with many
+    places, such as one of a question template, is compared with them once per worker, however often it is hit.
     """
 
     def __init__(self, item_ids: Sequence[str | None], texts: Sequence[bytes], width: int):
         words = Words([_normalised(text.lower()) for text in texts])
         self._item_ids, self._text, self._by_width = item_ids, words.data, {}
+        self._verified: dict[bytes, frozenset] = {}
         widths = np.minimum(words.counts, width)
         for count in set(widths.tolist()) - {0}:
             firsts, hashes = words.windows(count)
@@ -41,16 +44,23 @@ class WindowSet:
             places = np.column_stack([words.owners[firsts], words.starts[firsts], words.ends[firsts + count - 1]])
             self._by_width[count] = pd.Index(keys), bounds, places.astype(np.int32)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, set[str]]]:
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, frozenset]]:
         """The first word, the width and the items of each window in the texts. Hash hits are checked word by word."""
         for width, (keys, bounds, places) in self._by_width.items():
             firsts, hashes = words.windows(width)
             found = keys.get_indexer(hashes)
             for first, key in zip(firsts[found >= 0].tolist(), found[found >= 0].tolist(), strict=True):
                 window = _normalised(words.data[words.starts[first] : words.ends[first + width - 1]])
-                candidates = places[bounds[key] : bounds[key + 1]].tolist()
-                if items := [item for item, start, end in candidates if self._text[start:end] == window]:
-                    yield first, width, {self._item_ids[item] for item in items} - {None}
+                if items := self._verified.get(window) or self._verify(window, places[bounds[key] : bounds[key + 1]]):
+                    yield first, width, items
+
+    def _verify(self, window: bytes, places: np.ndarray) -> frozenset:
+        """The ids of the items that have exactly this window at one of the places."""
+        holders = (item for item, start, end in places.tolist() if self._text[start:end] == window)
+        items = frozenset(self._item_ids[item] for item in holders)
+        if len(places) > _FEW_PLACES:
+            self._verified[window] = items
+        return items
 
 
 def find_overlap(
@@ -75,17 +85,23 @@ def find_overlap(
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """The documents in which `find_overlap` finds nothing, with their own columns only."""
     name = unused_name("overlap", documents)
-    return _with_overlap(documents, benchmark, width, BLOCK_BYTES, name).where(F.col(name)["n_hit"] == 0).drop(name)
+    marked = _with_overlap(documents, _without_ids(benchmark), width, BLOCK_BYTES, name)
+    return marked.where(F.col(name)["n_hit"] == 0).drop(name)
 
 
 def remove_overlap(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """All documents, with the `hit_spans` of `find_overlap` cut out of their texts. A null text stays null."""
     name = unused_name("overlap", documents)
     cleaned = F.when(F.col(name)["n_hit"] > 0, without_spans(utf8("text"), F.col(name)["hit_spans"]).cast("string"))
-    marked = _with_overlap(documents, benchmark, width, BLOCK_BYTES, name)
+    marked = _with_overlap(documents, _without_ids(benchmark), width, BLOCK_BYTES, name)
     return marked.withColumn("text", cleaned.otherwise(F.col("text"))).drop(name)
 
 
+def _without_ids(benchmark: DataFrame) -> DataFrame:
+    """Items that hit the same words, but spare each document the list of all that share a template."""
+    return benchmark.select(F.lit(None).alias("item_id"), "text")
+
+
 def _with_overlap(documents: DataFrame, benchmark: DataFrame, width: int, block_bytes: int, name: str) -> DataFrame:
     ship_library(documents.sparkSession)
     items = benchmark.select(F.col("item_id").cast("string"), "text").where(F.length("text") > 0).distinct()
@@ -131,19 +147,19 @@ def _overlap(windows: WindowSet, texts: Sequence[bytes], earlier: Sequence[list
     hits, items = [], [set() for _ in texts]
     for first, width, item_ids in windows.occurrences(words):
         hits.append((first, first + width))
-        items[words.owners[first]].update(item_ids)
+        items[words.owners[first]].add(item_ids)
     for text, overlaps in enumerate(earlier):
         for overlap in filter(None, overlaps or ()):
             offsets = [[span["start"], span["end"]] for span in overlap["hit_spans"]] + words.text_bounds[text]
             hits.extend(map(tuple, np.searchsorted(words.starts, offsets).tolist()))
-            items[text].update(overlap["item_ids"])
+            items[text].add(frozenset(overlap["item_ids"]))
     firsts, ends = arrays.merged_spans(*np.array(sorted(hits), np.int64).reshape(-1, 2).T)
     owners = np.searchsorted(words.bounds, firsts, "right") - 1
     spans = np.array([words.starts[firsts], words.ends[ends - 1]]) - words.text_bounds[owners]
     columns = {
         "n_words": words.counts,
         "n_hit": np.bincount(owners, ends - firsts, len(texts)).astype(np.int64),
-        "item_ids": pa.array([sorted(ids) for ids in items], pa.list_(pa.string())),
+        "item_ids": pa.array([sorted(set().union(*id_sets) - {None}) for id_sets in items], pa.list_(pa.string())),
         "hit_spans": arrays.span_lists(owners, *spans, len(texts)),
     }
     return pa.StructArray.from_arrays(list(columns.values()), list(columns))
