@@ -4,6 +4,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import TEXT, assert_clashing_columns_survive, read_rows, with_clashing_columns
@@ -69,3 +70,14 @@ def test_odd_rows_and_links(frame):
     for doc_id, shard in rows_of(placed.select("doc_id", "shard")):
         shards[doc_id].add(shard)
     assert len(shards[1]) == 1
+
+
+@pytest.mark.parametrize("hot_id", [7, None])
+def test_an_id_with_a_third_of_the_rows_leaves_the_shards_even(frame, hot_id):
+    rows = [(number, f"{number:05}") if number % 3 else (hot_id, "copy!") for number in range(9000)]
+    documents = with_clashing_columns(frame(rows, TEXT), "content", "part", "one")
+    placed = assign_shards(documents, frame([], LINK), stored_size("text"))
+    assert_clashing_columns_survive(placed)
+    assert_rows(placed.select("doc_id", "text"), rows)
+    loads = loads_of(rows_of(placed.select("size", "shard", "slot")), 8)
+    assert max(loads) <= 1.02 * min(loads)

@@ -32,7 +32,13 @@ def equal_text_links(documents: DataFrame) -> DataFrame:
 
 
 def assign_shards(
-    documents: DataFrame, links: DataFrame, size: Column, shards: int = 8, slack: float = 0.01, rounds: int = 10
+    documents: DataFrame,
+    links: DataFrame,
+    size: Column,
+    shards: int = 8,
+    slack: float = 0.01,
+    rounds: int = 10,
+    pack_rows: int = 16,
 ) -> DataFrame:
     """Add each document's `size`, its `shard` from 0, and its `slot`, which counts from 0 within the shard.
 
@@ -42,8 +48,9 @@ def assign_shards(
     level the shards. Sizes differ beyond that only because documents are never cut.
 
     `links` has the columns `doc_id` and `other_id`. Their direction and repeats do not matter, and links to
-    unknown ids are ignored. Rows that share an id share a shard and get successive slots; rows without an id are
-    linked to nothing. A null size counts as 0. Ties are broken by id, so reruns agree.
+    unknown ids are ignored. Rows that share an id are placed in packs of up to `pack_rows`, each in successive
+    slots of one shard, and the first pack has the id's links. So a very frequent id fills neither a shard nor a
+    task. Rows without an id are linked to nothing. A null size counts as 0. Ties are broken by id, so reruns agree.
     """
     node, first_slot = unused_name("node", documents), unused_name("first_slot", documents)
     rows = documents.withColumn("size", F.coalesce(size.cast("long"), F.lit(0))).drop("shard", "slot")
@@ -53,8 +60,11 @@ def assign_shards(
     ends = ends.where(F.col("node") != F.col("neighbour"))
     both_ways = F.array(F.struct("node", "neighbour"), F.expr("struct(neighbour AS node, node AS neighbour)"))
     edges = stored(ends.select(F.inline(both_ways)).distinct(), "edges")
-    nodes = rows.groupBy(F.col(node).alias("node")).agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
-    nodes = stored(nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"), "nodes")
+    nodes = _nodes(rows, node, edges)
+    crowded = nodes.where(F.col("copies") > pack_rows).select(F.col("node").alias(node))
+    if not crowded.isEmpty():
+        rows = _in_packs(rows, crowded, node, pack_rows)
+        nodes = _nodes(rows, node, edges)
 
     placed = _in_hash_order(_place(nodes, edges, shards, slack, rounds), "copies", ["shard"], even_groups=shards)
     placed = placed.select(F.col("node").alias(node), "shard", F.col("before").alias(first_slot))
@@ -62,6 +72,27 @@ def assign_shards(
     return rows.join(placed, node).withColumn("slot", slot).drop(node, first_slot)
 
 
+def _nodes(rows: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    nodes = rows.groupBy(F.col(node).alias("node")).agg(F.sum("size").alias("weight"), F.count("*").alias("copies"))
+    return stored(nodes.join(edges.groupBy("node").agg(F.count("*").alias("degree")), "node", "left"), "nodes")
+
+
+def _in_packs(rows: DataFrame, crowded: DataFrame, node: str, pack_rows: int) -> DataFrame:
+    """Rank the rows of each `crowded` node by their content, and make every further pack of them a node of its own.
+
+    The input partition parts identical rows. They can stand for each other, so it has no say in the result.
+    """
+    content, part, one, rank = (unused_name(name, rows) for name in ("content", "part", "one", "rank"))
+    keyed = rows.withColumns({content: F.xxhash64(F.struct("*").cast("string")), part: F.spark_partition_id()})
+    marked = stored(salted_join(keyed, crowded.withColumn(one, F.lit(1)), node, part, "left"), "marked-rows")
+    ranged = marked.where(F.col(one).isNotNull()).repartitionByRange(node, content, part)
+    ranged = stored(ranged.withColumn(part, F.spark_partition_id()), "crowded-rows")
+    ranked = with_prefix_sum(ranged, rank, one, within=[node], ranges=[part], order=[content])
+    pack = F.call_function("div", F.col(rank), F.lit(pack_rows))
+    packs = ranked.withColumn(node, F.when(pack > 0, F.xxhash64(node, pack)).otherwise(F.col(node))).drop(rank)
+    return marked.where(F.col(one).isNull()).unionByName(packs).drop(content, part, one)
+
+
 def _place(nodes: DataFrame, edges: DataFrame, shards: int, slack: float, rounds: int) -> DataFrame:
     linked = F.col("degree").isNotNull()
     total, mean = (value or 0 for value in nodes.agg(F.sum("weight"), F.avg("weight")).first())
