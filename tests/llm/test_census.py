@@ -1,10 +1,14 @@
-"""Relays keep the rows of a large census full, and change no result."""
+"""Relays keep the rows of a large census full, repeats overfill no block, and neither changes a result."""
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, rows_of
 from tickflow.llm import census
 from tickflow.llm.queries import language_model_scores, read_corpus_table, repeated_passages
+from tickflow.llm.repeats import remove_repeats
 
 
 @pytest.mark.parametrize("query", [language_model_scores, repeated_passages])
@@ -20,3 +24,29 @@ def test_no_sender_among_millions_of_blocks_has_more_than_a_few_thousand_receive
     layout = census.Census.sized_for(frame([("x" * 25_000_000,)], "text STRING"), block_bytes=1)
     assert layout.blocks > 25_000_000
     assert 1 << max(layout.relay_bits, layout.range_bits - layout.relay_bits) <= census.DIRECT_RANGES
+
+
+def test_identical_rows_are_spread_over_blocks_and_all_counted(spark):
+    texts = spark.range(3000).selectExpr("IF(id % 3 > 0, id, 0) AS doc_id", "repeat('x', 100) AS text")
+
+    def inquire(block):
+        keys, counts = np.unique(block["doc_id"].to_numpy(), return_counts=True)
+        found = {"doc_id": keys, "in_block": counts}
+        return census.Inquiry(keys.view(np.uint64), counts, lambda totals: pa.table({**found, "total": totals}))
+
+    def add_up(by_key, counts, _):
+        return by_key.sums(counts)
+
+    layout, schema = census.Census.sized_for(texts, block_bytes=40_000), "doc_id long, in_block long, total long"
+    rows = rows_of(layout.compare(texts, inquire, add_up, schema, note_type=np.int64, answer_type=np.int64))
+    assert sum(row[1] for row in rows) == 3000 and max(row[1] for row in rows) < 200
+    assert all(total == (1 if doc_id else 1000) for doc_id, _, total in rows)
+
+
+def test_a_row_that_is_repeated_beyond_a_block_loses_the_same_each_time(spark):
+    passage, own = (" ".join(map(str, numbers)) for numbers in (range(100), range(1000, 3000)))
+    text = F.when(F.col("id") > 0, f"{passage}|{own}").otherwise(passage)
+    documents = spark.range(501).select(F.least("id", F.lit(1)).alias("doc_id"), text.alias("text"))
+    assert census.Census.sized_for(documents).heavy_repeats
+    kept = remove_repeats(documents).groupBy("doc_id", F.col("kept_bytes").cast("string")).count()
+    assert_rows(kept, [(0, passage, 1), (1, f"|{own}", 500)])

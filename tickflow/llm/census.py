@@ -18,10 +18,11 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Grouping, mix, packed, sort_order, unpacked
+from tickflow.llm.frames import stored
 from tickflow.llm.workers import ship_library
 from tickflow.session import shuffle_partitions
 
@@ -60,22 +61,26 @@ _Resolve = Callable[[GroupedData], DataFrame]
 class Census:
     """The layout of a census: how many blocks there are, and how many leading bits of a key name its range.
 
-    With `relay_bits`, two to that power of blocks form a band, and as many ranges a sector.
+    With `relay_bits`, two to that power of blocks form a band, and as many ranges a sector. `heavy_repeats` tells
+    that the repeats of some row would overfill the block that its hash names.
     """
 
     blocks: int
     range_bits: int
     relay_bits: int = 0
+    heavy_repeats: bool = False
 
     @classmethod
     def sized_for(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Census":
-        """Measure the column `text`. A small corpus gets smaller blocks, so that every task has one."""
+        """Measure the column `text`, in all and for the repeats of each row."""
         ship_library(texts.sparkSession)
-        total = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES)).first()[0]
-        even_share = max((total or 0) / shuffle_partitions(texts.sparkSession), _MIN_BLOCK_BYTES)
-        blocks = max(ceil((total or 0) / min(even_share, block_bytes)), 2)
+        size = _row_bytes()
+        alike = texts.groupBy(F.xxhash64(*texts.columns)).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).fillna(0).first()
+        blocks = _block_count(texts.sparkSession, total, block_bytes)
         range_bits = blocks.bit_length() - 1
-        return cls(blocks, range_bits, range_bits // 2 if 1 << range_bits > DIRECT_RANGES else 0)
+        relay_bits = range_bits // 2 if 1 << range_bits > DIRECT_RANGES else 0
+        return cls(blocks, range_bits, relay_bits, repeated > block_bytes)
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         """Cut hashes to their range and 32 more bits. About one in ten thousand then equals some other key."""
@@ -161,8 +166,10 @@ class Census:
         return parts.groupBy("range").applyInArrow(finish, "key long, count long")
 
     def _by_block(self, texts: DataFrame) -> GroupedData:
-        block = F.pmod(F.xxhash64(*texts.columns), F.lit(self.blocks)).cast("int")
-        return texts.withColumn("block", block).groupBy("block")
+        """Only their positions can part identical rows. Such blocks are stored, so that every reading agrees."""
+        identity = [F.monotonically_increasing_id()] if self.heavy_repeats else texts.columns
+        numbered = texts.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(self.blocks)).cast("int"))
+        return (stored(numbered, "blocks") if self.heavy_repeats else numbered).groupBy("block")
 
     def _round_trip(self, texts: DataFrame, inquire: Inquire, resolve: _Resolve, wire: _Wire, schema: str) -> DataFrame:
         """Send the blocks' keys to their ranges, have `resolve` reply there, and conclude from the replies."""
@@ -176,9 +183,10 @@ class Census:
             inquiry = inquire(_in_fixed_order(block))
             return inquiry.conclude(_as_asked(replies, inquiry.keys >> shift, wire.answer_type))
 
-        requests = self._by_block(texts).applyInArrow(request, _REQUESTS)
+        blocks = self._by_block(texts)
+        requests = blocks.applyInArrow(request, _REQUESTS)
         answered = self._relayed(requests, resolve, wire) if self.relay_bits else resolve(requests.groupBy("range"))
-        return self._by_block(texts).cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
+        return blocks.cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
 
     def _relayed(self, requests: DataFrame, resolve: _Resolve, wire: _Wire) -> DataFrame:
         """The replies to requests that name a sector of ranges. One relay serves a band of blocks for one sector."""
@@ -205,6 +213,21 @@ class Census:
         return by_relay(requests, F.col("range")).cogroup(answered).applyInArrow(hand_back, _REPLIES)
 
 
+def count_blocks(texts: DataFrame, block_bytes: int) -> int:
+    """How many blocks the column `text` fills."""
+    return _block_count(texts.sparkSession, texts.agg(F.sum(_row_bytes())).first()[0] or 0, block_bytes)
+
+
+def _row_bytes() -> Column:
+    return F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_OVERHEAD_BYTES
+
+
+def _block_count(spark: SparkSession, total_bytes: int, block_bytes: int) -> int:
+    """A small corpus gets smaller blocks, so that every task has one."""
+    even_share = max(total_bytes / shuffle_partitions(spark), _MIN_BLOCK_BYTES)
+    return max(ceil(total_bytes / min(even_share, block_bytes)), 2)
+
+
 def _in_fixed_order(block: pa.Table) -> pa.Table:
     """A retried task gets a block's rows in another order, and must still ask the same."""
     return block.sort_by([(name, "ascending") for name in block.column_names])

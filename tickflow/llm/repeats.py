@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import arrays
 from tickflow.llm.arrays import Grouping
-from tickflow.llm.census import BLOCK_BYTES, Census, Inquiry
+from tickflow.llm.census import BLOCK_BYTES, Census, Inquiry, count_blocks
 from tickflow.llm.columns import SPANS, utf8, without_spans
 from tickflow.llm.frames import stored, unused_name
 from tickflow.llm.run_length_index import RunLengthIndex
@@ -84,7 +84,11 @@ def _sort_into_groups(pieces: DataFrame, window: int, seed_bytes: int) -> DataFr
     """The passages of windows whose signature another document has too, each with its `group`."""
     whole = seed_bytes == window
     # Whole windows give a signature for every byte, so their blocks must be smaller.
-    census = Census.sized_for(pieces, BLOCK_BYTES // 8 if whole else BLOCK_BYTES)
+    block_bytes = BLOCK_BYTES // 8 if whole else BLOCK_BYTES
+    census = Census.sized_for(pieces, block_bytes)
+    if census.heavy_repeats:
+        pieces = stored(pieces.distinct(), "distinct-pieces")
+        census = Census.sized_for(pieces, block_bytes)
     place_bytes = _CROWDED_PLACE_BYTES if whole else _PLACE_BYTES
 
     def choose_groups(by_key: Grouping, notes: np.ndarray, blocks: np.ndarray) -> np.ndarray:
@@ -158,7 +162,7 @@ def _inquire(block: pa.Table, census: Census, window: int, seed_bytes: int, plac
 
 def _matches(passages: DataFrame, window: int) -> DataFrame:
     """The repeated spans of all passages, at their offsets in the documents."""
-    bundles = Census.sized_for(passages, _BUNDLE_BYTES).blocks
+    bundles = count_blocks(passages, _BUNDLE_BYTES)
     earliest = passages.groupBy("group", "text").agg(F.min("doc_id").alias("doc_id"))
     number = F.pmod(F.xxhash64("group"), F.lit(bundles))
     bundled = earliest.withColumns({"passage": F.xxhash64("text"), "bundle": number})
