@@ -35,6 +35,12 @@ def test_a_salted_join_spreads_a_hot_key(spark, as_if_large):
     assert largest_task(joined) < ROWS / 4
 
 
+def test_a_salted_join_spreads_identical_rows(spark, as_if_large):
+    rows = spark.range(ROWS, numPartitions=32).select((F.col("id") / ROWS).cast("long").alias("group"))
+    joined = salted_join(rows, spark.range(10).selectExpr("id AS group", "id AS value"), "group", "group")
+    assert joined.count() == ROWS and largest_task(joined) < ROWS * 0.6
+
+
 def test_prefix_sums_run_through_all_ranges_of_a_hot_null_group(spark, as_if_large):
     key = F.xxhash64("id")
     rows = skewed(spark).withColumn("group", F.nullif("group", F.lit(7)))

@@ -44,9 +44,10 @@ def stored(rows: DataFrame, label: str) -> DataFrame:
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread: Column | str, how: str = "inner") -> DataFrame:
     """An inner or left join of `rows`, in which one key may be very frequent, to a frame with one row per key.
 
-    The rows of a frequent key are spread over tasks by the hash of `spread`, and its row of `per_key` is repeated
-    for each. With `n` shuffle partitions, only the `n` most frequent keys can exceed a task's even share, which
-    bounds the list that is collected and broadcast. Counting the keys takes one more pass over `rows`.
+    The rows of a frequent key are spread over tasks by `spread` and by their input partition, which parts even
+    identical rows. The key's row of `per_key` is repeated for each task. With `n` shuffle partitions, only the `n`
+    most frequent keys can exceed a task's even share, which bounds the list that is collected and broadcast.
+    Counting the keys takes one more pass over `rows`.
     """
     spark = rows.sparkSession
     tasks = shuffle_partitions(spark)
@@ -67,4 +68,5 @@ def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread: Column |
     # Equal values of different types have different hashes.
     typed_alike = per_key.withColumn(key, F.col(key).cast(rows.schema[key].dataType))
     repeated = with_salt(typed_alike, F.explode(F.sequence(F.lit(0), copies - 1)))
-    return with_salt(rows, F.pmod(F.xxhash64(spread), copies)).join(repeated, [key, salt], how).drop(salt)
+    dealt = with_salt(rows, F.pmod(F.xxhash64(spread, F.spark_partition_id()), copies))
+    return dealt.join(repeated, [key, salt], how).drop(salt)
