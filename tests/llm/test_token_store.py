@@ -91,3 +91,12 @@ def test_a_metadata_read_of_one_document_touches_no_ids(frame, store):
     store.write(frame([(1, "a"), (2, "b")], TEXT), str(tokenizer_file()))
     plan = store.read().where("doc_id = 2").drop("ids")._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(doc_id,2)" in plan and "ids:" not in plan
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_identical_rows_without_an_id_are_spread_over_files(spark, store, tmp_path):
+    documents = spark.range(6000, numPartitions=16).selectExpr("IF(id % 3 > 0, id, NULL) AS doc_id", "'a' AS text")
+    store.write(documents, str(tokenizer_file()))
+    assert max(pq.ParquetFile(path).metadata.num_rows for path in tmp_path.glob("tokens/part-*")) < 1500
+    doc_ids = [None] * 2000 + [number for number in range(6000) if number % 3]
+    assert_rows(store.read().select("doc_id", "start"), zip(doc_ids, range(0, 12_000, 2), strict=True))

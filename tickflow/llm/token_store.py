@@ -21,6 +21,7 @@ from tickflow.operators.joins import join_lookup
 
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _PARTS = "part int, first_token long"
+_SORT_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,9 @@ class TokenStore:
         """Encode every text, append `end_id`, and write the documents in ascending `doc_id` order to a new store.
 
         A null or empty text gives the end id alone. Rows without an id come first, and rows that share one follow
-        each other in the order of their texts. Other columns are ignored. The tokenizer file is read where this is
-        called and sent to the executors. The store can be read only once it is complete.
+        each other, over as many files as they need, sorted by the opening and then the hash of their texts. Other
+        columns are ignored. The tokenizer file is read where this is called and sent to the executors. The store
+        can be read only once it is complete.
         """
         definition = self.spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
@@ -84,10 +86,13 @@ class TokenStore:
                     )
                     done, written = done + len(texts), written + len(ids)
 
-        texts = documents.select(F.col("doc_id").cast("long"), "text")
-        ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+        # Spark collects a sample of the sort keys, so they must be short. The origin parts identical rows.
+        tie = F.struct(F.left("text", F.lit(_SORT_CHARACTERS)), F.xxhash64("text")).alias("tie")
+        texts = documents.select(F.col("doc_id").cast("long"), "text", tie, F.spark_partition_id().alias("origin"))
+        ordered = texts.repartitionByRange("doc_id", "tie", "origin").sortWithinPartitions("doc_id", "tie")
+        encoded = ordered.select("doc_id", "text").mapInArrow(encode, _TOKENS)
         with freeing_shuffles(self.spark):
-            ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).parquet(self._tokens)
+            encoded.write.options(**layout.options()).parquet(self._tokens)
         sizes = self._rows().groupBy("part").agg(F.sum("n_tokens").alias("size"))
         first_token = F.sum("size").over(Window.orderBy("part")) - F.col("size")
         sizes.select("part", first_token.alias("first_token")).write.parquet(self._parts)
