@@ -41,6 +41,12 @@ def test_a_salted_join_spreads_identical_rows(spark, as_if_large):
     assert joined.count() == ROWS and largest_task(joined) < ROWS * 0.6
 
 
+def test_a_salted_join_reads_no_unused_column(spark, tmp_path, as_if_large):
+    skewed(spark).withColumn("long_text", F.lit("x")).write.parquet(str(tmp_path / "rows"))
+    joined = salted_join(spark.read.parquet(str(tmp_path / "rows")), spark.range(9).toDF("group"), "group", "id")
+    assert "long_text" not in joined.select("id")._jdf.queryExecution().executedPlan().toString()
+
+
 def test_prefix_sums_run_through_all_ranges_of_a_hot_null_group(spark, as_if_large):
     key = F.xxhash64("id")
     rows = skewed(spark).withColumn("group", F.nullif("group", F.lit(7)))
