@@ -73,7 +73,10 @@ class Bookmark:
         """A `transaction` that also marks the files of a batch as handled."""
         with self.transaction(self.table, *destinations, settles=batch.settles) as (marks, *drafts):
             yield drafts
-            self.mark(small_frame(self.spark, [(file.name,) for file in batch.files], "name STRING").coalesce(1), marks)
+            names = small_frame(self.spark, [(file.name,) for file in batch.files], "name STRING")
+            # A usual batch gets one file of marks, and a backlog of many days gets its files side by side.
+            days = {day[1] for file in batch.files if (day := re.match(_DAY_FOLDER, file.name))}
+            self.mark(names.coalesce(max(len(days), 1)), marks)
 
     @contextmanager
     def transaction(self, *destinations: Folder, settles: Mapping | None = None) -> Iterator[list[Folder]]:
