@@ -22,6 +22,7 @@ from tickflow.operators.joins import join_lookup
 _TOKENS = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _PARTS = "part int, first_token long"
 _SORT_CHARACTERS = 32
+_ENCODED_AT_ONCE = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -72,7 +73,7 @@ class TokenStore:
             encoder, part, written = encoder_for(definition.value), TaskContext.get().partitionId(), 0
             for batch in batches:
                 done = 0
-                for texts in in_batches(batch["text"]):
+                for texts in in_batches(batch["text"], _ENCODED_AT_ONCE):
                     ids, bounds = encoder.encode(texts)
                     ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                     yield pa.record_batch(
@@ -85,6 +86,7 @@ class TokenStore:
                         }
                     )
                     done, written = done + len(texts), written + len(ids)
+                pa.default_memory_pool().release_unused()
 
         # Spark collects a sample of the sort keys, so they must be short. The origin parts identical rows.
         tie = F.struct(F.left("text", F.lit(_SORT_CHARACTERS)), F.xxhash64("text")).alias("tie")

@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tickflow.llm.arrays import (
@@ -43,10 +44,10 @@ def as_bytes(texts: pa.Array | pa.ChunkedArray) -> list[bytes]:
 
 def in_batches(texts: pa.Array | pa.ChunkedArray, batch_bytes: int = _BATCH_BYTES) -> Iterator[list[bytes]]:
     """The texts in order, in lists of about `batch_bytes`. A text is never cut, and there is always one list."""
-    contents = as_bytes(texts)
-    batch = bounds_of([len(content) for content in contents])[:-1] // batch_bytes
-    for start, end in pairwise(run_bounds(batch) if contents else (0, 0)):
-        yield contents[start:end]
+    contents = texts.cast(pa.large_binary())
+    batch = bounds_of(pc.binary_length(contents).fill_null(0).to_numpy())[:-1] // batch_bytes
+    for start, end in pairwise(run_bounds(batch) if len(contents) else (0, 0)):
+        yield as_bytes(contents[start:end])
 
 
 class Words:
