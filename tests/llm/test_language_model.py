@@ -3,16 +3,70 @@
 import math
 import random
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from tests.llm.corpora import TEXT, read_rows, with_clashing_columns, words_of
 from tests.support import assert_rows, rows_of
-from tickflow.llm.language_model import Training, fit_language_model
+from tickflow.llm.census import Census
+from tickflow.llm.language_model import Training, _tokens, fit_language_model
 from tickflow.llm.queries import language_model_scores
-from tickflow.llm.suffix_tree import START, SuffixTree
+from tickflow.llm.suffix_tree import START, SuffixTree, place_type
+from tickflow.llm.workers import ship_library
+
+
+def plain_scores(training: list[str], texts: list[str]) -> list[float]:
+    """The scores of the texts under the default settings, worked out with dictionaries."""
+
+    def tokens_of(text: str) -> list[int]:
+        return _tokens([text.encode()])[0].tolist()
+
+    def symbols_of(tokens: list[int]) -> tuple:
+        return "start", *(token if words[token] >= 5 or not token else f"ending {token % 64}" for token in tokens)
+
+    def chance(context: tuple, symbol) -> float:
+        if not context:
+            return counts[symbol,] / root_total
+        listed, backoff = retained.get(context, ({}, 1))
+        return listed.get(symbol) or backoff * chance(context[1:], symbol)
+
+    words, retained = Counter(token for text in training for token in tokens_of(text)), {}
+    counts = Counter((f"ending {ending}",) for ending in range(64))
+    for token, count in words.items():
+        counts[symbols_of([token])[1:]] += count + 1
+    root_total, counts["start",] = counts.total(), len(training)
+    sequences = [symbols_of(tokens_of(text)) for text in training]
+    for width in (2, 3, 4):
+        grams = Counter(row[end - width : end] for row in sequences for end in range(width, len(row) + 1))
+        following = defaultdict(list)
+        for gram, count in grams.items():
+            if count >= 5:
+                following[gram[:-1]].append((gram[-1], count, chance(gram[1:-1], gram[-1])))
+        for context, found in following.items():
+            total = counts[context]
+            others, rest = total - sum(row[1] for row in found), 1 - sum(row[2] for row in found)
+            outcomes = [*found, (None, others, rest)]
+            divergence = sum(count * math.log(count / total / before) for _, count, before in outcomes if count)
+            if divergence > len(found) * math.log(total) / 2:
+                listed = {symbol: (count + 50 * before) / (total + 50) for symbol, count, before in found}
+                retained[context] = listed, (others / rest + 50) / (total + 50)
+        counts.update(grams)
+
+    def score(tokens: list[int]) -> float:
+        row = symbols_of(tokens)
+        return sum(
+            math.log10(chance(row[max(end - 3, 0) : end], row[end]) * (words[token] + 1) / counts[row[end],])
+            for end, token in enumerate(tokens, 1)
+        )
+
+    return [score(tokens_of(text)) for text in texts]
+
+
+def scores_of(frame, training, texts: list[str], settings: Training = Training()) -> list[float]:
+    scored = fit_language_model(training, settings).score(frame(list(enumerate(texts)), TEXT))
+    return [score for _, score in sorted(rows_of(scored.select("doc_id", "score")))]
 
 
 def test_counts_and_scores_of_a_corpus(spark, corpus):
@@ -54,21 +108,50 @@ def test_a_memory_of_two_words_is_learnt(frame):
     assert long[1] > short[1] / 2 and long[2] < short[2]
 
 
-def test_every_context_has_a_distribution_and_needless_ones_are_not_retained():
+def test_every_context_has_a_distribution_and_needless_ones_are_not_retained(spark, frame):
     pick, symbols = random.Random(1), [START, 1]
     for _ in range(30_000):
         symbols.append(3 if symbols[-2:] == [1, 2] else pick.choices(range(1, 7), [30, 30, 20, 10, 1, 0.1])[0])
-    tree = SuffixTree.root(np.bincount(symbols))
-    for _ in range(3):
-        keys, counts = np.unique(tree.candidates(np.array(symbols)), return_counts=True)
-        tree = tree.grown(keys[counts >= 20], counts[counts >= 20], smoothing=10, penalty=1)
-    assert tree.levels[2].retained.any() and not tree.levels[3].retained.any()
-    assert tree.probabilities(np.array([START, 4, 1, 2, 3]))[-1] > 0.99
-    for history in ([], [6], [1, 2], [4, 1, 2], [5, 5, 2], [2, 3, 1, 1]):
-        chances = [tree.probabilities(np.array([START, *history, symbol]))[-1] for symbol in range(1, 7)]
+    counts, census = np.bincount(symbols).tolist(), Census(blocks=2, range_bits=1)
+
+    def sequences(texts: list[tuple]):
+        rows = [(number, np.array(text, place_type(7)).tobytes().hex()) for number, text in enumerate(texts)]
+        return frame(rows, TEXT).selectExpr("doc_id", "0D AS score", "unhex(text) AS grams")
+
+    ship_library(spark)
+    alphabet = frame(list(enumerate(counts)), "place BIGINT, count BIGINT")
+    tree = SuffixTree.grown(census, sequences([symbols]), alphabet, max_depth=3, min_count=20, smoothing=10, penalty=1)
+    _, of_two, of_three = (level.contexts.where("retained").count() for level in tree.levels)
+    assert of_two and not of_three
+    histories = [(START, *history) for history in ([], [6], [1, 2], [4, 1, 2], [5, 5, 2], [2, 3, 1, 1])]
+    texts = [*histories, *((*history, symbol) for history in histories for symbol in range(1, 7))]
+    gains = {texts[number]: gain for number, gain in rows_of(tree.rescored(census, sequences(texts)))}
+
+    def chance(history: tuple, symbol: int) -> float:
+        return counts[symbol] / sum(counts[1:]) * 10 ** (gains[*history, symbol] - gains[history])
+
+    assert chance((START, 4, 1, 2), 3) > 0.99
+    for history in histories:
+        chances = [chance(history, symbol) for symbol in range(1, 7)]
         assert min(chances) > 0 and sum(chances) == pytest.approx(1)
 
 
+def test_scores_equal_those_worked_out_with_dictionaries(frame):
+    pick = random.Random(1)
+    phrases = [" ".join(str(int(pick.paretovariate(0.4))) for _ in range(4)) for _ in range(400)]
+    texts = [" ".join(pick.choices(phrases, k=pick.randrange(20))) for _ in range(350)]
+    scores = scores_of(frame, frame(list(enumerate(texts[:300])), TEXT), [*texts, "1 unseen 2"])
+    assert scores == pytest.approx(plain_scores(texts[:300], [*texts, "1 unseen 2"]), rel=1e-9)
+
+
+def test_a_rare_phrase_is_learnt_beside_millions_of_unrelated_words(spark, frame):
+    texts = [f"left {number}" for number in range(40)] * 6 + [" ".join(map(str, range(80)))] * 100
+    filler = spark.range(4000).selectExpr("id AS doc_id", "repeat('x ', 1000) AS text")
+    training = frame(list(enumerate(texts)), TEXT).union(filler)
+    seen, unseen = scores_of(frame, training, ["left 7 8", "left 47 48"], Training(max_depth=1))
+    assert seen > unseen + 2
+
+
 def test_odd_rows_and_a_model_without_training(frame):
     rows = with_clashing_columns(frame([(1, "a A"), (1, "a A"), (None, "b"), (2, None)], TEXT), "score", "count")
     model = fit_language_model(rows)

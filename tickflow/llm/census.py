@@ -10,7 +10,7 @@ two hops instead, through relays that repack them, so each sender addresses only
 of ranges. The answers are the same either way.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -33,7 +33,6 @@ _MIN_BLOCK_BYTES = 64 << 10
 _ROW_OVERHEAD_BYTES = 32
 _REQUESTS = "block int, range int, keys binary, notes binary"
 _REPLIES = "block int, range int, answers binary"
-_SUBTOTALS = "range int, keys binary, counts binary"
 
 
 class Inquiry(NamedTuple):
@@ -114,56 +113,87 @@ class Census:
         wire = _Wire(32, np.uint32, note_type, answer_type)
         return self._round_trip(texts, inquire, lambda ranges: ranges.applyInArrow(reply, _REPLIES), wire, schema)
 
-    def look_up(self, texts: DataFrame, inquire: Inquire, counts: DataFrame, schema: str) -> DataFrame:
-        """Answer each of the blocks' 64-bit keys with its count in a table of `totals`, or 0, and conclude.
+    def look_up(
+        self, texts: DataFrame, inquire: Inquire, table: DataFrame, missing: Mapping[str, np.generic], schema: str
+    ) -> DataFrame:
+        """Answer each of the blocks' 64-bit keys from a table with one row per `key`, and conclude.
 
-        The notes must be booleans, and are ignored.
+        An answer is a record of the columns that `missing` names. Its values give their types, and stand in for keys
+        that the table lacks. The notes must be booleans, and are ignored.
         """
-        wire = _Wire(64 - self.range_bits, np.uint64, bool, np.int64)
+        record = np.dtype([(name, value.dtype) for name, value in missing.items()])
+        wire = _Wire(64 - self.range_bits, np.uint64, bool, record)
 
         def reply(requests: pa.Table, known: pa.Table) -> pa.Table:
             keys, bounds = unpacked(requests["keys"], np.int64)
-            places = pd.Index(known["key"].to_numpy()).get_indexer(keys)
-            return _replies(requests, np.append(known["count"].to_numpy(), 0)[places], bounds)
+            records = np.empty(len(known) + 1, record)
+            for name, value in missing.items():
+                records[name] = np.append(known[name].to_numpy(), value)
+            return _replies(requests, records.take(pd.Index(known["key"].to_numpy()).get_indexer(keys)), bounds)
 
         def resolve(ranges: GroupedData) -> DataFrame:
-            known = counts.withColumn("range", F.shiftrightunsigned("key", wire.shift).cast("int"))
+            known = table.select("key", *missing, F.shiftrightunsigned("key", wire.shift).cast("int").alias("range"))
             return ranges.cogroup(known.groupBy("range")).applyInArrow(reply, _REPLIES)
 
         return self._round_trip(texts, inquire, resolve, wire, schema)
 
-    def totals(
-        self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], least: int = 1
+    def totals(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
+        """A table of `key` and `count` for the signed 64-bit keys of all the rows."""
+
+        def tuples_of(batch: pa.RecordBatch) -> Iterator[Sequence[np.ndarray]]:
+            return ([keys] for keys in keys_of(batch))
+
+        return self.tuple_totals(rows, tuples_of, {"key": np.int64}, lambda keys: mix(keys.view(np.uint64)))
+
+    def tuple_totals(
+        self,
+        rows: DataFrame,
+        tuples_of: Callable[[pa.RecordBatch], Iterator[Sequence[np.ndarray]]],
+        fields: Mapping[str, type],
+        hash_of: Callable[..., np.ndarray],
+        least: int = 1,
     ) -> DataFrame:
-        """A table of `key` and `count` for the 64-bit keys that occur at least `least` times in all the rows."""
+        """A table of the integer `fields` and the `count` of the tuples that occur at least `least` times in the rows.
+
+        Tuples come as one array per field, and are told apart by the 64-bit hashes that `hash_of` makes of these.
+        """
         count_type = np.int64 if self.relay_bits else np.uint32
+        parcels = ", ".join(["range int", *(f"{name} binary" for name in (*fields, "count"))])
+
+        def merged(columns: Sequence[np.ndarray], counts: np.ndarray | None = None) -> dict[str, np.ndarray]:
+            places, hashes = pd.factorize(hash_of(*columns))
+            examples = np.empty(len(hashes), np.int64)
+            examples[places] = np.arange(len(places))
+            distinct = {name: column[examples] for name, column in zip(fields, columns, strict=True)}
+            return {**distinct, "count": np.bincount(places, counts).astype(np.int64)}
 
-        def parcelled(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.Table:
-            return _parcels(mix(keys) >> (64 - bits), keys=keys, counts=counts.astype(count_type))
+        def parcelled(counted: dict[str, np.ndarray], bits: int) -> pa.Table:
+            ranges = hash_of(*(counted[name] for name in fields)) >> (64 - bits)
+            return _parcels(ranges, **{**counted, "count": counted["count"].astype(count_type)})
 
-        def added_up(parts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            places, keys = pd.factorize(unpacked(parts["keys"], np.uint64)[0])
-            return keys, np.bincount(places, unpacked(parts["counts"], count_type)[0]).astype(np.int64)
+        def added_up(parts: pa.Table) -> dict[str, np.ndarray]:
+            columns = [unpacked(parts[name], dtype)[0] for name, dtype in fields.items()]
+            return merged(columns, unpacked(parts["count"], count_type)[0])
 
         def subtotals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for occurrences in keys_of(batch):
-                    keys, counts = np.unique(occurrences.view(np.uint64), return_counts=True)
-                    yield from parcelled(keys, counts, self.range_bits - self.relay_bits).to_batches()
+                for occurrences in tuples_of(batch):
+                    yield from parcelled(merged(occurrences), self.range_bits - self.relay_bits).to_batches()
 
         def forward(parts: pa.Table) -> pa.Table:
-            return parcelled(*added_up(parts), self.range_bits)
+            return parcelled(added_up(parts), self.range_bits)
 
         def finish(parts: pa.Table) -> pa.Table:
-            keys, counts = added_up(parts)
-            return pa.table({"key": keys[counts >= least].view(np.int64), "count": counts[counts >= least]})
+            counted = added_up(parts)
+            enough = counted["count"] >= least
+            return pa.table({name: values[enough].astype(np.int64) for name, values in counted.items()})
 
-        parts = rows.mapInArrow(subtotals, _SUBTOTALS)
+        parts = rows.mapInArrow(subtotals, parcels)
         if self.relay_bits:
             # A retried task may batch its rows differently, so all that it counts must go to the same band.
             band = F.spark_partition_id() % (self.blocks >> self.relay_bits)
-            parts = parts.withColumn("band", band).groupBy("band", "range").applyInArrow(forward, _SUBTOTALS)
-        return parts.groupBy("range").applyInArrow(finish, "key long, count long")
+            parts = parts.withColumn("band", band).groupBy("band", "range").applyInArrow(forward, parcels)
+        return parts.groupBy("range").applyInArrow(finish, ", ".join(f"{name} long" for name in (*fields, "count")))
 
     def _by_block(self, texts: DataFrame) -> GroupedData:
         """Only their positions can part identical rows. Such blocks are stored, so that every reading agrees."""

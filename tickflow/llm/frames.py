@@ -1,7 +1,8 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on executors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tickflow.session import scratch_folder, shuffle_partitions, small_frame
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_PER_SALT = 256
+# A monotonically increasing id counts the rows of a partition in so many low bits.
+_ROW_BITS = 33
 
 
 def unused_name(name: str, *frames: DataFrame) -> str:
@@ -34,13 +37,53 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared scratch folder and read them back, so that they outlive any executor."""
+    return _stored_in(rows, scratch_folder(rows.sparkSession, label))
+
+
+def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
     spark = rows.sparkSession
-    folder = scratch_folder(spark, label)
     with freeing_shuffles(spark):
         rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def stepping_stones(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like `stored`, for frames that are needed only until the next is written or the block ends.
+
+    Each goes to a new scratch folder, which is removed then.
+    """
+    made = []
+
+    def remove_all_but(kept: int) -> None:
+        while len(made) > kept:
+            path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
+            path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+    def step(rows: DataFrame) -> DataFrame:
+        made.append(scratch_folder(spark, label))
+        written = _stored_in(rows, made[-1])
+        remove_all_but(1)
+        return written
+
+    try:
+        yield step
+    finally:
+        remove_all_but(0)
+
+
+def numbered(rows: DataFrame, name: str, label: str, first: int = 0) -> tuple[DataFrame, int]:
+    """The `stored` rows with a column `name` that counts from `first`, in no particular order, and their number."""
+    rows = stored(rows.withColumn(name, F.monotonically_increasing_id()), label)
+    part, shift = (unused_name(column, rows) for column in ("part", "shift"))
+    rows = rows.withColumn(part, F.shiftright(name, _ROW_BITS))
+    sizes = dict(rows.groupBy(part).count().collect())
+    starts = accumulate(sizes.values(), initial=first)
+    shifts = [(number, start - (number << _ROW_BITS)) for number, start in zip(sizes, starts, strict=False)]
+    shifted = rows.join(F.broadcast(small_frame(rows.sparkSession, shifts, f"{part} long, {shift} long")), part)
+    return shifted.withColumn(name, F.col(name) + F.col(shift)).drop(part, shift), sum(sizes.values())
+
+
 def salted_join(rows: DataFrame, per_key: DataFrame, key: str, spread: Column | str, how: str = "inner") -> DataFrame:
     """An inner or left join of `rows`, in which one key may be very frequent, to a frame with one row per key.
 

@@ -1,10 +1,10 @@
 """Scoring texts with a probabilistic suffix tree of words.
 
-A text's tokens are its words, with A to Z in lower case, and one end. Each frequent token is a symbol of the tree.
-The others share a symbol with the rare words that end alike, and divide its probability by their counts.
+A text's tokens are its words, with A to Z in lower case, and one end. Each frequent token is a
+symbol of the tree. The others share a symbol with the rare words that end alike, and divide its probability by their
+counts.
 
-All counts cover the whole training corpus. The vocabulary grows with it and stays a table. The tree is collected and
-broadcast, which is safe because at most `1 / share` tokens or grams can each make up a given share of a corpus.
+All counts cover the whole training corpus. The vocabulary and the tree grow with it and stay tables.
 """
 
 from collections.abc import Iterator, Sequence
@@ -19,29 +19,31 @@ from pyspark.sql import functions as F
 
 from tickflow.llm import arrays
 from tickflow.llm.census import BLOCK_BYTES, Census, Inquiry
-from tickflow.llm.frames import stored
-from tickflow.llm.suffix_tree import START, SuffixTree
+from tickflow.llm.frames import numbered, stored
+from tickflow.llm.suffix_tree import START, UNLISTED, SuffixTree, place_type
 from tickflow.llm.words import Words, as_bytes, in_batches
+from tickflow.session import small_frame
 
 # The low bits of a token's key are a hash of its last two bytes. Symbols are START, these endings, then the tokens.
 _ENDING_BITS = 6
 _ENDINGS = 1 << _ENDING_BITS
 _END_KEY = 0
 _SCORES = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
+# Different texts may have equal grams. The hash of the text keeps them from crowding one block.
+_SEQUENCES = "text_hash long, grams binary"
 
 
 @dataclass(frozen=True)
 class Training:
     """The settings of a fit.
 
-    Contexts have up to `max_depth` tokens. A token needs `min_token_share` of the corpus to be a symbol, a context
-    with its next symbol `min_gram_share` to be listed, and both need `min_count` occurrences. `smoothing` and
-    `penalty` are those of `SuffixTree.grown`.
+    Contexts have up to `max_depth` tokens. A token needs `min_token_share` of the corpus and `min_count` occurrences
+    to be a symbol, and a context with its next symbol `min_count` to be listed.
+    `smoothing` and `penalty` are those of `SuffixTree.grown`.
     """
 
     max_depth: int = 3
     min_token_share: float = 2e-5
-    min_gram_share: float = 2e-6
     min_count: int = 5
     smoothing: float = 50.0
     penalty: float = 1.0
@@ -49,12 +51,11 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `vocabulary` of `key` and `count`, its totals, the keys of the `frequent` tokens, and their `tree`."""
+    """The `vocabulary` of `key`, `count` and the `place` of the token's own symbol, its totals, and the `tree`."""
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
-    frequent: pd.Index
     tree: SuffixTree
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -65,32 +66,34 @@ class LanguageModel:
         the end token alone. Other columns are ignored.
         """
         texts = documents.select(F.col("doc_id").cast("long"), "text")
-        shared = documents.sparkSession.sparkContext.broadcast((self.frequent, self.tree))
+        narrow = place_type(self.tree.alphabet)
         unigram_total = log10(self.tokens + self.distinct_tokens + 1)
+        root_total = log10(self.tokens + self.distinct_tokens + _ENDINGS)
 
         def inquire(block: pa.Table) -> Inquiry:
             tokens, bounds = _tokens(as_bytes(block["text"]))
             places, keys = pd.factorize(tokens)
 
-            def conclude(counts: np.ndarray) -> pa.Table:
-                frequent, tree = shared.value
-                symbols, lengths = _symbols(keys, frequent), np.diff(bounds)
-                within_symbol = (counts + 1) / tree.levels[0].counts[symbols]
-                chances = tree.probabilities(np.insert(symbols[places], bounds[:-1], START)) * within_symbol[places]
-                unigram = arrays.sums_between(np.log10(counts + 1)[places], bounds, float) - lengths * unigram_total
+            def conclude(answers: np.ndarray) -> pa.Table:
+                counts, lengths = answers["count"], np.diff(bounds)
+                log_counts = arrays.sums_between(np.log10(counts + 1)[places], bounds, float)
                 return pa.table(
                     {
                         "doc_id": block["doc_id"],
                         "n_tokens": lengths,
                         "n_known": arrays.sums_between((counts > 0)[places], bounds),
-                        "unigram_score": unigram,
-                        "score": arrays.sums_between(np.log10(chances), bounds, float),
+                        "unigram_score": log_counts - lengths * unigram_total,
+                        "score": log_counts - lengths * root_total,
+                        "text_hash": block["text_hash"],
+                        "grams": _sequences(_symbols(keys, answers["place"])[places], bounds),
                     }
                 )
 
             return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
 
-        return Census.sized_for(texts).look_up(texts, inquire, self.vocabulary, _SCORES)
+        census, missing = Census.sized_for(texts), {"count": np.int64(0), "place": narrow.type(UNLISTED)}
+        sequences = census.look_up(_hashed(texts), inquire, self.vocabulary, missing, f"{_SCORES}, {_SEQUENCES}")
+        return self.tree.rescored(census, sequences).drop("text_hash")
 
 
 def fit_language_model(documents: DataFrame, settings: Training = Training()) -> LanguageModel:
@@ -105,30 +108,31 @@ def fit_language_model(documents: DataFrame, settings: Training = Training()) ->
         return (_tokens(some)[0] for some in in_batches(batch["text"], BLOCK_BYTES))
 
     vocabulary = stored(census.totals(texts, tokens_of), "vocabulary")
-    ending = F.col("key").bitwiseAND(_ENDINGS - 1)
-    by_ending = np.array(vocabulary.groupBy(ending).agg(F.sum("count"), F.count("*")).collect(), np.int64)
-    endings, occurrences, distinct = by_ending.reshape(-1, 3).T
-    tokens = int(occurrences.sum())
+    tokens = vocabulary.agg(F.sum("count")).first()[0] or 0
+    least = max(settings.min_count, ceil(settings.min_token_share * tokens))
+    is_symbol = (F.col("count") >= least) | (F.col("key") == _END_KEY)
+    ending = F.when(is_symbol, _ENDINGS).otherwise(F.col("key").bitwiseAND(_ENDINGS - 1))
+    ends = F.sum(F.when(F.col("key") == _END_KEY, F.col("count")).otherwise(0))
+    by_ending = np.array(vocabulary.groupBy(ending).agg(F.sum("count"), F.count("*"), ends).collect(), np.int64)
+    endings, occurrences, distinct, text_ends = by_ending.reshape(-1, 4).T
 
-    def least(share: float) -> int:
-        return max(settings.min_count, ceil(share * tokens))
-
-    is_frequent = (F.col("count") >= least(settings.min_token_share)) | (F.col("key") == _END_KEY)
-    keys, counts = _collected(vocabulary.where(is_frequent))
     # Every token has one occurrence added, and every ending one unknown word.
-    rare = np.ones(_ENDINGS, np.int64)
+    rare = np.ones(_ENDINGS + 1, np.int64)
     rare[endings] += occurrences + distinct
-    np.subtract.at(rare, keys % _ENDINGS, counts + 1)
-    frequent = pd.Index(keys)
-    tree = SuffixTree.root(np.concatenate([[counts[keys == _END_KEY].sum()], rare, counts + 1]))
-
-    sequences = stored(_symbol_rows(texts, frequent), "symbols")
-    for _ in range(settings.max_depth):
-        keys, counts = _collected(_frequent_grams(census, sequences, tree, least(settings.min_gram_share)))
-        if not len(keys):
-            break
-        tree = tree.grown(keys, counts, settings.smoothing, settings.penalty)
-    return LanguageModel(vocabulary, tokens, int(distinct.sum()), frequent, tree)
+    shared = list(enumerate([int(text_ends.sum()), *rare[:_ENDINGS].tolist()]))
+    own, size = numbered(vocabulary.where(is_symbol), "place", "symbols", first=len(shared))
+    symbols = small_frame(texts.sparkSession, shared, "place long, count long")
+    tree = SuffixTree.grown(
+        census,
+        _symbol_rows(census, texts, own, len(shared) + size),
+        symbols.union(own.select("place", F.col("count") + 1)),
+        max_depth=settings.max_depth,
+        min_count=settings.min_count,
+        smoothing=settings.smoothing,
+        penalty=settings.penalty,
+    )
+    vocabulary = own.unionByName(vocabulary.where(~is_symbol).withColumn("place", F.lit(UNLISTED)))
+    return LanguageModel(vocabulary, int(occurrences.sum()), int(distinct.sum()), tree)
 
 
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -140,34 +144,29 @@ def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys.view(np.int64), words.bounds[1:], _END_KEY), words.bounds + np.arange(len(words.bounds))
 
 
-def _symbols(keys: np.ndarray, frequent: pd.Index) -> np.ndarray:
-    places = frequent.get_indexer(keys)
-    return (1 + np.where(places < 0, keys & (_ENDINGS - 1), _ENDINGS + places)).astype(np.int32)
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.select(F.xxhash64("text").alias("text_hash"), "*")
 
 
-def _symbol_rows(texts: DataFrame, frequent: pd.Index) -> DataFrame:
-    """Each text's symbols, packed into the narrowest type that holds them."""
-    narrow = np.min_scalar_type(_ENDINGS + len(frequent))
+def _symbols(keys: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return np.where(places == UNLISTED, 1 + (keys & (_ENDINGS - 1)), places).astype(places.dtype)
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in (some for batch in batches for some in in_batches(batch["text"])):
-            keys, bounds = _tokens(some)
-            symbols = np.insert(_symbols(keys, frequent), bounds[:-1], START).astype(narrow)
-            yield pa.record_batch({"symbols": arrays.packed(symbols, bounds + np.arange(len(bounds)))})
 
-    return texts.mapInArrow(spell, "symbols binary")
+def _sequences(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return arrays.packed(np.insert(symbols, bounds[:-1], START), bounds + np.arange(len(bounds)))
 
 
-def _frequent_grams(census: Census, sequences: DataFrame, tree: SuffixTree, least: int) -> DataFrame:
-    shared, narrow = sequences.sparkSession.sparkContext.broadcast(tree), np.min_scalar_type(tree.alphabet - 1)
+def _symbol_rows(census: Census, texts: DataFrame, own: DataFrame, alphabet: int) -> DataFrame:
+    """Each text's symbols, packed into the narrowest type that holds them."""
 
-    def candidates(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for some in in_batches(batch["symbols"], BLOCK_BYTES // 2):
-            yield shared.value.candidates(np.frombuffer(b"".join(some), narrow))
+    def inquire(block: pa.Table) -> Inquiry:
+        tokens, bounds = _tokens(as_bytes(block["text"]))
+        places, keys = pd.factorize(tokens)
 
-    return census.totals(sequences, candidates, least)
+        def conclude(answers: np.ndarray) -> pa.Table:
+            symbols = _symbols(keys, answers["place"])[places]
+            return pa.table({"text_hash": block["text_hash"], "grams": _sequences(symbols, bounds)})
 
+        return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
 
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow().sort_by("key")
-    return table["key"].to_numpy(), table["count"].to_numpy()
+    return census.look_up(_hashed(texts), inquire, own, {"place": place_type(alphabet).type(UNLISTED)}, _SEQUENCES)

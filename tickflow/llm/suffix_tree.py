@@ -1,101 +1,194 @@
-"""A probabilistic suffix tree over a finite alphabet, held as one table of frequent grams per depth.
+"""A probabilistic suffix tree over a finite alphabet, held as tables of grams and of contexts for each depth.
 
 After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A text is a sequence of symbols that begins with `START`.
+
+The tables grow with the corpus and are never collected. Texts pass them one depth at a time, as rows whose column
+`grams` packs the place of the listed gram that ends at each position, or `UNLISTED`. A symbol is its own place.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickflow.llm import arrays
+from tickflow.llm.census import BLOCK_BYTES, Census, Inquiry
+from tickflow.llm.frames import numbered, salted_join, stepping_stones, stored
+from tickflow.llm.words import in_batches
 
 START = 0
+UNLISTED = -1
 _TINY = 1e-15
 
 
 class Level(NamedTuple):
-    """The contexts of one length, which are the grams of the level before, and their frequent next symbols.
+    """The contexts of one length, which are grams of the level before, and their listed next symbols.
 
-    A gram's key is its context's place in the level before, times the size of the alphabet, plus its last symbol.
-    After a context, a listed symbol has its gram's probability. Any other has its probability after the next
+    Each of the `size` grams has a `place`, and names those of its `context` and its `suffix` in the level before.
+    After a context, a listed symbol has its gram's `probability`. Any other has its probability after the next
     shorter context, times the context's `backoff`. A context that is not `retained` changes nothing.
     """
 
-    keys: pd.Index
-    counts: np.ndarray
-    probabilities: np.ndarray
-    suffixes: np.ndarray
-    backoff: np.ndarray
-    retained: np.ndarray
+    grams: DataFrame
+    contexts: DataFrame
+    size: int
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Predicts each symbol from the longest retained context that ends before it."""
+    """Predicts each of `alphabet` symbols from the longest retained context that ends before it."""
 
+    alphabet: int
     levels: tuple[Level, ...]
 
     @classmethod
-    def root(cls, counts: np.ndarray) -> "SuffixTree":
-        """The tree without contexts, from a count of each symbol. `START` is never predicted."""
-        predicted = np.where(np.arange(len(counts)) == START, 0, counts)
-        keys, suffixes = pd.Index(np.arange(len(counts))), np.zeros(len(counts), np.int64)
-        return cls((Level(keys, counts, predicted / predicted.sum(), suffixes, np.ones(1), np.ones(1, bool)),))
-
-    @property
-    def alphabet(self) -> int:
-        """The number of symbols."""
-        return len(self.levels[0].keys)
-
-    def candidates(self, symbols: np.ndarray) -> np.ndarray:
-        """The keys for the next level of all occurrences of grams that can be frequent, since both their ends are."""
-        grams = symbols.astype(np.int64)
-        for level in self.levels[1:]:
-            grams = self._extend(grams, symbols, level)
-        return self._longer_keys(grams, symbols)[1]
-
-    def grown(self, keys: np.ndarray, counts: np.ndarray, smoothing: float, penalty: float) -> "SuffixTree":
-        """Add a level, given the corpus counts of its frequent grams.
+    def grown(
+        cls,
+        census: Census,
+        sequences: DataFrame,
+        symbols: DataFrame,
+        *,
+        max_depth: int,
+        min_count: int,
+        smoothing: float,
+        penalty: float,
+    ) -> "SuffixTree":
+        """List all grams with `min_count` occurrences, given the `place` and `count` of each of the `symbols`.
 
         A context is retained if its occurrences times the Kullback-Leibler divergence of its next symbols from
         what the tree predicts exceed `penalty` times their cost under the Bayesian information criterion. Its
-        counts are then smoothed with `smoothing` occurrences that follow the earlier prediction.
+        counts are then smoothed with `smoothing` occurrences that follow the earlier prediction. `START` is never
+        predicted.
         """
-        shorter = self.levels[-1]
-        contexts, symbols = np.divmod(keys, self.alphabet)
-        suffixes = shorter.keys.get_indexer(shorter.suffixes[contexts] * self.alphabet + symbols)
-        expected, totals = shorter.probabilities[suffixes], np.maximum(shorter.counts, 1)
-
-        def per_context(values: np.ndarray | None) -> np.ndarray:
-            return np.bincount(contexts, values, len(totals))
-
-        others, expected_others = totals - per_context(counts), np.maximum(1 - per_context(expected), _TINY)
-        divergence = per_context(counts * np.log(counts / totals[contexts] / expected))
-        divergence = divergence + others * np.log(np.maximum(others, 1) / totals / expected_others)
-        retained = divergence > penalty * per_context(None) * np.log(totals) / 2
-        smoothed = (counts + smoothing * expected) / (totals[contexts] + smoothing)
-        backoff = (others / expected_others + smoothing) / (totals + smoothing)
-        probabilities, backoff = np.where(retained[contexts], smoothed, expected), np.where(retained, backoff, 1.0)
-        return SuffixTree((*self.levels, Level(pd.Index(keys), counts, probabilities, suffixes, backoff, retained)))
-
-    def probabilities(self, symbols: np.ndarray) -> np.ndarray:
-        """The probability of each symbol but `START` after those before it in its text."""
-        grams = symbols.astype(np.int64)
-        chances = self.levels[0].probabilities[grams]
-        for level in self.levels[1:]:
-            # A gram that is not listed has the place -1, where a neutral factor stands.
-            chances[1:] *= np.append(level.backoff, 1.0)[grams[:-1]]
-            grams = self._extend(grams, symbols, level)
-            chances[grams >= 0] = level.probabilities[grams[grams >= 0]]
-        return chances[symbols != START]
-
-    def _longer_keys(self, grams: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        ends = np.flatnonzero((grams[:-1] >= 0) & (grams[1:] >= 0) & (symbols[1:] != START)) + 1
-        return ends, grams[ends - 1] * self.alphabet + symbols[ends]
-
-    def _extend(self, grams: np.ndarray, symbols: np.ndarray, level: Level) -> np.ndarray:
-        """From the places of the grams that end at each position, those of the grams that are one symbol longer."""
-        ends, keys = self._longer_keys(grams, symbols)
-        longer = np.full(len(grams), -1)
-        longer[ends] = level.keys.get_indexer(keys)
-        return longer
+        predicted = F.when(F.col("place") != START, F.col("count")).otherwise(0)
+        alphabet, total = symbols.agg(F.count("*"), F.sum(predicted)).first()
+        shorter, size, levels = symbols.withColumn("probability", predicted / total), alphabet, []
+        with stepping_stones(sequences.sparkSession, "sequences") as step:
+            for _ in range(max_depth):
+                sequences = step(sequences)
+                counted, listed = numbered(_counted_grams(census, sequences, size, min_count), "place", "gram-counts")
+                if not listed:
+                    break
+                levels.append(Level(*_tested(counted, shorter, smoothing, penalty), listed))
+                sequences = _passed(census, sequences, size, levels[-1], ["place"])
+                shorter, size = levels[-1].grams, listed
+        return cls(alphabet, tuple(levels))
+
+    def rescored(self, census: Census, sequences: DataFrame) -> DataFrame:
+        """Turn each text's `score`, its log10 probability without contexts, into the tree's, and drop `grams`."""
+        size = self.alphabet
+        with stepping_stones(sequences.sparkSession, "sequences") as step:
+            for level in self.levels:
+                wanted = ["gain"] if level is self.levels[-1] else ["gain", "place"]
+                sequences, size = _passed(census, step(sequences), size, level, wanted), level.size
+            return stored(sequences.drop("grams"), "scores")
+
+
+def place_type(size: int) -> np.dtype:
+    """The narrowest type that holds `UNLISTED` and so many places."""
+    return np.min_scalar_type(-size)
+
+
+def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """Hashes of grams. With an `UNLISTED` suffix they stand for the context alone, and only those are odd."""
+    hashes = arrays.mix(contexts.astype(np.uint64) * arrays.ODD_CONSTANT + suffixes.astype(np.uint64))
+    return hashes << 1 | (suffixes == UNLISTED)
+
+
+def _after_contexts(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The positions that follow a listed gram of their own text."""
+    follows = np.roll(grams != UNLISTED, 1)
+    follows[bounds[:-1]] = False
+    return np.flatnonzero(follows)
+
+
+def _counted_grams(census: Census, sequences: DataFrame, size: int, least: int) -> DataFrame:
+    """Count the grams that are one symbol longer. Only those whose two ends are listed can occur `least` times."""
+    narrow = place_type(size)
+
+    def candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for some in in_batches(batch["grams"], BLOCK_BYTES):
+            grams = np.frombuffer(b"".join(some), narrow)
+            ends = _after_contexts(grams, arrays.bounds_of([len(text) // narrow.itemsize for text in some]))
+            ends = ends[grams[ends] != UNLISTED]
+            yield grams[ends - 1], grams[ends]
+
+    return census.tuple_totals(sequences, candidates, {"context": narrow, "suffix": narrow}, _keys, least)
+
+
+def _tested(counted: DataFrame, shorter: DataFrame, smoothing: float, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """The grams and the contexts of a level, from the counts of its grams and the grams of the level before."""
+    count, expected, total, retained = map(F.col, ("count", "expected", "total", "retained"))
+    predictions = shorter.select(F.col("place").alias("suffix"), F.col("probability").alias("expected"))
+    grams = salted_join(counted, predictions, "suffix", "context")
+    sums = grams.groupBy("context").agg(
+        F.count("*").alias("symbols"),
+        F.sum(count).alias("count"),
+        F.sum(expected).alias("expected"),
+        F.sum(count * F.ln(count / expected)).alias("surprise"),
+    )
+    sums = sums.join(shorter.select(F.col("place").alias("context"), count.alias("total")), "context")
+    others, expected_others = total - count, F.greatest(1 - expected, F.lit(_TINY))
+    divergence = F.col("surprise") - count * F.ln(total)
+    divergence += others * F.ln(F.greatest(others, F.lit(1)) / total / expected_others)
+    sums = sums.withColumn("retained", divergence > penalty * F.col("symbols") * F.ln(total) / 2)
+    backoff = F.when(retained, (others / expected_others + smoothing) / (total + smoothing)).otherwise(1.0)
+    contexts = stored(sums.select("context", "total", "retained", backoff.alias("backoff")), "contexts")
+
+    probability = F.when(retained, (count + smoothing * expected) / (total + smoothing)).otherwise(expected)
+    grams = salted_join(grams, contexts, "context", "suffix").withColumn("probability", probability)
+    gain = F.log10(F.col("probability") / expected).alias("gain")
+    return stored(grams.select("place", "context", "suffix", "count", "probability", gain), "grams"), contexts
+
+
+def _entries(level: Level, wanted: list[str]) -> DataFrame:
+    """By `key`, each gram's `place`, and the log10 `gain` over the shorter context of each gram and each backoff."""
+    entries = level.grams.select("context", "suffix", "place", "gain")
+    if "gain" in wanted:
+        gain, none = F.coalesce(F.log10("backoff"), F.lit(-np.inf)), F.lit(UNLISTED)
+        entries = entries.union(level.contexts.where("retained").select("context", none, none, gain))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = _keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
+            yield pa.record_batch({"key": keys.view(np.int64), "place": batch["place"], "gain": batch["gain"]})
+
+    return entries.mapInArrow(keyed, "key long, place long, gain double")
+
+
+def _passed(census: Census, sequences: DataFrame, size: int, level: Level, wanted: list[str]) -> DataFrame:
+    """Pass a level that follows one of `size` grams. A wanted `gain` adds to `score`, and `place` renews `grams`."""
+    narrow = place_type(size)
+    missing = {"gain": np.float64(np.nan), "place": place_type(level.size).type(UNLISTED)}
+
+    def inquire(block: pa.Table) -> Inquiry:
+        grams, bounds = arrays.unpacked(block["grams"], narrow)
+        after = _after_contexts(grams, bounds)
+        ends = after[grams[after] != UNLISTED]
+        gram_at, keys = pd.factorize(_keys(grams[ends - 1], grams[ends]))
+        context_at, contexts = pd.factorize(grams[after - 1] if "gain" in wanted else grams[:0])
+        asked = np.concatenate([keys, _keys(contexts, np.full(len(contexts), UNLISTED))])
+
+        def conclude(answers: np.ndarray) -> pa.Table:
+            columns = {name: block[name] for name in block.column_names if name not in ("block", "grams")}
+            if "gain" in wanted:
+                gains, found = np.zeros(len(grams)), answers["gain"][gram_at]
+                backoffs, listed = answers["gain"][len(keys) :], ~np.isnan(found)
+                gains[after] = np.where(np.isnan(backoffs), 0, backoffs)[context_at]
+                gains[ends[listed]] = found[listed]
+                columns["score"] = block["score"].to_numpy() + arrays.sums_between(gains, bounds, float)
+            if "place" in wanted:
+                longer = np.full(len(grams), UNLISTED, answers["place"].dtype)
+                longer[ends] = answers["place"][gram_at]
+                columns["grams"] = arrays.packed(longer, bounds)
+            return pa.table(columns)
+
+        return Inquiry(asked, np.zeros(len(asked), bool), conclude)
+
+    schema = (sequences if "place" in wanted else sequences.drop("grams")).schema.toNullable().toDDL()
+    return census.look_up(sequences, inquire, _entries(level, wanted), {name: missing[name] for name in wanted}, schema)
