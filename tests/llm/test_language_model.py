@@ -152,6 +152,14 @@ def test_a_rare_phrase_is_learnt_beside_millions_of_unrelated_words(spark, frame
     assert seen > unseen + 2
 
 
+def test_a_word_with_the_least_count_is_a_context_of_its_own_in_a_large_corpus(spark, frame):
+    texts = ["walking slowly", "talking loudly"] * 5
+    filler = spark.range(400).selectExpr("id AS doc_id", "repeat('x ', 1000) AS text")
+    training = frame(list(enumerate(texts)), TEXT).union(filler)
+    seen, unseen = scores_of(frame, training, ["walking slowly", "walking loudly"], Training(max_depth=1))
+    assert seen > unseen + 2
+
+
 def test_odd_rows_and_a_model_without_training(frame):
     rows = with_clashing_columns(frame([(1, "a A"), (1, "a A"), (None, "b"), (2, None)], TEXT), "score", "count")
     model = fit_language_model(rows)

@@ -1,6 +1,6 @@
 """Scoring texts with a probabilistic suffix tree of words.
 
-A text's tokens are its words, with A to Z in lower case, and one end. Each frequent token is a
+A text's tokens are its words, with A to Z in lower case, and one end. Each token with `min_count` occurrences is a
 symbol of the tree. The others share a symbol with the rare words that end alike, and divide its probability by their
 counts.
 
@@ -9,7 +9,7 @@ All counts cover the whole training corpus. The vocabulary and the tree grow wit
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil, log10
+from math import log10
 
 import numpy as np
 import pandas as pd
@@ -37,13 +37,12 @@ _SEQUENCES = "text_hash long, grams binary"
 class Training:
     """The settings of a fit.
 
-    Contexts have up to `max_depth` tokens. A token needs `min_token_share` of the corpus and `min_count` occurrences
-    to be a symbol, and a context with its next symbol `min_count` to be listed.
-    `smoothing` and `penalty` are those of `SuffixTree.grown`.
+    Contexts have up to `max_depth` tokens. In a corpus of any size, a token needs `min_count` occurrences to be a
+    symbol, and a context with its next symbol as many to be listed. `smoothing` and `penalty` are those of
+    `SuffixTree.grown`.
     """
 
     max_depth: int = 3
-    min_token_share: float = 2e-5
     min_count: int = 5
     smoothing: float = 50.0
     penalty: float = 1.0
@@ -108,9 +107,7 @@ def fit_language_model(documents: DataFrame, settings: Training = Training()) ->
         return (_tokens(some)[0] for some in in_batches(batch["text"], BLOCK_BYTES))
 
     vocabulary = stored(census.totals(texts, tokens_of), "vocabulary")
-    tokens = vocabulary.agg(F.sum("count")).first()[0] or 0
-    least = max(settings.min_count, ceil(settings.min_token_share * tokens))
-    is_symbol = (F.col("count") >= least) | (F.col("key") == _END_KEY)
+    is_symbol = (F.col("count") >= settings.min_count) | (F.col("key") == _END_KEY)
     ending = F.when(is_symbol, _ENDINGS).otherwise(F.col("key").bitwiseAND(_ENDINGS - 1))
     ends = F.sum(F.when(F.col("key") == _END_KEY, F.col("count")).otherwise(0))
     by_ending = np.array(vocabulary.groupBy(ending).agg(F.sum("count"), F.count("*"), ends).collect(), np.int64)
