@@ -46,7 +46,9 @@ def numbered(first: int, end: int) -> str:
 
 def test_classes_of_a_corpus(spark, corpus):
     expected = brute_force(read_rows(corpus, "documents", "doc_id", "text"), 3, "0.9")
-    assert_rows(near_copy_classes(spark, corpus), [row[:3] for row in expected])
+    found = near_copy_classes(spark, corpus)
+    assert found.columns == ["doc_id", "n_shingles", "component_id", "n_links"]
+    assert_rows(found, expected)
 
 
 @pytest.mark.parametrize(

@@ -121,8 +121,8 @@ def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def near_copy_classes(spark: SparkSession, corpus: str) -> DataFrame:
-    """Each document's class under a Jaccard similarity of at least 0.9 on shingles of three words."""
-    return similarity_classes(read_corpus_table(spark, corpus, "documents"), width=3, threshold=0.9)
+    """Each document's class and number of links under a Jaccard similarity of at least 0.9 on three-word shingles."""
+    return similarity_classes(read_corpus_table(spark, corpus, "documents"), width=3, threshold=0.9, count_links=True)
 
 
 def benchmark_overlap(spark: SparkSession, corpus: str) -> DataFrame:
