@@ -58,6 +58,22 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_reruns_agree(spark):
     assert_rows(assign_shards(shuffled, equal_text_links(shuffled), stored_size("text")), rows)
 
 
+def test_no_pair_that_would_fit_stays_split_beside_a_group_that_fills_a_shard(spark):
+    text = F.when(F.col("id") >= 60_000, "copy!").otherwise(F.format_string("%05d", F.col("id") % 30_000))
+    documents = spark.range(120_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    links = equal_text_links(documents.where("doc_id < 90000"))
+    placed = assign_shards(documents, links, stored_size("text"))
+    rows = rows_of(placed.select("text", "size", "shard", "slot"))
+    assert len({(text, shard) for text, _, shard, _ in rows if text != "copy!"}) == 30_000
+    loads = loads_of([row[1:] for row in rows], 8)
+    assert max(loads) <= 1.01 * sum(loads) / 8
+
+
+def test_a_limit_that_ends_the_moves_is_reported(spark, frame):
+    with pytest.warns(UserWarning, match="rounds=0 with 1 links still cut"):
+        assign_shards(spark.range(2).toDF("doc_id"), frame([(0, 1)], LINK), F.lit(1), shards=2, slack=1, rounds=0)
+
+
 def test_odd_rows_and_links(frame):
     rows = [(1, "a"), (1, "a"), (1, "bb"), (None, "a"), (None, None), (2, ""), (3, "c")]
     links = frame([(1, 1), (1, None), (2, 99), (2, 3), (3, 2), (2, 3)], LINK)

@@ -4,6 +4,7 @@ After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massiv
 documents runs in DataFrame operations. Only totals per shard and per pair of shards are collected.
 """
 
+import warnings
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
@@ -37,15 +38,16 @@ def assign_shards(
     size: Column,
     shards: int = 8,
     slack: float = 0.01,
-    rounds: int = 10,
+    rounds: int | None = None,
     pack_rows: int = 16,
 ) -> DataFrame:
     """Add each document's `size`, its `shard` from 0, and its `slot`, which counts from 0 within the shard.
 
-    Linked documents start out evenly spread. In each of up to `rounds` rounds, they ask for the shard that holds
-    most of their neighbours, and those that gain most are admitted: in exchange for others, or while the shard is
-    less than `slack` above the mean size. So a group that outgrows a shard is split. Documents without links then
-    level the shards. Sizes differ beyond that only because documents are never cut.
+    Linked documents start out evenly spread. Again and again, they ask for the shard that holds most of their
+    neighbours, and those that gain most are admitted: in exchange for others, or while the shard is less than `slack`
+    above the mean size. So a group that outgrows a shard is split. This goes on until no document fits into the shard
+    that it asks for; a limit of `rounds` that ends it sooner gives a warning. Documents without links then level the
+    shards. Sizes differ beyond that only because documents are never cut.
 
     `links` has the columns `doc_id` and `other_id`. Their direction and repeats do not matter, and links to
     unknown ids are ignored. Rows that share an id are placed in packs of up to `pack_rows`, each in successive
@@ -93,21 +95,43 @@ def _in_packs(rows: DataFrame, crowded: DataFrame, node: str, pack_rows: int) ->
     return marked.where(F.col(one).isNull()).unionByName(packs).drop(content, part, one)
 
 
-def _place(nodes: DataFrame, edges: DataFrame, shards: int, slack: float, rounds: int) -> DataFrame:
+def _place(nodes: DataFrame, edges: DataFrame, shards: int, slack: float, rounds: int | None) -> DataFrame:
     linked = F.col("degree").isNotNull()
     total, mean = (value or 0 for value in nodes.agg(F.sum("weight"), F.avg("weight")).first())
-    placed = _fill(nodes.where(linked), [0] * shards)
-    for number in range(rounds):
-        moved = _propagate(placed, edges, number, shards, capacity=(1 + slack) * total / shards)
-        if moved is None:
-            break
-        placed = moved
+    placed = _gather(_fill(nodes.where(linked), [0] * shards), edges, shards, (1 + slack) * total / shards, rounds)
     # The light documents go last, because they can level the shards more finely.
     for portion in (F.col("weight") > mean, F.col("weight") <= mean):
         placed = placed.unionByName(_fill(nodes.where(~linked & portion), _loads(placed, shards)))
     return placed
 
 
+def _gather(placed: DataFrame, edges: DataFrame, shards: int, capacity: float, rounds: int | None) -> DataFrame:
+    """Move nodes as long as that helps. Only steps that leave fewer links cut are kept, so this comes to an end."""
+    cut, before, number = _cut_links(placed, edges), None, 0
+    while cut and cut != before:
+        if number == rounds:
+            warnings.warn(f"label propagation stopped at rounds={rounds} with {cut} links still cut", stacklevel=4)
+            break
+        before = cut
+        for step in (_propagate, _settle):
+            moved = step(placed, edges, number, shards, capacity) if cut else None
+            if moved is not None and (left := _cut_links(moved, edges)) < cut:
+                placed, cut = moved, left
+        number += 1
+    return placed
+
+
+def _with_targets(placed: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges with the shard of each neighbour as `target`."""
+    homes = placed.select(F.col("node").alias("neighbour"), F.col("shard").alias("target"))
+    return salted_join(edges, homes, "neighbour", "node")
+
+
+def _cut_links(placed: DataFrame, edges: DataFrame) -> int:
+    links = _with_targets(placed, edges.where(F.col("node") > F.col("neighbour"))).groupBy("node", "target").count()
+    return links.join(placed, "node").where(F.col("shard") != F.col("target")).agg(F.sum("count")).first()[0] or 0
+
+
 def _loads(placed: DataFrame, shards: int) -> list[int]:
     loads = dict(placed.groupBy("shard").agg(F.sum("weight")).collect())
     return [loads.get(shard, 0) for shard in range(shards)]
@@ -134,18 +158,38 @@ def _fill(nodes: DataFrame, loads: Sequence[int]) -> DataFrame:
 
 
 def _propagate(placed: DataFrame, edges: DataFrame, number: int, shards: int, capacity: float) -> DataFrame | None:
-    """The placement after one more round, or None if no round can change it."""
+    """The placement after the ready nodes have moved within their quotas, or None if none of them can."""
     wishes = stored(_wishes(placed, edges, number), "wishes")
     flows = wishes.groupBy("shard", "target", "ready").agg(F.sum("weight"), F.min("weight")).collect()
     demand = {(source, target): weight for source, target, ready, weight, _ in flows if ready}
     quotas = _quotas(demand, _loads(placed, shards), capacity) if demand else {}
     if not any(ready and lightest <= quotas[source, target] for source, target, ready, _, lightest in flows):
-        return None if all(flow.ready for flow in flows) else placed
+        return None
 
     quota_rows = [(*pair, quota) for pair, quota in quotas.items()]
     quota_table = small_frame(placed.sparkSession, quota_rows, "shard int, target int, quota long")
     queue = _in_hash_order(wishes.where("ready"), "weight", within=["shard", "target"], first=["added_cuts"])
     admitted = queue.join(quota_table, ["shard", "target"]).where(F.col("before") + F.col("weight") <= F.col("quota"))
+    return _moved(placed, admitted)
+
+
+def _settle(placed: DataFrame, edges: DataFrame, number: int, shards: int, capacity: float) -> DataFrame | None:
+    """The placement after moves into free room, of ready nodes or not, or None if no node fits into its target.
+
+    Of two neighbours that fit, one waits. So the moves do not undo each other, and always leave fewer links cut.
+    """
+    room = F.get(F.lit([int(capacity) - load for load in _loads(placed, shards)]), F.col("target"))
+    fitting = stored(_wishes(placed, edges, number).where(F.col("weight") <= room), "wishes")
+    if fitting.isEmpty():
+        return None
+    rivals = salted_join(edges, fitting.select(F.col("node").alias("neighbour")), "neighbour", "node")
+    waiting = rivals.where(F.xxhash64("node", F.lit(number)) < F.xxhash64("neighbour", F.lit(number)))
+    free = fitting.join(waiting.select("node").distinct(), "node", "anti")
+    queue = _in_hash_order(free, "weight", within=["target"], first=["added_cuts"])
+    return _moved(placed, queue.where(F.col("before") + F.col("weight") <= room))
+
+
+def _moved(placed: DataFrame, admitted: DataFrame) -> DataFrame:
     moved = placed.join(admitted.select("node", "target"), "node", "left")
     return stored(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"), "placed")
 
