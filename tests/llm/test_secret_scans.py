@@ -21,7 +21,7 @@ FRAGMENTS = [*"Token secret API_KEY toKen AKIA TEST000 0123abcd \U0001f642".sp
 
 def expected_row(doc_id: int, text: str | None) -> tuple:
     found = sorted(
-        (match.start(group), rank, kind, match.end())
+        (match.start(), rank, kind, match.end())
         for rank, (kind, (pattern, group, length)) in enumerate(BASE.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
@@ -50,6 +50,14 @@ def test_matches_that_touch_overlap_and_fail(spark, write_corpus):
     assert_findings(spark, write_corpus(documents=[(number, text, None) for number, text in enumerate(texts)]))
 
 
+def test_an_assignment_spans_its_whole_match_and_is_judged_by_its_value(spark, write_corpus):
+    # Made up for the test. The second match is long enough, but its value is not.
+    text = 'é Token = "0123456789abcdef" password = madeupshort'
+    spans = "assign:2:27,hex:11:27"
+    expected = [(1, 1, 0, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)]
+    assert_rows(secret_findings(spark, write_corpus(documents=[(1, text, None)])), expected)
+
+
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, frame, tmp_path):
     digits, letters = Rule("digits", r"\d{3}"), Rule("letters", "[x-z]+", min_length=2)
     history = [("a", 1, "123 xy"), ("b", 1, "123 xy"), ("b", 1, "123 xy"), (None, None, None), (None, None, "x")]
