@@ -4,6 +4,10 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -69,6 +73,22 @@ def scores_of(frame, training, texts: list[str], settings: Training = Training()
     return [score for _, score in sorted(rows_of(scored.select("doc_id", "score")))]
 
 
+def with_peak_shuffle_bytes(spark, job: Callable[[], list]) -> tuple[list, int]:
+    """The job's result, and the most bytes of its shuffle files that were seen on disk together."""
+    folders = list(spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString())
+
+    def files() -> set[Path]:
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier, peak = files(), 0
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job)
+        while wait([running], timeout=0.02).not_done:
+            with suppress(FileNotFoundError):
+                peak = max(peak, sum(file.stat().st_size for file in files() - earlier))
+    return running.result(), peak
+
+
 def test_counts_and_scores_of_a_corpus(spark, corpus):
     rows = read_rows(corpus, "documents", "doc_id", "text")
     texts = {doc_id: [*words_of(text, lower=True), None] for doc_id, text in rows}
@@ -160,6 +180,31 @@ def test_a_word_with_the_least_count_is_a_context_of_its_own_in_a_large_corpus(s
     assert seen > unseen + 2
 
 
+def test_portions_bound_the_shuffle_files_and_change_no_score(spark, frame, monkeypatch):
+    # Made up for the test: short words in random order, so that few pairs repeat within a block.
+    pick = random.Random(1)
+    texts = [" ".join(f"{pick.randrange(256):x}" for _ in range(500)) for _ in range(500)]
+    texts += texts[:20] * 5
+    monkeypatch.setattr("tickflow.llm.census.PORTION_BYTES", 1)
+    documents = frame(list(enumerate(texts)), TEXT)
+    model = fit_language_model(documents)
+    scored, peak = with_peak_shuffle_bytes(spark, lambda: rows_of(model.score(documents).select("doc_id", "score")))
+    assert 0 < peak < 3 * sum(map(len, texts))
+    assert [score for _, score in sorted(scored)] == pytest.approx(plain_scores(texts, texts), rel=1e-9)
+
+
+def test_masses_of_identical_rows_leave_no_copy_of_the_texts_behind(spark):
+    text = "made up " + "x" * 5000
+    documents = spark.range(1000).selectExpr("1L AS doc_id", f"'{text}' AS text")
+    assert Census.sized_for(documents).heavy_repeats
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"), "tickflow")
+    earlier = set(scratch.iterdir())
+    scored = fit_language_model(documents).score(documents)
+    assert_rows(scored.select("score"), [tuple(plain_scores([text] * 1000, [text]))] * 1000, tolerance=1e-9)
+    left = {folder.name.rpartition("-")[0] for folder in set(scratch.iterdir()) - earlier}
+    assert "scores" in left and not left & {"blocks", "sequences"}
+
+
 def test_odd_rows_and_a_model_without_training(frame):
     rows = with_clashing_columns(frame([(1, "a A"), (1, "a A"), (None, "b"), (2, None)], TEXT), "score", "count")
     model = fit_language_model(rows)

@@ -69,8 +69,11 @@ def merged_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.n
 
 def sort_order(keys: np.ndarray) -> np.ndarray:
     """The stable order of non-negative integers."""
-    index_bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + index_bits > 64:
+    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    if key_bits <= 16:
+        # NumPy has a radix sort for so narrow a type.
+        return np.argsort(keys.astype(np.uint16), kind="stable")
+    if key_bits + index_bits > 64:
         return np.argsort(keys, kind="stable")
     # Sorting numbers that carry their index is many times faster than sorting indexes.
     tagged = keys.astype(np.uint64) << index_bits | np.arange(len(keys), dtype=np.uint64)

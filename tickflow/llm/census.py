@@ -8,9 +8,13 @@ not in size. Spark reuses the one shuffle of the texts for the way back.
 With many thousands of ranges, a row would be left with hardly more than one key. The keys of so large a corpus take
 two hops instead, through relays that repack them, so each sender addresses only about the square root of the number
 of ranges. The answers are the same either way.
+
+Keys that hardly repeat within a block, such as pairs of words, outweigh the text together with their answers. The
+blocks can then ask in a few portions, one after the other. The number of portions does not grow with the corpus.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from math import ceil
 from typing import NamedTuple
@@ -22,13 +26,16 @@ from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm.arrays import Grouping, mix, packed, sort_order, unpacked
-from tickflow.llm.frames import stored
+from tickflow.llm.frames import stepping_stones, stored
 from tickflow.llm.workers import ship_library
 from tickflow.session import shuffle_partitions
 
 BLOCK_BYTES = 4 << 20
 # Among this many ranges, the keys of a block still fill rows of about a hundred.
 DIRECT_RANGES = 1 << 12
+# A portion may shuffle this many bytes, however small the corpus, or else this share of the bytes of all texts.
+PORTION_BYTES = 64 << 20
+_PORTION_SHARE = 1.5
 _MIN_BLOCK_BYTES = 64 << 10
 _ROW_OVERHEAD_BYTES = 32
 _REQUESTS = "block int, range int, keys binary, notes binary"
@@ -61,13 +68,14 @@ class Census:
     """The layout of a census: how many blocks there are, and how many leading bits of a key name its range.
 
     With `relay_bits`, two to that power of blocks form a band, and as many ranges a sector. `heavy_repeats` tells
-    that the repeats of some row would overfill the block that its hash names.
+    that the repeats of some row would overfill the block that its hash names. `text_bytes` is the size of all texts.
     """
 
     blocks: int
     range_bits: int
     relay_bits: int = 0
     heavy_repeats: bool = False
+    text_bytes: int = 0
 
     @classmethod
     def sized_for(cls, texts: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Census":
@@ -79,7 +87,23 @@ class Census:
         blocks = _block_count(texts.sparkSession, total, block_bytes)
         range_bits = blocks.bit_length() - 1
         relay_bits = range_bits // 2 if 1 << range_bits > DIRECT_RANGES else 0
-        return cls(blocks, range_bits, relay_bits, repeated > block_bytes)
+        return cls(blocks, range_bits, relay_bits, repeated > block_bytes, total)
+
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """Add each row's `block`. Only positions can part identical rows, so with `heavy_repeats`, store the result."""
+        identity = [F.monotonically_increasing_id()] if self.heavy_repeats else rows.columns
+        return rows.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(self.blocks)).cast("int"))
+
+    @contextmanager
+    def in_blocks(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Gives the `dealt` rows, on whose blocks every reading agrees for as long as the context lasts."""
+        with stepping_stones(rows.sparkSession, "blocks") as step:
+            yield step(self.dealt(rows)) if self.heavy_repeats else self.dealt(rows)
+
+    def portions(self, rows: DataFrame, shuffled_bytes: int) -> list[DataFrame]:
+        """Part `dealt` rows, whose lookup shuffles so many bytes in all, into portions of whole blocks."""
+        count = ceil(shuffled_bytes / max(self.text_bytes * _PORTION_SHARE, PORTION_BYTES)) or 1
+        return [rows.where(F.col("block") % count == number) for number in range(min(count, self.blocks))]
 
     def shorten(self, hashes: np.ndarray) -> np.ndarray:
         """Cut hashes to their range and 32 more bits. About one in ten thousand then equals some other key."""
@@ -111,31 +135,44 @@ class Census:
             return _replies(requests, by_key.spread(answers.astype(answer_type)), bounds)
 
         wire = _Wire(32, np.uint32, note_type, answer_type)
-        return self._round_trip(texts, inquire, lambda ranges: ranges.applyInArrow(reply, _REPLIES), wire, schema)
+        rows = stored(self.dealt(texts), "blocks") if self.heavy_repeats else self.dealt(texts)
+        return self._round_trip(rows, inquire, lambda ranges: ranges.applyInArrow(reply, _REPLIES), wire, schema)
 
     def look_up(
-        self, texts: DataFrame, inquire: Inquire, table: DataFrame, missing: Mapping[str, np.generic], schema: str
+        self,
+        rows: DataFrame,
+        inquire: Inquire,
+        table: DataFrame,
+        missing: Mapping[str, np.generic],
+        schema: str,
+        key_of: Callable[[pa.Table], np.ndarray] = lambda entries: entries["key"].to_numpy().view(np.uint64),
     ) -> DataFrame:
-        """Answer each of the blocks' 64-bit keys from a table with one row per `key`, and conclude.
+        """Answer the 64-bit keys of the blocks of `dealt` rows from a table with one row per key, and conclude.
 
         An answer is a record of the columns that `missing` names. Its values give their types, and stand in for keys
-        that the table lacks. The notes must be booleans, and are ignored.
+        that the table lacks. The notes must be booleans, and are ignored. The table travels packed, like the keys.
         """
         record = np.dtype([(name, value.dtype) for name, value in missing.items()])
         wire = _Wire(64 - self.range_bits, np.uint64, bool, record)
 
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for entries in _gathered(batches):
+                keys, records = key_of(entries), np.empty(len(entries), record)
+                for name in missing:
+                    records[name] = entries[name].to_numpy()
+                yield from _parcels(keys >> wire.shift, keys=keys, records=records).to_batches()
+
         def reply(requests: pa.Table, known: pa.Table) -> pa.Table:
             keys, bounds = unpacked(requests["keys"], np.int64)
-            records = np.empty(len(known) + 1, record)
-            for name, value in missing.items():
-                records[name] = np.append(known[name].to_numpy(), value)
-            return _replies(requests, records.take(pd.Index(known["key"].to_numpy()).get_indexer(keys)), bounds)
+            records = np.append(unpacked(known["records"], record)[0], np.array(tuple(missing.values()), record))
+            found = pd.Index(unpacked(known["keys"], np.int64)[0]).get_indexer(keys)
+            return _replies(requests, records.take(found), bounds)
 
         def resolve(ranges: GroupedData) -> DataFrame:
-            known = table.select("key", *missing, F.shiftrightunsigned("key", wire.shift).cast("int").alias("range"))
+            known = table.mapInArrow(pack, "range int, keys binary, records binary")
             return ranges.cogroup(known.groupBy("range")).applyInArrow(reply, _REPLIES)
 
-        return self._round_trip(texts, inquire, resolve, wire, schema)
+        return self._round_trip(rows, inquire, resolve, wire, schema)
 
     def totals(self, rows: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
         """A table of `key` and `count` for the signed 64-bit keys of all the rows."""
@@ -195,13 +232,7 @@ class Census:
             parts = parts.withColumn("band", band).groupBy("band", "range").applyInArrow(forward, parcels)
         return parts.groupBy("range").applyInArrow(finish, ", ".join(f"{name} long" for name in (*fields, "count")))
 
-    def _by_block(self, texts: DataFrame) -> GroupedData:
-        """Only their positions can part identical rows. Such blocks are stored, so that every reading agrees."""
-        identity = [F.monotonically_increasing_id()] if self.heavy_repeats else texts.columns
-        numbered = texts.withColumn("block", F.pmod(F.xxhash64(*identity), F.lit(self.blocks)).cast("int"))
-        return (stored(numbered, "blocks") if self.heavy_repeats else numbered).groupBy("block")
-
-    def _round_trip(self, texts: DataFrame, inquire: Inquire, resolve: _Resolve, wire: _Wire, schema: str) -> DataFrame:
+    def _round_trip(self, rows: DataFrame, inquire: Inquire, resolve: _Resolve, wire: _Wire, schema: str) -> DataFrame:
         """Send the blocks' keys to their ranges, have `resolve` reply there, and conclude from the replies."""
         shift, key_type = wire.shift + self.relay_bits, np.uint64 if self.relay_bits else wire.key_type
 
@@ -213,7 +244,7 @@ class Census:
             inquiry = inquire(_in_fixed_order(block))
             return inquiry.conclude(_as_asked(replies, inquiry.keys >> shift, wire.answer_type))
 
-        blocks = self._by_block(texts)
+        blocks = rows.groupBy("block")
         requests = blocks.applyInArrow(request, _REQUESTS)
         answered = self._relayed(requests, resolve, wire) if self.relay_bits else resolve(requests.groupBy("range"))
         return blocks.cogroup(answered.groupBy("block")).applyInArrow(conclude, schema)
@@ -263,6 +294,19 @@ def _in_fixed_order(block: pa.Table) -> pa.Table:
     return block.sort_by([(name, "ascending") for name in block.column_names])
 
 
+def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The batches, joined into tables of about a block's size."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def _parcels(ranges: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row for each distinct `range`, with the packed values of the columns that go there."""
     numbers, order, bounds = Grouping.of(ranges)
@@ -281,5 +325,5 @@ def _replies(requests: pa.Table, answers: np.ndarray, bounds: np.ndarray) -> pa.
 def _as_asked(replies: pa.Table, ranges: np.ndarray, answer_type: type) -> np.ndarray:
     """The answers to the `_parcels` for these ranges, back in the order of the keys."""
     answers = np.empty(len(ranges), answer_type)
-    answers[sort_order(ranges)] = unpacked(replies.sort_by("range")["answers"], answer_type)[0]
+    answers.put(sort_order(ranges), unpacked(replies.sort_by("range")["answers"], answer_type)[0])
     return answers

@@ -1,6 +1,6 @@
 """DataFrame helpers that the corpus operators share. None of them runs Python on executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import accumulate
 from math import ceil
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tickflow.session import scratch_folder, shuffle_partitions, small_frame
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Files that are soon removed are not worth a thorough compression.
+_HASTY = {"parquet.compression.codec.zstd.level": "1", "parquet.enable.dictionary": "false"}
 _ROWS_PER_SALT = 256
 # A monotonically increasing id counts the rows of a partition in so many low bits.
 _ROW_BITS = 33
@@ -37,21 +39,23 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
 def stored(rows: DataFrame, label: str) -> DataFrame:
     """Write `rows` to the shared scratch folder and read them back, so that they outlive any executor."""
-    return _stored_in(rows, scratch_folder(rows.sparkSession, label))
+    return _stored_in([rows], scratch_folder(rows.sparkSession, label))
 
 
-def _stored_in(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
+def _stored_in(portions: Sequence[DataFrame], folder: str, **options: str) -> DataFrame:
+    spark = portions[0].sparkSession
     with freeing_shuffles(spark):
-        rows.write.parquet(folder, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(folder)
+        for rows in portions:
+            rows.write.options(**options).parquet(folder, mode="append", compression="zstd")
+    return spark.read.schema(portions[0].schema).parquet(folder)
 
 
 @contextmanager
-def stepping_stones(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def stepping_stones(spark: SparkSession, label: str) -> Iterator[Callable[..., DataFrame]]:
     """Gives a function like `stored`, for frames that are needed only until the next is written or the block ends.
 
-    Each goes to a new scratch folder, which is removed then.
+    Each goes to a new scratch folder, which is removed then. A frame may be given as several portions. They are
+    written in turn, so that only the shuffle files of one lie on disk at a time.
     """
     made = []
 
@@ -60,9 +64,9 @@ def stepping_stones(spark: SparkSession, label: str) -> Iterator[Callable[[DataF
             path = spark._jvm.org.apache.hadoop.fs.Path(made.pop(0))
             path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
 
-    def step(rows: DataFrame) -> DataFrame:
+    def step(*portions: DataFrame) -> DataFrame:
         made.append(scratch_folder(spark, label))
-        written = _stored_in(rows, made[-1])
+        written = _stored_in(portions, made[-1], **_HASTY)
         remove_all_but(1)
         return written
 

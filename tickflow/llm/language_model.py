@@ -91,8 +91,9 @@ class LanguageModel:
             return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
 
         census, missing = Census.sized_for(texts), {"count": np.int64(0), "place": narrow.type(UNLISTED)}
-        sequences = census.look_up(_hashed(texts), inquire, self.vocabulary, missing, f"{_SCORES}, {_SEQUENCES}")
-        return self.tree.rescored(census, sequences).drop("text_hash")
+        with census.in_blocks(_hashed(texts)) as dealt:
+            sequences = census.look_up(dealt, inquire, self.vocabulary, missing, f"{_SCORES}, {_SEQUENCES}")
+            return self.tree.rescored(census, sequences).drop("text_hash")
 
 
 def fit_language_model(documents: DataFrame, settings: Training = Training()) -> LanguageModel:
@@ -119,15 +120,16 @@ def fit_language_model(documents: DataFrame, settings: Training = Training()) ->
     shared = list(enumerate([int(text_ends.sum()), *rare[:_ENDINGS].tolist()]))
     own, size = numbered(vocabulary.where(is_symbol), "place", "symbols", first=len(shared))
     symbols = small_frame(texts.sparkSession, shared, "place long, count long")
-    tree = SuffixTree.grown(
-        census,
-        _symbol_rows(census, texts, own, len(shared) + size),
-        symbols.union(own.select("place", F.col("count") + 1)),
-        max_depth=settings.max_depth,
-        min_count=settings.min_count,
-        smoothing=settings.smoothing,
-        penalty=settings.penalty,
-    )
+    with census.in_blocks(_hashed(texts)) as dealt:
+        tree = SuffixTree.grown(
+            census,
+            _symbol_rows(census, dealt, own, len(shared) + size),
+            symbols.union(own.select("place", F.col("count") + 1)),
+            max_depth=settings.max_depth,
+            min_count=settings.min_count,
+            smoothing=settings.smoothing,
+            penalty=settings.penalty,
+        )
     vocabulary = own.unionByName(vocabulary.where(~is_symbol).withColumn("place", F.lit(UNLISTED)))
     return LanguageModel(vocabulary, int(occurrences.sum()), int(distinct.sum()), tree)
 
@@ -166,4 +168,5 @@ def _symbol_rows(census: Census, texts: DataFrame, own: DataFrame, alphabet: int
 
         return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
 
-    return census.look_up(_hashed(texts), inquire, own, {"place": place_type(alphabet).type(UNLISTED)}, _SEQUENCES)
+    missing = {"place": place_type(alphabet).type(UNLISTED)}
+    return census.look_up(texts, inquire, own.select("key", "place"), missing, _SEQUENCES)

@@ -4,6 +4,7 @@ After Ron, Singer and Tishby, "The Power of Amnesia" (1996). A text is a sequenc
 
 The tables grow with the corpus and are never collected. Texts pass them one depth at a time, as rows whose column
 `grams` packs the place of the listed gram that ends at each position, or `UNLISTED`. A symbol is its own place.
+No longer gram can end within a run of `UNLISTED`, so only the run's first position is kept.
 """
 
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from tickflow.llm.words import in_batches
 
 START = 0
 UNLISTED = -1
+_KEY_BYTES = 8
 _TINY = 1e-15
 
 
@@ -69,24 +71,27 @@ class SuffixTree:
         alphabet, total = symbols.agg(F.count("*"), F.sum(predicted)).first()
         shorter, size, levels = symbols.withColumn("probability", predicted / total), alphabet, []
         with stepping_stones(sequences.sparkSession, "sequences") as step:
+            portions = [census.dealt(sequences)]
             for _ in range(max_depth):
-                sequences = step(sequences)
+                sequences = step(*map(_measured, portions))
                 counted, listed = numbered(_counted_grams(census, sequences, size, min_count), "place", "gram-counts")
                 if not listed:
                     break
-                levels.append(Level(*_tested(counted, shorter, smoothing, penalty), listed))
-                sequences = _passed(census, sequences, size, levels[-1], ["place"])
+                with stepping_stones(sequences.sparkSession, "predictions") as keep:
+                    grams = keep(_with_predictions(counted, shorter))
+                    levels.append(Level(*_tested(grams, shorter, smoothing, penalty), listed))
+                portions = _passed(census, sequences, size, levels[-1], ["place"])
                 shorter, size = levels[-1].grams, listed
         return cls(alphabet, tuple(levels))
 
     def rescored(self, census: Census, sequences: DataFrame) -> DataFrame:
         """Turn each text's `score`, its log10 probability without contexts, into the tree's, and drop `grams`."""
-        size = self.alphabet
+        portions, size = [census.dealt(sequences)], self.alphabet
         with stepping_stones(sequences.sparkSession, "sequences") as step:
             for level in self.levels:
                 wanted = ["gain"] if level is self.levels[-1] else ["gain", "place"]
-                sequences, size = _passed(census, step(sequences), size, level, wanted), level.size
-            return stored(sequences.drop("grams"), "scores")
+                portions, size = _passed(census, step(*map(_measured, portions)), size, level, wanted), level.size
+            return stored(step(*portions).drop("block", "grams"), "scores")
 
 
 def place_type(size: int) -> np.dtype:
@@ -100,11 +105,26 @@ def _keys(contexts: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     return hashes << 1 | (suffixes == UNLISTED)
 
 
-def _after_contexts(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The positions that follow a listed gram of their own text."""
-    follows = np.roll(grams != UNLISTED, 1)
+def _after_contexts(grams: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The positions that follow a listed gram of their own text, and those of them at which another ends."""
+    listed = grams != UNLISTED
+    follows = np.roll(listed, 1)
     follows[bounds[:-1]] = False
-    return np.flatnonzero(follows)
+    return np.flatnonzero(follows), np.flatnonzero(follows & listed)
+
+
+def _measured(sequences: DataFrame) -> DataFrame:
+    """With their `bytes` stored beside them, the sequences need not be read to learn their size."""
+    return sequences.withColumn("bytes", F.length("grams"))
+
+
+def _condensed(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The packed texts, with one position for each run of `UNLISTED`."""
+    kept = grams != UNLISTED
+    kept |= np.roll(kept, 1)
+    kept[bounds[:-1]] = True
+    positions = np.flatnonzero(kept)
+    return arrays.packed(grams[positions], np.searchsorted(positions, bounds))
 
 
 def _counted_grams(census: Census, sequences: DataFrame, size: int, least: int) -> DataFrame:
@@ -114,18 +134,22 @@ def _counted_grams(census: Census, sequences: DataFrame, size: int, least: int)
     def candidates(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for some in in_batches(batch["grams"], BLOCK_BYTES):
             grams = np.frombuffer(b"".join(some), narrow)
-            ends = _after_contexts(grams, arrays.bounds_of([len(text) // narrow.itemsize for text in some]))
-            ends = ends[grams[ends] != UNLISTED]
+            _, ends = _after_contexts(grams, arrays.bounds_of([len(text) // narrow.itemsize for text in some]))
             yield grams[ends - 1], grams[ends]
 
-    return census.tuple_totals(sequences, candidates, {"context": narrow, "suffix": narrow}, _keys, least)
+    fields = {"context": narrow, "suffix": narrow}
+    return census.tuple_totals(sequences.select("grams"), candidates, fields, _keys, least)
 
 
-def _tested(counted: DataFrame, shorter: DataFrame, smoothing: float, penalty: float) -> tuple[DataFrame, DataFrame]:
-    """The grams and the contexts of a level, from the counts of its grams and the grams of the level before."""
-    count, expected, total, retained = map(F.col, ("count", "expected", "total", "retained"))
+def _with_predictions(counted: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Add the probability that the level before has `expected` of each gram's last symbol."""
     predictions = shorter.select(F.col("place").alias("suffix"), F.col("probability").alias("expected"))
-    grams = salted_join(counted, predictions, "suffix", "context")
+    return salted_join(counted, predictions, "suffix", "context")
+
+
+def _tested(grams: DataFrame, shorter: DataFrame, smoothing: float, penalty: float) -> tuple[DataFrame, DataFrame]:
+    """The grams and the contexts of a level, from its counts `_with_predictions` and the grams of the level before."""
+    count, expected, total, retained = map(F.col, ("count", "expected", "total", "retained"))
     sums = grams.groupBy("context").agg(
         F.count("*").alias("symbols"),
         F.sum(count).alias("count"),
@@ -147,48 +171,54 @@ def _tested(counted: DataFrame, shorter: DataFrame, smoothing: float, penalty: f
 
 
 def _entries(level: Level, wanted: list[str]) -> DataFrame:
-    """By `key`, each gram's `place`, and the log10 `gain` over the shorter context of each gram and each backoff."""
+    """Each gram's `place`, and the log10 `gain` over the shorter context of each gram and each backoff, as wanted."""
     entries = level.grams.select("context", "suffix", "place", "gain")
     if "gain" in wanted:
         gain, none = F.coalesce(F.log10("backoff"), F.lit(-np.inf)), F.lit(UNLISTED)
         entries = entries.union(level.contexts.where("retained").select("context", none, none, gain))
+    return entries.select("context", "suffix", *wanted)
 
-    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = _keys(batch["context"].to_numpy(), batch["suffix"].to_numpy())
-            yield pa.record_batch({"key": keys.view(np.int64), "place": batch["place"], "gain": batch["gain"]})
 
-    return entries.mapInArrow(keyed, "key long, place long, gain double")
+def _entry_keys(entries: pa.Table) -> np.ndarray:
+    return _keys(entries["context"].to_numpy(), entries["suffix"].to_numpy())
 
 
-def _passed(census: Census, sequences: DataFrame, size: int, level: Level, wanted: list[str]) -> DataFrame:
-    """Pass a level that follows one of `size` grams. A wanted `gain` adds to `score`, and `place` renews `grams`."""
+def _passed(census: Census, sequences: DataFrame, size: int, level: Level, wanted: list[str]) -> Iterator[DataFrame]:
+    """Pass a level that follows one of `size` grams. A wanted `gain` adds to `score`, and `place` renews `grams`.
+
+    The sequences must be stored with their `block`, which they keep. The result comes in portions to write in turn.
+    """
     narrow = place_type(size)
-    missing = {"gain": np.float64(np.nan), "place": place_type(level.size).type(UNLISTED)}
+    absent = {"gain": np.float64(np.nan), "place": place_type(level.size).type(UNLISTED)}
+    missing = {name: absent[name] for name in wanted}
 
     def inquire(block: pa.Table) -> Inquiry:
         grams, bounds = arrays.unpacked(block["grams"], narrow)
-        after = _after_contexts(grams, bounds)
-        ends = after[grams[after] != UNLISTED]
+        after, ends = _after_contexts(grams, bounds)
         gram_at, keys = pd.factorize(_keys(grams[ends - 1], grams[ends]))
         context_at, contexts = pd.factorize(grams[after - 1] if "gain" in wanted else grams[:0])
         asked = np.concatenate([keys, _keys(contexts, np.full(len(contexts), UNLISTED))])
 
         def conclude(answers: np.ndarray) -> pa.Table:
-            columns = {name: block[name] for name in block.column_names if name not in ("block", "grams")}
+            columns = {name: block[name] for name in block.column_names if name != "grams"}
             if "gain" in wanted:
-                gains, found = np.zeros(len(grams)), answers["gain"][gram_at]
-                backoffs, listed = answers["gain"][len(keys) :], ~np.isnan(found)
+                gains, found = np.zeros(len(grams)), answers["gain"].take(gram_at)
+                backoffs = answers["gain"][len(keys) :]
                 gains[after] = np.where(np.isnan(backoffs), 0, backoffs)[context_at]
-                gains[ends[listed]] = found[listed]
+                gains[ends] = np.where(np.isnan(found), gains[ends], found)
                 columns["score"] = block["score"].to_numpy() + arrays.sums_between(gains, bounds, float)
             if "place" in wanted:
                 longer = np.full(len(grams), UNLISTED, answers["place"].dtype)
-                longer[ends] = answers["place"][gram_at]
-                columns["grams"] = arrays.packed(longer, bounds)
+                longer[ends] = answers["place"].take(gram_at)
+                columns["grams"] = _condensed(longer, bounds)
             return pa.table(columns)
 
         return Inquiry(asked, np.zeros(len(asked), bool), conclude)
 
-    schema = (sequences if "place" in wanted else sequences.drop("grams")).schema.toNullable().toDDL()
-    return census.look_up(sequences, inquire, _entries(level, wanted), {name: missing[name] for name in wanted}, schema)
+    others = sequences.drop("grams", "bytes").schema.toNullable().toDDL()
+    schema = f"{others}, grams binary" if "place" in wanted else others
+    positions = (sequences.agg(F.sum("bytes")).first()[0] or 0) // narrow.itemsize
+    # A position is shuffled itself, and may send a key and get an answer.
+    position_bytes = narrow.itemsize + _KEY_BYTES + sum(value.itemsize for value in missing.values())
+    for portion in census.portions(sequences.drop("bytes"), positions * position_bytes):
+        yield census.look_up(portion, inquire, _entries(level, wanted), missing, schema, _entry_keys)
