@@ -26,6 +26,13 @@ def test_no_sender_among_millions_of_blocks_has_more_than_a_few_thousand_receive
     assert 1 << max(layout.relay_bits, layout.range_bits - layout.relay_bits) <= census.DIRECT_RANGES
 
 
+def test_few_texts_ask_the_tables_of_a_large_corpus_at_once_and_in_all_its_ranges(frame):
+    small, large = census.Census(256, 8, text_bytes=1 << 30), census.Census(16_384, 14, 7, text_bytes=64 << 30)
+    layout, rows = small.asking(large), frame([], "block INT")
+    assert (layout.blocks, layout.range_bits, layout.relay_bits) == (256, 14, 7) and large.asking(small) == large
+    assert len(layout.portions(rows, 4 << 30)) == 1 < len(small.portions(rows, 4 << 30))
+
+
 def test_identical_rows_are_spread_over_blocks_and_all_counted(spark):
     texts = spark.range(3000).selectExpr("IF(id % 3 > 0, id, 0) AS doc_id", "repeat('x', 100) AS text")
 

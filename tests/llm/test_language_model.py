@@ -213,3 +213,29 @@ def test_odd_rows_and_a_model_without_training(frame):
     assert_rows(counts, [(1, 3, 3), (1, 3, 3), (None, 2, 2), (2, 1, 1)])
     untrained = fit_language_model(rows.limit(0)).score(rows)
     assert_rows(untrained.selectExpr("n_known", "unigram_score", "score < 0"), [(0, 0.0, True)] * 4)
+
+
+@pytest.mark.parametrize("settings", [Training(max_depth=0), Training(max_depth=2), Training(min_count=7)])
+def test_training_scores_equal_those_of_a_second_pass(frame, settings):
+    rows = [(1, "a A b")] * 5 + [(1, "a c"), (None, "a d"), (None, None), (2, None), (3, "")]
+    documents = with_clashing_columns(frame(rows, TEXT), "score", "count")
+    model = fit_language_model(documents, settings, score_training=True)
+    again = model.score(documents)
+    assert model.training_scores().dtypes == again.dtypes and again.count() == len(rows)
+    assert_rows(model.training_scores(), rows_of(again))
+
+
+def test_each_document_is_looked_up_once_per_table(spark, frame, tmp_path, monkeypatch):
+    texts = {doc_id: f"a b c d {doc_id % 3}" for doc_id in range(40)}
+    frame(list(texts.items()), TEXT).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    look_up, asked = Census.look_up, []
+
+    def counting(census, rows, *arguments):
+        asked.append(rows.count())
+        return look_up(census, rows, *arguments)
+
+    monkeypatch.setattr(Census, "look_up", counting)
+    scored = language_model_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert sum(asked) == len(texts) * (1 + Training().max_depth)
+    training = [text for doc_id, text in texts.items() if zlib.crc32(str(doc_id).encode()) % 7 != 2]
+    assert_rows(scored, enumerate(plain_scores(training, list(texts.values()))), tolerance=1e-9)

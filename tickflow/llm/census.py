language_model_scores: score training texts while the tree grows

Symptom: language_model_scores shuffles many times the bytes that it reads.
Evidence: Training texts went through the word and gram lookups twice, to grow the tree and again to be scored; on 0.10 GB the first round alone wrote 474 MB of shuffle.
Fix: With score_training, the fit takes each level's gains along, and only held-out texts are looked up afterwards, with ranges and portions sized for the model's tables. No further table is broadcast.
Effect: at 0.6 GB of input CPU 1036 -> 921 s, shuffle 11.23 -> 8.64 GB, spill 0.00 -> 0.00 GB, read 7.42 -> 6.24 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7813 -> 5872 s, shuffle 131.20 -> 98.33 GB, spill 0.00 -> 0.00 GB, read 85.45 -> 65.84 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 666 -> 560 s, shuffle 3.29 -> 2.53 GB, spill 0.00 -> 0.00 GB, read 2.29 -> 1.86 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -15,7 +15,7 @@ blocks can then ask in a few portions, one after the other. The number of portio
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import ceil
 from typing import NamedTuple
 
@@ -89,6 +89,14 @@ class Census:
         relay_bits = range_bits // 2 if 1 << range_bits > DIRECT_RANGES else 0
         return cls(blocks, range_bits, relay_bits, repeated > block_bytes, total)
 
+    def asking(self, other: "Census") -> "Census":
+        """The layout for looking these blocks up in the tables of another corpus.
+
+        Every portion shuffles a whole table and every range holds its share, so both are sized for the larger corpus.
+        """
+        larger = max(self, other, key=lambda census: census.text_bytes)
+        return replace(larger, blocks=self.blocks, heavy_repeats=self.heavy_repeats)
+
     def dealt(self, rows: DataFrame) -> DataFrame:
         """Add each row's `block`. Only positions can part identical rows, so with `heavy_repeats`, store the result."""
         identity = [F.monotonically_increasing_id()] if self.heavy_repeats else rows.columns

@@ -50,12 +50,22 @@ class Training:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `vocabulary` of `key`, `count` and the `place` of the token's own symbol, its totals, and the `tree`."""
+    """The `vocabulary` of `key`, `count` and the `place` of the token's own symbol, its totals, and the `tree`.
+
+    `census` is the layout of the training corpus.
+    """
 
     vocabulary: DataFrame
     tokens: int
     distinct_tokens: int
     tree: SuffixTree
+    census: Census
+
+    def training_scores(self) -> DataFrame:
+        """What `score` gives for the training documents, without looking them up again."""
+        if self.tree.scores is None:
+            raise ValueError("the model was fitted without score_training")
+        return self.tree.scores.drop("text_hash")
 
     def score(self, documents: DataFrame) -> DataFrame:
         """One row for each row, repeated or without an id too: `doc_id`, `n_tokens`, `n_known` and two scores.
@@ -64,44 +74,22 @@ class LanguageModel:
         `unigram_score` that of token counts with add-one smoothing and one unknown token. A null or empty text is
         the end token alone. Other columns are ignored.
         """
-        texts = documents.select(F.col("doc_id").cast("long"), "text")
-        narrow = place_type(self.tree.alphabet)
-        unigram_total = log10(self.tokens + self.distinct_tokens + 1)
-        root_total = log10(self.tokens + self.distinct_tokens + _ENDINGS)
-
-        def inquire(block: pa.Table) -> Inquiry:
-            tokens, bounds = _tokens(as_bytes(block["text"]))
-            places, keys = pd.factorize(tokens)
-
-            def conclude(answers: np.ndarray) -> pa.Table:
-                counts, lengths = answers["count"], np.diff(bounds)
-                log_counts = arrays.sums_between(np.log10(counts + 1)[places], bounds, float)
-                return pa.table(
-                    {
-                        "doc_id": block["doc_id"],
-                        "n_tokens": lengths,
-                        "n_known": arrays.sums_between((counts > 0)[places], bounds),
-                        "unigram_score": log_counts - lengths * unigram_total,
-                        "score": log_counts - lengths * root_total,
-                        "text_hash": block["text_hash"],
-                        "grams": _sequences(_symbols(keys, answers["place"])[places], bounds),
-                    }
-                )
-
-            return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
-
-        census, missing = Census.sized_for(texts), {"count": np.int64(0), "place": narrow.type(UNLISTED)}
+        texts = _identified(documents)
+        census, totals = Census.sized_for(texts).asking(self.census), (self.tokens, self.distinct_tokens)
         with census.in_blocks(_hashed(texts)) as dealt:
-            sequences = census.look_up(dealt, inquire, self.vocabulary, missing, f"{_SCORES}, {_SEQUENCES}")
+            sequences = _symbol_rows(census, dealt, self.vocabulary, self.tree.alphabet, totals)
             return self.tree.rescored(census, sequences).drop("text_hash")
 
 
-def fit_language_model(documents: DataFrame, settings: Training = Training()) -> LanguageModel:
+def fit_language_model(
+    documents: DataFrame, settings: Training = Training(), *, score_training: bool = False
+) -> LanguageModel:
     """Count all tokens, then grow the tree by one depth per pass over the texts' symbols.
 
-    Repeated rows count each time, and a null text is an empty one. Without any rows, no token is known.
+    Repeated rows count each time, and a null text is an empty one. Without any rows, no token is known. With
+    `score_training`, the same passes also give the model's `training_scores`.
     """
-    texts = documents.select("text")
+    texts = _identified(documents) if score_training else documents.select("text")
     census = Census.sized_for(texts)
 
     def tokens_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -120,18 +108,24 @@ def fit_language_model(documents: DataFrame, settings: Training = Training()) ->
     shared = list(enumerate([int(text_ends.sum()), *rare[:_ENDINGS].tolist()]))
     own, size = numbered(vocabulary.where(is_symbol), "place", "symbols", first=len(shared))
     symbols = small_frame(texts.sparkSession, shared, "place long, count long")
+    vocabulary = own.unionByName(vocabulary.where(~is_symbol).withColumn("place", F.lit(UNLISTED)))
+    alphabet, totals = len(shared) + size, (int(occurrences.sum()), int(distinct.sum()))
     with census.in_blocks(_hashed(texts)) as dealt:
+        if score_training:
+            sequences = _symbol_rows(census, dealt, vocabulary, alphabet, totals)
+        else:
+            sequences = _symbol_rows(census, dealt, own, alphabet)
         tree = SuffixTree.grown(
             census,
-            _symbol_rows(census, dealt, own, len(shared) + size),
+            sequences,
             symbols.union(own.select("place", F.col("count") + 1)),
             max_depth=settings.max_depth,
             min_count=settings.min_count,
             smoothing=settings.smoothing,
             penalty=settings.penalty,
+            rescore=score_training,
         )
-    vocabulary = own.unionByName(vocabulary.where(~is_symbol).withColumn("place", F.lit(UNLISTED)))
-    return LanguageModel(vocabulary, int(occurrences.sum()), int(distinct.sum()), tree)
+    return LanguageModel(vocabulary, *totals, tree, census)
 
 
 def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -143,6 +137,10 @@ def _tokens(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(keys.view(np.int64), words.bounds[1:], _END_KEY), words.bounds + np.arange(len(words.bounds))
 
 
+def _identified(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long"), "text")
+
+
 def _hashed(texts: DataFrame) -> DataFrame:
     return texts.select(F.xxhash64("text").alias("text_hash"), "*")
 
@@ -155,18 +153,40 @@ def _sequences(symbols: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return arrays.packed(np.insert(symbols, bounds[:-1], START), bounds + np.arange(len(bounds)))
 
 
-def _symbol_rows(census: Census, texts: DataFrame, own: DataFrame, alphabet: int) -> DataFrame:
-    """Each text's symbols, packed into the narrowest type that holds them."""
+def _unigram_scores(counts: np.ndarray, places: np.ndarray, bounds: np.ndarray, totals: tuple[int, int]) -> dict:
+    """Each text's numbers of tokens and its scores without contexts, from the `counts` of the distinct tokens."""
+    lengths = np.diff(bounds)
+    log_counts = arrays.sums_between(np.log10(counts + 1)[places], bounds, float)
+    return {
+        "n_tokens": lengths,
+        "n_known": arrays.sums_between((counts > 0)[places], bounds),
+        "unigram_score": log_counts - lengths * log10(sum(totals) + 1),
+        "score": log_counts - lengths * log10(sum(totals) + _ENDINGS),
+    }
+
+
+def _symbol_rows(
+    census: Census, texts: DataFrame, vocabulary: DataFrame, alphabet: int, totals: tuple[int, int] | None = None
+) -> DataFrame:
+    """Each text's symbols, packed into the narrowest type that holds them.
+
+    Given the `totals` of all and of distinct training tokens, also its `doc_id` and its `_unigram_scores`.
+    """
 
     def inquire(block: pa.Table) -> Inquiry:
         tokens, bounds = _tokens(as_bytes(block["text"]))
         places, keys = pd.factorize(tokens)
 
         def conclude(answers: np.ndarray) -> pa.Table:
+            scores = {}
+            if totals:
+                scores = {"doc_id": block["doc_id"], **_unigram_scores(answers["count"], places, bounds, totals)}
             symbols = _symbols(keys, answers["place"])[places]
-            return pa.table({"text_hash": block["text_hash"], "grams": _sequences(symbols, bounds)})
+            return pa.table({**scores, "text_hash": block["text_hash"], "grams": _sequences(symbols, bounds)})
 
         return Inquiry(keys.view(np.uint64), np.zeros(len(keys), bool), conclude)
 
-    missing = {"place": place_type(alphabet).type(UNLISTED)}
-    return census.look_up(texts, inquire, own.select("key", "place"), missing, _SEQUENCES)
+    missing, schema = {"place": place_type(alphabet).type(UNLISTED)}, _SEQUENCES
+    if totals:
+        missing, schema = {"count": np.int64(0), **missing}, f"{_SCORES}, {schema}"
+    return census.look_up(texts, inquire, vocabulary.select("key", *missing), missing, schema)

@@ -108,8 +108,9 @@ def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Score all documents with a suffix tree, and with token counts alone, both learnt from six sevenths of them."""
     documents = read_corpus_table(spark, corpus, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
-    model = fit_language_model(documents.where(~held_out))
-    return model.score(documents).select(
+    model = fit_language_model(documents.where(~held_out), score_training=True)
+    scores = model.training_scores().unionByName(model.score(documents.where(held_out)))
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -43,10 +43,14 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """Predicts each of `alphabet` symbols from the longest retained context that ends before it."""
+    """Predicts each of `alphabet` symbols from the longest retained context that ends before it.
+
+    `scores` are the `rescored` texts that it was grown from, if they were asked for.
+    """
 
     alphabet: int
     levels: tuple[Level, ...]
+    scores: DataFrame | None = None
 
     @classmethod
     def grown(
@@ -59,6 +63,7 @@ class SuffixTree:
         min_count: int,
         smoothing: float,
         penalty: float,
+        rescore: bool = False,
     ) -> "SuffixTree":
         """List all grams with `min_count` occurrences, given the `place` and `count` of each of the `symbols`.
 
@@ -66,23 +71,27 @@ class SuffixTree:
         what the tree predicts exceed `penalty` times their cost under the Bayesian information criterion. Its
         counts are then smoothed with `smoothing` occurrences that follow the earlier prediction. `START` is never
         predicted.
+
+        The texts must pass each level for the next to be counted. With `rescore`, they take its gains along.
         """
         predicted = F.when(F.col("place") != START, F.col("count")).otherwise(0)
         alphabet, total = symbols.agg(F.count("*"), F.sum(predicted)).first()
         shorter, size, levels = symbols.withColumn("probability", predicted / total), alphabet, []
         with stepping_stones(sequences.sparkSession, "sequences") as step:
             portions = [census.dealt(sequences)]
-            for _ in range(max_depth):
+            for depth in range(1, max_depth + 1):
                 sequences = step(*map(_measured, portions))
                 counted, listed = numbered(_counted_grams(census, sequences, size, min_count), "place", "gram-counts")
                 if not listed:
+                    portions = [sequences.drop("bytes")]
                     break
                 with stepping_stones(sequences.sparkSession, "predictions") as keep:
                     grams = keep(_with_predictions(counted, shorter))
                     levels.append(Level(*_tested(grams, shorter, smoothing, penalty), listed))
-                portions = _passed(census, sequences, size, levels[-1], ["place"])
+                wanted = ["gain"] * rescore + ["place"] * (depth < max_depth)
+                portions = _passed(census, sequences, size, levels[-1], wanted)
                 shorter, size = levels[-1].grams, listed
-        return cls(alphabet, tuple(levels))
+            return cls(alphabet, tuple(levels), _stored_scores(step(*portions)) if rescore else None)
 
     def rescored(self, census: Census, sequences: DataFrame) -> DataFrame:
         """Turn each text's `score`, its log10 probability without contexts, into the tree's, and drop `grams`."""
@@ -91,7 +100,7 @@ class SuffixTree:
             for level in self.levels:
                 wanted = ["gain"] if level is self.levels[-1] else ["gain", "place"]
                 portions, size = _passed(census, step(*map(_measured, portions)), size, level, wanted), level.size
-            return stored(step(*portions).drop("block", "grams"), "scores")
+            return _stored_scores(step(*portions))
 
 
 def place_type(size: int) -> np.dtype:
@@ -118,6 +127,10 @@ def _measured(sequences: DataFrame) -> DataFrame:
     return sequences.withColumn("bytes", F.length("grams"))
 
 
+def _stored_scores(sequences: DataFrame) -> DataFrame:
+    return stored(sequences.drop("block", "grams"), "scores")
+
+
 def _condensed(grams: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """The packed texts, with one position for each run of `UNLISTED`."""
     kept = grams != UNLISTED
