@@ -11,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from tickflow.functions.days import Day
@@ -84,6 +85,17 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns), strict=True))
 
 
+def counting_reads(frame: DataFrame, reads: Accumulator) -> DataFrame:
+    """The same rows, each of which adds one to `reads` whenever Spark computes it."""
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(counted, frame.schema)
+
+
 def open_snapshot(folder: str):
     """A DuckDB connection with a view of each table of a snapshot."""
     connection = duckdb.connect()

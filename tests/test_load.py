@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_rows, at, data_files, open_snapshot, rows_of
+from tests.support import assert_rows, at, counting_reads, data_files, open_snapshot, rows_of
 from tickflow.errors import NoPartitionsError
 from tickflow.functions.days import UNDATED, Day, with_date_parts
 from tickflow.operators.partitions import partition_inventory
@@ -117,6 +117,17 @@ def test_the_gate_holds_a_day_back_until_few_enough_of_its_rows_are_faulty(spark
     assert (report.partitions, report.held_back) == ((path(2),), ())
 
 
+def test_the_gate_reads_its_ticks_for_totals_hot_keys_and_faults_only(spark, ticks, tmp_path):
+    repeated, keyless = [("A", 1.0, at()), ("A", None, at())], [(None, 1.0, at()), ("A", 1.0, None)] * 2
+    rows = [*repeated, *keyless, ("", 1.0, at()), ("a", 1.0, at()), ("A", 1.0, at(2))]
+    gate, reads = QualityGate(spark, str(tmp_path / "gate")), spark.sparkContext.accumulator(0)
+    gate.check(counting_reads(ticks(*rows), reads))
+    assert reads.value == 3 * len(rows)
+    gate.check(ticks())
+    verdicts = [(at(1).date(), 6, 3, 1, 2, 5, False), (at(2).date(), 1, 0, 0, 0, 0, True), (None, 2, 0, 0, 0, 0, False)]
+    assert_rows(gate.report.rows(), verdicts)
+
+
 def test_the_inventory_counts_files_and_rows_per_partition(spark, awkward_snapshot):
     expected = open_snapshot(awkward_snapshot).sql(
         f"""SELECT {partition_path()} AS path, {date_parts()}, count(DISTINCT file_name), count(*), max(written_at),

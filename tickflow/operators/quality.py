@@ -7,7 +7,7 @@ from tickflow.functions.arrays import median_of_sorted
 from tickflow.functions.days import days_of, in_days, with_date_parts
 from tickflow.functions.rules import has_key, has_usable_price, symbol_fits
 from tickflow.functions.times import DAY_SECONDS, period_number, period_start, seconds_between, utc_date
-from tickflow.operators.joins import join_per_key
+from tickflow.operators.joins import hot_keys, join_per_key
 from tickflow.operators.merge import complete_keys
 from tickflow.operators.prices import tick_series, usable_rows
 from tickflow.operators.series import Series
@@ -24,26 +24,39 @@ def faulty_ticks(ticks: DataFrame) -> DataFrame:
     A symbol is bad if it is missing, empty, too long for the warehouse or padded with spaces. A price is bad
     unless it is finite and positive. Every row of a repeated key is flagged, the first too.
     """
-    key_counts = ticks.where(has_key()).groupBy(*TICK_KEY).count().where(F.col("count") > 1)
     symbol = F.col("symbol")
-    flagged = join_per_key(ticks, key_counts, TICK_KEY, "left").select(
+    flagged = _with_repeated_key(ticks.select(*TICK_COLUMNS)).select(
         *TICK_COLUMNS,
         (symbol.isNull() | (symbol == "") | ~symbol_fits() | (F.trim(symbol) != symbol)).alias("bad_symbol"),
         (~has_usable_price()).alias("bad_price"),
-        F.col("count").isNotNull().alias("repeated_key"),
+        "repeated_key",
     )
     return flagged.where(F.greatest(*FAULTS))
 
 
-def daily_quality(ticks: DataFrame, flagged: DataFrame, tolerated_percent: int) -> DataFrame:
-    """Per day of `ticks`, the counts of its `faulty_ticks`. A day passes if it has a date and few enough of them."""
+def _with_repeated_key(ticks: DataFrame) -> DataFrame:
+    """Count each key's rows in one scan and one shuffle, unless a hot key would overload the task of its window."""
+    if hot := hot_keys(ticks, TICK_KEY):
+        key_counts = ticks.where(has_key()).groupBy(*TICK_KEY).count().where(F.col("count") > 1)
+        counted = join_per_key(ticks, key_counts, TICK_KEY, "left", hot)
+        return counted.withColumn("repeated_key", F.col("count").isNotNull())
+    return ticks.withColumn("repeated_key", has_key() & (F.count(F.lit(1)).over(Window.partitionBy(*TICK_KEY)) > 1))
+
+
+def daily_totals(ticks: DataFrame) -> DataFrame:
+    """The `row_count` of each `tick_date`, and the `timestamp` of its first tick."""
+    by_day = ticks.groupBy(utc_date("timestamp").alias("tick_date"))
+    return by_day.agg(F.count(F.lit(1)).alias("row_count"), F.min("timestamp").alias("timestamp"))
+
+
+def daily_quality(totals: DataFrame, flagged: DataFrame, tolerated_percent: int) -> DataFrame:
+    """The `daily_totals` with the counts of their `faulty_ticks`. A day passes if it has a date and few enough."""
     day = utc_date("timestamp").alias("tick_date")
-    totals = ticks.groupBy(day).agg(F.count(F.lit(1)).alias("row_count"))
     counts = {f"{fault}_rows": F.count_if(fault) for fault in FAULTS} | {"flagged_rows": F.count(F.lit(1))}
     faults = flagged.groupBy(day).agg(*(count.alias(name) for name, count in counts.items()))
     tolerable = F.col("flagged_rows") * 100 <= F.col("row_count") * tolerated_percent
     return (
-        join_per_key(totals, faults, ["tick_date"], "left", hot=[])
+        join_per_key(totals.drop("timestamp"), faults, ["tick_date"], "left", hot=[])
         .fillna(0, list(counts))
         .withColumn("passed", F.col("tick_date").isNotNull() & tolerable)
     )

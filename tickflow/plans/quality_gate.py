@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.functions.days import Day, days_of
-from tickflow.operators.quality import FAULTS, daily_quality, faulty_ticks
+from tickflow.operators.quality import FAULTS, daily_quality, daily_totals, faulty_ticks
 from tickflow.schemas import DATE_COLUMNS, TICK
+from tickflow.session import cached
 from tickflow.sources.day_table import DayTable
 
 _FLAGGED_TICK = ", ".join([TICK, *(f"{fault} BOOLEAN" for fault in FAULTS)])
@@ -27,9 +28,10 @@ class QualityGate:
 
     def check(self, ticks: DataFrame) -> None:
         """Check whole days of ticks, and store the results in place of earlier ones for those days."""
-        days = days_of(ticks)
-        self.quarantine.replace(days, faulty_ticks(ticks))
-        self.report.replace(days, daily_quality(ticks, self.quarantine.rows(days), self.tolerated_percent))
+        with cached(daily_totals(ticks)) as totals:
+            days = days_of(totals)
+            self.quarantine.replace(days, faulty_ticks(ticks))
+            self.report.replace(days, daily_quality(totals, self.quarantine.rows(days), self.tolerated_percent))
 
     def failed_days(self, days: Collection[Day]) -> list[Day]:
         """Those of `days` whose last check did not pass."""
