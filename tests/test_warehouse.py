@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, data_files, rows_of
+from tests.support import NAN, assert_rows, at, counting_reads, data_files, rows_of
 from tickflow.errors import DestinationNotEmptyError
-from tickflow.functions.days import Day
+from tickflow.functions.days import UNDATED, Day
 from tickflow.operators import merge
 from tickflow.plans.load import take_over
 from tickflow.plans.mart import DailyMart
@@ -67,6 +67,26 @@ def test_the_upsert_stream_rewrites_a_day_only_if_a_stored_row_changes(spark, wa
     assert_rows(job.result().withColumn("price", F.col("price").cast("string")), expected)
 
 
+def test_a_batch_of_new_keys_reads_stored_versions_and_facts_once(spark, warehouse, frame, tmp_path, monkeypatch):
+    job = FactUpserter(spark, str(tmp_path / "inbox"), str(tmp_path / "job"), warehouse)
+    job.apply(frame([("A", 1.0, at(), "file", at())], CURATED_TICK), 0)
+    rows, reads = DayTable.rows, {table: spark.sparkContext.accumulator(0) for table in (job.versions, warehouse.fact)}
+    monkeypatch.setattr(DayTable, "rows", lambda table, *days: counting_reads(rows(table, *days), reads[table]))
+    job.apply(frame([("B", NAN, at(), "file", at()), (None, 1.0, at(), "file", at())] * 2, CURATED_TICK), 1)
+    assert [counter.value for counter in reads.values()] == [1, 1]
+    assert_rows(job.result(), [("A", 1.0, at()), ("B", NAN, at())])
+
+
+@pytest.mark.parametrize("repeats", [[], [("B", -0.0, at()), ("B", 3.0, at())]])
+def test_a_grown_day_gets_all_its_new_rows_unchanged(warehouse, ticks, repeats):
+    stored = [("A", 1.0, at()), (None, 1.0, at())] * 2
+    rows = [*stored, ("B", -0.0, at()), ("", None, at()), (None, NAN, None), *repeats]
+    warehouse.append(ticks(*stored))
+    for batch in (rows, rows, []):
+        warehouse.upsert_again(ticks(*batch), [Day.of(at()), UNDATED])
+    assert sorted(map(repr, rows_of(warehouse.fact.rows()))) == sorted(map(repr, rows_of(ticks(*rows))))
+
+
 def test_inserting_new_keys_leaves_existing_files_alone(warehouse, ticks):
     warehouse.append(ticks(("A", 1.0, at()), (None, 1.0, at())))
     existing = data_files(warehouse.fact.root)

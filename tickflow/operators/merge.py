@@ -20,13 +20,23 @@ def without_keys_of(ticks: DataFrame, others: DataFrame, *, nulls_match: bool =
 
 
 def revised_keys(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys that both sides have, but not with the same prices equally often. Null matches null."""
+    """The keys of `batch` that `fact` does not have with the same prices equally often. Null matches null.
+
+    Each comes with its number of `fact_rows` and of `batch_rows`, and with the highest `price` of the latter.
+    """
     sides = fact.select(*TICK_COLUMNS, F.lit(-1).alias("side")).union(batch.select(*TICK_COLUMNS, F.lit(1)))
     # Hashed as doubles, 0.0 and -0.0 would be the same price.
     price_hash = F.xxhash64("price", F.when(F.col("price") == 0, F.col("price").cast("string")))
     surplus = F.sum(price_hash.cast("decimal(20)") * F.col("side"))
-    differs = (F.min("side") < F.max("side")) & ((F.sum("side") != 0) | (surplus != 0))
-    return sides.groupBy(*TICK_KEY).agg(differs.alias("differs")).where("differs").drop("differs")
+    in_batch, batch_rows = F.col("side") > 0, F.col("batch_rows")
+    per_key = sides.groupBy(*TICK_KEY).agg(
+        F.count_if(~in_batch).alias("fact_rows"),
+        F.count_if(in_batch).alias("batch_rows"),
+        F.max(F.when(in_batch, F.col("price"))).alias("price"),
+        surplus.alias("surplus"),
+    )
+    differs = (batch_rows != F.col("fact_rows")) | (F.col("surplus") != 0)
+    return per_key.where((batch_rows > 0) & differs).drop("surplus")
 
 
 def upsert(fact: DataFrame, batch: DataFrame, *, nulls_match: bool = False) -> DataFrame:

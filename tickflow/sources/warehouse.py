@@ -115,13 +115,20 @@ class Warehouse:
             return self.fact.rows(some_days).where(F.lit(True) if reach is None else reach)
 
         self.fact.recover()
-        revised = days_of(merge.revised_keys(stored(days), batch))
-        dated, grown = with_date_parts(batch), set(days) - set(revised)
+        dated = with_date_parts(batch)
+        with cached(merge.revised_keys(stored(days), batch)) as changes:
+            revised = days_of(changes.where(F.col("fact_rows") > 0))
+            grown = set(days) - set(revised)
+            new_keys = with_date_parts(changes).where(in_days(grown))
+            (most_rows,) = new_keys.agg(F.max("batch_rows")).first()
+            if most_rows == 1:
+                # The comparison holds the whole row of such a key, so neither side is read again.
+                self.append(new_keys)
+            elif most_rows:
+                new_rows = merge.without_keys_of(dated.where(in_days(grown)), stored(grown), nulls_match=True)
+                with cached(new_rows):
+                    self.append(new_rows)
         self.upsert(dated.where(in_days(revised)), nulls_match=True, days=revised)
-        if grown:
-            new_rows = merge.without_keys_of(dated.where(in_days(grown)), stored(grown), nulls_match=True)
-            with cached(new_rows):
-                self.append(new_rows)
 
     def insert_new(self, batch: DataFrame) -> int:
         """Insert the rows of `batch` whose key the fact table lacks, in new files. Return how many there were."""

@@ -61,12 +61,13 @@ class FactUpserter(StreamJob):
         ticks = batch.where(is_loadable).drop("file_name")
         extent = Extent(ticks)
         with cached(self._winners(ticks, batch_id, extent)) as winners:
-            self.versions.put(winners, batch_id)
             concurrently(
                 self.spark,
                 lambda: self.quarantine.put(batch.where(~is_loadable), batch_id),
                 lambda: self.warehouse.upsert_again(winners, extent.days, extent.covers("timestamp")),
             )
+            # This comes last because a write to `versions` empties every cache that was computed from it.
+            self.versions.put(winners, batch_id)
 
     def result(self) -> DataFrame:
         return self.warehouse.fact.rows()
